@@ -56,7 +56,8 @@ def frequent_customers(warehouse: DataFrame, one_in: int = 2_000) -> DataFrame:
         .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(customer_id, {counters})").alias("sketch"))
     )
     leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {2 * one_in})")
-    merged = partial.agg(F.sum("n").alias("n"), leaders.alias("leaders"))
+    # With a constant key an empty table has no group; sketches cannot be combined from nothing.
+    merged = partial.groupBy(F.lit(True).alias("all")).agg(F.sum("n").alias("n"), leaders.alias("leaders"))
     return (
         merged.select("n", F.inline("leaders"))
         .where(F.col("count") * 4 * one_in > F.col("n") * 3)

@@ -11,17 +11,30 @@ from tillroll.functions.draws import Draws
 from tillroll.functions.numbers import money_text, parse_integer
 from tillroll.functions.text import example_email, full_name
 from tillroll.operators.joins import last_per_key, look_up
-from tillroll.schemas import TEXT
+from tillroll.schemas import TEXT, WORD_LISTS
 
 # The ranges of made-up values, ends included.
 SIGNUP_WINDOW_DAYS = 3650
 QUANTITIES = (1, 10)
 PRICES_IN_CENTS = (500, 20_000)
 
+# Words for made-up inputs, where no word lists are given.
+DEFAULT_WORDS = {
+    "first": ("Amara", "Bruno", "Chiara", "Dmitri", "Elif", "Farid", "Greta", "Hiro", "Ines", "Jonas", "Keiko", "Luca"),
+    "last": ("Abara", "Berg", "Costa", "Duval", "Eriksen", "Fontana", "Haddad", "Ivanova", "Kowal", "Lindqvist", "Moreau", "Okafor"),
+    "item": ("Apron", "Blanket", "Candle", "Flask", "Kettle", "Ladle", "Lantern", "Notebook", "Satchel", "Trowel"),
+}
+
 GUEST_ID = 0
 _ROWS_PER_TASK = 2_000_000
 
 
+def default_word_lists(spark: SparkSession) -> DataFrame:
+    """`DEFAULT_WORDS` as a word-lists table."""
+    words = [(kind, word) for kind, listed in DEFAULT_WORDS.items() for word in listed]
+    return spark.createDataFrame([(number, *entry) for number, entry in enumerate(words)], WORD_LISTS)
+
+
 def numbered_rows(spark: SparkSession, count: int, column: str) -> DataFrame:
     """The numbers 1 to `count`, in enough partitions for any count."""
     tasks = max(spark.sparkContext.defaultParallelism, count // _ROWS_PER_TASK)
@@ -84,6 +97,16 @@ def with_signup_date(orders: DataFrame, signups: DataFrame, key: str, seed: int,
     )
 
 
+def with_order_line(rows: DataFrame, word_lists: DataFrame, draws: Draws) -> DataFrame:
+    """Add a drawn `item`, `quantity` and `unit_price`; the price is text with two decimals."""
+    return with_word(rows, word_lists, "item", draws).withColumns(
+        {
+            "quantity": draws.integer("quantity", *QUANTITIES).cast("int"),
+            "unit_price": money_text(draws.price("price", *PRICES_IN_CENTS)),
+        }
+    )
+
+
 def made_up_orders(word_lists: DataFrame, signups: DataFrame, count: int, n_customers: int, seed: int, today: date) -> DataFrame:
     """Orders 1 to `count` as the six columns of an orders file, none dated before its customer's signup."""
     if count > 0 and n_customers < 1:
@@ -91,14 +114,9 @@ def made_up_orders(word_lists: DataFrame, signups: DataFrame, count: int, n_cust
     draws = Draws(seed, F.col("order_id"))
     ids = numbered_rows(word_lists.sparkSession, count, "order_id")
     placed = ids.withColumn("customer_id", draws.integer("customer", 1, max(n_customers, 1)))
-    return with_word(with_signup_date(placed, signups, "order_id", seed, today), word_lists, "item", draws).select(
-        "order_id",
-        "customer_id",
-        date_text(draws.date("order date", F.col("signup_date"), F.lit(today))).alias("order_date"),
-        "item",
-        draws.integer("quantity", *QUANTITIES).cast("int").alias("quantity"),
-        money_text(draws.price("price", *PRICES_IN_CENTS)).alias("unit_price"),
-    )
+    order_date = date_text(draws.date("order date", F.col("signup_date"), F.lit(today))).alias("order_date")
+    dated = with_signup_date(placed, signups, "order_id", seed, today).select("order_id", "customer_id", order_date)
+    return with_order_line(dated, word_lists, draws)
 
 
 def rows_of_sampled_customers(rows: DataFrame, share: float, seed: int) -> DataFrame:

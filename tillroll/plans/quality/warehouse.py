@@ -1,7 +1,10 @@
 """Finding wrong prices, and customers whose spend is spread over several names or accounts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillroll.functions.text import is_missing
+from tillroll.learning.namesakes import probable_duplicates
 from tillroll.operators.linking import linked_accounts
 from tillroll.operators.prices import outlying_prices
 from tillroll.operators.spend import totals_split_by_name
@@ -26,3 +29,15 @@ def split_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the ids that ever shared an address, directly or through others, and total each group's spend."""
     return linked_accounts(_all_customer_rows(spark, data_dir), read_history(spark, data_dir))
+
+
+def match_similar_customers(spark: SparkSession, data_dir: str, least_probability: float = 0.5) -> DataFrame:
+    """Suggest accounts that are probably one person, although the name is misspelled and the address differs.
+
+    Every id ever listed takes part under its latest name. One row per account whose likeliest other
+    account reaches `least_probability`, with both names and their edit distance.
+    """
+    named = _all_customer_rows(spark, data_dir).where(F.col("customer_id").isNotNull() & ~is_missing(F.col("customer_name")))
+    recency = F.struct(F.col("delivered_on").isNull(), "delivered_on", "row_no")
+    latest = named.groupBy("customer_id").agg(F.max_by("customer_name", recency).alias("customer_name"))
+    return probable_duplicates(latest, least_probability)

@@ -35,19 +35,23 @@ class Database:
     connections: int = 8
 
     @classmethod
-    def configured(cls, spark: SparkSession) -> "Database":
-        """The database that the session's settings name; in a local session without them, an embedded one."""
+    def from_settings(cls, spark: SparkSession) -> "Database":
+        """The database that the session's settings name."""
         settings = {
             key.removeprefix(SETTINGS_PREFIX): value
             for key, value in spark.conf.getAll.items()
             if key.startswith(SETTINGS_PREFIX)
         }
-        if "url" in settings:
-            url, connections = settings.pop("url"), int(settings.pop("connections", cls.connections))
-            return cls(spark, url, settings, connections)
-        if not folders.is_local(spark):
+        if "url" not in settings:
             raise ValueError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
-        return cls.embedded(spark)
+        url, connections = settings.pop("url"), int(settings.pop("connections", cls.connections))
+        return cls(spark, url, settings, connections)
+
+    @classmethod
+    def configured(cls, spark: SparkSession) -> "Database":
+        """The database that the session's settings name; in a local session without them, an embedded one."""
+        unnamed = spark.conf.get(f"{SETTINGS_PREFIX}url", None) is None
+        return cls.embedded(spark) if unnamed and folders.is_local(spark) else cls.from_settings(spark)
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":
