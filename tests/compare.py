@@ -18,7 +18,9 @@ def bag(rows) -> Counter:
     """Rows regardless of order, with doubles cut to 11 digits."""
     if isinstance(rows, DataFrame):
         rows = rows.collect()
-    return Counter(tuple(float(f"{value:.11g}") if isinstance(value, float) else value for value in row) for row in rows)
+    return Counter(
+        tuple(float(f"{value:.11g}") if isinstance(value, float) else value for value in row) for row in rows
+    )
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -22,7 +22,9 @@ def day(number: int) -> date:
 
 def write_shop(folder: Path, **tables: list[dict]) -> str:
     """Write every table of a data folder. Absent values are null, and `row_no` follows the list unless given."""
-    tables.setdefault("word_lists", [{"word_no": n, "kind": kind, "word": word} for n, (kind, word) in enumerate(_WORDS)])
+    tables.setdefault(
+        "word_lists", [{"word_no": n, "kind": kind, "word": word} for n, (kind, word) in enumerate(_WORDS)]
+    )
     for name, schema in TABLES.items():
         rows = [{"row_no": 10 * place, **row} for place, row in enumerate(tables.get(name, []))]
         pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema)), folder / f"{name}.parquet")
@@ -30,7 +32,13 @@ def write_shop(folder: Path, **tables: list[dict]) -> str:
 
 
 def customer(customer_id, name="ada byron", signup="2020-01-15", **more) -> dict:
-    return {"customer_id": customer_id, "customer_name": name, "email": "ada@example.com", "signup_date": signup, **more}
+    return {
+        "customer_id": customer_id,
+        "customer_name": name,
+        "email": "ada@example.com",
+        "signup_date": signup,
+        **more,
+    }
 
 
 def order(order_id, customer_id=1, price="10.00", on=0, **more) -> dict:
@@ -41,31 +49,93 @@ def order(order_id, customer_id=1, price="10.00", on=0, **more) -> dict:
 def loaded(order_id, customer_id=1, amount="10.00", **more) -> dict:
     usual = {"customer_name": "Ada Byron", "order_date": date(2024, 6, 1), "item": "bolt", "quantity": 1}
     money = None if amount is None else Decimal(amount)
-    return {"order_id": order_id, "customer_id": customer_id, "unit_price": money, "order_amount": money, **usual, **more}
+    return {
+        "order_id": order_id,
+        "customer_id": customer_id,
+        "unit_price": money,
+        "order_amount": money,
+        **usual,
+        **more,
+    }
 
 
 _IDS = [None, 0, 7, 7, 7, 7, 7, 7, -5, 2**63 - 1, -(2**63), *range(1, 12)]
 _NAMES = [
-    None, "", "NA", "na", "NONE", " ", "mary o'neil", "MARY O'NEIL", "Mary O'Neil ", "anne-marie 3rd", 'jo "jj" doe, md',
-    "two\nlines", "cr\r\nlf\r", "back\\slash\\", "élodie d’été", "иван ПЕТРОВ", "名前", "éa", "\U0001f600x", "￿x", "ab " * 700,
+    None,
+    "",
+    "NA",
+    "na",
+    "NONE",
+    " ",
+    "mary o'neil",
+    "MARY O'NEIL",
+    "Mary O'Neil ",
+    "anne-marie 3rd",
+    'jo "jj" doe, md',
+    "two\nlines",
+    "cr\r\nlf\r",
+    "back\\slash\\",
+    "élodie d’été",
+    "иван ПЕТРОВ",
+    "名前",
+    "e\u0301a",
+    "\U0001f600x",
+    "\uffffx",
+    "ab " * 700,
+]
+_EMAILS = [
+    None,
+    "",
+    "null",
+    "no-at",
+    "a@x.test",
+    " A@X.test ",
+    "É@x.test",
+    "é@x.test",
+    *(f"p{n}@x.test" for n in range(60)),
 ]
-_EMAILS = [None, "", "null", "no-at", "a@x.test", " A@X.test ", "É@x.test", "é@x.test", *(f"p{n}@x.test" for n in range(60))]
 _BAD_DATES = [
-    " ", "soon", "2025-02-30", "2025-1-5", "2025-01-05 pending", "2025-01-05\n", "2025-01-05T24:00:00", "2025-01-05T10:00",
+    " ",
+    "soon",
+    "2025-02-30",
+    "2025-1-5",
+    "2025-01-05 pending",
+    "2025-01-05\n",
+    "2025-01-05T24:00:00",
+    "2025-01-05T10:00",
     "13/1/2025", "1/5/25", "1677-12-31", "9999-12-31", "0000-00-00", "20251301", "２０２５-01-05", "05.01.2025",
 ]
 _ITEMS = [None, "", "N/A", "bolt", "bolt", "bolt", "Bolt", "bolt ", "gear", "gear", "ring", 'rod, 3"', "note\n" * 300]
 _QUANTITIES = [None, "nan", "1", "1", "2", "3", "0", "-2", " 4 ", "+5", "3.0", "3.", "2e1", "50e-1", "2147483647"]
 _BAD_QUANTITIES = ["2.5", "two", "1,000", "2147483648", "2147483648.5", "1e-1", "\t3", "0x10", "-"]
-_PRICES = [None, "", "19.99", "19.99", "5", "0", "-4.50", "0.125", "1.005", "1.015", "0.545", ".5", "125e-3", " 7.10", "99999999.99"]
+_PRICES = [
+    None,
+    "",
+    "19.99",
+    "19.99",
+    "5",
+    "0",
+    "-4.50",
+    "0.125",
+    "1.005",
+    "1.015",
+    "0.545",
+    ".5",
+    "125e-3",
+    " 7.10",
+    "99999999.99",
+]
 _BAD_PRICES = ["free", "inf", "12.5d", "1,50", "99999999.995", "1e30", "1.2.3"]
 _HEADERS = {
     "customer_csv": [
-        "customer_id,customer_name,email,signup_date", "﻿signup_date,customer_name,customer_id", "customer_id,email,zz,aa,zz",
+        "customer_id,customer_name,email,signup_date",
+        "\ufeffsignup_date,customer_name,customer_id",
+        "customer_id,email,zz,aa,zz",
         '"customer_id","customer_name","a,b","signup_date",customer_name', 'customer_id,customer"name,signup_date', "",
     ],
     "order_csv": [
-        "order_id,customer_id,order_date,item,quantity,unit_price", '﻿"unit_price",quantity,item,order_date,customer_id,order_id,',
+        "order_id,customer_id,order_date,item,quantity,unit_price",
+        '\ufeff"unit_price",quantity,item,order_date,customer_id,order_id,',
         "order_id,customer_id,order_date,item,quantity", "order_id, customer_id,order_date,item,quantity,unit_price",
     ],
 }
@@ -81,12 +151,26 @@ def odd_shop(seed: int) -> dict[str, list[dict]]:
     def date_text(around: int) -> str | None:
         when = day(around - rng.choice([0, 0, 0, 1, 2, 7, 8, 40, -3]))
         iso = when.isoformat()
-        forms = [iso, iso, f"{iso} 23:59:59", f"{iso}T00:30:00+14:00", f"{when:%Y%m%d}", f"{when.month}/{when.day}/{when.year}", None, "NaN"]
+        forms = [
+            iso,
+            iso,
+            f"{iso} 23:59:59",
+            f"{iso}T00:30:00+14:00",
+            f"{when:%Y%m%d}",
+            f"{when.month}/{when.day}/{when.year}",
+            None,
+            "NaN",
+        ]
         return mostly(forms, _BAD_DATES)
 
     def any_customer() -> dict:
         name = rng.choice(_NAMES)
-        return {"customer_id": rng.choice([*_IDS, *range(12, 30)]), "customer_name": name, "email": rng.choice(_EMAILS), "signup_date": date_text(10)}
+        return {
+            "customer_id": rng.choice([*_IDS, *range(12, 30)]),
+            "customer_name": name,
+            "email": rng.choice(_EMAILS),
+            "signup_date": date_text(10),
+        }
 
     def any_order(on: int) -> dict:
         return {
@@ -106,11 +190,15 @@ def odd_shop(seed: int) -> dict[str, list[dict]]:
             "customer_name": rng.choice([None, None, "Ada", "Ada", "ada", "Ada ", rng.choice(_NAMES)]),
             "signup_date": rng.choice([None, None, date(2024, 3, 9), date(2024, 9, 30), day(40)]),
             "order_id": rng.choice([None, -(2**63), -1, 0, 63, 64, 2**22, 2**43 + 1, *range(1, 150)]),
-            "order_date": rng.choice([None, date(2023, 11, 30), *(date(2024, 5, 1) + timedelta(6 * n) for n in range(35))]),
+            "order_date": rng.choice(
+                [None, date(2023, 11, 30), *(date(2024, 5, 1) + timedelta(6 * n) for n in range(35))]
+            ),
             "item": rng.choice(_ITEMS),
             "quantity": rng.choice([None, 0, -1, 1, 2, 2**31 - 1]),
             "unit_price": price and Decimal(price),
-            "order_amount": rng.choice([None, Decimal("0"), Decimal("-30"), Decimal("9999999999.99"), price and Decimal(price)]),
+            "order_amount": rng.choice(
+                [None, Decimal("0"), Decimal("-30"), Decimal("9999999999.99"), price and Decimal(price)]
+            ),
         }
 
     def records(table: str, make) -> list[dict]:
@@ -119,17 +207,29 @@ def odd_shop(seed: int) -> dict[str, list[dict]]:
             header, values = rng.choice(_HEADERS[table]), make()
             if rng.random() < 0.1:
                 values["customer_id"] = rng.choice(["7.0", " 7 ", "+7", "x", "NA", "9223372036854775808"])
-            texts = [values.get(name.strip('﻿"')) for name in header.split(",")]
+            texts = [values.get(name.strip('\ufeff"')) for name in header.split(",")]
             fields = ["" if text is None else str(text) for text in texts]
-            fields = ['"' + f.replace('"', '""') + '"' if set(f) & set('",\r\n') or rng.random() < 0.1 else f for f in fields]
+            fields = [
+                '"' + f.replace('"', '""') + '"' if set(f) & set('",\r\n') or rng.random() < 0.1 else f for f in fields
+            ]
             line = ",".join(fields)
             broken = ["", ",".join(fields[:-2]), f"{line},more", f'{line}"', f"{line}\n", f'"a"b,{line}', header]
-            rows.append({"file_name": f"branch{rng.randrange(3)}.csv", "header": header, "record": rng.choice(broken + [line] * 18)})
+            rows.append(
+                {
+                    "file_name": f"branch{rng.randrange(3)}.csv",
+                    "header": header,
+                    "record": rng.choice(broken + [line] * 18),
+                }
+            )
         return rows
 
     orders = [any_order(on) for on in rng.choices([0, 1, 2, 5, 9, 10, 17, 25, 33, 41, 56, 57, 64, 99, 140], k=260)]
     orders += [any_order(on) for on in range(70, 90)]
-    orders += [{**row, "delivered_on": row["delivered_on"] + timedelta(later)} for row in orders[:25] for later in rng.sample([0, 3, 7, 8, 14, 22], 3)]
+    orders += [
+        {**row, "delivered_on": row["delivered_on"] + timedelta(later)}
+        for row in orders[:25]
+        for later in rng.sample([0, 3, 7, 8, 14, 22], 3)
+    ]
     steady = [any_customer() for _ in range(25)]
     snapshots = [
         {**row, "delivered_on": day(on)}

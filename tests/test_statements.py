@@ -22,7 +22,10 @@ def outcomes(request, spark):
 
     cases = [item.callspec.params for item in request.session.items if item.originalname == "test_job"]
     with ThreadPoolExecutor(6) as pool:
-        yield {(case["name"], case["folder"]): pool.submit(run, case["name"], request.getfixturevalue(case["folder"])) for case in cases}
+        yield {
+            (case["name"], case["folder"]): pool.submit(run, case["name"], request.getfixturevalue(case["folder"]))
+            for case in cases
+        }
         pool.shutdown(cancel_futures=True)
 
 

@@ -11,11 +11,13 @@ from tillroll.operators.cleaning import check_customers
 from tillroll.operators.synthetic import default_word_lists
 from tillroll.plans.catalogue import all_jobs
 from tillroll.plans.exchange.databases import warehouse_in
+from tillroll.plans.exchange.files import load_branch_records
 from tillroll.plans.loading.daily import DailyRun, load_daily_files
 from tillroll.plans.samples.generators import write_input_files
 from tillroll.session import session_builder
 from tillroll.sources.csv_files import read_csv
 from tillroll.sources.database import Database, DatabaseTable
+from tillroll.sources.record_files import read_records
 from tillroll.sources.stage import new_run_tag
 from tillroll.sources.stored_table import StoredTable
 from tillroll.sources.workspace import Workspace
@@ -29,10 +31,6 @@ def _target(workspace: Workspace, args: argparse.Namespace) -> StoredTable | Dat
     return warehouse_in(Database.from_settings(workspace.spark), args.table).create()
 
 
-def _dialect(args: argparse.Namespace) -> dict[str, bool]:
-    return {"line_breaks_in_fields": not args.one_line_records, "pad_short_records": args.pad_short_records}
-
-
 def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
     words = spark.read.parquet(args.words) if args.words else default_word_lists(spark)
     write_input_files(words, args.customers, args.orders, args.seed, args.today, args.out)
@@ -42,7 +40,14 @@ def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     workspace, run_tag = Workspace(spark, args.workspace), args.run_tag or new_run_tag()
     print(f"run {run_tag}")
-    load_daily_files(workspace, args.customers, args.orders, _target(workspace, args), run_tag, **_dialect(args)).show(truncate=60)
+    load_daily_files(
+        workspace,
+        args.customers,
+        args.orders,
+        _target(workspace, args),
+        run_tag,
+        pad_short_records=args.pad_short_records,
+    ).show(truncate=60)
 
 
 def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -52,9 +57,20 @@ def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
     workspace = Workspace(spark, args.workspace)
-    customers = check_customers(read_csv(spark, args.customers, **_dialect(args)))
+    customers = check_customers(read_csv(spark, args.customers, pad_short_records=args.pad_short_records))
     workspace.set_aside("customers", new_run_tag(), customers.bad)
-    IncrementalLoad(workspace, Inbox.of_order_csv(spark, args.inbox, **_dialect(args)), customers.good, _target(workspace, args)).catch_up()
+    IncrementalLoad(
+        workspace,
+        Inbox.of_order_csv(spark, args.inbox, pad_short_records=args.pad_short_records),
+        customers.good,
+        _target(workspace, args),
+    ).catch_up()
+
+
+def _branches(spark: SparkSession, args: argparse.Namespace) -> None:
+    workspace = Workspace(spark, args.workspace)
+    records = read_records(spark, args.customers), read_records(spark, args.orders)
+    load_branch_records(workspace, *records, _target(workspace, args), args.run_tag or new_run_tag())
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -67,15 +83,18 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillroll", description="Load a shop's daily files into a warehouse, and report on it.")
+    parser = argparse.ArgumentParser(
+        prog="tillroll", description="Load a shop's daily files into a warehouse, and report on it."
+    )
     commands = parser.add_subparsers(dest="command", required=True)
 
     target = argparse.ArgumentParser(add_help=False)
-    target.add_argument("--workspace", required=True, help="folder for the stage, rejects, report and Parquet warehouse")
+    target.add_argument(
+        "--workspace", required=True, help="folder for the stage, rejects, report and Parquet warehouse"
+    )
     target.add_argument("--table", help="load this table of the database named by spark.tillroll.database.url instead")
     files = argparse.ArgumentParser(add_help=False)
     files.add_argument("--customers", required=True, help="CSV file, or folder of them")
-    files.add_argument("--one-line-records", action="store_true", help="no field holds a line break, so large files can be split")
     files.add_argument("--pad-short-records", action="store_true", help="take ragged records instead of failing")
 
     def command(name: str, action, purpose: str, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -91,12 +110,23 @@ def _parser() -> argparse.ArgumentParser:
     generate.add_argument("--today", type=date.fromisoformat, default=date.today())
     generate.add_argument("--words", help="Parquet table of word_no, kind and word")
 
-    daily = command("daily", _daily, "stage, clean, join and append both files, and report the best customers", files, target)
+    daily = command(
+        "daily", _daily, "stage, clean, join and append both files, and report the best customers", files, target
+    )
     daily.add_argument("--orders", required=True, help="CSV file, or folder of them")
     daily.add_argument("--run-tag", help="a run whose tag is loaded already appends nothing")
 
-    command("resume", _resume, "finish a daily run that was interrupted after staging", target).add_argument("--run-tag", required=True)
-    command("catch-up", _catch_up, "load the order files that are new in an inbox", files, target).add_argument("--inbox", required=True)
+    command("resume", _resume, "finish a daily run that was interrupted after staging", target).add_argument(
+        "--run-tag", required=True
+    )
+    command("catch-up", _catch_up, "load the order files that are new in an inbox", files, target).add_argument(
+        "--inbox", required=True
+    )
+
+    branches = command("branches", _branches, "load CSV files whose columns differ from file to file", target)
+    branches.add_argument("--customers", required=True, help="folder of CSV files")
+    branches.add_argument("--orders", required=True, help="folder of CSV files")
+    branches.add_argument("--run-tag", help="a run whose tag is loaded already appends nothing")
 
     run = command("run", _run, "run a job over a data folder")
     run.add_argument("job", choices=sorted(all_jobs()), metavar="job")

@@ -8,7 +8,9 @@ repeats are possessive, which keeps matching linear and off the stack for fields
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
+_OPENED = r'"[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'(?:{_OPENED}"|[^",\r\n]*+)'
+_OPEN_LINE = rf"\A(?:{_FIELD},)*+{_OPENED}\z"
 _LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 
@@ -32,3 +34,8 @@ def split_header(header: Column) -> Column:
 def field_named(names: Column, fields: Column, name: Column | str) -> Column:
     """The field under the first header name that equals `name`; null if either is absent."""
     return F.get(fields, (F.array_position(names, name) - 1).cast("int"))
+
+
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a record's first line opens a quoted field and leaves it open."""
+    return line.contains('"') & line.rlike(_OPEN_LINE)

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillroll.functions.numbers import from_cents
 from tillroll.schemas import PRICE
 
 _FRACTION_STEPS = 2**53
@@ -36,7 +37,7 @@ class Draws:
 
     def price(self, purpose: str, low_cents: int, high_cents: int) -> Column:
         """A two-decimal price between two amounts of cents, both included."""
-        return (self.integer(purpose, low_cents, high_cents) * F.expr("0.01BD")).cast(PRICE)
+        return from_cents(self.integer(purpose, low_cents, high_cents)).cast(PRICE)
 
     def date(self, purpose: str, first: Column, last: Column) -> Column:
         """A day from `first` to `last`, both included; `first` if it is not before `last`."""

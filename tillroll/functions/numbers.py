@@ -11,7 +11,7 @@ from tillroll.schemas import AMOUNT, PRICE, TOTAL
 # Spark's casts would also take "inf", "12.5d" and tabs, so the patterns decide what is a number.
 _NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
-_PARTS = r"([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]++))? *+\z"
+_PARTS = r"\A *+[+-]?([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]++))? *+\z"
 
 
 def is_number(text: Column) -> Column:
@@ -34,15 +34,17 @@ def is_whole(text: Column) -> Column:
 
     A double would lose the fraction of `3.00000000000000000001` and of `1e-400`.
     """
-    before, after, exponent = (F.regexp_extract(text, rf"\A *+[+-]?{_PARTS}", group) for group in (1, 2, 3))
+    before, after, exponent = (F.regexp_extract(text, _PARTS, group) for group in (1, 2, 3))
     significant = F.length(F.rtrim(F.concat(before, after), F.lit("0")))
     point = F.length(before) + F.coalesce(exponent.try_cast("double"), F.lit(0.0))
-    return text.rlike(_INTEGER) | (significant == 0) | (significant <= point)
+    return significant <= F.greatest(point, F.lit(0.0))
 
 
 def to_quantity(text: Column, number: Column) -> Column:
     """A whole number that fits 32 bits. `number` is `parse_number(text)`."""
-    return F.when(number.between(-(2**31), 2**31 - 1) & is_whole(text), number.try_cast("int"))
+    fitted = number.try_cast("int")
+    # Most quantities are written plainly, which spares them the look at their digits.
+    return F.when(fitted.cast("string") == text, fitted).when(is_whole(text), fitted)
 
 
 def to_price(text: Column, number: Column) -> Column:
@@ -55,14 +57,18 @@ def to_price(text: Column, number: Column) -> Column:
     return F.when(size < 0.001, F.lit(0).cast(PRICE)).when(size < 1e9, text.try_cast(PRICE))
 
 
+def from_cents(cents: Column) -> Column:
+    """A whole number of cents as an exact amount; null on overflow."""
+    return (cents.try_cast("bigint") * F.expr("0.01BD")).try_cast(AMOUNT)
+
+
 def line_amount(quantity: Column, price: Column) -> Column:
     """Quantity times the unrounded price in doubles, rounded half to even to cents; null on overflow.
 
     This is the rule that booked the warehouse's history. `round` and `bround` both differ from it
     on some prices with three decimals.
     """
-    cents = F.rint(quantity.cast("double") * price.cast("double") * 100)
-    return (cents.try_cast("bigint").cast("decimal(19,0)") * F.expr("0.01BD")).try_cast(AMOUNT)
+    return from_cents(F.rint(quantity.cast("double") * price.cast("double") * 100))
 
 
 def money_text(value: Column) -> Column:

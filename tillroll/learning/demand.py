@@ -28,12 +28,14 @@ def weekly_demand(warehouse: DataFrame, start: date) -> DataFrame:
         sold.where(week < WEEKS_AHEAD)
         .distinct()
         .groupBy("item", week.alias("week"))
-        .agg(F.count("*").alias("orders"), F.sum("quantity").alias("units"), F.sum(F.log("quantity")).alias("log_units"))
+        .agg(
+            F.count("*").alias("orders"), F.sum("quantity").alias("units"), F.sum(F.log("quantity")).alias("log_units")
+        )
     )
 
 
 def forecast(demand: DataFrame, start: date) -> DataFrame:
-    """For each item with earlier demand and each week from `start`: `forecast_units`, `baseline_units` and `actual_units`.
+    """`forecast_units`, `baseline_units` and `actual_units` per week from `start` and item with earlier demand.
 
     The baseline is the item's own average of the last four weeks.
     """

@@ -26,14 +26,20 @@ def area_under_roc(rows: DataFrame, predictors: Sequence[str], label: str) -> Da
     """Per `predictor`, the chance `auc` that a positive row outscores a negative one; ties count half."""
     positives, negatives = F.sum("positives").cast("double"), F.sum(F.col("n") - F.col("positives")).cast("double")
     wins = F.sum(F.col("rank") * F.col("positives")) - positives * (positives + 1) / 2
-    return _ranked_values(rows, predictors, label).groupBy("predictor").agg(F.try_divide(wins, positives * negatives).alias("auc"))
+    return (
+        _ranked_values(rows, predictors, label)
+        .groupBy("predictor")
+        .agg(F.try_divide(wins, positives * negatives).alias("auc"))
+    )
 
 
 def rank_correlation(rows: DataFrame, predictors: Sequence[str], actual: str) -> DataFrame:
     """Per `predictor`, its `rank_correlation` with the actual value; ties take average ranks."""
     ranks = _ranked_values(rows, [*predictors, actual])
     actual_ranks = ranks.where(F.col("predictor") == actual).selectExpr("value AS actual", "rank AS actual_rank")
-    values = rows.select(F.col(actual).cast("double").alias("actual"), *(F.col(name).cast("double") for name in predictors))
+    values = rows.select(
+        F.col(actual).cast("double").alias("actual"), *(F.col(name).cast("double") for name in predictors)
+    )
     paired = look_up(values, actual_ranks, "actual").unpivot("actual_rank", list(predictors), "predictor", "value")
     spread = F.stddev_pop("rank") * F.stddev_pop("actual_rank")
     correlation = F.try_divide(F.covar_pop("rank", "actual_rank"), spread).alias("rank_correlation")
@@ -42,7 +48,9 @@ def rank_correlation(rows: DataFrame, predictors: Sequence[str], actual: str) ->
 
 def mean_errors(rows: DataFrame, predictors: Sequence[str], actual: str) -> DataFrame:
     """Per `predictor`, its `mean_absolute_error` and `mean_squared_error`."""
-    errors = rows.select(*((F.col(name).cast("double") - F.col(actual).cast("double")).alias(name) for name in predictors))
+    errors = rows.select(
+        *((F.col(name).cast("double") - F.col(actual).cast("double")).alias(name) for name in predictors)
+    )
     error = F.col("error")
     return (
         errors.unpivot([], list(predictors), "predictor", "error")

@@ -1,4 +1,4 @@
-"""Accounts that are probably one person, judged by their names alone.
+"""Accounts that are probably one person, going by their names alone.
 
 Two names are close if they become equal once at most one character is dropped from each. That covers a
 missing, extra, wrong or swapped letter, and lets close names meet on a shared key without comparing
@@ -36,8 +36,10 @@ def name_key(name: Column) -> Column:
 
 
 def _names(accounts: DataFrame, n_accounts: int) -> DataFrame:
-    """Per name `key`: its accounts, the first of them, and the log of how many strangers would be expected to bear it."""
-    names = accounts.groupBy("key").agg(F.count("*").alias("bearers"), F.min(F.struct("customer_id", "customer_name")).alias("first"))
+    """Per name `key`: its accounts, the first of them, and the log of how many strangers should bear it."""
+    names = accounts.groupBy("key").agg(
+        F.count("*").alias("bearers"), F.min(F.struct("customer_id", "customer_name")).alias("first")
+    )
     words = names.select("key", "bearers", F.explode(F.array_distinct(F.split("key", " "))).alias("word"))
     usage = words.groupBy("word").agg(F.sum("bearers").alias("users"))
     others_use = (F.col("users") - 1 + _UNSEEN_WORD) / n_accounts
@@ -48,34 +50,53 @@ def _names(accounts: DataFrame, n_accounts: int) -> DataFrame:
 
 
 def _likeliest_close_names(names: DataFrame) -> DataFrame:
-    """For each name that has a close and more plausible one, the most plausible of those as `source`."""
-    plausibility = F.struct("log_strangers", F.bitwise_not("first.customer_id").alias("seniority"), "key")
+    """For each name that has a close and more plausible one, the most plausible of those as `close`."""
+    name = F.xxhash64("key").alias("name")
+    plausibility = F.struct("log_strangers", F.bitwise_not("first.customer_id").alias("seniority"), name)
+    # Dropping the character after the last one leaves the name itself.
     dropped = F.concat(F.substr("key", F.lit(1), F.col("at")), F.substr("key", F.col("at") + 2))
-    variants = names.select("key", plausibility.alias("source"), F.explode(F.sequence(F.lit(0), F.length("key"))).alias("at")).select(
-        F.xxhash64(dropped).alias("variant"), F.xxhash64("key").alias("name"), F.col("source").withField("key", F.xxhash64("key")).alias("source")
+    variants = (
+        names.withColumn("own", plausibility)
+        .withColumn("at", F.explode(F.sequence(F.lit(0), F.length("key"))))
+        .select(F.xxhash64(dropped).alias("variant"), "own")
+    )
+    leaders = (
+        variants.groupBy("variant")
+        .agg(F.max("own").alias("leader"), F.min("own").alias("last"))
+        .where("leader <> last")
     )
-    leaders = variants.groupBy("variant").agg(F.max("source").alias("leader"), F.min("source").alias("last")).where("leader <> last")
-    best = look_up(variants, leaders, "variant", "inner").where("leader <> source").groupBy("name").agg(F.max("leader")["key"].alias("source"))
-    return best.join(names.select(F.xxhash64("key").alias("source"), F.struct("key", "bearers", "first").alias("close")), "source").drop("source")
+    best = (
+        look_up(variants, leaders, "variant", "inner")
+        .where("leader <> own")
+        .groupBy("own.name")
+        .agg(F.max("leader")["name"].alias("leader"))
+    )
+    details = names.select(name.alias("leader"), F.struct("key", "bearers", "first").alias("close"))
+    return look_up(best, details, "leader", "inner").drop("leader")
 
 
 def probable_duplicates(accounts: DataFrame, least_probability: float = 0.5) -> DataFrame:
-    """For rows of `customer_id` and `customer_name`, one per id: each account's likeliest other account, if likely enough."""
-    keyed = materialise(accounts.withColumn("key", name_key(F.col("customer_name"))).where("key IS NOT NULL"), "accounts")
+    """Each account's likeliest other account, if likely enough. `accounts` has one `customer_name` per id."""
+    keyed = materialise(
+        accounts.withColumn("key", name_key(F.col("customer_name"))).where("key IS NOT NULL"), "accounts"
+    )
     names = materialise(_names(keyed, max(keyed.count(), 1)), "names")
     described = names.withColumn("name", F.xxhash64("key")).join(_likeliest_close_names(names), "name", "left")
 
     def chance(prior: Column, bearers: Column) -> Column:
-        """That the account belongs to one given holder of the other name, and neither to another holder nor to a stranger."""
+        """That the account is one given bearer's of the other name, not another bearer's or a stranger's."""
         return 1 / (bearers + F.exp(F.col("log_strangers") - F.log(prior)))
 
     same = F.when(
         F.col("customer_id") != F.col("first.customer_id"),
-        F.struct(chance(F.lit(SECOND_ACCOUNTS * (1 - MISSPELLED)), F.col("bearers") - 1).alias("probability"), "first", "key"),
+        F.struct(
+            chance(F.lit(SECOND_ACCOUNTS * (1 - MISSPELLED)), F.col("bearers") - 1).alias("probability"), "first", "key"
+        ),
     )
     slip = SECOND_ACCOUNTS * MISSPELLED / (_SLIPS_PER_CHARACTER * F.length("key"))
     close = F.when(
-        F.col("close").isNotNull(), F.struct(chance(slip, F.col("close.bearers")).alias("probability"), "close.first", "close.key")
+        F.col("close").isNotNull(),
+        F.struct(chance(slip, F.col("close.bearers")).alias("probability"), "close.first", "close.key"),
     )
     matched = look_up(keyed, described, "key", "inner").withColumn("match", F.greatest(same, close))
     return matched.where(F.col("match.probability") >= least_probability).select(

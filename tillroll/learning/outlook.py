@@ -55,7 +55,9 @@ def standings(customer_days: DataFrame, cutoff: date) -> tuple[DataFrame, DataFr
 
 def _activity() -> Column:
     recency, age, order_days = F.col("recency"), F.col("age"), F.col("order_days")
-    logarithms = [F.log1p(name) for name in ("recency", "age", "order_days", *(f"order_days_{w}" for w in _COUNT_WINDOWS))]
+    logarithms = [
+        F.log1p(name) for name in ("recency", "age", "order_days", *(f"order_days_{w}" for w in _COUNT_WINDOWS))
+    ]
     missed_orders = recency * order_days / (age + _GRACE_DAYS)
     return array_to_vector(F.array(*logarithms, logarithms[0] ** 2, missed_orders / (1 + missed_orders)))
 
@@ -105,7 +107,9 @@ class RepeatModel:
     def score(self, customers: DataFrame) -> DataFrame:
         """Add the `probability` of an order within the horizon."""
         scored = self.regression.transform(customers.withColumn("features", _activity()))
-        return scored.select(*customers.columns, F.round(vector_to_array("probability")[1], _DECIMALS).alias("probability"))
+        return scored.select(
+            *customers.columns, F.round(vector_to_array("probability")[1], _DECIMALS).alias("probability")
+        )
 
 
 def _with_rates(scored: DataFrame) -> DataFrame:
@@ -116,10 +120,16 @@ def _with_rates(scored: DataFrame) -> DataFrame:
     deciding the fit.
     """
     recent = F.greatest(F.col("prior_spend").cast("double"), F.lit(0.0))
-    yearly = F.greatest(F.col("year_spend").cast("double"), F.lit(0.0)) * HORIZON_DAYS / F.least(F.col("age") + _GRACE_DAYS, F.lit(_YEAR_DAYS))
-    mean_recent, mean_yearly = (value or 1.0 for value in scored.agg(F.round(F.avg(recent), 4), F.round(F.avg(yearly), 4)).first())
+    yearly = F.greatest(F.col("year_spend").cast("double"), F.lit(0.0)) * HORIZON_DAYS / F.least(
+        F.col("age") + _GRACE_DAYS, F.lit(_YEAR_DAYS)
+    )
+    mean_recent, mean_yearly = (
+        value or 1.0 for value in scored.agg(F.round(F.avg(recent), 4), F.round(F.avg(yearly), 4)).first()
+    )
     rates = [F.col("probability") * rate for rate in (recent, yearly * (mean_recent / mean_yearly))]
-    return scored.withColumns({"features": array_to_vector(F.array(*rates)), "weight": mean_recent / (sum(rates) / 2 + mean_recent)})
+    return scored.withColumns(
+        {"features": array_to_vector(F.array(*rates)), "weight": mean_recent / (sum(rates) / 2 + mean_recent)}
+    )
 
 
 @dataclass(frozen=True)
@@ -135,7 +145,10 @@ class SpendModel:
         repeat = RepeatModel.fit(examples)
         with training_rows(repeat.score(_with_prior(examples)), examples.count()) as rows:
             labelled = _with_rates(rows).withColumn("label", F.col("actual_spend").cast("double"))
-            return cls(repeat, LinearRegression(fitIntercept=False, regParam=1e-3, weightCol="weight", solver="normal").fit(labelled))
+            return cls(
+                repeat,
+                LinearRegression(fitIntercept=False, regParam=1e-3, weightCol="weight", solver="normal").fit(labelled),
+            )
 
     def stored_at(self, folder: str) -> "SpendModel":
         """Save the model in a new folder, and return it as loaded from there."""

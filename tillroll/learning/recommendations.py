@@ -61,7 +61,7 @@ def rank_items(purchases: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def unseen_candidates(members: DataFrame, rankings: DataFrame, purchases: DataFrame, k: int = SUGGESTIONS) -> DataFrame:
-    """For each customer, enough unseen items from their taste's list and from everyone's to hold the best `k` of both."""
+    """Per customer, enough unseen items from their taste's list and from everyone's to hold the best `k` of each."""
     depth = F.col("n_items") + k
     wanted = (
         members.select("customer_id", depth.alias("depth"), F.explode(F.array("taste", F.lit(EVERYONE))).alias("taste"))
@@ -75,4 +75,6 @@ def unseen_candidates(members: DataFrame, rankings: DataFrame, purchases: DataFr
 def best_items(candidates: DataFrame, k: int = SUGGESTIONS) -> DataFrame:
     """Each customer's `k` best candidates by `place`."""
     scored = candidates.groupBy("customer_id", "item").agg(F.max("score").alias("score"))
-    return top_k_within(scored, ["customer_id"], [F.desc("score"), F.asc("item")], k).select("customer_id", "place", "item")
+    return top_k_within(scored, ["customer_id"], [F.desc("score"), F.asc("item")], k).select(
+        "customer_id", "place", "item"
+    )

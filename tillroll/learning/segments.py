@@ -37,7 +37,9 @@ class Segmentation:
         if not self.centres:
             return habits.withColumn("segment", F.lit(None).cast("int"))
         axes = [f"_axis{axis}" for axis in range(len(MEASURES))]
-        distances = F.array(*(sum((F.col(axis) - at) ** 2 for axis, at in zip(axes, centre, strict=True)) for centre in self.centres))
+        distances = F.array(
+            *(sum((F.col(axis) - at) ** 2 for axis, at in zip(axes, centre, strict=True)) for centre in self.centres)
+        )
         nearest = (F.array_position("_distances", F.array_min("_distances")) - 1).cast("int")
         placed = habits.withColumns(dict(zip(axes, self.point(), strict=True))).withColumn("_distances", distances)
         return placed.select(*habits.columns, nearest.alias("segment"))
@@ -65,12 +67,22 @@ def learn_segments(habits: DataFrame, segments: int = SEGMENTS) -> Segmentation:
         # Rounding hides the order in which tasks' sums were added up.
         moments = (F.array(*(F.round(moment(value), 9) for value in _logarithms())) for moment in (F.avg, F.stddev_pop))
         means, deviations = rows.agg(*moments).first()
-        points = rows.select("customer_id", array_to_vector(F.array(*Segmentation(means, deviations, []).point())).alias("features"))
+        points = rows.select(
+            "customer_id", array_to_vector(F.array(*Segmentation(means, deviations, []).point())).alias("features")
+        )
 
         def run(seed: int) -> tuple[int, float, list[list[float]]]:
             model = KMeans(k=segments, seed=seed, initSteps=4, maxIter=100, tol=0.005).fit(points)
-            used = [centre.round(9).tolist() for centre, size in zip(model.clusterCenters(), model.summary.clusterSizes) if size]
-            return -len(used), round(model.summary.trainingCost / count, 9), sorted(used, key=lambda centre: centre[::-1])
+            used = [
+                centre.round(9).tolist()
+                for centre, size in zip(model.clusterCenters(), model.summary.clusterSizes)
+                if size
+            ]
+            return (
+                -len(used),
+                round(model.summary.trainingCost / count, 9),
+                sorted(used, key=lambda centre: centre[::-1]),
+            )
 
         *_, centres = min(side_by_side(habits.sparkSession, *(lambda s=seed: run(s) for seed in range(_RESTARTS))))
     return Segmentation(means, deviations, centres)

@@ -5,7 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-_ROWS_PER_TASK = 200_000
+_FEW_TASKS = 32
+_LEAST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 10_000, 500_000
 
 
 @contextmanager
@@ -15,7 +16,8 @@ def training_rows(rows: DataFrame, count: int) -> Iterator[DataFrame]:
     Seeded sampling and floating-point sums follow the layout, so this makes training repeatable
     however the source files are split.
     """
-    laid_out = rows.repartition(count // _ROWS_PER_TASK + 1, "customer_id").sortWithinPartitions("customer_id").persist()
+    tasks = max(min(count // _LEAST_ROWS_PER_TASK, _FEW_TASKS), count // _MOST_ROWS_PER_TASK) + 1
+    laid_out = rows.repartition(tasks, "customer_id").sortWithinPartitions("customer_id").persist()
     try:
         yield laid_out
     finally:

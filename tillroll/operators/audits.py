@@ -19,10 +19,14 @@ DUE_WITHIN_DAYS = 1
 def column_profile(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: its rows, nulls, missing-value markers, exact distinct values and longest text."""
     value, n = F.col("value"), F.col("n")
-    fields = raw.select(*(F.col(name).cast(TEXT) for name in columns)).unpivot([], list(columns), "column_name", "value")
+    fields = raw.select(*(F.col(name).cast(TEXT) for name in columns)).unpivot(
+        [], list(columns), "column_name", "value"
+    )
     counted = fields.groupBy("column_name", value).agg(F.count("*").alias("n"))
     # A row without weight keeps every column in the profile of an empty table.
-    every_column = raw.sparkSession.range(1).select(F.explode(F.lit(list(columns))).alias("column_name"), F.lit(0).alias("n"))
+    every_column = raw.sparkSession.range(1).select(
+        F.explode(F.lit(list(columns))).alias("column_name"), F.lit(0).alias("n")
+    )
     is_text = F.col("column_name").isin([name for name in columns if raw.schema[name].dataType == TEXT])
     return (
         counted.unionByName(every_column, allowMissingColumns=True)
@@ -86,12 +90,16 @@ def fanout(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def orders_without_customer(orders: DataFrame, customers: Checked, earlier_files: DataFrame) -> DataFrame:
-    """Per id, the cleaned orders that will load without a customer, and why: 'no_id', 'bad_row', 'dropped' or 'unknown'."""
+    """Per id, the orders that will load without a customer, and why: 'no_id', 'bad_row', 'dropped' or 'unknown'."""
     bought = orders.groupBy("customer_id").agg(
-        F.count("*").alias("n_orders"), F.min("delivered_on").alias("first_delivered_on"), total("order_amount").alias("total_amount")
+        F.count("*").alias("n_orders"),
+        F.min("delivered_on").alias("first_delivered_on"),
+        total("order_amount").alias("total_amount"),
     )
     # Null where only earlier files have the id.
-    mentions = customers.flagged.select("customer_id", IS_GOOD).unionByName(earlier_files.select("customer_id"), allowMissingColumns=True)
+    mentions = customers.flagged.select("customer_id", IS_GOOD).unionByName(
+        earlier_files.select("customer_id"), allowMissingColumns=True
+    )
     known = mentions.groupBy("customer_id").agg(F.max(IS_GOOD).alias("usable"), F.lit(True).alias("mentioned"))
     reason = (
         F.when(F.col("customer_id").isNull(), "no_id")
@@ -133,7 +141,9 @@ def reconciliation(orders: DataFrame, warehouse: DataFrame, incoming_ids: DataFr
     do, so they are reduced to those two. `incoming_ids` narrows the scan of the warehouse.
     """
     content = F.struct("customer_id", "order_date", "item", "quantity", "unit_price").alias("content")
-    incoming = orders.where("order_id IS NOT NULL").select("order_id", "row_no", content, F.col("order_amount").alias("feed_amount"))
+    incoming = orders.where("order_id IS NOT NULL").select(
+        "order_id", "row_no", content, F.col("order_amount").alias("feed_amount")
+    )
     stored = (
         in_range_of(warehouse, incoming_ids, "order_id")
         .select("order_id", content, "order_amount")
@@ -145,9 +155,19 @@ def reconciliation(orders: DataFrame, warehouse: DataFrame, incoming_ids: DataFr
             total("order_amount").alias("loaded_amount"),
         )
     )
-    status = F.when(F.col("n_loaded").isNull(), "absent").when(F.expr("least = content AND greatest = content"), "equal").otherwise("differs")
+    status = (
+        F.when(F.col("n_loaded").isNull(), "absent")
+        .when(F.expr("least = content AND greatest = content"), "equal")
+        .otherwise("differs")
+    )
     return (
         last_per_key(incoming, "order_id")
         .join(stored, "order_id", "left")
-        .select("order_id", status.alias("status"), F.coalesce("n_loaded", F.lit(0)).alias("n_loaded"), "feed_amount", "loaded_amount")
+        .select(
+            "order_id",
+            status.alias("status"),
+            F.coalesce("n_loaded", F.lit(0)).alias("n_loaded"),
+            "feed_amount",
+            "loaded_amount",
+        )
     )

@@ -26,9 +26,11 @@ def _memberships(warehouse: DataFrame) -> DataFrame:
 
 
 def _count_pairs(members: DataFrame, block_size: int) -> DataFrame:
-    """Count the pairs within baskets. A large basket is cut into blocks, and its pairs of blocks are spread over tasks."""
+    """Count the pairs within baskets. A large basket is cut into blocks, whose pairings are spread over tasks."""
     n_blocks = F.ceil(F.col("basket.size") / block_size)
-    blocks = members.groupBy("basket", F.pmod(F.xxhash64("item"), n_blocks).alias("block")).agg(F.collect_list("item").alias("items"))
+    blocks = members.groupBy("basket", F.pmod(F.xxhash64("item"), n_blocks).alias("block")).agg(
+        F.collect_list("item").alias("items")
+    )
     whole = blocks.where(n_blocks == 1).select(F.col("items").alias("left"), F.col("items").alias("right"))
     cut = blocks.where(n_blocks > 1).select("*", F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("other"))
     tiles = cut.selectExpr("basket", "block", "other", "items AS left").join(
@@ -56,7 +58,9 @@ def item_pairs(warehouse: DataFrame, min_baskets: int = MIN_BASKETS, block_size:
         .join(largest.groupBy("item").agg(F.array_sort(F.collect_list("basket")).alias("largest")), "item"),
         "items",
     )
-    smaller = members.join(items.select("item", F.col("largest")[0].alias("limit")), "item").where("basket < limit AND basket.size > 1")
+    smaller = members.join(items.select("item", F.col("largest")[0].alias("limit")), "item").where(
+        "basket < limit AND basket.size > 1"
+    )
     pairs = _count_pairs(smaller, block_size)
     for side in "ab":
         pairs = pairs.join(items.toDF(f"item_{side}", f"n_{side}", f"largest_{side}"), f"item_{side}")

@@ -18,11 +18,17 @@ def buying_habits(warehouse: DataFrame) -> DataFrame:
     per_customer = (
         spend_by_customer_and_day(warehouse)
         .groupBy("customer_id")
-        .agg(F.max("order_date").alias("last_order"), F.count("*").alias("order_days"), total("day_spend").alias("total_spend"))
+        .agg(
+            F.max("order_date").alias("last_order"),
+            F.count("*").alias("order_days"),
+            total("day_spend").alias("total_spend"),
+        )
     )
     habits = materialise(per_customer, "habits")
     latest = F.lit(habits.agg(F.max("last_order")).first()[0]).cast("date")
-    return habits.select("customer_id", F.datediff(latest, "last_order").alias("recency_days"), "order_days", "total_spend")
+    return habits.select(
+        "customer_id", F.datediff(latest, "last_order").alias("recency_days"), "order_days", "total_spend"
+    )
 
 
 def with_rfm_scores(habits: DataFrame) -> DataFrame:
@@ -33,7 +39,9 @@ def with_rfm_scores(habits: DataFrame) -> DataFrame:
     """
     merits = {"r_score": -F.col("recency_days"), "f_score": F.col("order_days"), "m_score": F.col("total_spend")}
     merits = {score: merit.cast(TOTAL) for score, merit in merits.items()}
-    values = habits.select(*(merit.alias(score) for score, merit in merits.items())).unpivot([], list(merits), "score", "merit")
+    values = habits.select(*(merit.alias(score) for score, merit in merits.items())).unpivot(
+        [], list(merits), "score", "merit"
+    )
     histogram = values.groupBy("score", "merit").agg(F.count("*").alias("n"))
     counted = running_totals(histogram, [F.col("merit")], {"up_to": F.col("n")}, within=["score"])
     level = F.expr(f"{SCORE_LEVELS} * (up_to - n) DIV {max(habits.count(), 1)}") + 1
@@ -55,14 +63,20 @@ def cohort_retention(warehouse: DataFrame) -> DataFrame:
     customer = Window.partitionBy("customer_id").orderBy("order_month")
     whole_customer = customer.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     members = per_month.withColumns(
-        {"cohort_month": month_start(F.min("signup_date").over(whole_customer)), "is_first": F.row_number().over(customer) == 1}
+        {
+            "cohort_month": month_start(F.min("signup_date").over(whole_customer)),
+            "is_first": F.row_number().over(customer) == 1,
+        }
     ).where("cohort_month IS NOT NULL")
-    cells = members.groupBy(
-        "cohort_month", months_apart(F.col("cohort_month"), F.col("order_month")).alias("months_since")
-    ).agg(F.count_if("is_first").alias("joined"), F.count("*").alias("n_buyers"), total_or_zero("spend").alias("revenue"))
+    months_since = months_apart(F.col("cohort_month"), F.col("order_month")).alias("months_since")
+    cells = members.groupBy("cohort_month", months_since).agg(
+        F.count_if("is_first").alias("joined"), F.count("*").alias("n_buyers"), total_or_zero("spend").alias("revenue")
+    )
     sized = cells.withColumn("cohort_size", F.sum("joined").over(Window.partitionBy("cohort_month")))
     retention = (F.col("n_buyers") / F.col("cohort_size")).alias("retention")
-    return sized.where("months_since >= 0").select("cohort_month", "months_since", "cohort_size", "n_buyers", retention, "revenue")
+    return sized.where("months_since >= 0").select(
+        "cohort_month", "months_since", "cohort_size", "n_buyers", retention, "revenue"
+    )
 
 
 def monthly_flows(warehouse: DataFrame) -> DataFrame:
@@ -89,7 +103,10 @@ def monthly_flows(warehouse: DataFrame) -> DataFrame:
     up_to_next = counts.withColumn("months", F.sequence(month, following, F.expr("INTERVAL 1 MONTH")))
     filled = up_to_next.select(F.posexplode("months"), "n_new", "n_retained", "n_returned").select(
         F.col("col").alias("order_month"),
-        *(F.when(F.col("pos") == 0, F.col(name)).otherwise(0).alias(name) for name in ("n_new", "n_retained", "n_returned")),
+        *(
+            F.when(F.col("pos") == 0, F.col(name)).otherwise(0).alias(name)
+            for name in ("n_new", "n_retained", "n_returned")
+        ),
     )
     active_before = F.lag(F.expr("n_new + n_retained + n_returned"), default=0).over(calendar)
     return filled.withColumn("n_lapsed", active_before - F.col("n_retained"))

@@ -28,7 +28,11 @@ class _Rule:
     raw_value: Column
 
     def fault(self) -> Column:
-        details = F.lit(self.column).alias("column_name"), self.raw_value.alias("raw_value"), self.reason.alias("reason")
+        details = (
+            F.lit(self.column).alias("column_name"),
+            self.raw_value.alias("raw_value"),
+            self.reason.alias("reason"),
+        )
         return F.when(self.broken, F.struct(*details))
 
 
@@ -160,7 +164,11 @@ def _order_recipe(text_ids: tuple[str, ...]) -> _Recipe:
         "unit_price": price,
         "order_amount": amount,
     }
-    quantity_fault = F.when(units.isNull(), "not_a_number").when(is_whole(quantity_text), "overflow").otherwise("fraction")
+    quantity_fault = (
+        F.when(units.isNull(), "not_a_number")
+        .when(is_whole(quantity_text), "overflow")
+        .otherwise("fraction")
+    )
     price_fault = F.when(exact_price.isNull(), "not_a_number").otherwise("overflow")
     amount_overflows = amount.isNull() & quantity.isNotNull() & price.isNotNull()
     rules = [

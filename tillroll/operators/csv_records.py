@@ -50,7 +50,7 @@ def _absent_columns(names: Column, source: str) -> Column:
 
 
 def file_checks(records: DataFrame, source: str) -> DataFrame:
-    """Per file and header: its records, the malformed and short ones, absent and extra columns, and if it is readable."""
+    """Per file and header: its records, malformed and short ones, absent and extra columns, and `readable`."""
     status = F.col("status")
     files = split_records(records).groupBy("file_name", "header").agg(
         F.count_if(status != "blank").alias("n_records"),
@@ -95,7 +95,9 @@ def with_inferred_types(text_rows: DataFrame) -> DataFrame:
     """Text columns cast to the types inferred from all their values, with missing text as null."""
     values = text_rows.unpivot([], text_rows.columns, "column_name", "value")
     types = {row.column_name: row.inferred_type for row in inferred_types(values, "column_name").collect()}
-    return text_rows.select(*(null_if_missing(text_rows[name]).cast(types.get(name, "string")).alias(name) for name in text_rows.columns))
+    return text_rows.select(
+        *(null_if_missing(text_rows[name]).cast(types.get(name, "string")).alias(name) for name in text_rows.columns)
+    )
 
 
 def load_records(records: DataFrame, source: str) -> tuple[DataFrame, DataFrame]:
@@ -106,6 +108,8 @@ def load_records(records: DataFrame, source: str) -> tuple[DataFrame, DataFrame]
     split = split_records(records).withColumn("reason", refusal)
     fields = with_fields(split.where("reason IS NULL"), REQUIRED_COLUMNS[source])
     checked = _CHECKS[source](fields.select(*CSV_RECORDS.names, *REQUIRED_COLUMNS[source]))
-    faults = F.array_join(F.transform(FAULTS, lambda fault: F.concat_ws(": ", fault["column_name"], fault["reason"])), ", ")
+    faults = F.array_join(
+        F.transform(FAULTS, lambda fault: F.concat_ws(": ", fault["column_name"], fault["reason"])), ", "
+    )
     refused = split.where("reason IS NOT NULL").select(*CSV_RECORDS.names, "reason")
     return checked.good, refused.unionByName(checked.bad.select(*CSV_RECORDS.names, faults.alias("reason")))

@@ -27,7 +27,9 @@ def delivery_periods(rows: DataFrame) -> DataFrame:
 
 
 def _details_by_id(customers: DataFrame, name: str) -> DataFrame:
-    return current_customers(customers.select("row_no", "customer_id", *DETAILS)).select("customer_id", F.struct(*DETAILS).alias(name))
+    return current_customers(customers.select("row_no", "customer_id", *DETAILS)).select(
+        "customer_id", F.struct(*DETAILS).alias(name)
+    )
 
 
 def merge_customer_file(stored: DataFrame, customers: DataFrame, delivered_on: date | None) -> DataFrame:
@@ -46,7 +48,11 @@ def file_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The ids 'added', 'removed' or 'changed' between two cleaned files, with their values in each."""
     both = _details_by_id(old, "old").join(_details_by_id(new, "new"), "customer_id", "full")
     change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
-    values = [F.col(side)[name].alias(f"{side}_{name.removeprefix('customer_')}") for name in DETAILS for side in ("old", "new")]
+    values = [
+        F.col(side)[name].alias(f"{side}_{name.removeprefix('customer_')}")
+        for name in DETAILS
+        for side in ("old", "new")
+    ]
     return both.where("NOT old <=> new").select("customer_id", change.alias("change"), *values)
 
 
@@ -56,11 +62,18 @@ def versions(snapshots: DataFrame, periods: DataFrame) -> DataFrame:
     A version ends when a detail changes or when a delivery lacks the customer. `snapshots` are cleaned
     rows; `periods` comes from the raw ones, since a wholly bad file still counts as a delivery.
     """
-    listed = snapshots.where("customer_id IS NOT NULL").select("customer_id", "delivered_on", "row_no", F.struct(*DETAILS).alias("details"))
+    listed = snapshots.where("customer_id IS NOT NULL").select(
+        "customer_id", "delivered_on", "row_no", F.struct(*DETAILS).alias("details")
+    )
     daily = last_per_key(listed, "customer_id", "delivered_on").join(periods, "delivered_on")
     in_time = Window.partitionBy("customer_id").orderBy("delivered_on")
-    continues = (F.lag("next_delivery").over(in_time) == F.col("delivered_on")) & (F.lag("details").over(in_time) == F.col("details"))
-    numbered = daily.withColumn("starts", F.when(continues, 0).otherwise(1)).withColumn("version", F.sum("starts").over(in_time).cast("int"))
+    continues = (
+        (F.lag("next_delivery").over(in_time) == F.col("delivered_on"))
+        & (F.lag("details").over(in_time) == F.col("details"))
+    )
+    numbered = daily.withColumn("starts", F.when(continues, 0).otherwise(1)).withColumn(
+        "version", F.sum("starts").over(in_time).cast("int")
+    )
     spans = numbered.groupBy("customer_id", "version").agg(
         F.first("details").alias("details"),
         F.min("delivered_on").alias("valid_from"),

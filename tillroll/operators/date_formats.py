@@ -73,7 +73,9 @@ def with_guessed_dates(rows: DataFrame, column: str, files: Sequence[str]) -> Da
     """
     key = F.struct(*files, F.col(column).alias("_text")).alias("_key")
     texts = rows.where(F.col(column).isNotNull()).groupBy(key).agg(F.count("*").alias("n")).select("*", "_key.*")
-    readings = texts.select("_key", *files, "n", F.posexplode(_readings()).alias("format", "date")).where("date IS NOT NULL")
+    readings = texts.select(
+        "_key", *files, "n", F.posexplode(_readings()).alias("format", "date")
+    ).where("date IS NOT NULL")
 
     shapes = list(dict.fromkeys(candidate.pattern for candidate in FORMATS))
     shape = F.lit([shapes.index(candidate.pattern) for candidate in FORMATS])[F.col("format")]
@@ -82,7 +84,11 @@ def with_guessed_dates(rows: DataFrame, column: str, files: Sequence[str]) -> Da
     ranks = winners.groupBy(*files).agg(F.array_sort(F.collect_list("rank"))["format"].alias("ranking"))
 
     place = F.nullif(F.array_position("ranking", F.col("format")), F.lit(0))
-    chosen = look_up(readings, ranks, list(files), "inner").groupBy("_key").agg(F.min_by(F.struct("format", "date"), place).alias("best"))
+    chosen = (
+        look_up(readings, ranks, list(files), "inner")
+        .groupBy("_key")
+        .agg(F.min_by(F.struct("format", "date"), place).alias("best"))
+    )
     names = F.lit([candidate.name for candidate in FORMATS])
     return look_up(look_up(rows.select("*", key), chosen, "_key"), ranks, list(files)).select(
         *rows.columns,

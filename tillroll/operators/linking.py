@@ -24,13 +24,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialise(edges.select("a", "b").where("a <> b"), "edges")
     moves = []
     while not edges.isEmpty():
-        salt = F.lit(len(moves))
+        # A hub takes its least neighbour's label, so a second pass with the same hashes draws in all the rest.
+        salt = F.lit(len(moves) // 2)
         # XXH64 permutes 64-bit integers, so no two nodes tie.
         least = F.when(F.xxhash64(salt, "other") < F.xxhash64(salt, "node"), F.col("other")).otherwise(F.col("node"))
         move = _both_ways(edges).groupBy("node").agg(F.min_by(least, F.xxhash64(salt, least)).alias("component"))
         moves.append(materialise(move, "moves"))
-        moved = edges.join(moves[-1].toDF("a", "new_a"), "a").join(moves[-1].toDF("b", "new_b"), "b").where("new_a <> new_b")
-        edges = materialise(moved.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct(), "edges")
+        moved = (
+            edges.join(moves[-1].toDF("a", "new_a"), "a")
+            .join(moves[-1].toDF("b", "new_b"), "b")
+            .where("new_a <> new_b")
+        )
+        edges = materialise(
+            moved.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct(), "edges"
+        )
 
     # A label is a node of its own component, so labels of different passes cannot collide.
     labels = moves.pop() if moves else edges.toDF("node", "component")
@@ -44,14 +51,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def account_groups(customer_rows: DataFrame) -> DataFrame:
     """For each `customer_id`, a `component` label shared by all ids that a chain of addresses connects."""
     known = customer_rows.where("customer_id IS NOT NULL")
-    holders = materialise(known.select("customer_id", normalised_email(F.col("email")).alias("address")).distinct(), "addresses")
+    holders = materialise(
+        known.select("customer_id", normalised_email(F.col("email")).alias("address")).distinct(), "addresses"
+    )
     addressed = holders.where("address IS NOT NULL")
     # Each holder links to the address's first holder, so a placeholder address costs one edge per id.
-    first_holders = addressed.groupBy("address").agg(F.min("customer_id").alias("b"), F.count("*").alias("n")).where("n > 1")
+    first_holders = (
+        addressed.groupBy("address")
+        .agg(F.min("customer_id").alias("b"), F.count("*").alias("n"))
+        .where("n > 1")
+    )
     edges = look_up(addressed, first_holders, "address", "inner").withColumnRenamed("customer_id", "a")
     labels = connected_components(edges).withColumnRenamed("node", "customer_id")
     ids = holders.select("customer_id").distinct()
-    return ids.join(labels, "customer_id", "left").select("customer_id", F.coalesce("component", "customer_id").alias("component"))
+    return ids.join(labels, "customer_id", "left").select(
+        "customer_id", F.coalesce("component", "customer_id").alias("component")
+    )
 
 
 def linked_accounts(customer_rows: DataFrame, warehouse: DataFrame) -> DataFrame:
@@ -61,6 +76,10 @@ def linked_accounts(customer_rows: DataFrame, warehouse: DataFrame) -> DataFrame
     groups = (
         members.join(spend, "customer_id", "left")
         .groupBy("component")
-        .agg(F.min("customer_id").alias("group_id"), F.count("*").alias("n_accounts"), total_or_zero("spend").alias("group_spend"))
+        .agg(
+            F.min("customer_id").alias("group_id"),
+            F.count("*").alias("n_accounts"),
+            total_or_zero("spend").alias("group_spend"),
+        )
     )
     return look_up(members, groups, "component", "inner").drop("component")

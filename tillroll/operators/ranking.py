@@ -41,6 +41,7 @@ def running_totals(
     )
     so_far = Window.partitionBy("_group_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     totals = [
-        (F.coalesce(f"_before_{name}", F.lit(0)) + F.sum(value).over(so_far)).alias(name) for name, value in sums.items()
+        (F.coalesce(f"_before_{name}", F.lit(0)) + F.sum(value).over(so_far)).alias(name)
+        for name, value in sums.items()
     ]
     return sliced.select("*", place).join(offsets, "_group_slice").select(*rows.columns, *totals)

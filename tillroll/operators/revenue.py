@@ -16,7 +16,9 @@ def every_day(rows: DataFrame, day: str) -> DataFrame:
 def revenue_by_day(warehouse: DataFrame) -> DataFrame:
     """Orders, buyers and revenue for each calendar day, with a seven-day and a running total."""
     dated = warehouse.where("order_date IS NOT NULL")
-    per_buyer = dated.groupBy("order_date", "customer_id").agg(F.count("*").alias("n"), total("order_amount").alias("spend"))
+    per_buyer = dated.groupBy("order_date", "customer_id").agg(
+        F.count("*").alias("n"), total("order_amount").alias("spend")
+    )
     per_day = per_buyer.groupBy("order_date").agg(
         F.sum("n").alias("n_orders"), F.count("customer_id").alias("n_buyers"), total("spend").alias("revenue")
     )
@@ -46,7 +48,9 @@ def revenue_by_month_and_item(warehouse: DataFrame) -> DataFrame:
     )
     grains = ("month_item", "month", "item", "all")
     # Grouping sets give no row for an empty table, which still has a grand total.
-    empty_total = warehouse.sparkSession.range(1).select(F.lit(grains.index("all")).alias("level"), F.lit(0).alias("n_orders"))
+    empty_total = warehouse.sparkSession.range(1).select(
+        F.lit(grains.index("all")).alias("level"), F.lit(0).alias("n_orders")
+    )
     return (
         per_buyer.unionByName(empty_total, allowMissingColumns=True)
         .groupBy("level", month, item)
@@ -56,7 +60,9 @@ def revenue_by_month_and_item(warehouse: DataFrame) -> DataFrame:
             total("revenue").alias("revenue"),
             F.count(buyer).alias("n_buyers"),
         )
-        .select(F.lit(list(grains))[F.col("level")].alias("grain"), month, item, "n_orders", "units", "revenue", "n_buyers")
+        .select(
+            F.lit(list(grains))[F.col("level")].alias("grain"), month, item, "n_orders", "units", "revenue", "n_buyers"
+        )
     )
 
 
@@ -69,7 +75,7 @@ def spend_by_customer_and_day(warehouse: DataFrame) -> DataFrame:
 
 
 def running_spend(warehouse: DataFrame) -> DataFrame:
-    """Each customer's spend on each order day, over the 90 days up to it and in all, with the days since the last order."""
+    """A customer's spend on each order day, in the 90 days up to it and in all, with the days since the last."""
     by_day = Window.partitionBy("customer_id").orderBy("day_number")
     days = spend_by_customer_and_day(warehouse).withColumn("day_number", F.unix_date("order_date"))
     return days.select(

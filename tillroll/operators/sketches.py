@@ -1,12 +1,22 @@
 """Estimates from summaries of bounded size, which merge without shuffling the rows behind them."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# 2**15 registers give a standard error of 0.6% from at most 32 KB per day.
-BUYER_SKETCH_BITS = 15
-QUANTILE_ACCURACY = 10_000
-_MERGE_GROUPS = 256
+from tillroll.functions.numbers import from_cents
+
+# 2**14 registers give a standard error of 0.8% from at most 16 KB per day.
+BUYER_SKETCH_BITS = 14
+# A KLL sketch of this size is exact up to as many values, and beyond that errs by about 0.03% of the ranks.
+QUANTILE_SKETCH_SIZE = 8192
+_MERGE_GROUPS = 64
+
+
+def _merge_group() -> Column:
+    """Sketches merge in two steps by way of these groups, so that no task receives one from every input partition."""
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")
 
 
 def daily_buyer_sketches(warehouse: DataFrame) -> DataFrame:
@@ -15,7 +25,7 @@ def daily_buyer_sketches(warehouse: DataFrame) -> DataFrame:
     return dated.groupBy("order_date").agg(F.hll_sketch_agg("customer_id", BUYER_SKETCH_BITS).alias("buyers"))
 
 
-def buyers_between(sketches: DataFrame, first_day, last_day) -> int:
+def buyers_between(sketches: DataFrame, first_day: date, last_day: date) -> int:
     """The estimated distinct buyers of any span of days, both ends included."""
     in_span = sketches.where(F.col("order_date").between(first_day, last_day))
     return in_span.agg(F.hll_sketch_estimate(F.hll_union_agg("buyers"))).first()[0]
@@ -28,7 +38,9 @@ def rolling_buyers(sketches: DataFrame, days: int = 28) -> DataFrame:
     return (
         sketches.select("*", ahead)
         .groupBy(F.date_add("order_date", "ahead").alias("order_date"))
-        .agg(F.max(own_day).alias("buyers_1d"), F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias(f"buyers_{days}d"))
+        .agg(
+            F.max(own_day).alias("buyers_1d"), F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias(f"buyers_{days}d")
+        )
         .where("buyers_1d IS NOT NULL")
     )
 
@@ -36,22 +48,33 @@ def rolling_buyers(sketches: DataFrame, days: int = 28) -> DataFrame:
 def amount_quantiles(warehouse: DataFrame) -> DataFrame:
     """Per item, its number of amounts and three of them that lie at about the 50th, 90th and 99th percentile."""
     percentiles = (50, 90, 99)
-    estimates = F.percentile_approx("order_amount", [p / 100 for p in percentiles], QUANTILE_ACCURACY)
-    per_item = warehouse.where("order_amount IS NOT NULL").groupBy("item").agg(F.count("*").alias("n_amounts"), estimates.alias("at"))
-    return per_item.select("item", "n_amounts", *(F.col("at")[i].alias(f"p{p}") for i, p in enumerate(percentiles)))
+    ranks = ", ".join(f"{percentile / 100}D" for percentile in percentiles)
+    per_item = (
+        warehouse.where("order_amount IS NOT NULL")
+        .select("item", (F.col("order_amount") * 100).cast("bigint").alias("cents"), _merge_group())
+        .groupBy("item", "merge_group")
+        .agg(F.count("*").alias("n"), F.expr(f"kll_sketch_agg_bigint(cents, {QUANTILE_SKETCH_SIZE})").alias("sketch"))
+        .groupBy("item")
+        .agg(
+            F.sum("n").alias("n_amounts"),
+            F.expr(f"kll_merge_agg_bigint(sketch, {QUANTILE_SKETCH_SIZE})").alias("sketch"),
+        )
+        .withColumn("cents", F.expr(f"kll_sketch_get_quantile_bigint(sketch, array({ranks}))"))
+    )
+    estimates = (from_cents(F.col("cents")[at]).alias(f"p{percentile}") for at, percentile in enumerate(percentiles))
+    return per_item.select("item", "n_amounts", *estimates)
 
 
 def frequent_customers(warehouse: DataFrame, one_in: int = 2_000) -> DataFrame:
     """The ids behind more than one in `one_in` rows, and none with under half that, with `est_rows`.
 
     A frequent-items sketch with 12 × `one_in` counters errs by less than a quarter of the threshold,
-    so cutting at three quarters of it separates the two. Sketches merge in two steps, so that no task
-    receives one from every input partition.
+    so cutting at three quarters of it separates the two.
     """
     counters = 12 * one_in
     partial = (
         warehouse.where("customer_id IS NOT NULL")
-        .select("customer_id", (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
+        .select("customer_id", _merge_group())
         .groupBy("merge_group")
         .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(customer_id, {counters})").alias("sketch"))
     )

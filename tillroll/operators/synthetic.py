@@ -21,7 +21,20 @@ PRICES_IN_CENTS = (500, 20_000)
 # Words for made-up inputs, where no word lists are given.
 DEFAULT_WORDS = {
     "first": ("Amara", "Bruno", "Chiara", "Dmitri", "Elif", "Farid", "Greta", "Hiro", "Ines", "Jonas", "Keiko", "Luca"),
-    "last": ("Abara", "Berg", "Costa", "Duval", "Eriksen", "Fontana", "Haddad", "Ivanova", "Kowal", "Lindqvist", "Moreau", "Okafor"),
+    "last": (
+        "Abara",
+        "Berg",
+        "Costa",
+        "Duval",
+        "Eriksen",
+        "Fontana",
+        "Haddad",
+        "Ivanova",
+        "Kowal",
+        "Lindqvist",
+        "Moreau",
+        "Okafor",
+    ),
     "item": ("Apron", "Blanket", "Candle", "Flask", "Kettle", "Ladle", "Lantern", "Notebook", "Satchel", "Trowel"),
 }
 
@@ -52,7 +65,9 @@ def with_word(rows: DataFrame, word_lists: DataFrame, kind: str, draws: Draws) -
     size = words.count()
     if size == 0:
         raise MissingInput(f"the word lists have no word of kind {kind!r}")
-    indexed = words.select((F.row_number().over(Window.orderBy("word_no")) - 1).alias("_index"), F.col("word").alias(kind))
+    indexed = words.select(
+        (F.row_number().over(Window.orderBy("word_no")) - 1).alias("_index"), F.col("word").alias(kind)
+    )
     return rows.withColumn("_index", draws.below(kind, size)).join(indexed, "_index").drop("_index")
 
 
@@ -86,7 +101,7 @@ def signup_dates(raw_customers: DataFrame, seed: int, today: date) -> DataFrame:
 
 
 def with_signup_date(orders: DataFrame, signups: DataFrame, key: str, seed: int, today: date) -> DataFrame:
-    """Add `found`, `known_signup` and `signup_date`. An order of an unknown customer draws a day of its own by `key`."""
+    """Add `found`, `known_signup` and `signup_date`. An unknown customer's order draws its own day by `key`."""
     lookup = signups.select("customer_id", F.col("parsed_date").alias("known_signup"), "signup_date")
     stand_in = recent_day(Draws(seed, F.col(key)), "unknown customer", today)
     return look_up(orders, lookup, "customer_id").select(
@@ -107,7 +122,9 @@ def with_order_line(rows: DataFrame, word_lists: DataFrame, draws: Draws) -> Dat
     )
 
 
-def made_up_orders(word_lists: DataFrame, signups: DataFrame, count: int, n_customers: int, seed: int, today: date) -> DataFrame:
+def made_up_orders(
+    word_lists: DataFrame, signups: DataFrame, count: int, n_customers: int, seed: int, today: date
+) -> DataFrame:
     """Orders 1 to `count` as the six columns of an orders file, none dated before its customer's signup."""
     if count > 0 and n_customers < 1:
         raise ValueError("orders need at least one customer")

@@ -10,7 +10,11 @@ from tillroll import plans, streaming
 
 def all_jobs() -> dict[str, Callable]:
     """Every public function of a job module that begins with the arguments `spark` and `data_dir`."""
-    names = [found.name for package in (plans, streaming) for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")]
+    names = [
+        found.name
+        for package in (plans, streaming)
+        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+    ]
     modules = [import_module(name) for name in names if name != "tillroll.plans.feeds"]
     return {
         name: function

@@ -13,7 +13,9 @@ from tillroll.operators.joins import warehouse_rows
 from tillroll.schemas import FILE_COLUMNS
 from tillroll.session import side_by_side
 from tillroll.sources.csv_files import read_written_csv, write_csv
+from tillroll.sources.database import DatabaseTable
 from tillroll.sources.stage import new_run_tag
+from tillroll.sources.stored_table import StoredTable
 from tillroll.sources.tables import read_history, read_table
 from tillroll.sources.workspace import Workspace
 
@@ -32,7 +34,9 @@ def _for_both_sources(spark: SparkSession, data_dir: str, step: Callable[[DataFr
 def read_customer_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four customer fields of every record that is not blank, bound by its file's header, with its status."""
     records = split_records(read_table(spark, data_dir, "customer_csv")).where("status <> 'blank'")
-    return with_fields(records, FILE_COLUMNS["customers"]).select("row_no", "file_name", "status", *FILE_COLUMNS["customers"])
+    return with_fields(records, FILE_COLUMNS["customers"]).select(
+        "row_no", "file_name", "status", *FILE_COLUMNS["customers"]
+    )
 
 
 def check_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,26 +58,39 @@ def guess_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     def date_texts(records: DataFrame, source: str) -> DataFrame:
         column = _DATE_COLUMNS[source]
         readable = with_fields(split_records(records).where(F.col("status").isin("ok", "short")), [column])
-        return readable.select("file_name", "row_no", F.lit(column).alias("column_name"), F.col(column).alias("raw_value"))
+        return readable.select(
+            "file_name", "row_no", F.lit(column).alias("column_name"), F.col(column).alias("raw_value")
+        )
 
     return with_guessed_dates(_for_both_sources(spark, data_dir, date_texts), "raw_value", ["source", "file_name"])
 
 
-def csv_files_to_warehouse(spark: SparkSession, data_dir: str, output: str | None = None, run_tag: str | None = None) -> DataFrame:
-    """Load all branch files, whatever their column order, into the typed target; returns its rows.
-
-    Refused records are set aside with their file name and reason.
-    """
-    workspace, run_tag = Workspace(spark, output), run_tag or new_run_tag()
-    customers, refused_customers = load_records(read_table(spark, data_dir, "customer_csv"), "customers")
-    orders, refused_orders = load_records(read_table(spark, data_dir, "order_csv"), "orders")
+def load_branch_records(
+    workspace: Workspace,
+    customer_records: DataFrame,
+    order_records: DataFrame,
+    target: StoredTable | DatabaseTable,
+    run_tag: str,
+) -> None:
+    """Clean, join and append CSV records as one batch; refused ones are set aside with their file name and reason."""
+    customers, refused_customers = load_records(customer_records, "customers")
+    orders, refused_orders = load_records(order_records, "orders")
     side_by_side(
-        spark,
+        workspace.spark,
         lambda: workspace.set_aside("customer_records", run_tag, refused_customers),
         lambda: workspace.set_aside("order_records", run_tag, refused_orders),
     )
-    target = workspace.warehouse()
     target.append(warehouse_rows(orders, customers), run_tag)
+
+
+def csv_files_to_warehouse(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_tag: str | None = None
+) -> DataFrame:
+    """Load all branch files, whatever their column order, into the typed target; returns its rows."""
+    records = read_table(spark, data_dir, "customer_csv"), read_table(spark, data_dir, "order_csv")
+    workspace = Workspace(spark, output)
+    target = workspace.warehouse()
+    load_branch_records(workspace, *records, target, run_tag or new_run_tag())
     return target.read()
 
 

@@ -18,7 +18,9 @@ def good_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_customers(read_table(spark, data_dir, "customer_feed")).good
 
 
-def clean_for_load(workspace: Workspace, run_tag: str, orders: DataFrame, customers: DataFrame) -> tuple[DataFrame, DataFrame]:
+def clean_for_load(
+    workspace: Workspace, run_tag: str, orders: DataFrame, customers: DataFrame
+) -> tuple[DataFrame, DataFrame]:
     """The good rows of a raw orders and a raw customers file, once the bad rows of both are set aside."""
     checked_orders, checked_customers = check_orders(orders), check_customers(customers)
     side_by_side(

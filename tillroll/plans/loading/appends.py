@@ -22,7 +22,9 @@ BY_MONTH = StructType([*WAREHOUSE, *schema_of(order_month=DAY)])
 BY_DELIVERY = StructType([*WAREHOUSE, *schema_of(delivered_on=DAY)])
 
 
-def merge_and_load(spark: SparkSession, data_dir: str, output: str | None = None, run_tag: str | None = None) -> DataFrame:
+def merge_and_load(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_tag: str | None = None
+) -> DataFrame:
     """Append every good order, joined to its customer rows, to the history; returns the whole target.
 
     Nothing is merged away: a second run under another tag appends the same orders again.
@@ -35,7 +37,7 @@ def merge_and_load(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def load_new_orders_only(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Append the first version of each order whose id the target lacks, so that a rerun adds nothing; returns those rows."""
+    """Append and return the first version of each order whose id the target lacks, so that a rerun adds nothing."""
     workspace, run_tag = Workspace(spark, output), new_run_tag()
     raw_orders, raw_customers = raw_feeds(spark, data_dir)
     target = workspace.warehouse(history_in=data_dir)
@@ -81,7 +83,9 @@ def load_deliveries_atomically(spark: SparkSession, data_dir: str, output: str |
     return workspace.write("runs", runs)
 
 
-def partition_warehouse_by_month(spark: SparkSession, data_dir: str, output: str | None = None, run_tag: str | None = None) -> DataFrame:
+def partition_warehouse_by_month(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_tag: str | None = None
+) -> DataFrame:
     """Store the history by order month and append the feed; returns each month's old rows, added rows and amount.
 
     The append only adds files to the months it has orders for, and a filter on `order_month` reads no others.
@@ -94,11 +98,15 @@ def partition_warehouse_by_month(spark: SparkSession, data_dir: str, output: str
     target.append(warehouse_rows(*clean_for_load(workspace, run_tag, *feeds)).withColumn("order_month", month), run_tag)
     added = F.col("added")
     return target.read_marked(run_tag, "added", F.lit(False), written=F.lit(True)).groupBy("order_month").agg(
-        F.count_if(~added).alias("old_rows"), F.count_if(added).alias("added_rows"), total("order_amount").alias("total_amount")
+        F.count_if(~added).alias("old_rows"),
+        F.count_if(added).alias("added_rows"),
+        total("order_amount").alias("total_amount"),
     )
 
 
-def replay_loads_as_of(spark: SparkSession, data_dir: str, output: str | None = None, day: date | None = None) -> DataFrame:
+def replay_loads_as_of(
+    spark: SparkSession, data_dir: str, output: str | None = None, day: date | None = None
+) -> DataFrame:
     """Backfill the loads of all days, or of one `day`, each against the customers file that was current then.
 
     The rows are stored by delivery day, and a replay replaces only the days that it covers.
@@ -108,7 +116,14 @@ def replay_loads_as_of(spark: SparkSession, data_dir: str, output: str | None =
         raw_orders = raw_orders.where(F.col("delivered_on") == day)
     periods = materialise(delivery_periods(snapshots), "periods")
     replayed = with_customers_as_of(check_orders(raw_orders).good, check_customers(snapshots).good, periods).select(
-        "row_no", "order_id", "customer_id", "snapshot_on", "customer_name", "signup_date", "order_amount", "delivered_on"
+        "row_no",
+        "order_id",
+        "customer_id",
+        "snapshot_on",
+        "customer_name",
+        "signup_date",
+        "order_amount",
+        "delivered_on",
     )
     target = Workspace(spark, output).table("replayed_loads", replayed.schema, partition_by=["delivered_on"])
     covered = raw_orders.select("delivered_on").distinct()

@@ -20,7 +20,9 @@ _DELIVERIES = {"customers": "customer_snapshots", "orders": "order_feed"}
 
 def _stage_deliveries(spark: SparkSession, data_dir: str, output: str | None) -> Stage:
     tagged = {
-        source: read_table(spark, data_dir, table).withColumn(RUN_TAG, run_tag_of(F.col("delivered_on"))).drop("delivered_on")
+        source: read_table(spark, data_dir, table).withColumn(
+            RUN_TAG, run_tag_of(F.col("delivered_on"))
+        ).drop("delivered_on")
         for source, table in _DELIVERIES.items()
     }
     stage = Workspace(spark, output).stage()

@@ -35,7 +35,9 @@ def customer_segments(spark: SparkSession, data_dir: str, output: str | None = N
     return Segmentation.from_table(stored).place(habits)
 
 
-def predict_repeat_purchase(spark: SparkSession, data_dir: str, output: str | None = None, cutoff: date = CUTOFF) -> DataFrame:
+def predict_repeat_purchase(
+    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: date = CUTOFF
+) -> DataFrame:
     """Each customer's probability of ordering within 90 days from the cutoff, and whether they did.
 
     The quality report has the area under the ROC curve and the mean squared error, beside those of
@@ -44,7 +46,9 @@ def predict_repeat_purchase(spark: SparkSession, data_dir: str, output: str | No
     workspace = Workspace(spark, output)
     earlier, current = standings(spend_by_customer_and_day(read_history(spark, data_dir)), cutoff)
     model = RepeatModel.fit(earlier).stored_at(_new_model_folder(workspace))
-    scored = workspace.write("predictions", model.score(current).select("customer_id", "probability", "ordered_again", "recency"))
+    scored = workspace.write(
+        "predictions", model.score(current).select("customer_id", "probability", "ordered_again", "recency")
+    )
 
     rate = scored.agg(F.avg(F.col("ordered_again").cast("int"))).first()[0]
     rivals = scored.withColumns({"latest_order": -F.col("recency"), "best_constant": F.lit(rate)})
@@ -54,7 +58,9 @@ def predict_repeat_purchase(spark: SparkSession, data_dir: str, output: str | No
     return scored.drop("recency")
 
 
-def predict_customer_spend(spark: SparkSession, data_dir: str, output: str | None = None, cutoff: date = CUTOFF) -> DataFrame:
+def predict_customer_spend(
+    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: date = CUTOFF
+) -> DataFrame:
     """Each customer's predicted spend in the 90 days from the cutoff, between their spend before it and after it.
 
     The quality report has the mean absolute error and the rank correlation, beside those of the prior spend.
@@ -62,7 +68,9 @@ def predict_customer_spend(spark: SparkSession, data_dir: str, output: str | Non
     workspace = Workspace(spark, output)
     earlier, current = standings(spend_by_customer_and_day(read_history(spark, data_dir)), cutoff)
     model = SpendModel.fit(earlier).stored_at(_new_model_folder(workspace))
-    scored = workspace.write("predictions", model.score(current).select("customer_id", "prior_spend", "predicted_spend", "actual_spend"))
+    scored = workspace.write(
+        "predictions", model.score(current).select("customer_id", "prior_spend", "predicted_spend", "actual_spend")
+    )
 
     predictors = ["predicted_spend", "prior_spend"]
     errors = measures.mean_errors(scored, predictors, "actual_spend").drop("mean_squared_error")
@@ -77,7 +85,11 @@ def recommend_items(spark: SparkSession, data_dir: str, output: str | None = Non
     everyone the most popular items.
     """
     workspace = Workspace(spark, output)
-    rows = read_history(spark, data_dir).select("customer_id", "item", (F.col("order_date") < cutoff).alias("earlier")).dropna()
+    rows = (
+        read_history(spark, data_dir)
+        .select("customer_id", "item", (F.col("order_date") < cutoff).alias("earlier"))
+        .dropna()
+    )
     # An item that a customer had before the cutoff can be no hit, so each pair needs only its first period.
     pairs = materialise(rows.groupBy("customer_id", "item").agg(F.max("earlier").alias("earlier")), "purchases")
     purchases, later = pairs.where("earlier").drop("earlier"), pairs.where("NOT earlier").drop("earlier")
@@ -93,7 +105,11 @@ def recommend_items(spark: SparkSession, data_dir: str, output: str | None = Non
     suggested = workspace.write("recommendations", recommendations.best_items(candidates))
 
     popular = recommendations.best_items(candidates.where(F.col("taste") == recommendations.EVERYONE))
-    offers = suggested.withColumn("predictor", F.lit("recommended")).unionByName(popular.withColumn("predictor", F.lit("most_popular")))
+    offers = suggested.withColumn("predictor", F.lit("recommended")).unionByName(
+        popular.withColumn("predictor", F.lit("most_popular"))
+    )
     outcomes = offers.join(later.withColumn("hit", F.lit(True)), ["customer_id", "item"], "left")
-    workspace.write(QUALITY, outcomes.groupBy("predictor").agg(F.count("*").alias("offers"), F.count("hit").alias("hits")))
+    workspace.write(
+        QUALITY, outcomes.groupBy("predictor").agg(F.count("*").alias("offers"), F.count("hit").alias("hits"))
+    )
     return suggested

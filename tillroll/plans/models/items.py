@@ -14,7 +14,9 @@ from tillroll.sources.workspace import Workspace
 FIRST_WEEK = date(2024, 9, 30)
 
 
-def forecast_item_demand(spark: SparkSession, data_dir: str, output: str | None = None, start: date = FIRST_WEEK) -> DataFrame:
+def forecast_item_demand(
+    spark: SparkSession, data_dir: str, output: str | None = None, start: date = FIRST_WEEK
+) -> DataFrame:
     """Forecast every item's units for each of four weeks from `start`, beside what was ordered.
 
     The forecasts are stored, and `<output>/quality` has their error beside that of the item's last four weeks.

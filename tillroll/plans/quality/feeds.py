@@ -33,7 +33,9 @@ def reconcile_feed_with_warehouse(spark: SparkSession, data_dir: str) -> DataFra
 def unmatched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incoming orders that will load without a customer, per id, and why the customer is missing."""
     customers = check_customers(read_table(spark, data_dir, "customer_feed"))
-    return audits.orders_without_customer(good_orders(spark, data_dir), customers, read_table(spark, data_dir, "customer_snapshots"))
+    return audits.orders_without_customer(
+        good_orders(spark, data_dir), customers, read_table(spark, data_dir, "customer_snapshots")
+    )
 
 
 def customers_without_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,9 @@ def match_similar_customers(spark: SparkSession, data_dir: str, least_probabilit
     Every id ever listed takes part under its latest name. One row per account whose likeliest other
     account reaches `least_probability`, with both names and their edit distance.
     """
-    named = _all_customer_rows(spark, data_dir).where(F.col("customer_id").isNotNull() & ~is_missing(F.col("customer_name")))
+    named = _all_customer_rows(spark, data_dir).where(
+        F.col("customer_id").isNotNull() & ~is_missing(F.col("customer_name"))
+    )
     recency = F.struct(F.col("delivered_on").isNull(), "delivered_on", "row_no")
     latest = named.groupBy("customer_id").agg(F.max_by("customer_name", recency).alias("customer_name"))
     return probable_duplicates(latest, least_probability)

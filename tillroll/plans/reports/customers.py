@@ -32,7 +32,9 @@ def monthly_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_customers_after_each_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the daily report: the ten best customers as they stood after each delivery of the feed."""
     raw_orders = read_table(spark, data_dir, "order_feed")
-    daily = spend.spend_totals_of_load(check_orders(raw_orders).good, good_customers(spark, data_dir), by=["delivered_on"])
+    daily = spend.spend_totals_of_load(
+        check_orders(raw_orders).good, good_customers(spark, data_dir), by=["delivered_on"]
+    )
     return spend.top_customers_by_delivery(spend.spend_totals(read_history(spark, data_dir)), daily, raw_orders)
 
 

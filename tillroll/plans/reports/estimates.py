@@ -9,12 +9,14 @@ from tillroll.sources.workspace import Workspace
 
 def approx_rolling_buyers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store one small sketch of buyers per day, and estimate from those alone the buyers of each day and of 28 days."""
-    stored = Workspace(spark, output).write("buyer_sketches", sketches.daily_buyer_sketches(read_history(spark, data_dir)))
+    stored = Workspace(spark, output).write(
+        "buyer_sketches", sketches.daily_buyer_sketches(read_history(spark, data_dir))
+    )
     return sketches.rolling_buyers(stored)
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median and the 90th and 99th percentile of each item's order amounts, to a ten-thousandth of their ranks."""
+    """The median and the 90th and 99th percentile of each item's order amounts, to a thousandth of their ranks."""
     return sketches.amount_quantiles(read_history(spark, data_dir))
 
 

@@ -40,13 +40,19 @@ def write_input_files(
     return customers, read_written_csv(word_lists.sparkSession, folder)
 
 
-def generate_customers(spark: SparkSession, data_dir: str, output: str | None = None, seed: int = SEED, today: date = TODAY) -> DataFrame:
+def generate_customers(
+    spark: SparkSession, data_dir: str, output: str | None = None, seed: int = SEED, today: date = TODAY
+) -> DataFrame:
     """Generate a customers file as large as the real one, with made-up names, addresses and signup dates."""
     count = read_table(spark, data_dir, "customer_feed").count()
-    return write_customers_file(read_table(spark, data_dir, "word_lists"), count, seed, today, Workspace(spark, output).folder)
+    return write_customers_file(
+        read_table(spark, data_dir, "word_lists"), count, seed, today, Workspace(spark, output).folder
+    )
 
 
-def generate_orders(spark: SparkSession, data_dir: str, output: str | None = None, seed: int = SEED, today: date = TODAY) -> DataFrame:
+def generate_orders(
+    spark: SparkSession, data_dir: str, output: str | None = None, seed: int = SEED, today: date = TODAY
+) -> DataFrame:
     """Generate both files as large as the real ones; returns the orders beside their customer's signup date."""
     sizes = (read_table(spark, data_dir, table).count() for table in ("customer_feed", "order_feed"))
     words = read_table(spark, data_dir, "word_lists")

@@ -42,7 +42,7 @@ def spend_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spend_after_two_runs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The spend totals of an empty target after two runs on the same feed, which shows how plain appends multiply them."""
+    """The spend totals of a new target after two runs on one feed, which shows how plain appends multiply them."""
     target, batch = Workspace(spark, output).warehouse(), batch_to_load(spark, data_dir)
     target.append(batch, new_run_tag())
     target.append(batch, new_run_tag())

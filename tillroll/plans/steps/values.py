@@ -27,7 +27,9 @@ def title_cased_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parsed_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order's date text and the day that it names, null if it names none."""
-    return read_table(spark, data_dir, "order_feed").select("row_no", "order_date", dates.parse_date(F.col("order_date")).alias("day"))
+    return read_table(spark, data_dir, "order_feed").select(
+        "row_no", "order_date", dates.parse_date(F.col("order_date")).alias("day")
+    )
 
 
 def parsed_order_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +60,9 @@ def signup_dates_or_today(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def formatted_dates_and_money(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every warehouse row's dates and money as the text that an export writes."""
-    return warehouse_as_text(read_history(spark, data_dir)).select("order_id", "signup_date", "order_date", "unit_price", "order_amount")
+    return warehouse_as_text(read_history(spark, data_dir)).select(
+        "order_id", "signup_date", "order_date", "unit_price", "order_amount"
+    )
 
 
 def composed_names_and_emails(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,14 +70,20 @@ def composed_names_and_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     name = F.trim(text.null_if_missing(F.col("customer_name")))
     first, last = F.substring_index(name, " ", 1), F.substring_index(name, " ", -1)
     return read_table(spark, data_dir, "customer_feed").select(
-        "row_no", text.full_name(first, last).alias("customer_name"), text.example_email(first, last, F.col("customer_id")).alias("email")
+        "row_no",
+        text.full_name(first, last).alias("customer_name"),
+        text.example_email(first, last, F.col("customer_id")).alias("email"),
     )
 
 
 def days_drawn_since_signup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every customer row with a signup date, a repeatable random day from then to the file's own day."""
-    signups = read_table(spark, data_dir, "customer_feed").select("row_no", dates.parse_date(F.col("signup_date")).alias("signup_date"))
-    return signups.withColumn("drawn_day", Draws(SEED, F.col("row_no")).date("order date", F.col("signup_date"), F.lit(TODAY)))
+    signups = read_table(spark, data_dir, "customer_feed").select(
+        "row_no", dates.parse_date(F.col("signup_date")).alias("signup_date")
+    )
+    return signups.withColumn(
+        "drawn_day", Draws(SEED, F.col("row_no")).date("order date", F.col("signup_date"), F.lit(TODAY))
+    )
 
 
 def drawn_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:

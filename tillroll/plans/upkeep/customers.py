@@ -27,13 +27,15 @@ def upsert_customers(spark: SparkSession, data_dir: str, output: str | None = No
     earlier = check_customers(snapshots).good
     table = Workspace(spark, output).table("customers", CURRENT_CUSTOMERS)
     for day in delivery_days(snapshots):
-        table.replace(merge_customer_file(table.read(), earlier.where(F.col("delivered_on") == day), day), day.isoformat())
+        table.replace(
+            merge_customer_file(table.read(), earlier.where(F.col("delivered_on") == day), day), day.isoformat()
+        )
     table.replace(merge_customer_file(table.read(), current, None), new_run_tag())
     return table.read()
 
 
 def customer_versions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the history of every customer's name, address and signup date, with the period in which each version held."""
+    """Store the history of every customer's name, address and signup date, with each version's period."""
     snapshots = read_table(spark, data_dir, "customer_snapshots")
     history = versions(check_customers(snapshots).good, delivery_periods(snapshots))
     return Workspace(spark, output).write("customer_versions", history)

@@ -27,14 +27,20 @@ def upsert_orders(spark: SparkSession, data_dir: str, output: str | None = None)
     workspace.set_aside("orders_without_id", run_tag, orders.where("order_id IS NULL"))
 
     latest = last_per_key(orders.where("order_id IS NOT NULL"), "order_id")
-    stored_ids = in_range_of(target.read(), raw_orders, "order_id").select("order_id", F.lit("replaced").alias("action")).distinct()
+    stored_ids = (
+        in_range_of(target.read(), raw_orders, "order_id")
+        .select("order_id", F.lit("replaced").alias("action"))
+        .distinct()
+    )
     marked = latest.join(stored_ids, "order_id", "left").fillna("inserted", ["action"])
     incoming = materialise(with_current_customer(marked, customers).select(*WAREHOUSE.names, "action"), "upserts")
     replaced_ids = incoming.where("action = 'replaced'").select("order_id")
 
     target.rewrite(
         lambda stored: in_range_of(stored, replaced_ids, "order_id").join(replaced_ids, "order_id", "left_semi"),
-        lambda rows: rows.join(replaced_ids, "order_id", "left_anti").withColumn("action", F.lit("kept")).unionByName(incoming),
+        lambda rows: rows.join(
+            replaced_ids, "order_id", "left_anti"
+        ).withColumn("action", F.lit("kept")).unionByName(incoming),
         run_tag,
         note="action",
     )
@@ -50,7 +56,9 @@ def repair_unmatched_rows(spark: SparkSession, data_dir: str, output: str | None
     customers = current_customers(good_customers(spark, data_dir).drop("email"))
     target = Workspace(spark, output).warehouse(history_in=data_dir)
     known = customers.where("customer_name IS NOT NULL OR signup_date IS NOT NULL")
-    details = materialise(known.selectExpr("customer_id", "customer_name AS new_name", "signup_date AS new_signup_date"), "details")
+    details = materialise(
+        known.selectExpr("customer_id", "customer_name AS new_name", "signup_date AS new_signup_date"), "details"
+    )
     unmatched = F.col("customer_name").isNull() & F.col("signup_date").isNull()
 
     def repair(rows: DataFrame) -> DataFrame:
@@ -58,14 +66,21 @@ def repair_unmatched_rows(spark: SparkSession, data_dir: str, output: str | None
         filled = rows.where(unmatched).join(details, "customer_id", "left").withColumns(
             {"customer_name": F.col("new_name"), "signup_date": F.col("new_signup_date")}
         )
-        return filled.select(*WAREHOUSE.names, (~unmatched).alias("repaired")).unionByName(rows.where(~unmatched).withColumn("repaired", F.lit(False)))
+        return filled.select(*WAREHOUSE.names, (~unmatched).alias("repaired")).unionByName(
+            rows.where(~unmatched).withColumn("repaired", F.lit(False))
+        )
 
-    target.rewrite(lambda stored: stored.where(unmatched).join(details, "customer_id", "left_semi"), repair, run_tag, note="repaired")
+    target.rewrite(
+        lambda stored: stored.where(unmatched).join(details, "customer_id", "left_semi"),
+        repair,
+        run_tag,
+        note="repaired",
+    )
     return target.read_marked(run_tag, "repaired", F.lit(False))
 
 
 def remove_repeated_loads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Replace the target with its distinct rows, which undoes days that were loaded twice; returns them with their `copies`."""
+    """Undo repeated loads by replacing the target with its distinct rows; returns them with their `copies`."""
     run_tag = new_run_tag()
     target = Workspace(spark, output).warehouse(history_in=data_dir)
     target.replace(target.read().groupBy(*WAREHOUSE.names).agg(F.count("*").alias("copies")), run_tag, note="copies")
@@ -84,7 +99,9 @@ def add_batch_to_totals(totals: StoredTable, orders: DataFrame, customers: DataF
     return totals.replace(add_totals(totals.read(), spend_totals_of_load(orders, customers)), batch_tag)
 
 
-def refresh_spend_totals(spark: SparkSession, data_dir: str, output: str | None = None, batch_tag: str = "order_feed") -> DataFrame:
+def refresh_spend_totals(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_tag: str = "order_feed"
+) -> DataFrame:
     """Bring the stored spend per customer up to date with the feed, without reading the history again.
 
     Give each new feed its own `batch_tag`; a tag that was applied before changes nothing.

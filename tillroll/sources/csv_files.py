@@ -4,37 +4,39 @@ from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.errors import MissingInput
+from tillroll.functions.csv_fields import ends_inside_quotes, field_named
 from tillroll.operators.conform import require_columns
+from tillroll.operators.csv_records import split_records
 from tillroll.sources import folders
+from tillroll.sources.record_files import read_records
 
 # Spark's defaults would escape with a backslash and trim what they write.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-
-# A file with line breaks inside fields is read by one task, so none is allowed to grow large.
-RECORDS_PER_FILE = 2_000_000
-
 LINE_ENDING = "\n"
 
+# Written files stay small enough to be read by one task each.
+_RECORDS_PER_FILE = 2_000_000
+LARGE_FILE_BYTES = 256 * 2**20
+
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write rows in place of an earlier output. Null and empty text both become an empty field."""
     writer = folders.replacing(rows, folder)
-    writer.options(**_DIALECT, lineSep=LINE_ENDING, emptyValue="", maxRecordsPerFile=RECORDS_PER_FILE).csv(folder)
+    writer.options(**_DIALECT, lineSep=LINE_ENDING, emptyValue="", maxRecordsPerFile=_RECORDS_PER_FILE).csv(folder)
 
 
-def csv_read_options(
-    *, line_breaks_in_fields: bool = True, line_ending: str | None = None, pad_short_records: bool = False
-) -> dict[str, object]:
+def csv_read_options(line_ending: str | None = None, pad_short_records: bool = False) -> dict[str, object]:
     """Options for batch and stream readers. A file with an unexpected header, or a ragged record, fails the read.
 
-    Without `line_breaks_in_fields`, a large file is split over many tasks. The `line_ending` is
-    detected by default; naming it keeps carriage returns inside fields exactly as they are.
+    The `line_ending` is detected per file; naming it keeps carriage returns inside fields exactly as they are.
+    With `pad_short_records`, absent fields are null and surplus ones are dropped.
     """
     options = {
         **_DIALECT,
-        "multiLine": line_breaks_in_fields,
+        "multiLine": True,
         "enforceSchema": False,
         "mode": "PERMISSIVE" if pad_short_records else "FAILFAST",
         # Left at its default, this makes the parser drop NUL characters from quoted fields.
@@ -43,21 +45,38 @@ def csv_read_options(
     return options | {"lineSep": line_ending} if line_ending else options
 
 
-def read_csv(spark: SparkSession, path: str, required: Iterable[str] = (), **dialect) -> DataFrame:
+def read_written_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The output of `write_csv` as text columns, character for character."""
+    return spark.read.options(**csv_read_options(LINE_ENDING)).csv(folder)
+
+
+def read_csv(
+    spark: SparkSession, path: str, required: Iterable[str] = (), large_file_bytes: int = LARGE_FILE_BYTES, **dialect
+) -> DataFrame:
     """A file, or a folder of files with one header, as text columns named by that header.
 
-    Fails at once if the path or a required column is absent. `dialect` is as for `csv_read_options`.
+    Fails at once if the path or a required column is absent. A large file is read by many tasks, whether or
+    not its fields hold line breaks. `dialect` is as for `csv_read_options`.
     """
+    options = csv_read_options(**dialect)
     try:
-        rows = spark.read.options(**csv_read_options(**dialect)).csv(path)
+        rows = spark.read.options(**options).csv(path)
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise MissingInput(f"there is no CSV file at {path}") from error
         raise
     require_columns(rows, required, path)
-    return rows
-
-
-def read_written_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """The output of `write_csv`, character for character."""
-    return read_csv(spark, folder, line_ending=LINE_ENDING)
+    if folders.largest_file_bytes(spark, path) <= large_file_bytes:
+        return rows
+    if spark.read.text(path).where(ends_inside_quotes(F.col("value"))).isEmpty():
+        return spark.read.options(**options | {"multiLine": False}).csv(path)
+    allowed = ["ok", "short"] if options["mode"] == "PERMISSIVE" else ["ok"]
+    return _as_columns(read_records(spark, path), rows.columns, allowed)
+
+
+def _as_columns(records: DataFrame, columns: list[str], allowed: list[str]) -> DataFrame:
+    complaint = F.concat_ws(" ", "file_name", F.lit("has a record that is"), "status")
+    fields = F.when(F.col("status").isin(allowed), F.col("fields")).otherwise(F.raise_error(complaint))
+    split = split_records(records).where("status <> 'blank'").withColumn("fields", fields)
+    values = (field_named(F.col("names"), F.col("fields"), name) for name in columns)
+    return split.select(*(F.nullif(value, F.lit("")).alias(name) for name, value in zip(columns, values, strict=True)))

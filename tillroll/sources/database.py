@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -55,14 +56,22 @@ class Database:
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":
-        """A fresh Derby database in this application's memory. It needs no server, and no other process sees it."""
+        """A fresh Derby database inside a local session's own JVM. It needs no server, and no other process sees it."""
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+        location = urlparse(folders.qualified(spark, folders.scratch_folder(spark, "database")))
+        if location.scheme == "file":
+            return cls(spark, f"jdbc:derby:{location.path};create=true")
         return cls(spark, f"jdbc:derby:memory:tillroll_{uuid.uuid4().hex};create=true")
 
     @property
     def options(self) -> dict[str, str]:
         """The options of every read and write. Spark does its own filtering, since databases differ on text."""
-        return {"batchsize": _ROWS_PER_TRIP, "fetchsize": _ROWS_PER_TRIP, "pushDownPredicate": "false", **self.properties}
+        return {
+            "batchsize": _ROWS_PER_TRIP,
+            "fetchsize": _ROWS_PER_TRIP,
+            "pushDownPredicate": "false",
+            **self.properties,
+        }
 
     def quoted(self, column: str) -> str:
         """A column name as this database's SQL spells it, keeping its case."""
@@ -178,7 +187,9 @@ class DatabaseTable:
         no_rows(self.database.spark, self.schema).write.jdbc(self.database.url, name, "ignore", self.database.options)
 
     def _fill(self, name: str, batch: DataFrame) -> None:
-        batch.repartition(self.database.connections).write.jdbc(self.database.url, name, "append", self.database.options)
+        batch.repartition(self.database.connections).write.jdbc(
+            self.database.url, name, "append", self.database.options
+        )
 
     @contextmanager
     def _work_table(self) -> Iterator[str]:

@@ -38,6 +38,17 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
+def count_matching(spark: SparkSession, pattern: str) -> int:
+    """The number of paths that match a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return len(file_system.globStatus(location) or ())
+
+
+def largest_file_bytes(spark: SparkSession, path: str) -> int:
+    """The size of the largest file at a path, which may be a file, a folder or a pattern. No content is read."""
+    return spark.read.format("binaryFile").load(path).agg({"length": "max"}).first()[0] or 0
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _locate(spark, path)

@@ -9,6 +9,7 @@ import hashlib
 import re
 import uuid
 from datetime import UTC, datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,9 +41,10 @@ class Stage:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = folders.qualified(spark, folder)
-        self.database = f"tillroll_stage_{hashlib.sha256(self.folder.encode()).hexdigest()[:16]}"
-        location = self.folder.replace("\\", "\\\\").replace("'", "\\'")
+        folder = folders.qualified(spark, folder)
+        self.database = f"tillroll_stage_{hashlib.sha256(folder.encode()).hexdigest()[:16]}"
+        # A catalog that does not know this stage starts it in a new subfolder, so it only ever purges its own files.
+        location = f"{folder}/{uuid.uuid4().hex}".replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{location}'")
 
     def put(self, source: str, run_tag: str, rows: DataFrame) -> None:
@@ -82,7 +84,9 @@ class Stage:
         """Drop one run from every source. No tag, or one that is not staged, changes nothing."""
         for source in FILE_COLUMNS:
             if run_tag in self.tags(source):
-                self.spark.sql(f"ALTER TABLE {self._table(source)} DROP PARTITION ({RUN_TAG} = '{checked_tag(run_tag)}')")
+                self.spark.sql(
+                    f"ALTER TABLE {self._table(source)} DROP PARTITION ({RUN_TAG} = '{checked_tag(run_tag)}')"
+                )
 
     def _table(self, source: str) -> str:
         if source not in FILE_COLUMNS:
@@ -90,7 +94,8 @@ class Stage:
         return f"{self.database}.{source}"
 
     def _run_folder(self, source: str, run_tag: str) -> str:
-        return f"{self.folder}/{source}/{RUN_TAG}={checked_tag(run_tag)}"
+        location = unquote(self.spark.catalog.getDatabase(self.database).locationUri)
+        return f"{location}/{source}/{RUN_TAG}={checked_tag(run_tag)}"
 
     def _data_files(self, folder: str) -> list[str]:
         return sorted(name for name in folders.names_in(self.spark, folder) if name.startswith("part-"))
@@ -98,7 +103,11 @@ class Stage:
     def _is_intact(self, folder: str) -> bool:
         """Spark reads a partition whose files were lost as empty; the receipt tells that from an empty file."""
         files, receipt = self._data_files(folder), f"{folder}/{_RECEIPT}"
-        return folders.read_text(self.spark, receipt).split() == files if folders.exists(self.spark, receipt) else bool(files)
+        return (
+            folders.read_text(self.spark, receipt).split() == files
+            if folders.exists(self.spark, receipt)
+            else bool(files)
+        )
 
     def _prepare(self, source: str, tagged_rows: DataFrame) -> tuple[str, DataFrame]:
         table = self._table(source)

@@ -93,7 +93,9 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, tag: str, note: str | None = None) -> bool:
         """Swap the table's content for the rows, which may derive from it."""
-        return self._change(tag, lambda _: {"loads": {tag: self._write(rows, note)}, "adopted": {}, "retired_files": []})
+        return self._change(
+            tag, lambda _: {"loads": {tag: self._write(rows, note)}, "adopted": {}, "retired_files": []}
+        )
 
     def rewrite(
         self,
@@ -106,13 +108,21 @@ class StoredTable:
 
         `affected` filters the table's rows. `change` gets all rows of the files that hold one of
         those, and returns what takes their place. Only the names of those files are collected.
+        A load that is left without files is dropped from the table.
         """
 
         def rewritten(old: _Version) -> dict:
             stored = self._scan(old, self.schema)
             files = sorted(row[_FILE] for row in affected(stored).select(_FILE).distinct().collect())
             load = self._write(change(stored.where(F.col(_FILE).isin(files)).drop(_FILE)), note)
-            return {"loads": {**old.loads, tag: load}, "retired_files": old.retired_files + files}
+            loads, retired = dict(old.loads), old.retired_files + files
+            for label, folder in old.loads.items():
+                if any(f"/{folder}/" in file for file in files):
+                    others = [file for file in retired if f"/{folder}/" not in file]
+                    if len(retired) - len(others) == self._count_files(folder):
+                        del loads[label]
+                        retired = others
+            return {"loads": {**loads, tag: load}, "retired_files": retired}
 
         return self._change(tag, rewritten)
 
@@ -138,6 +148,9 @@ class StoredTable:
     def _data(self) -> str:
         return f"{self.path}/data"
 
+    def _count_files(self, load: str) -> int:
+        return folders.count_matching(self.spark, f"{self._data}/{load}/{'*/' * len(self.partition_by)}part-*")
+
     def _latest(self) -> _Version | None:
         names = [name for name in folders.names_in(self.spark, f"{self.path}/versions") if name.endswith(".json")]
         if not names:

@@ -56,9 +56,13 @@ class CorrectedSpend:
             .unionByName(_counted(orders.where("order_id IS NULL"), 1))
         )
         sums = F.sum("n_orders").alias("n_orders"), F.sum("n_amounts").alias("n_amounts"), total("spend").alias("spend")
-        self.totals.replace(self.totals.read().unionByName(changes).groupBy("customer_id").agg(*sums).where("n_orders > 0"), tag)
+        self.totals.replace(
+            self.totals.read().unionByName(changes).groupBy("customer_id").agg(*sums).where("n_orders > 0"), tag
+        )
         self.versions.append(winners, tag)
 
     def spend(self) -> DataFrame:
         """Each customer's counting orders and their total; null if none of them has an amount."""
-        return self.totals.read().select("customer_id", "n_orders", F.when(F.col("n_amounts") > 0, F.col("spend")).alias("total_spend"))
+        return self.totals.read().select(
+            "customer_id", "n_orders", F.when(F.col("n_amounts") > 0, F.col("spend")).alias("total_spend")
+        )

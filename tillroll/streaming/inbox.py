@@ -13,7 +13,7 @@ from tillroll.sources.csv_files import csv_read_options
 
 @dataclass(frozen=True)
 class Inbox:
-    """A folder whose files, at any depth, have the declared schema. A file must appear whole and then stay unchanged."""
+    """A folder whose files, at any depth, have the declared schema. Files must appear whole and not change."""
 
     spark: SparkSession
     folder: str
@@ -24,7 +24,9 @@ class Inbox:
     @classmethod
     def of_order_csv(cls, spark: SparkSession, folder: str, **dialect) -> "Inbox":
         """An inbox of CSV files with the usual order columns. A file with another header stops the stream."""
-        return cls(spark, folder, schema_of(**dict.fromkeys(ORDER_FIELDS.names, TEXT)), "csv", csv_read_options(**dialect))
+        return cls(
+            spark, folder, schema_of(**dict.fromkeys(ORDER_FIELDS.names, TEXT)), "csv", csv_read_options(**dialect)
+        )
 
     def stream(self) -> DataFrame:
         """The rows of the arriving files. A file counts however old its time stamp is."""
@@ -35,10 +37,14 @@ class Inbox:
         """Put rows in the inbox under a name, unless they were delivered under it before."""
         folder = f"{self.folder}/{name}"
         if not folders.exists(self.spark, f"{folder}/_SUCCESS"):
-            folders.replacing(rows.select(*self.schema.names), folder).format(self.format).options(**self.options).save(folder)
+            folders.replacing(
+                rows.select(*self.schema.names), folder
+            ).format(self.format).options(**self.options).save(folder)
 
 
-def process_available(stream: DataFrame, progress: str, apply: Callable[[DataFrame, str], None], mode: str = "append") -> None:
+def process_available(
+    stream: DataFrame, progress: str, apply: Callable[[DataFrame, str], None], mode: str = "append"
+) -> None:
     """Call `apply(batch, tag)` on all that is new since the progress saved in a folder, then stop.
 
     After a crash Spark replays the last batch. It then gets the same tag again, so stored tables that

@@ -38,7 +38,9 @@ def nearest_listing(orders: DataFrame, listings: DataFrame) -> DataFrame:
     )
     serves = (F.col("customer_id") == F.col("listed_id")) & day.between(F.col("serves_from"), F.col("serves_to"))
     waited = F.when(F.col("listed_on") <= day, 0).otherwise(F.datediff("listed_on", day))
-    return look_up(orders, spans, serves).select(*orders.columns, "customer_row_no", "customer_name", waited.alias("days_waited"))
+    return look_up(orders, spans, serves).select(
+        *orders.columns, "customer_row_no", "customer_name", waited.alias("days_waited")
+    )
 
 
 class LateCustomerMatch:
@@ -63,7 +65,9 @@ class LateCustomerMatch:
         if self.matched.holds(self._closing_tag()):
             self.close()
         orders = check_orders(self.orders.stream()).good.select(*_ORDERS.names, F.lit(True).alias("is_order"))
-        customers = check_customers(self.customers.stream()).good.select(*_LISTINGS.names, F.lit(False).alias("is_order"))
+        customers = check_customers(self.customers.stream()).good.select(
+            *_LISTINGS.names, F.lit(False).alias("is_order")
+        )
         both = orders.unionByName(customers, allowMissingColumns=True)
         process_available(both, self.workspace.path("progress/late_customers"), self._apply_both)
 

@@ -42,7 +42,10 @@ class Replay:
         """Deliver the feeds part by part, calling `catch_up` after each."""
         for first, last in self._periods(arrivals):
             parts = [rows.where(F.col("delivered_on").between(first, last)) for rows in self.feeds.values()]
-            deliveries = (lambda i=inbox, p=part, n=f"{first}_to_{last}": i.deliver(p, n) for inbox, part in zip(self.inboxes, parts, strict=True))
+            deliveries = (
+                lambda i=inbox, p=part, n=f"{first}_to_{last}": i.deliver(p, n)
+                for inbox, part in zip(self.inboxes, parts, strict=True)
+            )
             side_by_side(self.workspace.spark, *deliveries)
             catch_up()
 
@@ -56,7 +59,9 @@ class Replay:
         return list(zip(starts, [start - timedelta(1) for start in starts[1:]] + [last], strict=True))
 
 
-def incremental_load(spark: SparkSession, data_dir: str, output: str | None = None, arrivals: int = ARRIVALS) -> DataFrame:
+def incremental_load(
+    spark: SparkSession, data_dir: str, output: str | None = None, arrivals: int = ARRIVALS
+) -> DataFrame:
     """Clean, join and append the order files as they arrive, each exactly once; returns the target."""
     replay = Replay(spark, data_dir, output, "order_feed")
     workspace, checked = replay.workspace, check_customers(read_table(spark, data_dir, "customer_feed"))
@@ -70,7 +75,9 @@ def incremental_load(spark: SparkSession, data_dir: str, output: str | None = No
     return job.target.read()
 
 
-def stream_top_customers(spark: SparkSession, data_dir: str, output: str | None = None, arrivals: int = ARRIVALS) -> DataFrame:
+def stream_top_customers(
+    spark: SparkSession, data_dir: str, output: str | None = None, arrivals: int = ARRIVALS
+) -> DataFrame:
     """Keep the top-ten report current as orders arrive on top of the history; returns the last report."""
     replay = Replay(spark, data_dir, output, "order_feed")
     customers, totals = side_by_side(
@@ -83,7 +90,9 @@ def stream_top_customers(spark: SparkSession, data_dir: str, output: str | None
     return job.report()
 
 
-def stream_drop_resent_orders(spark: SparkSession, data_dir: str, output: str | None = None, arrivals: int = ARRIVALS) -> DataFrame:
+def stream_drop_resent_orders(
+    spark: SparkSession, data_dir: str, output: str | None = None, arrivals: int = ARRIVALS
+) -> DataFrame:
     """Drop the rows that the source sends again within a week; returns the others, unchanged."""
     replay = Replay(spark, data_dir, output, "order_feed")
     job = ResendFilter(replay.workspace, *replay.inboxes)
@@ -91,7 +100,9 @@ def stream_drop_resent_orders(spark: SparkSession, data_dir: str, output: str |
     return job.kept.read()
 
 
-def stream_corrected_spend(spark: SparkSession, data_dir: str, output: str | None = None, arrivals: int = ARRIVALS) -> DataFrame:
+def stream_corrected_spend(
+    spark: SparkSession, data_dir: str, output: str | None = None, arrivals: int = ARRIVALS
+) -> DataFrame:
     """Keep spend per customer current while orders are resent and corrected; only an order's latest version counts."""
     replay = Replay(spark, data_dir, output, "order_feed")
     job = CorrectedSpend(replay.workspace, *replay.inboxes)
@@ -99,7 +110,9 @@ def stream_corrected_spend(spark: SparkSession, data_dir: str, output: str | Non
     return job.spend()
 
 
-def stream_daily_revenue(spark: SparkSession, data_dir: str, output: str | None = None, arrivals: int = ARRIVALS) -> DataFrame:
+def stream_daily_revenue(
+    spark: SparkSession, data_dir: str, output: str | None = None, arrivals: int = ARRIVALS
+) -> DataFrame:
     """Total the revenue per order day, closing each day after a week and counting later orders apart."""
     replay = Replay(spark, data_dir, output, "order_feed")
     job = DailyRevenue(replay.workspace, *replay.inboxes)
@@ -107,7 +120,9 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str, output: str | None
     return job.totals.read().drop("closed")
 
 
-def stream_buying_spells(spark: SparkSession, data_dir: str, output: str | None = None, arrivals: int = ARRIVALS) -> DataFrame:
+def stream_buying_spells(
+    spark: SparkSession, data_dir: str, output: str | None = None, arrivals: int = ARRIVALS
+) -> DataFrame:
     """Group each customer's arriving orders into spells, which end after a week without an order."""
     replay = Replay(spark, data_dir, output, "order_feed")
     job = BuyingSpells(replay.workspace, *replay.inboxes)
@@ -115,7 +130,9 @@ def stream_buying_spells(spark: SparkSession, data_dir: str, output: str | None
     return job.spells.read()
 
 
-def stream_match_late_customers(spark: SparkSession, data_dir: str, output: str | None = None, arrivals: int = ARRIVALS) -> DataFrame:
+def stream_match_late_customers(
+    spark: SparkSession, data_dir: str, output: str | None = None, arrivals: int = ARRIVALS
+) -> DataFrame:
     """Match arriving orders with arriving customers files, letting an order wait up to 30 days for its customer."""
     replay = Replay(spark, data_dir, output, "order_feed", "customer_snapshots")
     job = LateCustomerMatch(replay.workspace, *replay.inboxes, customers_lag_days=0)

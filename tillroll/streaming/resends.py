@@ -44,6 +44,10 @@ class ResendFilter:
             }
         )
         sightings = materialise(sightings, "sightings")
-        self.kept.append(sightings.where(f"row_no IS NOT NULL AND (quiet_days IS NULL OR quiet_days > {RESEND_DAYS})"), tag)
+        self.kept.append(
+            sightings.where(f"row_no IS NOT NULL AND (quiet_days IS NULL OR quiet_days > {RESEND_DAYS})"), tag
+        )
         today = F.lit(sightings.agg(F.max("delivered_on")).first()[0]).cast(DAY)
-        self.recent.replace(sightings.where(F.col("is_last") & (F.col("delivered_on") >= F.date_sub(today, RESEND_DAYS))), tag)
+        self.recent.replace(
+            sightings.where(F.col("is_last") & (F.col("delivered_on") >= F.date_sub(today, RESEND_DAYS))), tag
+        )

@@ -39,11 +39,17 @@ class DailyRevenue:
             total_or_zero(F.when(late, amount)).alias("late_amount"),
             F.max("delivered_on").alias("last_delivery"),
         )
-        side_output = orders.where(late).writeStream.option("checkpointLocation", self.workspace.path("progress/late_orders"))
+        side_output = orders.where(late).writeStream.option(
+            "checkpointLocation", self.workspace.path("progress/late_orders")
+        )
         side_by_side(
             self.workspace.spark,
-            lambda: process_available(per_day, self.workspace.path("progress/daily_revenue"), self._store, mode="complete"),
-            lambda: side_output.trigger(availableNow=True).start(self.workspace.path("late_orders"), "parquet").awaitTermination(),
+            lambda: process_available(
+                per_day, self.workspace.path("progress/daily_revenue"), self._store, mode="complete"
+            ),
+            lambda: side_output.trigger(availableNow=True).start(
+                self.workspace.path("late_orders"), "parquet"
+            ).awaitTermination(),
         )
 
     def late_orders(self) -> DataFrame:

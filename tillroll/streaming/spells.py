@@ -49,7 +49,11 @@ class BuyingSpells:
     def apply(self, batch: DataFrame, tag: str) -> None:
         """Take in one batch of raw orders."""
         days = spend_by_customer_and_day(check_orders(batch).good).selectExpr(
-            "customer_id", "order_date AS first_date", "order_date AS last_date", "n_rows AS n_orders", "day_spend AS spend"
+            "customer_id",
+            "order_date AS first_date",
+            "order_date AS last_date",
+            "n_rows AS n_orders",
+            "day_spend AS spend",
         )
         arrived = materialise(days, "customer-days")
         new_days = arrived.selectExpr("customer_id AS buyer", "first_date AS day")
@@ -57,5 +61,7 @@ class BuyingSpells:
             F.date_sub("first_date", LONGEST_PAUSE_DAYS), F.date_add("last_date", LONGEST_PAUSE_DAYS)
         )
         self.spells.rewrite(
-            lambda stored: stored.join(new_days, within_reach, "left_semi"), lambda rows: join_spells(rows.unionByName(arrived)), tag
+            lambda stored: stored.join(new_days, within_reach, "left_semi"),
+            lambda rows: join_spells(rows.unionByName(arrived)),
+            tag,
         )
