@@ -209,3 +209,9 @@ def test_planted_second_accounts_are_found(spark, shop, small_dir):
     pairs = {(max(pair), min(pair)) for pair in found.select("customer_id", "matched_customer_id").collect()}
     assert len(pairs & planted) >= 0.85 * len(planted)
     assert len(pairs & planted) >= 0.7 * len(pairs)
+
+
+def test_another_initial_is_no_misspelling(spark, shop):
+    names = ["A. R. Quillfold", "B. R. Quillfold", "a.r. quilfold", *(f"name{n} other{n}" for n in range(0, 9999, 111))]
+    found = match_similar_customers(spark, shop(customer_feed=[customer(n, name) for n, name in enumerate(names)]))
+    assert [sorted(row) for row in found.select("customer_id", "matched_customer_id").collect()] == [[0, 2]]

@@ -55,9 +55,12 @@ def _likeliest_close_names(names: DataFrame) -> DataFrame:
     plausibility = F.struct("log_strangers", F.bitwise_not("first.customer_id").alias("seniority"), name)
     # Dropping the character after the last one leaves the name itself.
     dropped = F.concat(F.substr("key", F.lit(1), F.col("at")), F.substr("key", F.col("at") + 2))
+    # Another initial is another person, not a slip.
+    is_initial = F.substr(F.concat(F.lit(" "), "key", F.lit(" ")), F.col("at") + 1, F.lit(3)).like(" _ ")
     variants = (
         names.withColumn("own", plausibility)
         .withColumn("at", F.explode(F.sequence(F.lit(0), F.length("key"))))
+        .where(~is_initial)
         .select(F.xxhash64(dropped).alias("variant"), "own")
     )
     leaders = (

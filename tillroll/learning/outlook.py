@@ -22,6 +22,8 @@ _YEAR_DAYS = 365
 _COUNT_WINDOWS = (30, HORIZON_DAYS, 180, _YEAR_DAYS)
 # Added to a customer's age, so that one recent order does not look like a daily habit.
 _GRACE_DAYS = 30
+# In training, an order day counts as at most this many of the customer's usual ones.
+_MOST_USUAL_DAYS = 2.5
 _DECIMALS = 6
 
 
@@ -34,6 +36,8 @@ def standings(customer_days: DataFrame, cutoff: date) -> tuple[DataFrame, DataFr
     days = [cutoff - timedelta(HORIZON_DAYS), cutoff]
     ago, spend = F.datediff("as_of", "order_date"), F.col("day_spend")
     before, after = ago > 0, ago.between(1 - HORIZON_DAYS, 0)
+    # A geometric mean, on which a slipped decimal point or a bulk order has little effect.
+    usual_spend = F.round(F.exp(F.avg(F.when(before & (spend > 0), F.log(spend)))), 2)
     per_customer = (
         customer_days.withColumn("as_of", F.explode(F.lit(days)))
         .groupBy("as_of", "customer_id")
@@ -43,8 +47,9 @@ def standings(customer_days: DataFrame, cutoff: date) -> tuple[DataFrame, DataFr
             F.count_if(before).alias("order_days"),
             *(F.count_if(ago.between(1, window)).alias(f"order_days_{window}") for window in _COUNT_WINDOWS),
             total_or_zero(F.when(ago.between(1, HORIZON_DAYS), spend)).alias("prior_spend"),
-            total_or_zero(F.when(ago.between(1, _YEAR_DAYS), spend)).alias("year_spend"),
+            F.coalesce(usual_spend, F.lit(0.0)).alias("usual_spend"),
             F.bool_or(after).alias("ordered_again"),
+            F.count_if(after).alias("actual_order_days"),
             total_or_zero(F.when(after, spend)).alias("actual_spend"),
         )
     )
@@ -75,7 +80,8 @@ def _with_prior(examples: DataFrame) -> DataFrame:
         since.alias("age"),
         F.lit(1).alias("order_days"),
         *((since <= window).cast("int").alias(f"order_days_{window}") for window in _COUNT_WINDOWS),
-        *(stayed.cast("int").alias(name) for name in ("prior_spend", "year_spend", "actual_spend")),
+        F.lit(1.0).alias("usual_spend"),
+        *(stayed.cast("int").alias(name) for name in ("prior_spend", "actual_order_days", "actual_spend")),
         stayed.alias("ordered_again"),
     )
     return examples.unionByName(prior)
@@ -112,29 +118,19 @@ class RepeatModel:
         )
 
 
-def _with_rates(scored: DataFrame) -> DataFrame:
-    """Add a customer's recent and yearly spend per horizon, each times their chance of ordering, and a `weight`.
-
-    The yearly rate is brought to the shop's current level, so that growth does not make it an
-    underestimate. The weight is inverse to the variance of spend, which keeps one house account from
-    deciding the fit.
-    """
-    recent = F.greatest(F.col("prior_spend").cast("double"), F.lit(0.0))
-    yearly = F.greatest(F.col("year_spend").cast("double"), F.lit(0.0)) * HORIZON_DAYS / F.least(
-        F.col("age") + _GRACE_DAYS, F.lit(_YEAR_DAYS)
-    )
-    mean_recent, mean_yearly = (
-        value or 1.0 for value in scored.agg(F.round(F.avg(recent), 4), F.round(F.avg(yearly), 4)).first()
-    )
-    rates = [F.col("probability") * rate for rate in (recent, yearly * (mean_recent / mean_yearly))]
-    return scored.withColumns(
-        {"features": array_to_vector(F.array(*rates)), "weight": mean_recent / (sum(rates) / 2 + mean_recent)}
-    )
+def _paces() -> list[Column]:
+    """A customer's order days per horizon, lately and over the year, each times their chance of ordering again."""
+    days_known = F.least(F.col("age") + _GRACE_DAYS, F.lit(_YEAR_DAYS))
+    paces = F.col(f"order_days_{HORIZON_DAYS}"), F.col(f"order_days_{_YEAR_DAYS}") * HORIZON_DAYS / days_known
+    return [F.col("probability") * pace for pace in paces]
 
 
 @dataclass(frozen=True)
 class SpendModel:
-    """The chance of ordering at all, and a linear blend of recent and yearly spend for those likely to."""
+    """The chance of ordering at all, and a linear model of how many usual days' worth a customer will spend.
+
+    Counting in each customer's own usual day keeps outliers and one house account from deciding the fit.
+    """
 
     repeat: RepeatModel
     blend: LinearRegressionModel
@@ -142,13 +138,18 @@ class SpendModel:
     @classmethod
     def fit(cls, examples: DataFrame) -> "SpendModel":
         """Learn from standings whose outcome is known."""
-        repeat = RepeatModel.fit(examples)
-        with training_rows(repeat.score(_with_prior(examples)), examples.count()) as rows:
-            labelled = _with_rates(rows).withColumn("label", F.col("actual_spend").cast("double"))
-            return cls(
-                repeat,
-                LinearRegression(fitIntercept=False, regParam=1e-3, weightCol="weight", solver="normal").fit(labelled),
-            )
+        repeat, paces = RepeatModel.fit(examples), _paces()
+        usual_days = F.greatest(F.col("actual_spend") / F.col("usual_spend"), F.lit(0.0))
+        labelled = repeat.score(_with_prior(examples)).where("usual_spend > 0").select(
+            "customer_id",
+            array_to_vector(F.array(*paces)).alias("features"),
+            F.least(usual_days, F.col("actual_order_days") * _MOST_USUAL_DAYS).alias("label"),
+            # The variance of a count grows with its mean.
+            (1 / (sum(paces) / len(paces) + 1)).alias("weight"),
+        )
+        with training_rows(labelled, examples.count()) as rows:
+            regression = LinearRegression(fitIntercept=False, regParam=1e-3, weightCol="weight", solver="normal")
+            return cls(repeat, regression.fit(rows))
 
     def stored_at(self, folder: str) -> "SpendModel":
         """Save the model in a new folder, and return it as loaded from there."""
@@ -162,7 +163,16 @@ class SpendModel:
         return cls(RepeatModel.load(f"{folder}/repeat"), LinearRegressionModel.load(f"{folder}/blend"))
 
     def score(self, customers: DataFrame) -> DataFrame:
-        """Add `predicted_spend`. It is 0, the median outcome, for a customer who more likely than not stays away."""
-        scored = self.blend.transform(_with_rates(self.repeat.score(customers)))
-        predicted = F.when(F.col("probability") >= 0.5, F.greatest(F.round("prediction", 2), F.lit(0.0))).otherwise(0.0)
-        return scored.select(*customers.columns, predicted.alias("predicted_spend"))
+        """Add `predicted_spend`. It is 0, the median outcome, for a customer who more likely than not stays away.
+
+        The nearer a customer comes to ordering every day, the less their order days tell and the more
+        their own prior spend is trusted instead.
+        """
+        scored = self.repeat.score(customers).withColumn("features", array_to_vector(F.array(*_paces())))
+        modelled = F.greatest("prediction", F.lit(0.0)) * F.col("usual_spend")
+        prior = F.greatest(F.col("prior_spend").cast("double"), F.lit(0.0))
+        trust = (F.col(f"order_days_{HORIZON_DAYS}") / HORIZON_DAYS) ** 2
+        predicted = F.when(F.col("probability") >= 0.5, F.round(trust * prior + (1 - trust) * modelled, 2))
+        return self.blend.transform(scored).select(
+            *customers.columns, predicted.otherwise(0.0).alias("predicted_spend")
+        )

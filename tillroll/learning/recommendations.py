@@ -69,12 +69,13 @@ def unseen_candidates(members: DataFrame, rankings: DataFrame, purchases: DataFr
         .withColumn("rank", F.explode(F.sequence("start", F.least("depth", F.col("start") + _RANKS_AT_A_TIME - 1))))
         .select("customer_id", "taste", "rank")
     )
-    return look_up(wanted, rankings, ["taste", "rank"], "inner").join(purchases, ["customer_id", "item"], "left_anti")
+    # Ranks beyond a list's end get a null item. An inner join could tempt Spark to broadcast these rows,
+    # whose number it underestimates.
+    return look_up(wanted, rankings, ["taste", "rank"]).join(purchases, ["customer_id", "item"], "left_anti")
 
 
 def best_items(candidates: DataFrame, k: int = SUGGESTIONS) -> DataFrame:
     """Each customer's `k` best candidates by `place`."""
     scored = candidates.groupBy("customer_id", "item").agg(F.max("score").alias("score"))
-    return top_k_within(scored, ["customer_id"], [F.desc("score"), F.asc("item")], k).select(
-        "customer_id", "place", "item"
-    )
+    best = top_k_within(scored, ["customer_id"], [F.desc("score"), F.asc("item")], k)
+    return best.where("item IS NOT NULL").select("customer_id", "place", "item")

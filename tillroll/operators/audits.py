@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import parse_date
 from tillroll.functions.numbers import or_zero, total
 from tillroll.functions.text import is_missing, null_if_missing
+from tillroll.operators.calendars import without_gaps
 from tillroll.operators.cleaning import IS_GOOD, Checked
 from tillroll.operators.joins import in_range_of, last_per_key, look_up
 from tillroll.schemas import TEXT
@@ -15,6 +16,11 @@ from tillroll.schemas import TEXT
 # An order is due in the file of its own day or the next.
 DUE_WITHIN_DAYS = 1
 
+# A delivery stands out if it is this many times larger or smaller than the median of the days before it.
+VOLUME_FACTOR = 2
+USUAL_VOLUME_DAYS = 14
+MOST_BAD_PERCENT = 2
+
 
 def column_profile(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: its rows, nulls, missing-value markers, exact distinct values and longest text."""
@@ -56,7 +62,7 @@ def lateness(raw_orders: DataFrame) -> DataFrame:
         }
     )
 
-    def percentile(percent: int):
+    def percentile(percent: int) -> Column:
         return F.min(F.when(F.col("up_to") * 100 >= F.col("n_dated") * percent, lag))
 
     return histogram.groupBy("delivered_on").agg(
@@ -171,3 +177,52 @@ def reconciliation(orders: DataFrame, warehouse: DataFrame, incoming_ids: DataFr
             "loaded_amount",
         )
     )
+
+
+def delivery_alerts(checked_orders: Checked) -> DataFrame:
+    """Each calendar day's rows and bad rows beside the median of the days before, with an `alert` if it stands out.
+
+    The alert is the first that applies of 'missing', 'many_bad_rows', 'few_rows' and 'many_rows'.
+    """
+    delivered = checked_orders.flagged.groupBy("delivered_on").agg(
+        F.count("*").alias("n_rows"), F.count_if(~F.col(IS_GOOD)).alias("n_bad")
+    )
+    # One row per calendar day.
+    days_before = Window.orderBy("delivered_on").rowsBetween(-USUAL_VOLUME_DAYS, -1)
+    n_rows, usual = F.col("n_rows"), F.col("usual_rows")
+    alert = (
+        F.when(n_rows == 0, "missing")
+        .when(F.col("n_bad") * 100 > n_rows * MOST_BAD_PERCENT, "many_bad_rows")
+        .when(n_rows * VOLUME_FACTOR < usual, "few_rows")
+        .when(n_rows > usual * VOLUME_FACTOR, "many_rows")
+    )
+    return (
+        without_gaps(delivered, "delivered_on", "DAY")
+        .withColumn("usual_rows", F.percentile(F.nullif(n_rows, F.lit(0)), 0.5).over(days_before))
+        .withColumn("alert", alert)
+    )
+
+
+def corrections(orders: DataFrame) -> DataFrame:
+    """The cleaned orders whose last version differs from their first: in which columns, and by what amount."""
+    compared = ("customer_id", "order_date", "item", "quantity", "unit_price", "order_amount")
+    version = F.struct("delivered_on", *compared)
+    first, last = F.col("first"), F.col("last")
+    changed = F.concat_ws(",", *(F.when(~first[name].eqNullSafe(last[name]), name) for name in compared))
+    return (
+        orders.where("order_id IS NOT NULL")
+        .groupBy("order_id")
+        .agg(
+            F.count("*").alias("n_versions"),
+            F.min_by(version, "row_no").alias("first"),
+            F.max_by(version, "row_no").alias("last"),
+        )
+        .select(
+            "order_id",
+            "n_versions",
+            F.datediff(last["delivered_on"], first["delivered_on"]).alias("days_later"),
+            changed.alias("changed_columns"),
+            or_zero(or_zero(last["order_amount"]) - or_zero(first["order_amount"])).alias("amount_change"),
+        )
+        .where("changed_columns <> ''")
+    )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_start, months_apart
 from tillroll.functions.numbers import total, total_or_zero
+from tillroll.operators.calendars import without_gaps
 from tillroll.operators.ranking import running_totals
 from tillroll.operators.revenue import spend_by_customer_and_day
 from tillroll.schemas import TOTAL
@@ -37,18 +38,20 @@ def with_rfm_scores(habits: DataFrame) -> DataFrame:
     Only the values at which a score begins are collected, so a value that most customers share is
     never joined on.
     """
-    merits = {"r_score": -F.col("recency_days"), "f_score": F.col("order_days"), "m_score": F.col("total_spend")}
-    merits = {score: merit.cast(TOTAL) for score, merit in merits.items()}
-    values = habits.select(*(merit.alias(score) for score, merit in merits.items())).unpivot(
-        [], list(merits), "score", "merit"
+    measures = {"r_score": -F.col("recency_days"), "f_score": F.col("order_days"), "m_score": F.col("total_spend")}
+    merits = {score: measure.cast(TOTAL) for score, measure in measures.items()}
+    histogram = (
+        habits.withColumns(merits)
+        .unpivot([], list(merits), "score", "merit")
+        .groupBy("score", "merit")
+        .agg(F.count("*").alias("n"))
     )
-    histogram = values.groupBy("score", "merit").agg(F.count("*").alias("n"))
     counted = running_totals(histogram, [F.col("merit")], {"up_to": F.col("n")}, within=["score"])
     level = F.expr(f"{SCORE_LEVELS} * (up_to - n) DIV {max(habits.count(), 1)}") + 1
     starts = counted.groupBy("score", level.alias("level")).agg(F.min("merit").alias("start")).collect()
     scores = {score: F.lit(1) for score in merits}
-    for score, level, start in sorted(starts):
-        scores[score] = F.when(merits[score] >= start, level).otherwise(scores[score])
+    for score, reached, start in sorted(starts):
+        scores[score] = F.when(merits[score] >= start, reached).otherwise(scores[score])
     return habits.withColumns(scores)
 
 
@@ -98,15 +101,5 @@ def monthly_flows(warehouse: DataFrame) -> DataFrame:
         )
     )
     # From here on there is one row per month.
-    calendar = Window.orderBy(month)
-    following = F.coalesce(F.add_months(F.lead(month).over(calendar), -1), month)
-    up_to_next = counts.withColumn("months", F.sequence(month, following, F.expr("INTERVAL 1 MONTH")))
-    filled = up_to_next.select(F.posexplode("months"), "n_new", "n_retained", "n_returned").select(
-        F.col("col").alias("order_month"),
-        *(
-            F.when(F.col("pos") == 0, F.col(name)).otherwise(0).alias(name)
-            for name in ("n_new", "n_retained", "n_returned")
-        ),
-    )
-    active_before = F.lag(F.expr("n_new + n_retained + n_returned"), default=0).over(calendar)
-    return filled.withColumn("n_lapsed", active_before - F.col("n_retained"))
+    active_before = F.lag(F.expr("n_new + n_retained + n_returned"), default=0).over(Window.orderBy(month))
+    return without_gaps(counts, "order_month", "MONTH").withColumn("n_lapsed", active_before - F.col("n_retained"))

@@ -4,15 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_start
-from tillroll.functions.numbers import or_zero, total, total_or_zero
+from tillroll.functions.numbers import total, total_or_zero
+from tillroll.operators.calendars import without_gaps
 from tillroll.schemas import TOTAL
 
 
-def every_day(rows: DataFrame, day: str) -> DataFrame:
-    """Each calendar day from the least to the greatest value of a date column."""
-    return rows.agg(F.sequence(F.min(day), F.max(day)).alias("days")).select(F.explode("days").alias(day))
-
-
 def revenue_by_day(warehouse: DataFrame) -> DataFrame:
     """Orders, buyers and revenue for each calendar day, with a seven-day and a running total."""
     dated = warehouse.where("order_date IS NOT NULL")
@@ -20,12 +16,11 @@ def revenue_by_day(warehouse: DataFrame) -> DataFrame:
         F.count("*").alias("n"), total("order_amount").alias("spend")
     )
     per_day = per_buyer.groupBy("order_date").agg(
-        F.sum("n").alias("n_orders"), F.count("customer_id").alias("n_buyers"), total("spend").alias("revenue")
+        F.sum("n").alias("n_orders"), F.count("customer_id").alias("n_buyers"), total_or_zero("spend").alias("revenue")
     )
-    days = every_day(dated, "order_date").join(per_day, "order_date", "left").fillna(0, ["n_orders", "n_buyers"])
     # One row per calendar day, however large the warehouse is.
     calendar = Window.orderBy("order_date")
-    return days.withColumn("revenue", or_zero("revenue")).withColumns(
+    return without_gaps(per_day, "order_date", "DAY").withColumns(
         {
             "revenue_7d": F.sum("revenue").over(calendar.rowsBetween(-6, 0)).cast(TOTAL),
             "revenue_to_date": F.sum("revenue").over(calendar.rowsBetween(Window.unboundedPreceding, 0)).cast(TOTAL),

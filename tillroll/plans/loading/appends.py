@@ -51,12 +51,13 @@ def load_new_orders_only(spark: SparkSession, data_dir: str, output: str | None
 def load_deliveries_atomically(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load each day's orders only if all of them are good; returns one line per day, failed ones included.
 
-    All days are checked in one pass, and those that pass are appended in one commit. Days that the
-    target already holds are not loaded again, so a rerun picks up the files that were mended.
+    All days are checked in one pass, and those that pass are appended in one commit, each day's nine
+    columns in a folder of its own. Days that the target already holds are not loaded again, so a rerun
+    picks up the files that were mended. The lines are also stored, as `<output>/runs`.
     """
     workspace, run_tag = Workspace(spark, output), new_run_tag()
     raw_orders, raw_customers = raw_feeds(spark, data_dir)
-    target = workspace.table("customer_orders", BY_DELIVERY)
+    target = workspace.table("customer_orders", BY_DELIVERY, partition_by=["delivered_on"])
     orders, customers = clean_for_load(workspace, run_tag, raw_orders, raw_customers)
 
     def per_day(rows: DataFrame, count: str, *more) -> DataFrame:

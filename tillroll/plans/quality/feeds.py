@@ -62,3 +62,13 @@ def order_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each daily file, how long after their order date its orders arrived."""
     return audits.lateness(read_table(spark, data_dir, "order_feed"))
+
+
+def delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every day, whether its order file is missing, unusually small or large, or full of bad rows."""
+    return audits.delivery_alerts(check_orders(read_table(spark, data_dir, "order_feed")))
+
+
+def order_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that the source corrected after sending them, what it changed, and the effect on revenue."""
+    return audits.corrections(good_orders(spark, data_dir))

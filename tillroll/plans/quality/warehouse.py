@@ -1,10 +1,11 @@
-"""Finding wrong prices, and customers whose spend is spread over several names or accounts."""
+"""Finding repeated loads, wrong prices and amounts, and spend that is spread over several names or accounts."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import is_missing
 from tillroll.learning.namesakes import probable_duplicates
+from tillroll.operators.bookkeeping import booked_against_priced, repeats_by_day
 from tillroll.operators.linking import linked_accounts
 from tillroll.operators.prices import outlying_prices
 from tillroll.operators.spend import totals_split_by_name
@@ -43,3 +44,13 @@ def match_similar_customers(spark: SparkSession, data_dir: str, least_probabilit
     recency = F.struct(F.col("delivered_on").isNull(), "delivered_on", "row_no")
     latest = named.groupBy("customer_id").agg(F.max_by("customer_name", recency).alias("customer_name"))
     return probable_duplicates(latest, least_probability)
+
+
+def days_loaded_repeatedly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order days whose revenue is overstated by repeated rows, and whether a whole load was repeated."""
+    return repeats_by_day(read_history(spark, data_dir))
+
+
+def booked_amount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each month, how far booked revenue is from quantity times price, and whether rounding explains it."""
+    return booked_against_priced(read_history(spark, data_dir))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.bookkeeping import with_copies
 from tillroll.operators.joins import current_customers, in_range_of, last_per_key, with_current_customer
 from tillroll.operators.spend import SPEND_TOTALS, add_totals, spend_totals, spend_totals_of_load
 from tillroll.plans.feeds import clean_for_load, good_customers, good_orders, raw_feeds
@@ -83,7 +84,7 @@ def remove_repeated_loads(spark: SparkSession, data_dir: str, output: str | None
     """Undo repeated loads by replacing the target with its distinct rows; returns them with their `copies`."""
     run_tag = new_run_tag()
     target = Workspace(spark, output).warehouse(history_in=data_dir)
-    target.replace(target.read().groupBy(*WAREHOUSE.names).agg(F.count("*").alias("copies")), run_tag, note="copies")
+    target.replace(with_copies(target.read()), run_tag, note="copies")
     return target.read_marked(run_tag, "copies", F.lit(1).cast("bigint"))
 
 

@@ -64,11 +64,10 @@ class LateCustomerMatch:
         """Take in the files that have arrived in both inboxes since the last call."""
         if self.matched.holds(self._closing_tag()):
             self.close()
-        orders = check_orders(self.orders.stream()).good.select(*_ORDERS.names, F.lit(True).alias("is_order"))
-        customers = check_customers(self.customers.stream()).good.select(
-            *_LISTINGS.names, F.lit(False).alias("is_order")
+        orders = self.orders.stream().withColumn("is_order", F.lit(True))
+        both = orders.unionByName(
+            self.customers.stream().withColumn("is_order", F.lit(False)), allowMissingColumns=True
         )
-        both = orders.unionByName(customers, allowMissingColumns=True)
         process_available(both, self.workspace.path("progress/late_customers"), self._apply_both)
 
     def apply(self, orders: DataFrame, customers: DataFrame, tag: str) -> None:
@@ -102,7 +101,7 @@ class LateCustomerMatch:
         self.waiting.replace(no_rows(self.workspace.spark, _ORDERS), tag)
 
     def _apply_both(self, batch: DataFrame, tag: str) -> None:
-        self.apply(batch.where("is_order"), batch.where("NOT is_order"), tag)
+        self.apply(check_orders(batch.where("is_order")).good, check_customers(batch.where("NOT is_order")).good, tag)
 
     def _closing_tag(self) -> str:
         return f"close-{len(self.listings.tags())}"

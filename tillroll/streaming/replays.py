@@ -72,6 +72,8 @@ def incremental_load(
     )
     job = IncrementalLoad(workspace, *replay.inboxes, customers, workspace.warehouse())
     replay.run(job.catch_up, arrivals)
+    # As on a day without files, this call finds nothing to add.
+    job.catch_up()
     return job.target.read()
 
 
