@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 from datetime import timedelta
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -144,7 +145,7 @@ def test_later_orders_and_the_file_layout_change_no_prediction(spark, tiny_dir,
     def check(job):
         assert bag(job(spark, tiny_dir).drop(jobs[job])) == bag(job(spark, str(tmp_path)).drop(jobs[job]))
 
-    side_by_side(spark, *(lambda j=job: check(j) for job in jobs))
+    side_by_side(spark, *(partial(check, job) for job in jobs))
 
 
 def test_segments_are_nearly_the_best_split(spark, small_dir, output):

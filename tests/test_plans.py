@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import settings
+from tests.compare import bag, settings
 from tillroll.operators import audits, joins, prices, spend
 from tillroll.operators.cleaning import check_orders
 from tillroll.plans.reports.customers import monthly_top_customers
@@ -80,8 +80,13 @@ def test_a_load_runs_no_python_and_shuffles_only_for_its_join(spark, tiny_dir):
     assert "Python" not in plan and plan.count("Exchange") == 2
 
 
-def test_an_id_range_reaches_the_scan_of_the_history(spark, tiny_dir):
-    feed = read_table(spark, tiny_dir, "order_feed")
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "500"}):
-        plan = executed_plan(joins.in_range_of(read_history(spark, tiny_dir), feed, "order_id"))
+@pytest.mark.parametrize("most_keys", [10, 1_000_000])
+def test_incoming_ids_narrow_the_history_and_are_broadcast_only_if_few(spark, tiny_dir, monkeypatch, most_keys):
+    monkeypatch.setattr(joins, "MOST_BROADCAST_KEYS", most_keys)
+    history, feed = read_history(spark, tiny_dir), read_table(spark, tiny_dir, "order_feed")
+    with settings(spark, {**SCALED_DOWN, "spark.sql.maxMetadataStringLength": "500"}):
+        narrowed = joins.narrowed_to(history, feed, "order_id")
+        plan = executed_plan(narrowed)
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(order_id", plan)
+    assert ("BroadcastHashJoin" in plan, "hashpartitioning" in plan) == (most_keys > 10, False)
+    assert bag(history.join(feed, "order_id", "left_semi").select(*history.columns)) <= bag(narrowed)

@@ -130,8 +130,9 @@ class TestCsvFiles:
 
     def test_an_output_never_replaces_other_files(self, spark, tmp_path):
         (tmp_path / "notes.txt").write_text("keep")
-        with pytest.raises(FileExistsError):
-            write_csv(spark.range(1), str(tmp_path))
+        for path in (tmp_path, tmp_path / "notes.txt"):
+            with pytest.raises(FileExistsError):
+                write_csv(spark.range(1), str(path))
         assert (tmp_path / "notes.txt").read_text() == "keep"
 
     @pytest.mark.parametrize("ending", ["\n", "\r\n"])
@@ -180,7 +181,7 @@ class TestCsvFiles:
         assert typed.collect() == [(1, 1.0, "1"), (2, None, "x")]
 
 
-class TestDatabase:
+class TestSqlTables:
     def test_a_failed_load_leaves_the_table_as_it_was(self, spark):
         database = Database.embedded(spark)
         with database.transaction() as statement:

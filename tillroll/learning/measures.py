@@ -1,6 +1,7 @@
 """Exact quality measures. Ranks come from counts per value, so a score that most rows share stays one row."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,3 +58,14 @@ def mean_errors(rows: DataFrame, predictors: Sequence[str], actual: str) -> Data
         .groupBy("predictor")
         .agg(F.avg(F.abs(error)).alias("mean_absolute_error"), F.avg(error * error).alias("mean_squared_error"))
     )
+
+
+def hits(offers: Mapping[str, DataFrame], ordered: DataFrame) -> DataFrame:
+    """Per named `predictor`, its `offers` of an item to a customer, and the `hits` among the distinct ordered pairs."""
+    named = (rows.withColumn("predictor", F.lit(name)) for name, rows in offers.items())
+    return (
+        reduce(DataFrame.unionByName, named)
+        .join(ordered.withColumn("hit", F.lit(True)), ["customer_id", "item"], "left")
+        .groupBy("predictor")
+        .agg(F.count("*").alias("offers"), F.count("hit").alias("hits"))
+    )

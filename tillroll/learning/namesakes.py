@@ -86,22 +86,16 @@ def probable_duplicates(accounts: DataFrame, least_probability: float = 0.5) ->
     names = materialise(_names(keyed, max(keyed.count(), 1)), "names")
     described = names.withColumn("name", F.xxhash64("key")).join(_likeliest_close_names(names), "name", "left")
 
-    def chance(prior: Column, bearers: Column) -> Column:
-        """That the account is one given bearer's of the other name, not another bearer's or a stranger's."""
-        return 1 / (bearers + F.exp(F.col("log_strangers") - F.log(prior)))
-
-    same = F.when(
-        F.col("customer_id") != F.col("first.customer_id"),
-        F.struct(
-            chance(F.lit(SECOND_ACCOUNTS * (1 - MISSPELLED)), F.col("bearers") - 1).alias("probability"), "first", "key"
-        ),
-    )
+    def match(prior: Column, bearers: Column, first: str, key: str) -> Column:
+        """The chance that the account is the first bearer's of a name, not another bearer's or a stranger's."""
+        probability = 1 / (bearers + F.exp(F.col("log_strangers") - F.log(prior)))
+        return F.struct(probability.alias("probability"), first, key)
+
+    same = match(F.lit(SECOND_ACCOUNTS * (1 - MISSPELLED)), F.col("bearers") - 1, "first", "key")
     slip = SECOND_ACCOUNTS * MISSPELLED / (_SLIPS_PER_CHARACTER * F.length("key"))
-    close = F.when(
-        F.col("close").isNotNull(),
-        F.struct(chance(slip, F.col("close.bearers")).alias("probability"), "close.first", "close.key"),
-    )
-    matched = look_up(keyed, described, "key", "inner").withColumn("match", F.greatest(same, close))
+    close = match(slip, F.col("close.bearers"), "close.first", "close.key")
+    best = F.greatest(F.when(F.expr("customer_id <> first.customer_id"), same), F.when(F.isnotnull("close"), close))
+    matched = look_up(keyed, described, "key", "inner").withColumn("match", best)
     return matched.where(F.col("match.probability") >= least_probability).select(
         "customer_id",
         "customer_name",

@@ -1,6 +1,7 @@
 """Customer segments: k-means on how recently, how often and how much customers buy."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -67,22 +68,15 @@ def learn_segments(habits: DataFrame, segments: int = SEGMENTS) -> Segmentation:
         # Rounding hides the order in which tasks' sums were added up.
         moments = (F.array(*(F.round(moment(value), 9) for value in _logarithms())) for moment in (F.avg, F.stddev_pop))
         means, deviations = rows.agg(*moments).first()
-        points = rows.select(
-            "customer_id", array_to_vector(F.array(*Segmentation(means, deviations, []).point())).alias("features")
-        )
+        point = array_to_vector(F.array(*Segmentation(means, deviations, centres=[]).point()))
+        points = rows.select(point.alias("features"))
 
         def run(seed: int) -> tuple[int, float, list[list[float]]]:
+            """The empty segments, the cost and the centres, which is the order in which runs are compared."""
             model = KMeans(k=segments, seed=seed, initSteps=4, maxIter=100, tol=0.005).fit(points)
-            used = [
-                centre.round(9).tolist()
-                for centre, size in zip(model.clusterCenters(), model.summary.clusterSizes)
-                if size
-            ]
-            return (
-                -len(used),
-                round(model.summary.trainingCost / count, 9),
-                sorted(used, key=lambda centre: centre[::-1]),
-            )
-
-        *_, centres = min(side_by_side(habits.sparkSession, *(lambda s=seed: run(s) for seed in range(_RESTARTS))))
+            sized = zip(model.clusterCenters(), model.summary.clusterSizes, strict=False)
+            used = sorted((centre.round(9).tolist() for centre, size in sized if size), key=lambda at: at[::-1])
+            return segments - len(used), round(model.summary.trainingCost / count, 9), used
+
+        *_, centres = min(side_by_side(habits.sparkSession, *(partial(run, seed) for seed in range(_RESTARTS))))
     return Segmentation(means, deviations, centres)

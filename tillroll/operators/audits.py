@@ -10,7 +10,7 @@ from tillroll.functions.numbers import or_zero, total
 from tillroll.functions.text import is_missing, null_if_missing
 from tillroll.operators.calendars import without_gaps
 from tillroll.operators.cleaning import IS_GOOD, Checked
-from tillroll.operators.joins import in_range_of, last_per_key, look_up
+from tillroll.operators.joins import last_per_key, look_up, narrowed_to
 from tillroll.schemas import TEXT
 
 # An order is due in the file of its own day or the next.
@@ -151,7 +151,7 @@ def reconciliation(orders: DataFrame, warehouse: DataFrame, incoming_ids: DataFr
         "order_id", "row_no", content, F.col("order_amount").alias("feed_amount")
     )
     stored = (
-        in_range_of(warehouse, incoming_ids, "order_id")
+        narrowed_to(warehouse, incoming_ids, "order_id")
         .select("order_id", content, "order_amount")
         .groupBy("order_id")
         .agg(

@@ -46,37 +46,39 @@ def _count_pairs(members: DataFrame, block_size: int) -> DataFrame:
     )
 
 
-def item_pairs(warehouse: DataFrame, min_baskets: int = MIN_BASKETS, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """The pairs that share at least `min_baskets` baskets (2 or more), with their basket counts and lift."""
-    members = materialise(_memberships(warehouse), "baskets")
-    n_baskets = members.select("basket").distinct().count()
+def _frequent_items(members: DataFrame, min_baskets: int) -> DataFrame:
+    """The items with enough baskets: their number `n`, and the `min_baskets - 1` `largest` in rising order."""
+    counts = members.groupBy("item").agg(F.count("*").alias("n")).where(F.col("n") >= min_baskets)
     largest = top_k_within(members, ["item"], [F.desc("basket")], min_baskets - 1)
-    items = materialise(
-        members.groupBy("item")
-        .agg(F.count("*").alias("n"))
-        .where(F.col("n") >= min_baskets)
-        .join(largest.groupBy("item").agg(F.array_sort(F.collect_list("basket")).alias("largest")), "item"),
-        "items",
-    )
-    smaller = members.join(items.select("item", F.col("largest")[0].alias("limit")), "item").where(
-        "basket < limit AND basket.size > 1"
-    )
-    pairs = _count_pairs(smaller, block_size)
+    return counts.join(largest.groupBy("item").agg(F.array_sort(F.collect_list("basket")).alias("largest")), "item")
+
+
+def _with_largest_baskets(pairs: DataFrame, items: DataFrame, members: DataFrame) -> DataFrame:
+    """Add the shared baskets not counted yet. They are among the largest of the item whose largest begin first."""
     for side in "ab":
         pairs = pairs.join(items.toDF(f"item_{side}", f"n_{side}", f"largest_{side}"), f"item_{side}")
-
-    # Any shared basket not counted yet is among the largest of the item whose largest begin first.
     a_first = F.col("largest_a")[0] <= F.col("largest_b")[0]
-    checks = pairs.select(
-        *("item_a", "item_b", "n_a", "n_b", "n_smaller"),
-        F.when(a_first, F.col("item_b")).otherwise(F.col("item_a")).alias("item"),
-        F.explode(F.when(a_first, F.col("largest_a")).otherwise(F.col("largest_b"))).alias("basket"),
-    )
-    counted = (
-        checks.join(members.withColumn("shared", F.lit(True)), ["item", "basket"], "left")
+    other_item = F.when(a_first, F.col("item_b")).otherwise(F.col("item_a"))
+    baskets = F.when(a_first, F.col("largest_a")).otherwise(F.col("largest_b"))
+    return (
+        pairs.select("*", other_item.alias("item"), F.explode(baskets).alias("basket"))
+        .join(members.withColumn("shared", F.lit(True)), ["item", "basket"], "left")
         .groupBy("item_a", "item_b", "n_a", "n_b")
         .agg((F.first("n_smaller") + F.count("shared")).alias("n_both"))
-        .where(F.col("n_both") >= min_baskets)
     )
+
+
+def item_pairs(warehouse: DataFrame, min_baskets: int = MIN_BASKETS, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """The pairs that share at least `min_baskets` baskets, with their basket counts and lift."""
+    if min_baskets < 2:
+        raise ValueError("a pair must be asked to share at least two baskets")
+    members = materialise(_memberships(warehouse), "baskets")
+    items = materialise(_frequent_items(members, min_baskets), "items")
+    limits = items.select("item", F.col("largest")[0].alias("limit"))
+    smaller = members.join(limits, "item").where("basket < limit AND basket.size > 1")
+    pairs = _with_largest_baskets(_count_pairs(smaller, block_size), items, members)
+
+    n_baskets = members.select("basket").distinct().count()
     lift = F.col("n_both").cast("double") * n_baskets / (F.col("n_a").cast("double") * F.col("n_b"))
-    return counted.select("item_a", "item_b", "n_both", "n_a", "n_b", lift.alias("lift"))
+    frequent = pairs.where(F.col("n_both") >= min_baskets)
+    return frequent.select("item_a", "item_b", "n_both", "n_a", "n_b", lift.alias("lift"))

@@ -3,7 +3,7 @@
 import operator
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import cache, cached_property, reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from tillroll.functions.numbers import is_whole, line_amount, parse_integer, par
 from tillroll.functions.text import is_missing, null_if_missing, title_case
 from tillroll.operators.conform import require_columns
 from tillroll.schemas import REQUIRED_COLUMNS, TEXT
+from tillroll.session import cached_expressions
 
 FAULTS = "faults"
 IS_GOOD = "is_good"
@@ -128,8 +129,7 @@ def _id_recipe(names: tuple[str, ...]) -> _Recipe:
     )
 
 
-# Recipes are cached because building one takes hundreds of calls into the JVM, and streams need one per batch.
-@cache
+@cached_expressions
 def _customer_recipe(text_ids: tuple[str, ...], has_email: bool) -> _Recipe:
     ids = _id_recipe(text_ids)
     cleaned = {"customer_name": title_case(null_if_missing(F.col("customer_name"))), "signup_date": F.col("_day")}
@@ -142,7 +142,7 @@ def _customer_recipe(text_ids: tuple[str, ...], has_email: bool) -> _Recipe:
     )
 
 
-@cache
+@cached_expressions
 def _order_recipe(text_ids: tuple[str, ...]) -> _Recipe:
     ids = _id_recipe(text_ids)
     quantity_text, price_text = F.col("quantity"), F.col("unit_price")

@@ -5,7 +5,6 @@ columns and one huge file spreads over tasks like any other.
 """
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +14,12 @@ from tillroll.functions.numbers import is_number, parse_integer
 from tillroll.functions.text import is_missing, null_if_missing
 from tillroll.operators.cleaning import FAULTS, check_customers, check_orders
 from tillroll.schemas import CSV_RECORDS, FILE_COLUMNS, REQUIRED_COLUMNS
+from tillroll.session import cached_expressions
 
 _CHECKS = {"customers": check_customers, "orders": check_orders}
 
 
-@cache
+@cached_expressions
 def _split_and_status() -> tuple[dict[str, Column], Column]:
     names, fields = F.col("names"), F.col("fields")
     status = (

@@ -90,8 +90,9 @@ def with_customers_as_of(orders: DataFrame, snapshots: DataFrame, periods: DataF
     """
     last_day = F.coalesce(F.date_sub("next_delivery", 1), "delivered_on")
     calendar = periods.select(
-        F.explode(F.sequence("delivered_on", last_day)).alias("day"), F.col("delivered_on").alias("snapshot_on")
-    ).withColumnRenamed("day", "delivered_on")
+        F.col("delivered_on").alias("snapshot_on"),
+        F.explode(F.sequence("delivered_on", last_day)).alias("delivered_on"),
+    )
     latest = F.lit(periods.agg(F.max("delivered_on")).first()[0]).cast(DAY)
     dated = look_up(orders, calendar, "delivered_on").withColumn(
         "snapshot_on", F.when(F.col("delivered_on") >= latest, latest).otherwise(F.col("snapshot_on"))

@@ -7,13 +7,14 @@ is tried first on each value.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import TIME_OF_DAY, YEAR
 from tillroll.operators.joins import look_up
+from tillroll.session import cached_expressions
+from tillroll.sources.folders import materialise
 
 _MONTHS = (
     "january", "february", "march", "april", "may", "june",
@@ -58,12 +59,26 @@ FORMATS = (
 )
 
 
-@cache
+@cached_expressions
 def _readings() -> Column:
     """The date under each format, or null, in the order of `FORMATS`."""
     return F.array(*(candidate.read(F.col("_text")) for candidate in FORMATS))
 
 
+def _rankings(readings: DataFrame, files: Sequence[str]) -> DataFrame:
+    """Per file, its formats by falling support. Of formats that look alike, only the best is in the `ranking`."""
+    patterns = [candidate.pattern for candidate in FORMATS]
+    look = F.get(F.lit([patterns.index(pattern) for pattern in patterns]), F.col("format"))
+    return (
+        readings.groupBy(*files, "format")
+        .agg((-F.sum("n")).alias("against"))
+        .groupBy(*files, look.alias("look"))
+        .agg(F.min(F.struct("against", "format")).alias("rank"))
+        .groupBy(*files)
+        .agg(F.array_sort(F.collect_list("rank"))["format"].alias("ranking"))
+    )
+
+
 def with_guessed_dates(rows: DataFrame, column: str, files: Sequence[str]) -> DataFrame:
     """Add `file_format`, `read_as` and `parsed_date` for a text column; `files` are the columns that tell files apart.
 
@@ -73,16 +88,9 @@ def with_guessed_dates(rows: DataFrame, column: str, files: Sequence[str]) -> Da
     """
     key = F.struct(*files, F.col(column).alias("_text")).alias("_key")
     texts = rows.where(F.col(column).isNotNull()).groupBy(key).agg(F.count("*").alias("n")).select("*", "_key.*")
-    readings = texts.select(
-        "_key", *files, "n", F.posexplode(_readings()).alias("format", "date")
-    ).where("date IS NOT NULL")
-
-    shapes = list(dict.fromkeys(candidate.pattern for candidate in FORMATS))
-    shape = F.lit([shapes.index(candidate.pattern) for candidate in FORMATS])[F.col("format")]
-    votes = readings.groupBy(*files, "format").agg((-F.sum("n")).alias("against"))
-    winners = votes.groupBy(*files, shape.alias("shape")).agg(F.min(F.struct("against", "format")).alias("rank"))
-    ranks = winners.groupBy(*files).agg(F.array_sort(F.collect_list("rank"))["format"].alias("ranking"))
-
+    readings = texts.select("_key", *files, "n", F.posexplode(_readings()).alias("format", "date"))
+    readings = materialise(readings.where("date IS NOT NULL"), "date-readings")
+    ranks = _rankings(readings, files)
     place = F.nullif(F.array_position("ranking", F.col("format")), F.lit(0))
     chosen = (
         look_up(readings, ranks, list(files), "inner")

@@ -2,8 +2,8 @@
 
 One customer, such as a house account, may place a third of all orders. Where only totals are needed,
 callers aggregate before they join. Where every row is needed, the joins here keep the shape that lets
-adaptive execution split the hot key over many tasks. Nothing is broadcast by hint: Spark does so when
-it measures a side to be small, and shuffles otherwise.
+adaptive execution split the hot key over many tasks. Customers are never broadcast by hint: Spark does
+so when it measures them to be few, and shuffles otherwise.
 """
 
 from collections.abc import Sequence
@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from tillroll.schemas import WAREHOUSE
 
+# A million 64-bit keys take about 50 MB as a hash table.
+MOST_BROADCAST_KEYS = 1_000_000
+
 _CUSTOMER_COLUMNS = ("customer_id", "customer_name", "signup_date")
 
 
@@ -62,10 +65,16 @@ def warehouse_rows(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return with_customers(orders, customers).select(*WAREHOUSE.names)
 
 
-def in_range_of(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
-    """The stored rows whose key lies between the least and the greatest incoming one.
+def narrowed_to(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose key is among the incoming ones, and possibly others, found without a shuffle.
 
-    Order ids grow with time, so this filter lets Parquet skip most of a long history before a join.
+    Order ids grow with time, so their range lets Parquet skip most of a long history. If the incoming
+    keys are counted and found to be few, they are also broadcast, which removes all the others.
     """
-    low, high = incoming.agg(F.min(key), F.max(key)).first()
-    return stored.where(F.lit(False) if low is None else F.col(key).between(low, high))
+    low, high, count = incoming.agg(F.min(key), F.max(key), F.count(key)).first()
+    if count == 0:
+        return stored.limit(0)
+    in_range = stored.where(F.col(key).between(low, high))
+    if count > MOST_BROADCAST_KEYS:
+        return in_range
+    return in_range.join(F.broadcast(incoming.select(key)), key, "left_semi").select(*stored.columns)

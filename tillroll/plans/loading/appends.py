@@ -2,17 +2,18 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.functions.dates import month_start
 from tillroll.functions.numbers import or_zero, total
+from tillroll.operators.changes import append_new_orders
 from tillroll.operators.cleaning import check_customers, check_orders
 from tillroll.operators.customer_history import delivery_periods, with_customers_as_of
-from tillroll.operators.joins import first_per_key, in_range_of, warehouse_rows, with_current_customer, with_customers
+from tillroll.operators.joins import warehouse_rows, with_customers
 from tillroll.plans.feeds import clean_for_load, raw_feeds
-from tillroll.schemas import DAY, WAREHOUSE, schema_of
+from tillroll.schemas import AMOUNT, DAY, ID, TEXT, WAREHOUSE, schema_of
 from tillroll.sources.folders import materialise
 from tillroll.sources.stage import new_run_tag
 from tillroll.sources.tables import read_history, read_table
@@ -20,6 +21,16 @@ from tillroll.sources.workspace import HISTORY, Workspace
 
 BY_MONTH = StructType([*WAREHOUSE, *schema_of(order_month=DAY)])
 BY_DELIVERY = StructType([*WAREHOUSE, *schema_of(delivered_on=DAY)])
+REPLAYED = schema_of(
+    row_no=ID,
+    order_id=ID,
+    customer_id=ID,
+    snapshot_on=DAY,
+    customer_name=TEXT,
+    signup_date=DAY,
+    order_amount=AMOUNT,
+    delivered_on=DAY,
+)
 
 
 def merge_and_load(
@@ -37,15 +48,10 @@ def merge_and_load(
 
 
 def load_new_orders_only(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Append and return the first version of each order whose id the target lacks, so that a rerun adds nothing."""
+    """Append only the orders that the warehouse lacks, so that a rerun cannot multiply totals; returns those rows."""
     workspace, run_tag = Workspace(spark, output), new_run_tag()
-    raw_orders, raw_customers = raw_feeds(spark, data_dir)
-    target = workspace.warehouse(history_in=data_dir)
-    orders, customers = clean_for_load(workspace, run_tag, raw_orders, raw_customers)
-    loaded_ids = in_range_of(target.read(), raw_orders, "order_id").select("order_id").distinct()
-    new = first_per_key(orders.where("order_id IS NOT NULL"), "order_id").join(loaded_ids, "order_id", "left_anti")
-    target.append(with_current_customer(new, customers), run_tag)
-    return target.read(run_tag)
+    orders, customers = clean_for_load(workspace, run_tag, *raw_feeds(spark, data_dir))
+    return append_new_orders(workspace.warehouse(history_in=data_dir), orders, customers, run_tag)
 
 
 def load_deliveries_atomically(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -60,7 +66,7 @@ def load_deliveries_atomically(spark: SparkSession, data_dir: str, output: str |
     target = workspace.table("customer_orders", BY_DELIVERY, partition_by=["delivered_on"])
     orders, customers = clean_for_load(workspace, run_tag, raw_orders, raw_customers)
 
-    def per_day(rows: DataFrame, count: str, *more) -> DataFrame:
+    def per_day(rows: DataFrame, count: str, *more: Column) -> DataFrame:
         return rows.groupBy("delivered_on").agg(F.count("*").alias(count), *more)
 
     bad_rows = per_day(workspace.rejects("orders", run_tag), "n_bad")
@@ -96,11 +102,13 @@ def partition_warehouse_by_month(
     month = month_start(F.col("order_date"))
     target = workspace.table("customer_orders", BY_MONTH, partition_by=["order_month"])
     target.append(history.withColumn("order_month", month), HISTORY)
-    target.append(warehouse_rows(*clean_for_load(workspace, run_tag, *feeds)).withColumn("order_month", month), run_tag)
-    added = F.col("added")
-    return target.read_marked(run_tag, "added", F.lit(False), written=F.lit(True)).groupBy("order_month").agg(
-        F.count_if(~added).alias("old_rows"),
-        F.count_if(added).alias("added_rows"),
+    batch = warehouse_rows(*clean_for_load(workspace, run_tag, *feeds))
+    target.append(batch.withColumn("order_month", month), run_tag)
+
+    stored = target.read_marked(run_tag, "added", others=F.lit(False), written=F.lit(True))
+    return stored.groupBy("order_month").agg(
+        F.count_if(~F.col("added")).alias("old_rows"),
+        F.count_if("added").alias("added_rows"),
         total("order_amount").alias("total_amount"),
     )
 
@@ -116,17 +124,8 @@ def replay_loads_as_of(
     if day is not None:
         raw_orders = raw_orders.where(F.col("delivered_on") == day)
     periods = materialise(delivery_periods(snapshots), "periods")
-    replayed = with_customers_as_of(check_orders(raw_orders).good, check_customers(snapshots).good, periods).select(
-        "row_no",
-        "order_id",
-        "customer_id",
-        "snapshot_on",
-        "customer_name",
-        "signup_date",
-        "order_amount",
-        "delivered_on",
-    )
-    target = Workspace(spark, output).table("replayed_loads", replayed.schema, partition_by=["delivered_on"])
+    replayed = with_customers_as_of(check_orders(raw_orders).good, check_customers(snapshots).good, periods)
+    target = Workspace(spark, output).table("replayed_loads", REPLAYED, partition_by=["delivered_on"])
     covered = raw_orders.select("delivered_on").distinct()
     target.rewrite(lambda stored: stored.join(covered, "delivered_on", "left_semi"), lambda _: replayed, new_run_tag())
     return target.read().drop("delivered_on")

@@ -1,9 +1,9 @@
 """Filling and purging the stage. A delivery's run tag is its day at midnight, such as `20250331T000000`."""
 
 import operator
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import run_tag_of
@@ -19,18 +19,16 @@ _DELIVERIES = {"customers": "customer_snapshots", "orders": "order_feed"}
 
 
 def _stage_deliveries(spark: SparkSession, data_dir: str, output: str | None) -> Stage:
-    tagged = {
-        source: read_table(spark, data_dir, table).withColumn(
-            RUN_TAG, run_tag_of(F.col("delivered_on"))
-        ).drop("delivered_on")
-        for source, table in _DELIVERIES.items()
-    }
+    def tagged(table: str) -> DataFrame:
+        rows = read_table(spark, data_dir, table)
+        return rows.withColumn(RUN_TAG, run_tag_of(F.col("delivered_on"))).drop("delivered_on")
+
     stage = Workspace(spark, output).stage()
-    side_by_side(spark, *(lambda s=source: stage.put_many(s, tagged[s]) for source in tagged))
+    side_by_side(spark, *(partial(stage.put_many, source, tagged(table)) for source, table in _DELIVERIES.items()))
     return stage
 
 
-def _per_run(stage: Stage, source: str, *measures) -> DataFrame:
+def _per_run(stage: Stage, source: str, *measures: Column) -> DataFrame:
     runs = stage.read_all(source).groupBy(RUN_TAG).agg(F.count("*").alias("n_rows"), *measures)
     return runs.select(F.lit(source).alias("source"), "*")
 

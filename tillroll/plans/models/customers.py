@@ -10,7 +10,6 @@ from tillroll.learning.outlook import RepeatModel, SpendModel, standings
 from tillroll.learning.segments import Segmentation, learn_segments
 from tillroll.operators.buyers import buying_habits
 from tillroll.operators.revenue import spend_by_customer_and_day
-from tillroll.session import side_by_side
 from tillroll.sources.folders import materialise
 from tillroll.sources.stage import new_run_tag
 from tillroll.sources.tables import read_history
@@ -46,9 +45,8 @@ def predict_repeat_purchase(
     workspace = Workspace(spark, output)
     earlier, current = standings(spend_by_customer_and_day(read_history(spark, data_dir)), cutoff)
     model = RepeatModel.fit(earlier).stored_at(_new_model_folder(workspace))
-    scored = workspace.write(
-        "predictions", model.score(current).select("customer_id", "probability", "ordered_again", "recency")
-    )
+    scored = model.score(current).select("customer_id", "probability", "ordered_again", "recency")
+    scored = workspace.write("predictions", scored)
 
     rate = scored.agg(F.avg(F.col("ordered_again").cast("int"))).first()[0]
     rivals = scored.withColumns({"latest_order": -F.col("recency"), "best_constant": F.lit(rate)})
@@ -68,9 +66,8 @@ def predict_customer_spend(
     workspace = Workspace(spark, output)
     earlier, current = standings(spend_by_customer_and_day(read_history(spark, data_dir)), cutoff)
     model = SpendModel.fit(earlier).stored_at(_new_model_folder(workspace))
-    scored = workspace.write(
-        "predictions", model.score(current).select("customer_id", "prior_spend", "predicted_spend", "actual_spend")
-    )
+    scored = model.score(current).select("customer_id", "prior_spend", "predicted_spend", "actual_spend")
+    scored = workspace.write("predictions", scored)
 
     predictors = ["predicted_spend", "prior_spend"]
     errors = measures.mean_errors(scored, predictors, "actual_spend").drop("mean_squared_error")
@@ -96,20 +93,12 @@ def recommend_items(spark: SparkSession, data_dir: str, output: str | None = Non
 
     clustering, members = recommendations.cluster_customers(purchases)
     members = workspace.write("tastes/members", members)
-    rankings, _ = side_by_side(
-        spark,
-        lambda: workspace.write("tastes/rankings", recommendations.rank_items(purchases, members)),
-        lambda: clustering and clustering.save(_new_model_folder(workspace)),
-    )
+    rankings = workspace.write("tastes/rankings", recommendations.rank_items(purchases, members))
+    if clustering is not None:
+        clustering.save(_new_model_folder(workspace))
     candidates = recommendations.unseen_candidates(members, rankings, purchases)
     suggested = workspace.write("recommendations", recommendations.best_items(candidates))
 
     popular = recommendations.best_items(candidates.where(F.col("taste") == recommendations.EVERYONE))
-    offers = suggested.withColumn("predictor", F.lit("recommended")).unionByName(
-        popular.withColumn("predictor", F.lit("most_popular"))
-    )
-    outcomes = offers.join(later.withColumn("hit", F.lit(True)), ["customer_id", "item"], "left")
-    workspace.write(
-        QUALITY, outcomes.groupBy("predictor").agg(F.count("*").alias("offers"), F.count("hit").alias("hits"))
-    )
+    workspace.write(QUALITY, measures.hits({"recommended": suggested, "most_popular": popular}, later))
     return suggested

@@ -1,6 +1,6 @@
 """Cutting a small but consistent copy of the real tables."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,6 @@ def sample_customers_with_orders(
         rows = rows_of_sampled_customers(read_table(spark, data_dir, table), share, seed)
         return write_output(rows, table_path(sample_dir, table)).select("customer_id", F.lit(table).alias("table"))
 
-    written = side_by_side(spark, *(lambda t=table: write_sample(t) for table in _COUNT_COLUMNS))
+    written = side_by_side(spark, *(partial(write_sample, table) for table in _COUNT_COLUMNS))
     counts = (F.count_if(F.col("table") == table).alias(column) for table, column in _COUNT_COLUMNS.items())
     return reduce(DataFrame.unionByName, written).groupBy("customer_id").agg(*counts)

@@ -1,14 +1,10 @@
-"""Corrections to the stored warehouse. Each one commits entirely or not at all."""
+"""Corrections to the stored warehouse, and the totals kept beside it."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillroll.operators.bookkeeping import with_copies
-from tillroll.operators.joins import current_customers, in_range_of, last_per_key, with_current_customer
-from tillroll.operators.spend import SPEND_TOTALS, add_totals, spend_totals, spend_totals_of_load
+from tillroll.operators import changes
+from tillroll.operators.spend import SPEND_TOTALS, spend_totals
 from tillroll.plans.feeds import clean_for_load, good_customers, good_orders, raw_feeds
-from tillroll.schemas import WAREHOUSE
-from tillroll.sources.folders import materialise
 from tillroll.sources.stage import new_run_tag
 from tillroll.sources.stored_table import StoredTable
 from tillroll.sources.tables import read_history
@@ -16,76 +12,29 @@ from tillroll.sources.workspace import HISTORY, Workspace
 
 
 def upsert_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Put the latest version of each incoming order in place of all stored rows with its id.
+    """Merge new and corrected orders into the warehouse by order id; the latest version replaces all earlier rows.
 
-    Only files that hold such an id are rewritten. Returns the whole target, each row marked as
-    'kept', 'replaced' or 'inserted'. Orders without an id cannot be merged and are set aside.
+    Returns the whole target, each row marked 'kept', 'replaced' or 'inserted'. Orders without an id cannot be
+    merged and are set aside, as are bad rows.
     """
     workspace, run_tag = Workspace(spark, output), new_run_tag()
-    raw_orders, raw_customers = raw_feeds(spark, data_dir)
-    target = workspace.warehouse(history_in=data_dir)
-    orders, customers = clean_for_load(workspace, run_tag, raw_orders, raw_customers)
+    orders, customers = clean_for_load(workspace, run_tag, *raw_feeds(spark, data_dir))
     workspace.set_aside("orders_without_id", run_tag, orders.where("order_id IS NULL"))
-
-    latest = last_per_key(orders.where("order_id IS NOT NULL"), "order_id")
-    stored_ids = (
-        in_range_of(target.read(), raw_orders, "order_id")
-        .select("order_id", F.lit("replaced").alias("action"))
-        .distinct()
-    )
-    marked = latest.join(stored_ids, "order_id", "left").fillna("inserted", ["action"])
-    incoming = materialise(with_current_customer(marked, customers).select(*WAREHOUSE.names, "action"), "upserts")
-    replaced_ids = incoming.where("action = 'replaced'").select("order_id")
-
-    target.rewrite(
-        lambda stored: in_range_of(stored, replaced_ids, "order_id").join(replaced_ids, "order_id", "left_semi"),
-        lambda rows: rows.join(
-            replaced_ids, "order_id", "left_anti"
-        ).withColumn("action", F.lit("kept")).unionByName(incoming),
-        run_tag,
-        note="action",
-    )
-    return target.read_marked(run_tag, "action", F.lit("kept"))
+    return changes.upsert(workspace.warehouse(history_in=data_dir), orders, customers, run_tag)
 
 
 def repair_unmatched_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Fill in name and signup date on rows that have neither, from the customer's last row in the current file.
+    """Fill in the customer on rows that were loaded before the customers file knew the buyer.
 
-    Only files that hold a repairable row are rewritten. Returns the whole target, with `repaired`.
+    Returns the whole target, with `repaired`. Rows that have a name or a signup date stay, even if outdated.
     """
-    run_tag = new_run_tag()
-    customers = current_customers(good_customers(spark, data_dir).drop("email"))
-    target = Workspace(spark, output).warehouse(history_in=data_dir)
-    known = customers.where("customer_name IS NOT NULL OR signup_date IS NOT NULL")
-    details = materialise(
-        known.selectExpr("customer_id", "customer_name AS new_name", "signup_date AS new_signup_date"), "details"
-    )
-    unmatched = F.col("customer_name").isNull() & F.col("signup_date").isNull()
-
-    def repair(rows: DataFrame) -> DataFrame:
-        # Matched rows go straight to the writer; only the others are shuffled.
-        filled = rows.where(unmatched).join(details, "customer_id", "left").withColumns(
-            {"customer_name": F.col("new_name"), "signup_date": F.col("new_signup_date")}
-        )
-        return filled.select(*WAREHOUSE.names, (~unmatched).alias("repaired")).unionByName(
-            rows.where(~unmatched).withColumn("repaired", F.lit(False))
-        )
-
-    target.rewrite(
-        lambda stored: stored.where(unmatched).join(details, "customer_id", "left_semi"),
-        repair,
-        run_tag,
-        note="repaired",
-    )
-    return target.read_marked(run_tag, "repaired", F.lit(False))
+    customers = good_customers(spark, data_dir)
+    return changes.fill_in_customers(Workspace(spark, output).warehouse(history_in=data_dir), customers, new_run_tag())
 
 
 def remove_repeated_loads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Undo repeated loads by replacing the target with its distinct rows; returns them with their `copies`."""
-    run_tag = new_run_tag()
-    target = Workspace(spark, output).warehouse(history_in=data_dir)
-    target.replace(with_copies(target.read()), run_tag, note="copies")
-    return target.read_marked(run_tag, "copies", F.lit(1).cast("bigint"))
+    return changes.collapse_repeats(Workspace(spark, output).warehouse(history_in=data_dir), new_run_tag())
 
 
 def opening_totals(workspace: Workspace, history: DataFrame) -> StoredTable:
@@ -95,11 +44,6 @@ def opening_totals(workspace: Workspace, history: DataFrame) -> StoredTable:
     return totals
 
 
-def add_batch_to_totals(totals: StoredTable, orders: DataFrame, customers: DataFrame, batch_tag: str) -> bool:
-    """Merge one batch of cleaned orders into the stored totals. False if that batch is in them already."""
-    return totals.replace(add_totals(totals.read(), spend_totals_of_load(orders, customers)), batch_tag)
-
-
 def refresh_spend_totals(
     spark: SparkSession, data_dir: str, output: str | None = None, batch_tag: str = "order_feed"
 ) -> DataFrame:
@@ -109,5 +53,5 @@ def refresh_spend_totals(
     """
     orders, customers = good_orders(spark, data_dir), good_customers(spark, data_dir)
     totals = opening_totals(Workspace(spark, output), read_history(spark, data_dir))
-    add_batch_to_totals(totals, orders, customers, batch_tag)
+    changes.add_to_totals(totals, orders, customers, batch_tag)
     return totals.read()

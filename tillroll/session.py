@@ -1,9 +1,10 @@
-"""Starting a session, and running independent Spark actions side by side."""
+"""Starting a session, and getting the most out of one."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import lru_cache, wraps
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -23,6 +24,15 @@ def session_builder(name: str = "tillroll") -> SparkSession.Builder:
     return SparkSession.builder.appName(name).config(map=SETTINGS)
 
 
+def cached_expressions(build: Callable) -> Callable:
+    """Remember the column expressions that a function builds, for as long as the Spark context lives.
+
+    A large expression takes hundreds of calls into the JVM, and a stream needs it again for every batch.
+    """
+    cached = lru_cache(maxsize=16)(lambda _context, *arguments: build(*arguments))
+    return wraps(build)(lambda *arguments: cached(SparkContext.getOrCreate(), *arguments))
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run actions at the same time and return their results; raise the first failure once all have ended."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -1,16 +1,17 @@
 """Folders on any Hadoop file system: look-ups, small text files, scratch space and replaceable outputs.
 
-Nothing here deletes a path. Scratch folders expire with the cluster's checkpoint folder.
+Scratch folders are not deleted; they expire with the cluster's checkpoint folder.
 """
 
 import re
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
-_WRITTEN_BY_SPARK = re.compile(r"part-.*|_SUCCESS|_temporary|\..*\.crc|\.spark-staging-.*|\w+=.*")
+_WRITTEN_BY_SPARK = "{part-*,_SUCCESS,_temporary,.*.crc}"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -30,18 +31,26 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The names of a folder's entries; none if it is absent."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
+def _matching(spark: SparkSession, pattern: str) -> Sequence:
+    """The sorted matches of a glob pattern. They stay in the JVM, since each one fetched is a call of its own."""
+    file_system, location = _locate(spark, pattern)
+    return file_system.globStatus(location) or ()
+
+
+def names_matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The last parts of the paths that match a glob pattern, in order."""
+    return [entry.getPath().getName() for entry in _matching(spark, pattern)]
 
 
 def count_matching(spark: SparkSession, pattern: str) -> int:
     """The number of paths that match a glob pattern."""
-    file_system, location = _locate(spark, pattern)
-    return len(file_system.globStatus(location) or ())
+    return len(_matching(spark, pattern))
+
+
+def last_matching(spark: SparkSession, pattern: str) -> str | None:
+    """The greatest path that matches a glob pattern, if any does."""
+    matches = _matching(spark, pattern)
+    return matches[len(matches) - 1].getPath().toString() if matches else None
 
 
 def largest_file_bytes(spark: SparkSession, path: str) -> int:
@@ -114,9 +123,11 @@ def materialise(rows: DataFrame, purpose: str = "step") -> DataFrame:
 
 def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
     """A writer that replaces an earlier output. A folder that holds anything else is refused."""
-    foreign = [name for name in names_in(rows.sparkSession, folder) if not _WRITTEN_BY_SPARK.fullmatch(name)]
-    if foreign:
-        raise FileExistsError(f"{folder} is not an earlier output: it holds {sorted(foreign)[0]!r}")
+    spark = rows.sparkSession
+    for existing in _matching(spark, folder):
+        entries, own = (count_matching(spark, f"{folder}/{names}") for names in ("*", _WRITTEN_BY_SPARK))
+        if existing.isFile() or entries > own:
+            raise FileExistsError(f"{folder} holds something other than an earlier output")
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 

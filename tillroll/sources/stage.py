@@ -50,13 +50,14 @@ class Stage:
     def put(self, source: str, run_tag: str, rows: DataFrame) -> None:
         """Stage rows, with missing text as null, in place of whatever the source held under the tag."""
         table, fitted = self._prepare(source, rows.withColumn(RUN_TAG, F.lit(checked_tag(run_tag))))
-        # A named partition is cleared even by an empty file, which a dynamic overwrite would skip.
+        # The catalog lists the run again only once it is written whole, and does so even for an empty file.
+        self._drop(source, run_tag)
         self.spark.sql(
             f"INSERT OVERWRITE {table} PARTITION ({RUN_TAG} = '{run_tag}') SELECT * FROM {{rows}}",
             rows=fitted.drop(RUN_TAG),
         )
         folder = self._run_folder(source, run_tag)
-        folders.publish_text(self.spark, f"{folder}/{_RECEIPT}", "\n".join(self._data_files(folder)))
+        folders.publish_text(self.spark, f"{folder}/{_RECEIPT}", str(self._count_files(folder)))
 
     def put_many(self, source: str, tagged_rows: DataFrame) -> None:
         """Stage several runs in one pass, each in place of its earlier copy. The rows carry a `run_tag` column."""
@@ -83,10 +84,11 @@ class Stage:
     def purge(self, run_tag: str | None) -> None:
         """Drop one run from every source. No tag, or one that is not staged, changes nothing."""
         for source in FILE_COLUMNS:
-            if run_tag in self.tags(source):
-                self.spark.sql(
-                    f"ALTER TABLE {self._table(source)} DROP PARTITION ({RUN_TAG} = '{checked_tag(run_tag)}')"
-                )
+            self._drop(source, run_tag)
+
+    def _drop(self, source: str, run_tag: str | None) -> None:
+        if run_tag in self.tags(source):
+            self.spark.sql(f"ALTER TABLE {self._table(source)} DROP PARTITION ({RUN_TAG} = '{checked_tag(run_tag)}')")
 
     def _table(self, source: str) -> str:
         if source not in FILE_COLUMNS:
@@ -97,17 +99,15 @@ class Stage:
         location = unquote(self.spark.catalog.getDatabase(self.database).locationUri)
         return f"{location}/{source}/{RUN_TAG}={checked_tag(run_tag)}"
 
-    def _data_files(self, folder: str) -> list[str]:
-        return sorted(name for name in folders.names_in(self.spark, folder) if name.startswith("part-"))
+    def _count_files(self, folder: str) -> int:
+        return folders.count_matching(self.spark, f"{folder}/part-*")
 
     def _is_intact(self, folder: str) -> bool:
-        """Spark reads a partition whose files were lost as empty; the receipt tells that from an empty file."""
-        files, receipt = self._data_files(folder), f"{folder}/{_RECEIPT}"
-        return (
-            folders.read_text(self.spark, receipt).split() == files
-            if folders.exists(self.spark, receipt)
-            else bool(files)
-        )
+        """Spark reads a partition whose files were lost as empty; the receipt tells that from an empty input."""
+        files, receipt = self._count_files(folder), f"{folder}/{_RECEIPT}"
+        if folders.exists(self.spark, receipt):
+            return files == int(folders.read_text(self.spark, receipt))
+        return files > 0
 
     def _prepare(self, source: str, tagged_rows: DataFrame) -> tuple[str, DataFrame]:
         table = self._table(source)

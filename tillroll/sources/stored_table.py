@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.errors import ConcurrentWrite, MissingInput, SchemaMismatch
-from tillroll.operators.conform import conform, no_rows
+from tillroll.operators.conform import conform, no_rows, require_columns
 from tillroll.sources import folders
 
 _FILE = "stored_in"
@@ -30,14 +30,14 @@ _FILE = "stored_in"
 
 @dataclasses.dataclass(frozen=True)
 class _Version:
-    """What a table holds. `loads` and `adopted` map tags to its own folders and to borrowed ones."""
+    """What a table holds. By tag, `loads` names its own folders, and `adopted` borrowed ones with their schema."""
 
     number: int
     columns: str
     partition_by: list[str]
     tags: list[str] = dataclasses.field(default_factory=list)
     loads: dict[str, str] = dataclasses.field(default_factory=dict)
-    adopted: dict[str, str] = dataclasses.field(default_factory=dict)
+    adopted: dict[str, list[str]] = dataclasses.field(default_factory=dict)
     retired_files: list[str] = dataclasses.field(default_factory=list)
 
     def only(self, wanted: Callable[[str], bool]) -> "_Version":
@@ -108,20 +108,13 @@ class StoredTable:
 
         `affected` filters the table's rows. `change` gets all rows of the files that hold one of
         those, and returns what takes their place. Only the names of those files are collected.
-        A load that is left without files is dropped from the table.
         """
 
         def rewritten(old: _Version) -> dict:
             stored = self._scan(old, self.schema)
             files = sorted(row[_FILE] for row in affected(stored).select(_FILE).distinct().collect())
             load = self._write(change(stored.where(F.col(_FILE).isin(files)).drop(_FILE)), note)
-            loads, retired = dict(old.loads), old.retired_files + files
-            for label, folder in old.loads.items():
-                if any(f"/{folder}/" in file for file in files):
-                    others = [file for file in retired if f"/{folder}/" not in file]
-                    if len(retired) - len(others) == self._count_files(folder):
-                        del loads[label]
-                        retired = others
+            loads, retired = self._retire(old, files)
             return {"loads": {**loads, tag: load}, "retired_files": retired}
 
         return self._change(tag, rewritten)
@@ -134,28 +127,39 @@ class StoredTable:
             raise MissingInput(f"there is nothing to adopt at {source}")
 
         def adopted(old: _Version) -> dict:
-            conform(self.spark.read.parquet(source), self.schema, source)
-            return {"adopted": {**old.adopted, tag: folders.qualified(self.spark, source)}}
+            rows = self.spark.read.parquet(source)
+            require_columns(rows, self.schema.names, source)
+            return {"adopted": {**old.adopted, tag: [folders.qualified(self.spark, source), rows.schema.toDDL()]}}
 
         return self._change(tag, adopted)
 
     def unused_folders(self) -> list[str]:
         """The folders of failed writes and of replaced content, for a retention policy to expire."""
         used = set(self._existing().loads.values())
-        return [f"{self._data}/{name}" for name in sorted(folders.names_in(self.spark, self._data)) if name not in used]
+        written = folders.names_matching(self.spark, f"{self._data}/*")
+        return [f"{self._data}/{name}" for name in written if name not in used]
 
     @property
     def _data(self) -> str:
         return f"{self.path}/data"
 
-    def _count_files(self, load: str) -> int:
-        return folders.count_matching(self.spark, f"{self._data}/{load}/{'*/' * len(self.partition_by)}part-*")
+    def _retire(self, old: _Version, files: list[str]) -> tuple[dict[str, str], list[str]]:
+        """The loads and retired files once more files are retired. A load that is left without any is forgotten."""
+        loads, retired = dict(old.loads), old.retired_files + files
+        for tag, load in old.loads.items():
+            if any(f"/{load}/" in file for file in files):
+                elsewhere = [file for file in retired if f"/{load}/" not in file]
+                pattern = f"{self._data}/{load}/{'*/' * len(self.partition_by)}part-*"
+                if len(retired) - len(elsewhere) == folders.count_matching(self.spark, pattern):
+                    del loads[tag]
+                    retired = elsewhere
+        return loads, retired
 
     def _latest(self) -> _Version | None:
-        names = [name for name in folders.names_in(self.spark, f"{self.path}/versions") if name.endswith(".json")]
-        if not names:
+        file = folders.last_matching(self.spark, f"{self.path}/versions/*.json")
+        if file is None:
             return None
-        latest = _Version(**json.loads(folders.read_text(self.spark, f"{self.path}/versions/{max(names)}")))
+        latest = _Version(**json.loads(folders.read_text(self.spark, file)))
         if (latest.columns, latest.partition_by) != (self.schema.simpleString(), self.partition_by):
             raise SchemaMismatch(f"{self.path} holds {latest.columns}, partitioned by {latest.partition_by}")
         return latest
@@ -193,7 +197,7 @@ class StoredTable:
         return load
 
     def _scan(self, version: _Version, schema: StructType) -> DataFrame:
-        scans = [self.spark.read.parquet(path) for path in version.adopted.values()]
+        scans = [self.spark.read.schema(columns).parquet(path) for path, columns in version.adopted.values()]
         if version.loads:
             paths = (f"{self._data}/{load}" for load in version.loads.values())
             scans.append(self.spark.read.schema(schema).option("basePath", self._data).parquet(*paths))

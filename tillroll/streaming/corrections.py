@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import total
 from tillroll.operators.cleaning import check_orders
-from tillroll.operators.joins import in_range_of, last_per_key
+from tillroll.operators.joins import last_per_key, narrowed_to
 from tillroll.schemas import AMOUNT, COUNT, ID, TOTAL, schema_of
 from tillroll.sources.folders import materialise
 from tillroll.sources.workspace import Workspace
@@ -47,7 +47,7 @@ class CorrectedSpend:
             return
         orders = check_orders(batch).good.select(*_VERSIONS.names)
         arrived = last_per_key(orders.where("order_id IS NOT NULL"), "order_id")
-        stored = last_per_key(in_range_of(self.versions.read(), batch, "order_id"), "order_id")
+        stored = last_per_key(narrowed_to(self.versions.read(), batch, "order_id"), "order_id")
         contest = arrived.join(stored.select("order_id", F.struct("*").alias("displaced")), "order_id", "left")
         winners = materialise(contest.where("displaced IS NULL OR row_no > displaced.row_no"), "winners")
         changes = (

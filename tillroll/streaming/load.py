@@ -4,11 +4,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tillroll.operators.changes import add_to_totals
 from tillroll.operators.cleaning import check_orders
 from tillroll.operators.joins import warehouse_rows
 from tillroll.operators.spend import best_of
 from tillroll.plans.loading.daily import REPORT
-from tillroll.plans.upkeep.warehouse import add_batch_to_totals
 from tillroll.sources.database import DatabaseTable
 from tillroll.sources.stored_table import StoredTable
 from tillroll.sources.workspace import Workspace
@@ -53,7 +53,7 @@ class LiveTopCustomers:
 
     def apply(self, batch: DataFrame, tag: str) -> None:
         """Take in one batch of raw orders."""
-        add_batch_to_totals(self.totals, check_orders(batch).good, self.customers, tag)
+        add_to_totals(self.totals, check_orders(batch).good, self.customers, tag)
         self.workspace.publish(REPORT, best_of(self.totals.read()))
 
     def report(self) -> DataFrame:

@@ -65,9 +65,8 @@ class LateCustomerMatch:
         if self.matched.holds(self._closing_tag()):
             self.close()
         orders = self.orders.stream().withColumn("is_order", F.lit(True))
-        both = orders.unionByName(
-            self.customers.stream().withColumn("is_order", F.lit(False)), allowMissingColumns=True
-        )
+        customers = self.customers.stream().withColumn("is_order", F.lit(False))
+        both = orders.unionByName(customers, allowMissingColumns=True)
         process_available(both, self.workspace.path("progress/late_customers"), self._apply_both)
 
     def apply(self, orders: DataFrame, customers: DataFrame, tag: str) -> None:

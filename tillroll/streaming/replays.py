@@ -4,9 +4,9 @@ A feed is delivered to an inbox in `arrivals` parts, in order of delivery day. A
 is started from its saved progress and stops again, as it would under a scheduler.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from datetime import date, timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,22 +35,22 @@ class Replay:
 
     def __init__(self, spark: SparkSession, data_dir: str, output: str | None, *feeds: str):
         self.workspace = Workspace(spark, output)
-        self.feeds: Mapping[str, DataFrame] = {name: read_table(spark, data_dir, name) for name in feeds}
+        self.feeds = [read_table(spark, data_dir, name) for name in feeds]
         self.inboxes = [Inbox(spark, self.workspace.path(f"inbox/{name}"), TABLES[name]) for name in feeds]
 
     def run(self, catch_up: Callable[[], None], arrivals: int) -> None:
         """Deliver the feeds part by part, calling `catch_up` after each."""
         for first, last in self._periods(arrivals):
-            parts = [rows.where(F.col("delivered_on").between(first, last)) for rows in self.feeds.values()]
+            due = F.col("delivered_on").between(first, last)
             deliveries = (
-                lambda i=inbox, p=part, n=f"{first}_to_{last}": i.deliver(p, n)
-                for inbox, part in zip(self.inboxes, parts, strict=True)
+                partial(inbox.deliver, rows.where(due), f"{first}_to_{last}")
+                for inbox, rows in zip(self.inboxes, self.feeds, strict=True)
             )
             side_by_side(self.workspace.spark, *deliveries)
             catch_up()
 
     def _periods(self, arrivals: int) -> list[tuple[date, date]]:
-        days = reduce(DataFrame.union, (rows.select("delivered_on") for rows in self.feeds.values()))
+        days = reduce(DataFrame.union, (rows.select("delivered_on") for rows in self.feeds))
         first, last = days.agg(F.min("delivered_on"), F.max("delivered_on")).first()
         if first is None:
             return [(date.max, date.max)]
