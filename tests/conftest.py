@@ -13,8 +13,7 @@ def spark(tmp_path_factory):
         session_builder("tillroll-tests")
         .master("local[*]")
         .config("spark.driver.memory", "4g")
-        # Tests run many tiny queries, whose generated code never lives long enough to repay the optimising compiler.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.ui.showConsoleProgress", "false")

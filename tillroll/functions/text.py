@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillroll.session import cached_expressions
+
 # Raw texts that stand for "no value": the empty field and the markers that spreadsheets and
 # data-frame exports write. Case and spaces count.
 MISSING_MARKERS = (
@@ -14,14 +16,19 @@ _CASED_LETTER = r"[\p{L}&&[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]]"
 _RUN = rf"(?s){_CASED_LETTER}++|(?:(?!{_CASED_LETTER}).)++"
 
 
+@cached_expressions
+def _markers() -> list[Column]:
+    return [F.lit(marker) for marker in MISSING_MARKERS]
+
+
 def is_missing(text: Column) -> Column:
     """True for null, empty text and the missing-value markers."""
-    return text.isNull() | text.isin(*MISSING_MARKERS)
+    return text.isNull() | text.isin(_markers())
 
 
 def null_if_missing(text: Column) -> Column:
     """The text itself, or null where it is missing."""
-    return F.when(~text.isin(*MISSING_MARKERS), text)
+    return F.when(~text.isin(_markers()), text)
 
 
 def title_case(text: Column) -> Column:
