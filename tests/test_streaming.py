@@ -70,6 +70,13 @@ def test_a_crash_after_every_commit(spark, odd_dir, tmp_path, monkeypatch):
     for_all_jobs(run_until_done)
 
 
+def test_a_feed_that_has_grown_adds_only_its_new_days(spark, shop, output):
+    orders = [order(n, on=n) for n in range(7)]
+    for delivered in (0, 3, 3, 7):
+        loaded = replays.incremental_load(spark, shop(order_feed=orders[:delivered]), output)
+        assert sorted(row.order_id for row in loaded.collect()) == list(range(delivered))
+
+
 @pytest.fixture
 def workspace(spark, output):
     return Workspace(spark, output)

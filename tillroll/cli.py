@@ -40,14 +40,9 @@ def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     workspace, run_tag = Workspace(spark, args.workspace), args.run_tag or new_run_tag()
     print(f"run {run_tag}")
-    load_daily_files(
-        workspace,
-        args.customers,
-        args.orders,
-        _target(workspace, args),
-        run_tag,
-        pad_short_records=args.pad_short_records,
-    ).show(truncate=60)
+    target, padded = _target(workspace, args), args.pad_short_records
+    report = load_daily_files(workspace, args.customers, args.orders, target, run_tag, pad_short_records=padded)
+    report.show(truncate=60)
 
 
 def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -59,12 +54,8 @@ def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
     workspace = Workspace(spark, args.workspace)
     customers = check_customers(read_csv(spark, args.customers, pad_short_records=args.pad_short_records))
     workspace.set_aside("customers", new_run_tag(), customers.bad)
-    IncrementalLoad(
-        workspace,
-        Inbox.of_order_csv(spark, args.inbox, pad_short_records=args.pad_short_records),
-        customers.good,
-        _target(workspace, args),
-    ).catch_up()
+    inbox = Inbox.of_order_csv(spark, args.inbox, pad_short_records=args.pad_short_records)
+    IncrementalLoad(workspace, inbox, customers.good, _target(workspace, args)).catch_up()
 
 
 def _branches(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -116,12 +107,11 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--orders", required=True, help="CSV file, or folder of them")
     daily.add_argument("--run-tag", help="a run whose tag is loaded already appends nothing")
 
-    command("resume", _resume, "finish a daily run that was interrupted after staging", target).add_argument(
-        "--run-tag", required=True
-    )
-    command("catch-up", _catch_up, "load the order files that are new in an inbox", files, target).add_argument(
-        "--inbox", required=True
-    )
+    resume = command("resume", _resume, "finish a daily run that was interrupted after staging", target)
+    resume.add_argument("--run-tag", required=True)
+
+    catch_up = command("catch-up", _catch_up, "load the order files that are new in an inbox", files, target)
+    catch_up.add_argument("--inbox", required=True, help="folder in which CSV files of orders arrive")
 
     branches = command("branches", _branches, "load CSV files whose columns differ from file to file", target)
     branches.add_argument("--customers", required=True, help="folder of CSV files")

@@ -55,10 +55,10 @@ class CorrectedSpend:
             .unionByName(_counted(winners.where("displaced IS NOT NULL").select("displaced.*"), -1))
             .unionByName(_counted(orders.where("order_id IS NULL"), 1))
         )
-        sums = F.sum("n_orders").alias("n_orders"), F.sum("n_amounts").alias("n_amounts"), total("spend").alias("spend")
-        self.totals.replace(
-            self.totals.read().unionByName(changes).groupBy("customer_id").agg(*sums).where("n_orders > 0"), tag
+        totals = self.totals.read().unionByName(changes).groupBy("customer_id").agg(
+            F.sum("n_orders").alias("n_orders"), F.sum("n_amounts").alias("n_amounts"), total("spend").alias("spend")
         )
+        self.totals.replace(totals.where("n_orders > 0"), tag)
         self.versions.append(winners, tag)
 
     def spend(self) -> DataFrame:

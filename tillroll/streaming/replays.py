@@ -1,21 +1,25 @@
 """The streaming jobs, run over a data folder's feeds.
 
 A feed is delivered to an inbox in `arrivals` parts, in order of delivery day. After each part the job
-is started from its saved progress and stops again, as it would under a scheduler.
+is started from its saved progress and stops again, as it would under a scheduler. In a workspace that
+was used before, only the days after those delivered then are added.
 """
 
+import math
 from collections.abc import Callable
-from datetime import date, timedelta
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import check_customers
+from tillroll.operators.customer_history import delivery_days
 from tillroll.plans.feeds import good_customers
 from tillroll.plans.upkeep.warehouse import opening_totals
 from tillroll.schemas import TABLES
 from tillroll.session import side_by_side
+from tillroll.sources import folders
 from tillroll.sources.stage import new_run_tag
 from tillroll.sources.tables import read_history, read_table
 from tillroll.sources.workspace import Workspace
@@ -39,24 +43,25 @@ class Replay:
         self.inboxes = [Inbox(spark, self.workspace.path(f"inbox/{name}"), TABLES[name]) for name in feeds]
 
     def run(self, catch_up: Callable[[], None], arrivals: int) -> None:
-        """Deliver the feeds part by part, calling `catch_up` after each."""
-        for first, last in self._periods(arrivals):
-            due = F.col("delivered_on").between(first, last)
-            deliveries = (
-                partial(inbox.deliver, rows.where(due), f"{first}_to_{last}")
-                for inbox, rows in zip(self.inboxes, self.feeds, strict=True)
-            )
-            side_by_side(self.workspace.spark, *deliveries)
+        """Deliver the feeds in up to `arrivals` parts of equally many days, calling `catch_up` after each."""
+        days = delivery_days(reduce(DataFrame.union, (rows.select("delivered_on") for rows in self.feeds)))
+        size = max(math.ceil(len(days) / arrivals), 1)
+        for start in range(0, max(len(days), 1), size):
+            targets = zip(self.inboxes, self.feeds, strict=True)
+            part = days[start : start + size]
+            side_by_side(self.workspace.spark, *(partial(_deliver, inbox, rows, part) for inbox, rows in targets))
             catch_up()
 
-    def _periods(self, arrivals: int) -> list[tuple[date, date]]:
-        days = reduce(DataFrame.union, (rows.select("delivered_on") for rows in self.feeds))
-        first, last = days.agg(F.min("delivered_on"), F.max("delivered_on")).first()
-        if first is None:
-            return [(date.max, date.max)]
-        n_days = (last - first).days + 1
-        starts = sorted({first + timedelta(n_days * part // arrivals) for part in range(arrivals)})
-        return list(zip(starts, [start - timedelta(1) for start in starts[1:]] + [last], strict=True))
+
+def _deliver(inbox: Inbox, feed: DataFrame, days: list[date]) -> None:
+    """Deliver those of the days that lie after the inbox's last delivery, whose folder is named after its days."""
+    last_marker = folders.last_matching(inbox.spark, f"{inbox.folder}/*_to_*/_SUCCESS")
+    last_day = date.fromisoformat(last_marker.removesuffix("/_SUCCESS").rpartition("_to_")[2]) if last_marker else None
+    new = [day for day in days if last_day is None or day > last_day]
+    if new:
+        inbox.deliver(feed.where(F.col("delivered_on").between(new[0], new[-1])), f"{new[0]}_to_{new[-1]}")
+    elif last_day is None:
+        inbox.deliver(feed.limit(0), "nothing")
 
 
 def incremental_load(

@@ -44,10 +44,9 @@ class ResendFilter:
             }
         )
         sightings = materialise(sightings, "sightings")
-        self.kept.append(
-            sightings.where(f"row_no IS NOT NULL AND (quiet_days IS NULL OR quiet_days > {RESEND_DAYS})"), tag
-        )
+        is_new = F.col("quiet_days").isNull() | (F.col("quiet_days") > RESEND_DAYS)
+        self.kept.append(sightings.where(F.col("row_no").isNotNull() & is_new), tag)
+
         today = F.lit(sightings.agg(F.max("delivered_on")).first()[0]).cast(DAY)
-        self.recent.replace(
-            sightings.where(F.col("is_last") & (F.col("delivered_on") >= F.date_sub(today, RESEND_DAYS))), tag
-        )
+        can_still_match = F.col("delivered_on") >= F.date_sub(today, RESEND_DAYS)
+        self.recent.replace(sightings.where(F.col("is_last") & can_still_match), tag)

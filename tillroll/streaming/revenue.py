@@ -30,31 +30,31 @@ class DailyRevenue:
 
     def catch_up(self) -> None:
         """Take in the files that have arrived since the last call."""
+        side_by_side(self.workspace.spark, self._update_totals, self._write_late_orders)
+
+    def late_orders(self) -> DataFrame:
+        """The cleaned orders that came after their day had closed."""
+        return self.workspace.read("late_orders")
+
+    def _dated_orders(self) -> DataFrame:
         orders = check_orders(self.orders.stream()).good.where("order_date IS NOT NULL")
-        late, amount = F.datediff("delivered_on", "order_date") > OPEN_DAYS, F.col("order_amount")
-        per_day = orders.groupBy("order_date").agg(
+        return orders.withColumn("late", F.datediff("delivered_on", "order_date") > OPEN_DAYS)
+
+    def _write_late_orders(self) -> None:
+        writer = self._dated_orders().where("late").drop("late").writeStream.trigger(availableNow=True)
+        writer.option("checkpointLocation", self.workspace.path("progress/late_orders"))
+        writer.start(self.workspace.path("late_orders"), "parquet").awaitTermination()
+
+    def _update_totals(self) -> None:
+        late, amount = F.col("late"), F.col("order_amount")
+        per_day = self._dated_orders().groupBy("order_date").agg(
             F.count_if(~late).alias("n_orders"),
             total_or_zero(F.when(~late, amount)).alias("revenue"),
             F.count_if(late).alias("n_late"),
             total_or_zero(F.when(late, amount)).alias("late_amount"),
             F.max("delivered_on").alias("last_delivery"),
         )
-        side_output = orders.where(late).writeStream.option(
-            "checkpointLocation", self.workspace.path("progress/late_orders")
-        )
-        side_by_side(
-            self.workspace.spark,
-            lambda: process_available(
-                per_day, self.workspace.path("progress/daily_revenue"), self._store, mode="complete"
-            ),
-            lambda: side_output.trigger(availableNow=True).start(
-                self.workspace.path("late_orders"), "parquet"
-            ).awaitTermination(),
-        )
-
-    def late_orders(self) -> DataFrame:
-        """The cleaned orders that came after their day had closed."""
-        return self.workspace.read("late_orders")
+        process_available(per_day, self.workspace.path("progress/daily_revenue"), self._store, mode="complete")
 
     def _store(self, per_day: DataFrame, tag: str) -> None:
         # Spark commits a batch's state by computing it, so this must happen even if the table skips the tag.
