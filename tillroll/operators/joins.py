@@ -77,4 +77,4 @@ def narrowed_to(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     in_range = stored.where(F.col(key).between(low, high))
     if count > MOST_BROADCAST_KEYS:
         return in_range
-    return in_range.join(F.broadcast(incoming.select(key)), key, "left_semi").select(*stored.columns)
+    return in_range.join(F.broadcast(incoming.select(key).dropna()), key, "left_semi").select(*stored.columns)
