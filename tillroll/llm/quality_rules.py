@@ -41,6 +41,7 @@ RULES = (
     Rule("word_length", "word_chars NOT BETWEEN 3 * n_words AND 10 * n_words", "word_chars <= 7 * n_words"),
     Rule("symbols", "n_symbols > 0.1 * n_words", "n_symbols <= 0.02 * n_words"),
     Rule("letters", "n_letters < 0.7 * word_chars", "n_letters >= 0.85 * word_chars"),
+    Rule("letterless_words", "n_letterless > 0.2 * n_words", "n_letterless <= 0.05 * n_words"),
     Rule("capitals", "n_capitals > 0.4 * n_letters", "n_capitals <= 0.1 * n_letters"),
     Rule("repeated_lines", "n_dup_lines > 0.3 * n_lines", "n_dup_lines = 0 AND n_lines > 1"),
     Rule("repeated_phrases", "n_repeat_words > 0.2 * n_words", "n_repeat_words <= 0.05 * n_words"),
@@ -55,7 +56,7 @@ BASE_FAILED = "n_words < 10 OR 100 * n_repeat_words > 20 * n_words"
 
 # Beliefs before the data, worth this share of the corpus. They keep a corpus without bad documents from being
 # split in two all the same, and they scale with it, so that only the mix of documents decides.
-_PRIOR_WEIGHT = 0.02
+_PRIOR_WEIGHT = 0.004
 _PRIOR_GOOD_SHARE, _PRIOR_ON_GOOD, _PRIOR_ON_BAD = 0.8, 0.95, 0.6
 
 
@@ -112,10 +113,13 @@ def fit_vote_model(patterns: np.ndarray, counts: np.ndarray, most_rounds: int =
 
 
 def learn_rule_accuracies(signals: DataFrame, rules: Sequence[Rule] = RULES) -> VoteModel:
-    """The model for the votes of `rules` on all rows of `text_signals` that have words."""
+    """The model for the votes of `rules` on all rows of `text_signals` that are left for it to decide.
+
+    Texts that fail the base test would only teach it to find them again, at the cost of subtler faults.
+    """
     if not 0 < len(rules) <= MOST_RULES:
         raise ValueError(f"between 1 and {MOST_RULES} rules may vote")
-    votes = signals.where("n_words > 0").select(*(rule.vote().alias(f"vote_{n}") for n, rule in enumerate(rules)))
+    votes = signals.where(~F.expr(BASE_FAILED)).select(*(rule.vote().alias(f"vote_{n}") for n, rule in enumerate(rules)))
     table = np.array(sorted(votes.groupBy(*votes.columns).count().collect()), np.int64).reshape(-1, len(rules) + 1)
     return fit_vote_model(table[:, :-1], table[:, -1])
 
@@ -124,7 +128,7 @@ def score_quality(documents: DataFrame, rules: Sequence[Rule] = RULES, least_pro
     """For each row its key, its `text_signals`, `base_failed`, `kept`, `quality` and the rules that `objected`.
 
     `quality` is the posterior probability of being good. A row is kept if that reaches `least_probability` and
-    it passes `BASE_FAILED`. Null and empty texts fail that test and do not shape the model. Texts of any length
+    it passes `BASE_FAILED`. Null and empty texts fail that test. Texts of any length
     are read whole, repeated rows each vote and each get a row, and other columns are ignored. An empty table
     gives an empty result.
     """

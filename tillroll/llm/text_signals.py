@@ -44,7 +44,7 @@ _AROUND_WORDS = ".,;:!?\"'()"
 
 SIGNALS = (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_letters", "n_capitals",
-    "n_lines", "n_ended_lines", "n_stutters", "n_stop_words", "n_insults",
+    "n_lines", "n_ended_lines", "n_stutters", "n_letterless", "n_stop_words", "n_insults",
 )
 
 
@@ -75,6 +75,7 @@ def _measure(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
     starts, ends, first_words = word_spans(data, offsets)
     vocabulary, words = distinct_words(data, starts, ends)
     owners = np.repeat(np.arange(len(batch)), np.diff(first_words))
+    spellings, first_bytes = text_bytes(vocabulary)
     bare = pc.utf8_trim(pc.utf8_lower(vocabulary.cast(pa.large_string())), _AROUND_WORDS)
 
     def listed(wanted: list[str]) -> np.ndarray:
@@ -83,6 +84,7 @@ def _measure(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
     marks = {
         "n_repeat_words": _in_repeated_windows(hashes_of(vocabulary)[words], owners),
         "n_stutters": (np.diff(words, prepend=-1) == 0) & (np.diff(owners, prepend=-1) == 0),
+        "n_letterless": (row_sums(np.isin(spellings, _LETTERS), first_bytes) == 0)[words],
         "n_stop_words": listed(STOP_WORDS),
         "n_insults": listed(INSULTS),
     }
@@ -100,6 +102,6 @@ def text_signals(documents: DataFrame) -> DataFrame:
 
     Words are runs of anything but ASCII white space, and `word_chars` counts their code points. Lines count
     if they hold a word; `n_dup_lines` equal an earlier line. `n_repeat_words` lie in a window of five words
-    that the text has more than once, and `n_stutters` equal the word before them.
+    that the text has more than once, `n_stutters` equal the word before them, and `n_letterless` have no letter.
     """
     return map_slices(texts_of(documents), _measure, ", ".join([KEY_SCHEMA, *(f"{name} long" for name in SIGNALS)]))
