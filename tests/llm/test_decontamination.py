@@ -44,14 +44,15 @@ def test_inconsistent_slots_and_short_overlaps_are_left_alone(spark):
 
 
 def test_an_item_of_slots_matches_only_verbatim_and_a_short_one_whole(spark):
-    items = [(1, "1 2 3 4 5 6 7 8 9 10 11 12 13 14"), (2, "where does the old mill road cross the river"), (3, "too short")]
+    items = [(1, "1 2 3 4 5 6 7 8 9 10 11 12 13 14"), (2, "where does the old mill road cross the river"), (3, "a b")]
     texts = [items[0][1], "9 8 7 6 5 4 3 2 1 0 9 8 7 6", items[1][1], items[2][1]]
     assert leaks(spark, texts, items) == {0: False, 2: False}
 
 
 def test_odd_rows_on_both_sides(spark):
     long_text = odd_documents()[-1][1]
-    rows = odd_documents() + [(30, f"{long_text} {ORIGINAL}"), (None, ORIGINAL), (31, ORIGINAL), (31, ORIGINAL), (31, "clean")]
+    rows = odd_documents() + [(30, f"{long_text} {ORIGINAL}"), (None, ORIGINAL)]
+    rows += [(31, ORIGINAL), (31, ORIGINAL), (31, "clean")]
     items = table(spark, [(1, ORIGINAL), (1, ORIGINAL), (None, ORIGINAL), (2, None), (3, "")], ITEMS, clashing=True)
     flagged = flag_contamination(table(spark, rows, clashing=True), items).collect()
     assert len(flagged) == len(rows) and keeps_clashing(flagged)

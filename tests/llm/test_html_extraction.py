@@ -23,14 +23,15 @@ def test_the_alignment_is_a_longest_common_subsequence():
             for column, theirs in enumerate(second):
                 row.append(max(above[column] + (ours == theirs), above[column + 1], row[-1]))
         places, rest = common_subsequence(first, second), iter(second)
-        assert len(places) == row[-1] and places == sorted(set(places)) and all(first[place] in rest for place in places)
+        assert len(places) == row[-1] and places == sorted(set(places))
+        assert all(first[place] in rest for place in places)
 
 
 @pytest.mark.parametrize(
     ("html", "text"),
     [
-        ("<title>t</title><script>a='</p>'</script><!-- <p>c --><P>a &amp;\n <b>b</b>c<br>d<p>e &lt;i&gt;", "a & bc d\n\ne <i>"),
-        ("<header>h</header><div>x</div><article><header><h1>T</h1></header><p>a<footer>f</footer></article>", "T\n\na"),
+        ("<title>t</title><script>a='</p>'</script><!-- <p>c --><P>a &amp;\n <b>b</b>c<br>d<p>&lt;", "a & bc d\n\n<"),
+        ("<header>h</header>x<article><header><h1>T</h1></header><p>a<footer>f</footer></article>", "T\n\na"),
         ('<main><p class="ad">x<p title="a>b">1 < 2 <button>Go</button><div id="comments"><p>y</div></main>', "1 < 2"),
         ('<body class="sidebar"><ul><li>a<li class="share-bar">b<li>c</ul><form><p>d</form><svg/>e', "a\n\nc\n\ne"),
         ("a<div " + "<a " * 50_000, "a"),
@@ -69,7 +70,8 @@ def test_odd_rows_and_an_empty_table(spark):
         (5, "http://c.test/", "<p>".join(lines), "\n\n".join(lines)),
     ]
     extracted = extract_main_text(table(spark, [case[:3] for case in cases], PAGES, clashing=True))
-    assert bag(extracted.select("page_id", "url", "text", "n_chars")) == bag((n, url, t, len(t)) for n, url, _, t in cases)
+    expected = ((page_id, url, text, len(text)) for page_id, url, _, text in cases)
+    assert bag(extracted.select("page_id", "url", "text", "n_chars")) == bag(expected)
     assert extract_main_text(table(spark, [], PAGES)).collect() == []
 
 
@@ -79,4 +81,5 @@ def test_a_whole_table_gives_its_articles(spark, small_dir):
         return "\n\n".join(filter(None, (" ".join(unescape(re.sub("<.*?>", " ", block)).split()) for block in blocks)))
 
     pages = read_corpus_table(spark, small_dir, "pages").collect()
-    assert bag(main_texts(spark, small_dir).select("page_id", "text")) == bag((p.page_id, article(p.html)) for p in pages)
+    expected = ((page.page_id, article(page.html)) for page in pages)
+    assert bag(main_texts(spark, small_dir).select("page_id", "text")) == bag(expected)

@@ -55,7 +55,8 @@ def test_classes_match_a_count_of_all_overlaps(spark, monkeypatch, width, percen
 
 def test_odd_rows_and_a_tie_at_the_threshold(spark):
     words = some_words(random.Random(11), 14)
-    rows = odd_documents() + [(60, " ".join(words)), (61, " ".join(words[:12])), (62, " ".join(words[3:])), (63, "ONE\t")]
+    rows = odd_documents() + [(63, "ONE\t")]
+    rows += [(60, " ".join(words)), (61, " ".join(words[:12])), (62, " ".join(words[3:]))]
     documents = table(spark, rows, clashing=True)
     assert bag(near_duplicate_classes(documents).select("doc_id", "n_shingles", "component_id")) == plainly(rows, 5, 80)
     kept = drop_near_duplicates(documents).collect()

@@ -24,7 +24,8 @@ def plainly(text):
 
 
 def test_counts_match_a_plain_count_on_odd_rows(spark):
-    rows = odd_documents() + [(20, "a b c d e a b c d e f"), (21, "x\nx\n x\n\n\nx\r"), (22, "a a a a a a"), (23, "a a a")]
+    rows = odd_documents() + [(20, "a b c d e a b c d e f"), (21, "x\nx\n x\n\n\nx\r")]
+    rows += [(22, "a a a a a a"), (23, "a a a")]
     scored = score_quality(table(spark, rows, clashing=True))
     assert bag(scored.select("doc_id", *COUNTS)) == bag((doc_id, *plainly(text)) for doc_id, text in rows)
     assert scored.where("kept AND base_failed OR kept IS NULL").isEmpty()
@@ -34,11 +35,13 @@ def test_the_model_recovers_accuracies_without_labels():
     draw = np.random.default_rng(0)
     truth = np.where(draw.random(200_000) < 0.7, 1, -1)
     accuracies = np.array([0.95, 0.9, 0.8, 0.7, 0.6])
-    votes = np.where(draw.random((len(truth), 5)) < accuracies, 1, -1) * truth[:, None] * (draw.random((len(truth), 5)) < 0.7)
+    votes = np.where(draw.random((len(truth), 5)) < accuracies, 1, -1) * truth[:, None]
+    votes *= draw.random(votes.shape) < 0.7
     model = fit_vote_model(*np.unique(votes, axis=0, return_counts=True))
     assert model.good_share == pytest.approx(0.7, abs=0.02)
     assert model.on_good == pytest.approx(accuracies, abs=0.04) and model.on_bad == pytest.approx(accuracies, abs=0.04)
-    assert np.mean((model.probabilities(votes) > 0.5) == (truth == 1)) > np.mean((votes >= 0).all(axis=1) == (truth == 1))
+    by_posterior, by_every_rule = model.probabilities(votes) > 0.5, (votes >= 0).all(axis=1)
+    assert np.mean(by_posterior == (truth == 1)) > np.mean(by_every_rule == (truth == 1))
 
 
 @pytest.mark.parametrize("junk", [0, 30])
@@ -51,7 +54,8 @@ def test_one_objection_is_outvoted_and_many_are_not(spark, junk):
 
 
 def test_verdicts_agree_with_labels_that_the_model_never_saw(spark, small_dir):
-    labelled = quality_verdicts(spark, small_dir).drop("quality").join(read_corpus_table(spark, small_dir, "labels"), "doc_id")
+    labels = read_corpus_table(spark, small_dir, "labels")
+    labelled = quality_verdicts(spark, small_dir).drop("quality").join(labels, "doc_id")
     rows = labelled.where("n_words >= 10").collect()
     assert np.mean([row.kept for row in rows if row.quality == 1]) > 0.98
     assert np.mean([row.kept for row in rows if row.quality == 0]) < 0.05

@@ -21,7 +21,8 @@ PIECES, BYTES = tokenizer_file("piece_bpe_32k.model"), tokenizer_file("byte_bpe_
 
 def awkward_texts() -> list[str]:
     draw = random.Random(3)
-    parts = [*"  \n\n\taabeé×÷ÿ.,'s1#▁日🙂\u00a0\u2003\x1c\x00\r", "'ll", " the", "ing", "<s>", "<|endoftext|>", "\U0001fae0"]
+    parts = [*"  \n\n\taabeé×÷ÿ.,'s1#▁日🙂\u00a0\u2003\x1c\x00\r"]
+    parts += ["'ll", " the", "ing", "<s>", "<|endoftext|>", "\U0001fae0"]
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 40))) for _ in range(4000)]
     runs = [mark * length + "x" for mark in " a=\né" for length in (*range(1, 40), 127, 128, 129, 3000)]
     return [*texts, *runs, "".join(some_words(draw, 2000))]
@@ -77,7 +78,8 @@ def test_sequences_give_back_every_row_of_odd_documents(spark):
         assert (piece.doc_id, piece.start) == (documents[-1][0], len(documents[-1][1]))
         documents[-1][1].extend(np.frombuffer(piece.ids, "<u4").tolist())
         position += piece.length
-    assert bag((doc_id, *ids) for doc_id, ids in documents) == bag((n, *library.encode(text or "").ids, 0) for n, text in rows)
+    expected = ((doc_id, *library.encode(text or "").ids, 0) for doc_id, text in rows)
+    assert bag((doc_id, *ids) for doc_id, ids in documents) == bag(expected)
     assert [piece.curve_key for piece in in_order] == sorted(piece.curve_key for piece in in_order)
     sequences = padded_sequences(pieces, length=64, pad_id=7).orderBy("sequence_id").collect()
     stream = b"".join(piece.ids for piece in in_order)

@@ -49,10 +49,12 @@ def test_colliding_prefixes_do_not_change_a_verdict(spark, monkeypatch, broadcas
     draw = random.Random(1)
 
     def address():
-        return ".".join(draw.choices("abc", k=draw.randint(1, 4))), "/" + "".join(draw.choices("ab/", k=draw.randint(0, 4)))
+        host = ".".join(draw.choices("abc", k=draw.randint(1, 4)))
+        return host, "/" + "".join(draw.choices("ab/", k=draw.randint(0, 4)))
 
     rules = [(draw.choice(["allow", "block"]), *address()) for _ in range(300)]
-    rows = [(number % 700, "http://" + "".join(address())) for number in range(900)] + [(None, "http://a/" + "b" * 10**5)] * 2
+    rows = [(number % 700, "http://" + "".join(address())) for number in range(900)]
+    rows += [(None, "http://a/" + "b" * 10**5)] * 2
     judged = judge_urls(table(spark, rows, URLS), table(spark, rules, RULE_SCHEMA), prefix_bytes=1)
     assert bag(judged) == bag((*row, *plainly(row[1], rules)) for row in rows)
 

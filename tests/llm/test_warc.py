@@ -41,7 +41,8 @@ def test_odd_pages_come_back_from_their_offsets(spark, tmp_path):
     for capture in captures:
         member = Path(urlparse(capture.archive).path).read_bytes()[capture.offset : capture.offset + capture.length]
         record = gzip.decompress(member)
-        assert record.startswith(b"WARC/1.1\r\n") and record.endswith(b"\r\n\r\n" + (capture.payload or b"") + b"\r\n\r\n")
+        assert record.startswith(b"WARC/1.1\r\n")
+        assert record.endswith(b"\r\n\r\n" + (capture.payload or b"") + b"\r\n\r\n")
         if capture.refers_to:
             (original,) = {other.record_id for other in captures if other.page_id == capture.refers_to}
             assert f"WARC-Refers-To: {original}".encode() in record
@@ -72,8 +73,9 @@ def test_histories_are_in_global_order_across_ranges(spark, tmp_path):
     urls = {"http://www.B.test/hot": "test,b)/hot", "https://b.test/hot#x": "test,b)/hot", None: "-"}
     urls |= {f"http://{host}.test/{n}": f"test,{host})/{n}" for host in "ac" for n in range(3)}
     rows = [(number, draw.choice(list(urls)), "page") for number in range(400)]
-    manifest = write_archives(table(spark, rows, PAGES), str(tmp_path), F.timestamp_seconds(F.expr("page_id * 37 % 401 - 99")))
-    captures = read_archives(manifest).withColumns({"row": F.lit(1), "position": F.lit(-1), "sort_key": F.lit(None).cast("int")})
+    fetched_at = F.timestamp_seconds(F.expr("page_id * 37 % 401 - 99"))
+    manifest = write_archives(table(spark, rows, PAGES), str(tmp_path), fetched_at)
+    captures = read_archives(manifest).withColumns(dict.fromkeys(["row", "position", "sort_key"], F.lit(-1)))
     index = capture_histories(captures, captures_per_run=10, captures_per_range=20).orderBy("position").collect()
     expected = sorted((urls[url], number * 37 % 401, number) for number, url, _ in rows)
     keys = [key for key, _, _ in expected]

@@ -128,7 +128,8 @@ def capture_histories(
     time = F.format_string("%020d", F.coalesce(F.unix_micros("fetched_at") + 2**62, F.lit(0)))
     sort_key = F.concat_ws(" ", key, time, "record_id", F.xxhash64("archive", "offset"))
     rows = captures.drop("url_key", "position", "capture_no")
-    keyed = stored(rows.select(F.struct("*").alias("row"), key.alias("url_key"), sort_key.alias("sort_key")), "captures")
+    keyed = rows.select(F.struct("*").alias("row"), key.alias("url_key"), sort_key.alias("sort_key"))
+    keyed = stored(keyed, "captures")
     fragments = stored(_fragments(keyed, _splitters(keyed, captures_per_range), captures_per_run), "runs")
     index = stored(_merged(fragments).drop("sort_key"), "index")
     firsts = index.groupBy("url_key").agg(F.min("position").alias("first"))

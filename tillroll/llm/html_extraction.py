@@ -50,7 +50,8 @@ def _hirschberg(first: np.ndarray, second: np.ndarray, start: int) -> list[int]:
         return matched + [start] * bool(len(first) and (second == first[0]).any())
     half = len(first) // 2
     cut = np.argmax(_prefix_scores(first[:half], second) + _prefix_scores(first[half:][::-1], second[::-1])[::-1])
-    return matched + _hirschberg(first[:half], second[:cut], start) + _hirschberg(first[half:], second[cut:], start + half)
+    matched += _hirschberg(first[:half], second[:cut], start)
+    return matched + _hirschberg(first[half:], second[cut:], start + half)
 
 
 def common_subsequence(first: list[int], second: list[int]) -> list[int]:

@@ -25,7 +25,9 @@ _FURNITURE_NAMES = """
     social sponsored subscribe
 """.split()
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.I)
-_FURNITURE_NAME = re.compile(rf"""(?:^|[\s"'])(?:(?:site|page|main|top)[-_])?(?:{"|".join(_FURNITURE_NAMES)})(?![a-z])""", re.I)
+_FURNITURE_NAME = re.compile(
+    rf"""(?:^|[\s"'])(?:(?:site|page|main|top)[-_])?(?:{"|".join(_FURNITURE_NAMES)})(?![a-z])""", re.I
+)
 
 # Every branch may end with the page, so that broken markup is scanned once.
 _MARKUP = re.compile(

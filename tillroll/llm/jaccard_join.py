@@ -44,9 +44,9 @@ def _are_similar(overlap, size, other_size, percent: int):
 def _whole_sets(documents: DataFrame, sets: DataFrame, width: int) -> DataFrame:
     """The `tokens` of the sets that may link, made again from their texts, which is cheaper than storing all."""
     wanted = sets.where("may_link").select(*KEY, "set_id")
-    texts = with_findings(documents.select("doc_id", "text"), wanted, "inner").select("set_id", valid_text().alias("text"))
+    texts = with_findings(documents.select("doc_id", "text"), wanted, "inner")
     return map_slices(
-        texts.dropDuplicates(["set_id"]),
+        texts.select("set_id", valid_text().alias("text")).dropDuplicates(["set_id"]),
         lambda batch: {"tokens": as_set_column(shingle_sets(batch["text"], width))},
         "set_id long, tokens array<long>",
     )
@@ -87,7 +87,8 @@ def _pivot_links(ranked: DataFrame, percent: int) -> DataFrame:
     tries = tries.groupBy("set_id").agg(F.collect_set("pivot").alias("pivots"))
     own = ranked.select("set_id", "size", "tokens")
     theirs = own.toDF("pivot_id", "pivot_size", "pivot_tokens")
-    pairs = own.join(tries, "set_id").withColumn("pivot", F.explode("pivots")).withColumn("pivot_id", F.col("pivot.set_id"))
+    pairs = own.join(tries, "set_id").withColumn("pivot", F.explode("pivots"))
+    pairs = pairs.withColumn("pivot_id", F.col("pivot.set_id"))
     overlap = F.size(F.array_intersect("tokens", "pivot_tokens"))
     similar = _are_similar(overlap.cast("long"), F.col("size"), F.col("pivot_size"), percent)
     return pairs.join(theirs, "pivot_id").where(similar).select("set_id", "pivot")
@@ -132,11 +133,11 @@ def _group_pairs(groups: DataFrame) -> DataFrame:
         groups.select(F.explode(column).alias("token"), F.col("unit").alias(name)).distinct().hint("rebalance")
         for column, name in (("probing", "a"), ("indexed", "b"))
     )
-    units = probing.join(indexed, "token").where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    units = probing.join(indexed, "token").where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
     parts = groups.select("unit", "group")
-    across = units.join(parts.toDF("a", "queries"), "a").join(parts.toDF("b", "target"), "b").select("queries", "target")
+    across = units.distinct().join(parts.toDF("a", "queries"), "a").join(parts.toDF("b", "target"), "b")
     within = groups.where("NOT connected AND size(members) > 1").selectExpr("group AS queries", "group AS target")
-    return across.unionByName(within)
+    return across.select("queries", "target").unionByName(within)
 
 
 class _Members(NamedTuple):

@@ -50,15 +50,15 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document is good enough to keep, with its main counts and the rules that objected."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return score_quality(_texts(spark, data_dir)).select("doc_id", *counts, "base_failed", "kept", "quality", "objected")
+    scored = score_quality(_texts(spark, data_dir))
+    return scored.select("doc_id", *counts, "base_failed", "kept", "quality", "objected")
 
 
 def piece_checksums(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The layout of documents in sequences of 1,024 tokens, with a checksum in place of each piece's ids."""
     pieces = pack_documents(documents, _tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
-    return pieces.select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "curve_key"
-    )
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "curve_key")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -86,9 +86,9 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 def texts_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the passages that an earlier one has, and what was removed."""
-    removed_words = F.aggregate("removed_spans.words", F.lit(0).cast("long"), lambda total, words: total + words)
+    words = F.aggregate("removed_spans.words", F.lit(0).cast("long"), lambda total, more: total + more)
     return remove_repeated_passages(_texts(spark, data_dir)).select(
-        "doc_id", (removed_words > 0).alias("has_repeats"), removed_words.alias("n_removed_words"), "removed_spans", "text"
+        "doc_id", (words > 0).alias("has_repeats"), words.alias("n_removed_words"), "removed_spans", "text"
     )
 
 

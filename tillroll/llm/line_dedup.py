@@ -102,7 +102,8 @@ def _tiles(documents: DataFrame, entries: DataFrame) -> DataFrame:
         lines.withColumn("line", _trimmed(F.get("lines", F.col("line_no"))))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .where((F.col("blocks") == 1) | (other != block))
-        .select("key", F.least(block, other).alias("low_block"), F.greatest(block, other).alias("high_block"), *_LINE, "line")
+        .withColumns({"low_block": F.least(block, other), "high_block": F.greatest(block, other)})
+        .select(*_TILE, *_LINE, "line")
     )
 
 
@@ -165,6 +166,5 @@ def remove_repeated_lines(documents: DataFrame, edits: int = 2, shortest: int =
 
     # Passing the lines as an argument splits the text once, not once per line.
     text = F.transform(F.array(F.split(valid_text(), "\n")), rebuilt)[0]
-    return found.withColumns(
-        {"text": F.when(removed.isNull(), F.col("text")).otherwise(text), "removed_lines": F.coalesce(removed, F.array())}
-    )
+    text = F.when(removed.isNull(), F.col("text")).otherwise(text)
+    return found.withColumns({"text": text, "removed_lines": F.coalesce(removed, F.array())})

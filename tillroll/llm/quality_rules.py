@@ -119,7 +119,8 @@ def learn_rule_accuracies(signals: DataFrame, rules: Sequence[Rule] = RULES) ->
     """
     if not 0 < len(rules) <= MOST_RULES:
         raise ValueError(f"between 1 and {MOST_RULES} rules may vote")
-    votes = signals.where(~F.expr(BASE_FAILED)).select(*(rule.vote().alias(f"vote_{n}") for n, rule in enumerate(rules)))
+    undecided = signals.where(~F.expr(BASE_FAILED))
+    votes = undecided.select(*(rule.vote().alias(f"vote_{n}") for n, rule in enumerate(rules)))
     table = np.array(sorted(votes.groupBy(*votes.columns).count().collect()), np.int64).reshape(-1, len(rules) + 1)
     return fit_vote_model(table[:, :-1], table[:, -1])
 

@@ -109,7 +109,8 @@ def repeated_spans(documents: DataFrame, least_words: int = 20, radius: int = 3)
         .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"))
         .where(F.col("words") >= least_words)
     )
-    return runs.groupBy(*KEY).agg(F.array_sort(F.collect_list(F.struct("start", "end", "words"))).alias("removed_spans"))
+    spans = F.array_sort(F.collect_list(F.struct("start", "end", "words")))
+    return runs.groupBy(*KEY).agg(spans.alias("removed_spans"))
 
 
 def remove_repeated_passages(documents: DataFrame, least_words: int = 20, radius: int = 3) -> DataFrame:

@@ -41,7 +41,9 @@ def _digests(host: Column, path: Column, prefix_bytes: int) -> list[Column]:
     return [F.substring(digest, 1, prefix_bytes).alias("prefix"), digest.alias("digest")]
 
 
-def _expressions(addresses: DataFrame, label_counts: list[int], path_lengths: list[int], prefix_bytes: int) -> DataFrame:
+def _expressions(
+    addresses: DataFrame, label_counts: list[int], path_lengths: list[int], prefix_bytes: int
+) -> DataFrame:
     """The digests of each address's expressions. Only shapes that some rule has are worth making."""
     suffixes = F.array(*(F.substring_index("host", ".", -count) for count in label_counts)).cast("array<string>")
     prefixes = F.array(*(F.substring("path", 1, length) for length in path_lengths)).cast("array<string>")

@@ -103,8 +103,7 @@ def write_archives(
     folder, schema = qualified(pages.sparkSession, folder), arrow_schema(_MANIFEST)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for part in range(0, len(batch), 100) for row in batch[part : part + 100].to_pylist())
-        members = map(_record_bytes, rows)
+        members = (_record_bytes(row) for batch in batches for row in batch.to_pylist())
         for first in members:
             archive, count = f"{folder}/archives/{uuid.uuid4().hex}.warc.gz", 0
             files, path = _file_system(archive)
