@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import bag, duck
-from tests.shops import customer, loaded
+from tests.shops import customer, day, loaded
 from tillroll.learning.outlook import RepeatModel
 from tillroll.learning.segments import Segmentation
 from tillroll.plans.models.customers import (
@@ -207,7 +207,7 @@ def test_planted_second_accounts_are_found(spark, shop, small_dir):
     planted = {(len(people) + n, n) for n in range(200)}
     names = people + [misspelled(name) for name in people[:200]] + ["guest"] * 500 + [None, "NA", "?!", "ab " * 500]
     found = match_similar_customers(spark, shop(customer_feed=[customer(n, name) for n, name in enumerate(names)]))
-    pairs = {(max(pair), min(pair)) for pair in found.select("customer_id", "matched_customer_id").collect()}
+    pairs = {(max(pair), min(pair)) for pair in found.select("customer_id", "matched_customer_id").dropna().collect()}
     assert len(pairs & planted) >= 0.85 * len(planted)
     assert len(pairs & planted) >= 0.7 * len(pairs)
 
@@ -215,4 +215,24 @@ def test_planted_second_accounts_are_found(spark, shop, small_dir):
 def test_another_initial_is_no_misspelling(spark, shop):
     names = ["A. R. Quillfold", "B. R. Quillfold", "a.r. quilfold", *(f"name{n} other{n}" for n in range(0, 9999, 111))]
     found = match_similar_customers(spark, shop(customer_feed=[customer(n, name) for n, name in enumerate(names)]))
-    assert [sorted(row) for row in found.select("customer_id", "matched_customer_id").collect()] == [[0, 2]]
+    assert bag(found.select("customer_id", "group_id", "n_accounts")) == bag([(0, 0, 2), (2, 0, 2)])
+
+
+def test_groups_of_any_size_order_and_spelling_are_found(spark, shop):
+    """The names are made up. Strangers share the common ones, and only the same signup day ties two of those."""
+    groups = [
+        ["Zebulon Quillfold"] * 3,
+        ["Ysolde Marrowby", "Ysolde Marrowby", "Ysolde Marowby"],
+        ["Peregrine Ashgrove", "ASHGROVE, Peregrine"],
+        ["Cornelius Thistlewood", "Cornelus Thistlewod"],
+        ["Ottoline Vasquez"] * 40,
+        ["Hesper Nightjar", "Someone Else"],
+    ]
+    common = [f"{first} {last}" for first in ("Ann", "Bo", "Cy", "Di") for last in ("Fox", "Lee", "Ng", "Oh")] * 3
+    names = [name for group in groups for name in group] + ["Guest Customer", "guest"] * 9 + common
+    feed = [customer(n, name, day(n).isoformat()) for n, name in enumerate(names)]
+    feed += [customer(1000, names[-1], feed[-1]["signup_date"])]
+    earlier = [customer(names.index("Someone Else"), "Hesper Nightjar", delivered_on=day(0))]
+    found = match_similar_customers(spark, shop(customer_feed=feed, customer_snapshots=earlier))
+    expected = [(names.index(group[0]), len(group)) for group in groups for _ in group] + [(len(names) - 1, 2)] * 2
+    assert bag(found.select("group_id", "n_accounts")) == bag(expected)

@@ -1,10 +1,10 @@
-"""Accounts that are probably one person, going by their names alone.
+"""Accounts that are probably one person, going by every name that they have had.
 
-Two names are close if they become equal once at most one character is dropped from each. That covers a
-missing, extra, wrong or swapped letter, and lets close names meet on a shared key without comparing
-pairs. Closeness is not enough, since strangers share common names. Each account is therefore weighed
-as a second account of its best namesake against a new person, whose name is drawn from the words of
-all other accounts (after Fellegi and Sunter, 1969).
+Word order does not count. Two names are close if they become equal once at most one character is dropped from
+each, which covers a missing, extra, wrong or swapped letter, or once their unheard-of words are corrected in
+that way. Close names thus meet on a shared key, without comparing pairs. Closeness is not enough, since strangers
+share common names. Each account is therefore weighed as a further account of any of its namesakes against a new
+person, whose name is drawn from the words of all other names (after Fellegi and Sunter, 1969).
 """
 
 import math
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.text import null_if_missing
 from tillroll.operators.joins import look_up
+from tillroll.operators.linking import connected_components
 from tillroll.sources.folders import materialise
 
 # What is assumed beforehand: the share of accounts that are second accounts, and of those that are misspelled.
@@ -22,85 +23,121 @@ MISSPELLED = 0.5
 _SLIPS_PER_CHARACTER = 2
 # The count given to a word that no other account has.
 _UNSEEN_WORD = 0.02
+# How much likelier two accounts of one person are to be opened on one day than those of two strangers.
+_SAME_DAY_ODDS = 100
+# Short words and numbers have too many honest neighbours to be corrected.
+_CORRECTABLE = r"^\p{L}{4,}$"
 
 _ACCENTED = "àáâãäåçèéêëìíîïñòóôõöøùúûüýÿ"
 _PLAIN = "aaaaaaceeeeiiiinoooooouuuuyy"
 _TITLES = ("dr", "jr", "md", "mr", "mrs", "ms", "phd", "prof", "sr")
+_PLACEHOLDERS = ("anonymous", "customer", "guest", "test", "unknown")
 
 
 def name_key(name: Column) -> Column:
-    """A name's words in lower case, without accents, punctuation and titles; null if none is left."""
+    """A name's words in lower case and in order, without accents, punctuation and titles. Null if it names nobody."""
     letters = F.regexp_replace(F.translate(F.lower(null_if_missing(name)), _ACCENTED, _PLAIN), r"\p{M}", "")
     words = F.array_remove(F.split(letters, r"[^\p{L}\p{N}]+"), "")
-    return F.nullif(F.array_join(F.filter(words, lambda word: ~word.isin(*_TITLES)), " "), F.lit(""))
+    key = F.array_join(F.array_sort(F.filter(words, lambda word: ~word.isin(*_TITLES))), " ")
+    return F.when(~F.arrays_overlap(words, F.lit(list(_PLACEHOLDERS))), F.nullif(key, F.lit("")))
+
+
+def _with_variants(rows: DataFrame, text: Column) -> DataFrame:
+    """One row for the hash of the text as it is, and one for each `variant` without one character."""
+    at, spelled = F.col("at"), F.col("spelled")
+    # Another initial is another person, not a slip.
+    is_initial = F.substr(F.concat(F.lit(" "), spelled, F.lit(" ")), at + 1, F.lit(3)).like(" _ ")
+    return (
+        rows.withColumn("spelled", text)
+        .withColumn("at", F.explode(F.sequence(F.lit(0), F.length(spelled))))
+        .where(~is_initial)
+        .withColumn("variant", F.xxhash64(F.concat(F.substr(spelled, F.lit(1), at), F.substr(spelled, at + 2))))
+    )
+
+
+def _leaders(variants: DataFrame) -> DataFrame:
+    """For each `own` that shares a variant with a greater one, the greatest of those as `leader`."""
+    leaders = variants.groupBy("variant").agg(F.max("own").alias("leader"), F.min("own").alias("last"))
+    followers = look_up(variants, leaders.where("leader <> last"), "variant", "inner").where("leader <> own")
+    return followers.groupBy("own").agg(F.max("leader").alias("leader"))
 
 
 def _names(accounts: DataFrame, n_accounts: int) -> DataFrame:
-    """Per name `key`: its accounts, the first of them, and the log of how many strangers should bear it."""
+    """Per name `key`: its `bearers`, the `first`, the log of how many strangers should bear it, and it `corrected`."""
     names = accounts.groupBy("key").agg(
-        F.count("*").alias("bearers"), F.min(F.struct("customer_id", "customer_name")).alias("first")
+        F.count_distinct("customer_id").alias("bearers"), F.min("customer_id").alias("first")
     )
-    words = names.select("key", "bearers", F.explode(F.array_distinct(F.split("key", " "))).alias("word"))
-    usage = words.groupBy("word").agg(F.sum("bearers").alias("users"))
-    others_use = (F.col("users") - 1 + _UNSEEN_WORD) / n_accounts
-    strangers = look_up(words, usage, "word", "inner").groupBy("key").agg(
-        F.round(F.sum(F.log(others_use)) + math.log(n_accounts), 6).alias("log_strangers")
+    words = names.withColumn("word", F.explode(F.array_distinct(F.split("key", " "))))
+    usage = materialise(words.groupBy("word").agg(F.sum("bearers").alias("users")), "words")
+    spellings = usage.where(F.col("word").rlike(_CORRECTABLE)).withColumn("own", F.struct("users", "word"))
+    commoner = _leaders(_with_variants(spellings, F.col("word"))).selectExpr("own.word", "leader.word AS commoner")
+    others = F.col("users") - F.col("bearers")
+    others_use = (others + _UNSEEN_WORD) / n_accounts
+    corrected = F.coalesce(F.when(others == 0, F.col("commoner")), "word")
+    return (
+        look_up(words, usage.join(commoner, "word", "left"), "word", "inner")
+        .groupBy("key", "bearers", "first")
+        .agg(
+            F.round(F.sum(F.log(others_use)) + math.log(n_accounts), 6).alias("log_strangers"),
+            F.array_join(F.array_sort(F.collect_list(corrected)), " ").alias("corrected"),
+        )
     )
-    return names.join(strangers, "key")
 
 
-def _likeliest_close_names(names: DataFrame) -> DataFrame:
-    """For each name that has a close and more plausible one, the most plausible of those as `close`."""
-    name = F.xxhash64("key").alias("name")
-    plausibility = F.struct("log_strangers", F.bitwise_not("first.customer_id").alias("seniority"), name)
-    # Dropping the character after the last one leaves the name itself.
-    dropped = F.concat(F.substr("key", F.lit(1), F.col("at")), F.substr("key", F.col("at") + 2))
-    # Another initial is another person, not a slip.
-    is_initial = F.substr(F.concat(F.lit(" "), "key", F.lit(" ")), F.col("at") + 1, F.lit(3)).like(" _ ")
-    variants = (
-        names.withColumn("own", plausibility)
-        .withColumn("at", F.explode(F.sequence(F.lit(0), F.length("key"))))
-        .where(~is_initial)
-        .select(F.xxhash64(dropped).alias("variant"), "own")
-    )
-    leaders = (
-        variants.groupBy("variant")
-        .agg(F.max("own").alias("leader"), F.min("own").alias("last"))
-        .where("leader <> last")
-    )
-    best = (
-        look_up(variants, leaders, "variant", "inner")
-        .where("leader <> own")
-        .groupBy("own.name")
-        .agg(F.max("leader")["name"].alias("leader"))
-    )
-    details = names.select(name.alias("leader"), F.struct("key", "bearers", "first").alias("close"))
-    return look_up(best, details, "leader", "inner").drop("leader")
+def _close_names(names: DataFrame) -> DataFrame:
+    """For each `key` that has a close and more plausible name, the most plausible of those as `close`."""
+    # The name is known by its hash here, since a long one has many variants.
+    is_full, name = F.col("key").contains(" ").alias("is_full"), F.xxhash64("key").alias("name")
+    ranked = names.withColumn("own", F.struct(is_full, "log_strangers", "bearers", "first", name))
+    orders = F.explode(F.array_distinct(F.array("key", F.array_join(F.reverse(F.split("key", " ")), " "))))
+    variants = _with_variants(ranked, orders).select("variant", "own")
+    variants = variants.union(ranked.select(F.xxhash64("corrected"), "own"))
+    return _leaders(variants).where("leader.is_full").selectExpr("own.name", "leader AS close")
 
 
-def probable_duplicates(accounts: DataFrame, least_probability: float = 0.5) -> DataFrame:
-    """Each account's likeliest other account, if likely enough. `accounts` has one `customer_name` per id."""
-    keyed = materialise(
-        accounts.withColumn("key", name_key(F.col("customer_name"))).where("key IS NOT NULL"), "accounts"
-    )
-    names = materialise(_names(keyed, max(keyed.count(), 1)), "names")
-    described = names.withColumn("name", F.xxhash64("key")).join(_likeliest_close_names(names), "name", "left")
+def _links(accounts: DataFrame, names: DataFrame) -> DataFrame:
+    """For each account and name, its `match`es: the first account of that name, of its day too, and of a close name."""
+    described = names.withColumn("name", F.xxhash64("key")).join(_close_names(names), "name", "left")
+    same_day = accounts.groupBy("key", "signup_date").agg(F.min("customer_id").alias("twin"))
 
-    def match(prior: Column, bearers: Column, first: str, key: str) -> Column:
-        """The chance that the account is the first bearer's of a name, not another bearer's or a stranger's."""
-        probability = 1 / (bearers + F.exp(F.col("log_strangers") - F.log(prior)))
-        return F.struct(probability.alias("probability"), first, key)
+    def match(other: str, rate: Column, possible: Column) -> Column:
+        """The chance of being a further account, if those arise at this rate, and not a stranger."""
+        probability = 1 / (1 + F.exp(F.col("log_strangers") - F.log(rate)))
+        found = F.struct(probability.alias("probability"), F.col(other).alias("account"))
+        return F.when(possible & (F.col(other) != F.col("customer_id")), found)
 
-    same = match(F.lit(SECOND_ACCOUNTS * (1 - MISSPELLED)), F.col("bearers") - 1, "first", "key")
+    exact, is_full = SECOND_ACCOUNTS * (1 - MISSPELLED), F.col("key").contains(" ")
     slip = SECOND_ACCOUNTS * MISSPELLED / (_SLIPS_PER_CHARACTER * F.length("key"))
-    close = match(slip, F.col("close.bearers"), "close.first", "close.key")
-    best = F.greatest(F.when(F.expr("customer_id <> first.customer_id"), same), F.when(F.isnotnull("close"), close))
-    matched = look_up(keyed, described, "key", "inner").withColumn("match", best)
-    return matched.where(F.col("match.probability") >= least_probability).select(
+    matches = F.array(
+        match("first", exact * (F.col("bearers") - 1), is_full),
+        match("twin", F.lit(exact * _SAME_DAY_ODDS), is_full),
+        match("close.first", slip * F.col("close.bearers"), F.lit(True)),
+    )
+    weighed = look_up(look_up(accounts, same_day, ["key", "signup_date"]), described, "key", "inner")
+    return weighed.select("customer_id", "customer_name", F.explode(matches).alias("match"))
+
+
+def probable_duplicates(accounts: DataFrame, least_probability: float = 0.5) -> DataFrame:
+    """One row for each account that is probably one person with others, from rows of id, name and signup date.
+
+    A group is what links of `least_probability` connect; it has its least id as `group_id`, and `n_accounts`.
+    `matched_customer_id` and `probability` give the account's own best link, if it is not only linked to.
+    """
+    keyed = accounts.where("customer_id IS NOT NULL").withColumn("key", name_key(F.col("customer_name")))
+    keyed = keyed.where("key IS NOT NULL").groupBy("customer_id", "key", "signup_date")
+    keyed = materialise(keyed.agg(F.min("customer_name").alias("customer_name")), "accounts")
+    names = materialise(_names(keyed, max(keyed.select("customer_id").distinct().count(), 1)), "names")
+    likely = F.when(F.col("match.probability") >= least_probability, F.col("match"))
+    links = materialise(_links(keyed, names).withColumn("match", likely), "links")
+    components = connected_components(links.selectExpr("customer_id AS a", "match.account AS b"))
+    best = links.groupBy("customer_id").agg(F.max(F.struct("match", "customer_name")).alias("best"))
+    members = materialise(best.join(components.withColumnRenamed("node", "customer_id"), "customer_id"), "members")
+    groups = members.groupBy("component").agg(F.min("customer_id").alias("group_id"), F.count("*").alias("n_accounts"))
+    return look_up(members, groups, "component", "inner").select(
+        "group_id",
+        "n_accounts",
         "customer_id",
-        "customer_name",
-        F.col("match.first.customer_id").alias("matched_customer_id"),
-        F.col("match.first.customer_name").alias("matched_name"),
-        F.levenshtein("key", "match.key").alias("edit_distance"),
-        F.round("match.probability", 4).alias("probability"),
+        "best.customer_name",
+        F.col("best.match.account").alias("matched_customer_id"),
+        F.round("best.match.probability", 4).alias("probability"),
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.text import is_missing
+from tillroll.functions.dates import parse_date
 from tillroll.learning.namesakes import probable_duplicates
 from tillroll.operators.bookkeeping import booked_against_priced, repeats_by_day
 from tillroll.operators.linking import linked_accounts
@@ -35,15 +35,11 @@ def link_duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_similar_customers(spark: SparkSession, data_dir: str, least_probability: float = 0.5) -> DataFrame:
     """Suggest accounts that are probably one person, although the name is misspelled and the address differs.
 
-    Every id ever listed takes part under its latest name. One row per account whose likeliest other
-    account reaches `least_probability`, with both names and their edit distance.
+    Every id ever listed takes part under every name and signup date that it has had. One row per member of
+    a group; see `probable_duplicates`.
     """
-    named = _all_customer_rows(spark, data_dir).where(
-        F.col("customer_id").isNotNull() & ~is_missing(F.col("customer_name"))
-    )
-    recency = F.struct(F.col("delivered_on").isNull(), "delivered_on", "row_no")
-    latest = named.groupBy("customer_id").agg(F.max_by("customer_name", recency).alias("customer_name"))
-    return probable_duplicates(latest, least_probability)
+    listed = _all_customer_rows(spark, data_dir).select("customer_id", "customer_name", "signup_date").distinct()
+    return probable_duplicates(listed.withColumn("signup_date", parse_date(F.col("signup_date"))), least_probability)
 
 
 def days_loaded_repeatedly(spark: SparkSession, data_dir: str) -> DataFrame:
