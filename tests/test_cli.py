@@ -14,12 +14,20 @@ def test_generated_files_load_by_every_route(spark, tmp_path, capsys):
     main(["resume", "--workspace", workspace.folder, "--run-tag", "monday"])
     main(["branches", *common, "--orders", f"{files}/orders"])
     main(["catch-up", *common, "--inbox", f"{files}/orders"])
+    capsys.readouterr()
+    main(["report", "--workspace", workspace.folder])
+    assert "total_spend" in capsys.readouterr().out
     copies = workspace.warehouse().read().dropna()
     assert (copies.count(), copies.distinct().count()) == (300, 100)
     with pytest.raises(MissingInput):
         main(["resume", "--workspace", workspace.folder, "--run-tag", "tuesday"])
 
 
+def test_a_report_creates_no_warehouse(spark, output):
+    with pytest.raises(MissingInput):
+        main(["report", "--workspace", output])
+
+
 def test_a_table_needs_a_named_database(spark, output):
     with pytest.raises(ValueError, match="spark.tillroll.database.url"):
         main(["resume", "--workspace", output, "--run-tag", "monday", "--table", "sales"])

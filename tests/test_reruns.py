@@ -4,13 +4,14 @@ from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_as_stated, bag
 from tests.shops import customer, day, loaded, order
 from tillroll.plans.exchange.files import csv_files_to_warehouse
 from tillroll.plans.loading.appends import (
-    BY_MONTH,
+    by_month,
     load_deliveries_atomically,
     load_new_orders_only,
     merge_and_load,
@@ -18,6 +19,7 @@ from tillroll.plans.loading.appends import (
     replay_loads_as_of,
 )
 from tillroll.plans.loading.cleaning import clean_orders, quarantine_bad_rows
+from tillroll.plans.loading.daily import daily_run
 from tillroll.plans.upkeep.customers import upsert_customers
 from tillroll.plans.upkeep.warehouse import (
     refresh_spend_totals,
@@ -73,6 +75,27 @@ def test_totals_take_each_batch_once_and_the_history_only_at_first(spark, shop,
     assert totals.collect() == [(1, "Ada Byron", 3, Decimal("21.50"))]
 
 
+def test_totals_tell_batches_apart_by_their_rows(spark, shop, output):
+    first, later = shop(order_feed=[order(1)]), shop(order_feed=[order(2, price="1.50")])
+    totals = [refresh_spend_totals(spark, data_dir, output).first()[3] for data_dir in (first, first, later, first)]
+    assert totals == [Decimal(amount) for amount in ("10", "10", "11.5", "11.5")]
+
+
+@pytest.mark.parametrize("first_load", [partition_warehouse_by_month, load_deliveries_atomically])
+def test_every_load_works_on_the_one_warehouse(spark, shop, output, first_load):
+    first = shop(order_feed=[order(1), order(2, on=40)])
+    first_load(spark, first, output)
+    daily_run(spark, shop(order_feed=[order(3, on=41)]), output)
+    upsert_orders(spark, shop(order_feed=[order(1, price="1.00"), order(4)]), output)
+    if first_load is load_deliveries_atomically:
+        first_load(spark, first, output)
+    workspace = Workspace(spark, output)
+    amounts = workspace.warehouse().read().select("order_id", "order_amount")
+    assert bag(amounts) == bag([(1, 1), (2, 10), (3, 10), (4, 10)])
+    february = workspace.warehouse(layout=by_month()).read().where("order_month = '2025-02-01'")
+    assert bag(february.select("order_id")) == bag([(2,), (3,)])
+
+
 def test_a_mended_delivery_loads_without_doubling_the_others(spark, shop, output):
     broken = shop(order_feed=[order(1, on=0), order(2, on=1), order(3, on=1, price="free")])
     mended = shop(order_feed=[order(1, on=0), order(2, on=1), order(3, on=1)])
@@ -87,7 +110,7 @@ def test_an_append_leaves_other_months_alone_and_a_month_reads_on_its_own(spark,
     data_dir = shop(customer_orders=history, order_feed=[order(4, order_date="2024-06-30")])
     partition_warehouse_by_month(spark, data_dir, output)
     assert len(list(Path(output).rglob("order_month=2024-05-01/part-*"))) == 1
-    target = Workspace(spark, output).table("customer_orders", BY_MONTH, ["order_month"])
+    target = Workspace(spark, output).warehouse(layout=by_month())
     for other_month in Path(output).rglob("order_month=2024-05-01/part-*"):
         other_month.write_bytes(b"unreadable on purpose")
     assert bag(target.read().where("order_month = '2024-06-01'").select("order_id")) == bag([(2,), (4,)])

@@ -130,6 +130,7 @@ def test_drawn_days_and_order_lines_stay_in_range(spark, small_dir):
 
 
 def test_a_file_comes_back_with_inferred_types(spark, shop):
-    read = customers_file_with_inferred_types(spark, shop(customer_feed=[customer(1, 'a,"b"\n'), customer(None, "NA")]))
-    assert [kind for _, kind in read.dtypes] == ["bigint", "double", "string", "string", "string"]
-    assert bag(read.select("customer_id", "customer_name")) == bag([(1.0, 'a,"b"\n'), (None, None)])
+    feed = [customer(2**53, 'a,"b"\n'), customer(2**53 + 1, "c"), customer(None, "NA")]
+    read = customers_file_with_inferred_types(spark, shop(customer_feed=feed))
+    assert [kind for _, kind in read.dtypes] == ["bigint", "bigint", "string", "string", "string"]
+    assert bag(read.select("customer_id", "customer_name")) == bag([(2**53, 'a,"b"\n'), (2**53 + 1, "c"), (None, None)])

@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+import shutil
 from decimal import Decimal
 from pathlib import Path
 
@@ -76,6 +77,17 @@ class TestStoredTable:
         assert len(table.unused_folders()) == 1
         assert spark.read.parquet(history).count() == 30
 
+    def test_a_copy_of_a_rewritten_table_is_the_same_table(self, spark, tmp_path):
+        plans = []
+        for files in (4, 40):
+            table = StoredTable(spark, str(tmp_path / f"table{files}"), IDS)
+            table.append(spark.range(100, numPartitions=files), "first")
+            table.rewrite(lambda rows: rows.where("id < 75"), lambda rows: rows.where("id > 0"), "drop")
+            copy = shutil.copytree(table.path, tmp_path / f"copy{files}")
+            assert ids(StoredTable(spark, str(copy), IDS)) == ids(table) == list(range(1, 100))
+            plans.append(table.read()._jdf.queryExecution().optimizedPlan().toString())
+        assert len(plans[1]) < 1.1 * len(plans[0]) and "part-" not in plans[1]
+
     def test_an_existing_table_is_never_altered(self, spark, output):
         StoredTable(spark, output, IDS).append(spark.range(2), "first")
         with pytest.raises(SchemaMismatch):
@@ -107,6 +119,13 @@ class TestStage:
         assert stage.read("orders", "a").isEmpty()
         assert bag(stage.read("orders", "b")) == bag(stage.read("customers", "a")) == bag([(None,), ("na",)])
 
+    def test_a_failed_restage_keeps_the_staged_copy(self, spark, output):
+        stage = Stage(spark, output)
+        stage.put("orders", "run", spark.range(3))
+        with pytest.raises(Exception, match="is not true"):
+            stage.put("orders", "run", failing_at_the_end(spark))
+        assert stage.read("orders", "run").count() == 3
+
     def test_a_purge_removes_one_run_from_storage(self, spark, output):
         stage = Stage(spark, output)
         stage.put_many("orders", spark.createDataFrame([("x", "a"), ("y", "ab")], "item string, run_tag string"))
@@ -138,16 +157,26 @@ class TestCsvFiles:
     @pytest.mark.parametrize("ending", ["\n", "\r\n"])
     @pytest.mark.parametrize("line_breaks", [True, False])
     def test_a_large_file_is_read_in_splits(self, spark, tmp_path, ending, line_breaks):
-        rows = awkward_rows(2000, [piece for piece in AWKWARD if line_breaks or "\n" not in piece])
+        rows = awkward_rows(2000, [piece for piece in AWKWARD if (line_breaks or "\n" not in piece) and piece != "NA"])
         rows += [("long\n" * 900 if line_breaks else "long", "x", "last")]
         content = io.StringIO()
-        csv.writer(content, lineterminator=ending).writerows([("a", "b", "n"), *rows])
+        csv.writer(content, lineterminator=ending).writerows([("customer_name", "signup_date", "customer_id"), *rows])
         path = tmp_path / "large.csv"
         path.write_text("\ufeff" + content.getvalue(), encoding="utf-8", newline="")
         with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
-            read = read_csv(spark, str(path), large_file_bytes=1000)
-            assert read.columns == ["a", "b", "n"]
-            assert bag(read) == bag(rows)
+            read = read_csv(spark, str(path), "customers")
+            assert bag(read.rows.select("customer_name", "signup_date", "customer_id")) == bag(rows)
+            assert read.refused.isEmpty()
+
+    @pytest.mark.parametrize("split_bytes", ["7", "40", "128m"])
+    def test_rows_and_rejects_do_not_depend_on_the_splits(self, spark, tmp_path, split_bytes):
+        records = ['1,5" nail,2020-01-01', '2,"a\r\nb",2020-01-02', "3,short", "", "4,too,many,fields", '5,"x\n\ny",']
+        (tmp_path / "a.csv").write_text("\r\n".join(["customer_id,customer_name,signup_date", *records]), newline="")
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+            rows, refused = read_csv(spark, str(tmp_path), "customers")
+        expected = [("2", "a\r\nb", "2020-01-02"), ("3", "short", None), ("5", "x\n\ny", None)]
+        assert bag(rows.drop("email")) == bag(expected)
+        assert bag(refused.select("record", "reason")) == bag([(records[0], "malformed"), (records[4], "malformed")])
 
     def test_a_stray_quote_spoils_only_its_own_record(self, spark, tmp_path):
         (tmp_path / "one.csv").write_text('a,b\n1,5" nail\n2,"two\n\nlines"\n\n3,x\n4,"open\nend')
@@ -162,23 +191,27 @@ class TestCsvFiles:
             ("b,a", "5,6", "ok"),
         ]
 
-    def test_a_quote_that_never_closes_is_reported(self, spark, tmp_path, monkeypatch):
+    def test_a_runaway_quote_costs_only_the_lines_that_it_swallows(self, spark, tmp_path, monkeypatch):
         monkeypatch.setattr(record_files, "MOST_LINES_PER_RECORD", 5)
-        (tmp_path / "one.csv").write_text('a\n"open\n' + "line\n" * 10)
-        with pytest.raises(ValueError, match="stays open for 11 lines"):
-            record_files.read_records(spark, str(tmp_path))
-
-    def test_short_records_fail_unless_padded(self, spark, tmp_path):
-        (tmp_path / "short.csv").write_text("a,b\n1\n")
-        with pytest.raises(Exception, match="MALFORMED"):
-            read_csv(spark, str(tmp_path)).collect()
-        assert read_csv(spark, str(tmp_path), pad_short_records=True).collect() == [("1", None)]
+        header = "customer_id,customer_name,signup_date\n"
+        (tmp_path / "one.csv").write_text(header + '1,a,\n2,"open\n' + "3,swallowed,\n" * 10)
+        (tmp_path / "two.csv").write_text(header + "4,b,\n")
+        rows, refused = read_csv(spark, str(tmp_path), "customers")
+        assert sorted(row.customer_id for row in rows.collect()) == ["1", "4"]
+        assert [(Path(row.file_name).name, row.reason) for row in refused.collect()] == [("one.csv", "malformed")] * 11
+
+    def test_dates_can_be_read_in_each_files_own_format(self, spark, tmp_path):
+        for name, dates in {"a": ["5 Jan 2025", "soon"], "b": ["3/4/2025", "25/4/2025"], "c": ["3/5/2025"]}.items():
+            records = "".join(f"\n1,x,{on}" for on in dates)
+            (tmp_path / name).write_text(f"customer_id,customer_name,signup_date{records}")
+        dates = read_csv(spark, str(tmp_path), "customers", guess_dates=True).rows.select("signup_date").collect()
+        assert sorted(row[0] for row in dates) == ["2025-01-05", "2025-03-05", "2025-04-03", "2025-04-25", "soon"]
 
     def test_types_are_inferred_from_all_values(self, spark):
-        text = spark.createDataFrame([("1", "1", "1"), (" 2", "NA", "x")], "a string, b string, c string")
+        text = spark.createDataFrame([("1", "1", "1"), (" 2", "NA", "x"), ("", "1.5", "2")], list("abc"))
         typed = with_inferred_types(text)
         assert [kind for _, kind in typed.dtypes] == ["bigint", "double", "string"]
-        assert typed.collect() == [(1, 1.0, "1"), (2, None, "x")]
+        assert typed.collect() == [(1, 1.0, "1"), (2, None, "x"), (None, 1.5, "2")]
 
 
 class TestSqlTables:
@@ -186,7 +219,7 @@ class TestSqlTables:
         database = Database.embedded(spark)
         with database.transaction() as statement:
             statement.executeUpdate('CREATE TABLE sales ("id" BIGINT CHECK ("id" < 99), remark INT)')
-        table = DatabaseTable(database, "sales", IDS, split_by=["id"]).create()
+        table = DatabaseTable(database, "sales", IDS, split_by="id").create()
         table.append(spark.range(-1, 1), "first")
         with pytest.raises(Exception, match="check constraint"):
             table.append(spark.range(100), "second")
@@ -217,6 +250,26 @@ class TestSqlTables:
             table.read()
         assert table.create().read().schema.simpleString() == WAREHOUSE.simpleString()
 
+    def test_reads_go_by_even_ranges_and_send_only_filters_on_numbers(self, spark):
+        database = Database.embedded(spark)
+        table = DatabaseTable(database, "shop.sales", schema_of(id=ID, name=TEXT), split_by="id").create()
+        with_gap = spark.range(801).selectExpr("nullif(id, 800) + id div 400 * 1e15BD AS id", "'Ada ' AS name")
+        table.append(with_gap, "run")
+        shares = database.id_ranges(table.name, "id")
+        assert shares[:3] == ['"id" IS NULL', '"id" < 99', '"id" >= 99 AND "id" < 199']
+        counts = [database.count(f"{table.name} WHERE {share}") for share in shares]
+        assert sum(counts) == 801 and max(counts) <= 101
+        chosen = table.read().where("id < 5 AND name <> 'Ada'")
+        pushed = chosen._jdf.queryExecution().executedPlan().toString().partition("PushedFilters")[2]
+        assert chosen.count() == 5 and "LessThan(id,5)" in pushed and "Ada" not in pushed
+
+    def test_a_split_query_is_evaluated_once(self, spark):
+        database = Database.embedded(spark)
+        DatabaseTable(database, "sales", IDS).create().append(spark.range(500), "run")
+        answer = database.read_query('SELECT "id", CAST(RANDOM() * 1000 AS BIGINT) AS "draw" FROM sales', "draw")
+        assert sorted(row.id for row in answer.collect()) == list(range(500))
+        assert database.count("sys.systables WHERE tablename LIKE 'ANSWER_WORK%'") == 0
+
     def test_the_caller_names_database_and_query(self, spark, shop):
         data_dir, url = shop(customer_orders=[loaded(1), loaded(2)]), Database.embedded(spark).url
         with settings(spark, {f"{SETTINGS_PREFIX}url": url, f"{SETTINGS_PREFIX}user": "clerk"}):

@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -18,7 +19,7 @@ from tillroll.sources.workspace import Workspace
 from tillroll.streaming import replays
 from tillroll.streaming.corrections import CorrectedSpend
 from tillroll.streaming.inbox import Inbox
-from tillroll.streaming.load import IncrementalLoad
+from tillroll.streaming.load import IncrementalCsvLoad
 from tillroll.streaming.matching import LateCustomerMatch
 from tillroll.streaming.resends import ResendFilter
 from tillroll.streaming.revenue import DailyRevenue
@@ -111,7 +112,7 @@ def test_csv_files_load_once_and_a_call_without_news_adds_nothing(spark, shop, w
     folder = tmp_path / "inbox"
     folder.mkdir()
     customers = good_customers(spark, shop(customer_feed=[customer(1)]))
-    job = IncrementalLoad(workspace, Inbox.of_order_csv(spark, str(folder)), customers, workspace.warehouse())
+    job = IncrementalCsvLoad(workspace, str(folder), customers, workspace.warehouse())
     sizes = []
     for name in ("monday.csv", None, "tuesday.csv"):
         if name:
@@ -127,6 +128,44 @@ def test_csv_files_load_once_and_a_call_without_news_adds_nothing(spark, shop, w
     assert workspace.rejects("orders").count() == 2
 
 
+def test_reordered_and_broken_files_do_not_stop_the_load(spark, shop, workspace, tmp_path):
+    # The broken files are broken on purpose.
+    files = {
+        "north [1].csv": "clerk,unit_price,quantity,item,order_date,customer_id,order_id\nx,2,3,bolt,2025-01-01,1,1\n",
+        "south.csv": 'order_id,customer_id,order_date,item,quantity,unit_price\n2,1,,5" nail,1,1\n3,1,,a,1,1\n',
+        "west.csv": "order_id,item\n4,bolt\n",
+        "empty.csv": "",
+    }
+    (tmp_path / "inbox").mkdir()
+    for name, content in files.items():
+        (tmp_path / "inbox" / name).write_text(content)
+    job = IncrementalCsvLoad(workspace, str(tmp_path / "inbox"), good_customers(spark, shop()), workspace.warehouse())
+    job.catch_up()
+    assert bag(job.target.read().select("order_id", "order_amount")) == bag([(1, 6), (3, 1)])
+    refused = workspace.rejects("orders_records").collect()
+    reasons = {Path(row.file_name).name: row.reason for row in refused}
+    assert reasons == {"south.csv": "malformed", "west.csv": "absent_column"}
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_a_row_that_joins_a_delivered_day_is_loaded_once(spark, shop, output, job):
+    first = [order(1), order(2, on=1)]
+    grown = shop(order_feed=[*first, order(3, on=1), order(4, on=2)])
+    job(spark, shop(order_feed=first), output, arrivals=1)
+    job(spark, grown, output, arrivals=1)
+    assert_as_stated(job(spark, grown, output, arrivals=1), job, grown)
+
+
+def test_a_batch_leaves_the_spells_of_old_months_alone(workspace, inbox):
+    job = BuyingSpells(workspace, inbox)
+    deliver(inbox, "first", order(1, row_no=1), order(2, row_no=2, on=70))
+    job.catch_up()
+    deliver(inbox, "second", order(3, row_no=3, on=72))
+    job.catch_up()
+    assert bag(job.spells.read().select("first_date", "n_orders")) == bag([(day(0), 1), (day(70), 2)])
+    assert len(list(Path(job.spells.path).rglob("last_month=2025-01-01/part-*"))) == 1
+
+
 def test_a_dropped_copy_prolongs_the_memory_and_old_rows_are_forgotten(workspace, inbox):
     job = ResendFilter(workspace, inbox)
     for on in (0, 7, 14, 22):

@@ -8,21 +8,22 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from tillroll.operators.cleaning import check_customers
+from tillroll.operators.spend import top_customers
 from tillroll.operators.synthetic import default_word_lists
 from tillroll.plans.catalogue import all_jobs
 from tillroll.plans.exchange.databases import warehouse_in
 from tillroll.plans.exchange.files import load_branch_records
-from tillroll.plans.loading.daily import DailyRun, load_daily_files
+from tillroll.plans.loading.daily import REPORT, DailyRun, load_daily_files
 from tillroll.plans.samples.generators import write_input_files
+from tillroll.schemas import WAREHOUSE
 from tillroll.session import session_builder
 from tillroll.sources.csv_files import read_csv
 from tillroll.sources.database import Database, DatabaseTable
 from tillroll.sources.record_files import read_records
 from tillroll.sources.stage import new_run_tag
 from tillroll.sources.stored_table import StoredTable
-from tillroll.sources.workspace import Workspace
-from tillroll.streaming.inbox import Inbox
-from tillroll.streaming.load import IncrementalLoad
+from tillroll.sources.workspace import WAREHOUSE_TABLE, Workspace
+from tillroll.streaming.load import IncrementalCsvLoad
 
 
 def _target(workspace: Workspace, args: argparse.Namespace) -> StoredTable | DatabaseTable:
@@ -40,8 +41,8 @@ def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     workspace, run_tag = Workspace(spark, args.workspace), args.run_tag or new_run_tag()
     print(f"run {run_tag}")
-    target, padded = _target(workspace, args), args.pad_short_records
-    report = load_daily_files(workspace, args.customers, args.orders, target, run_tag, pad_short_records=padded)
+    target = _target(workspace, args)
+    report = load_daily_files(workspace, args.customers, args.orders, target, run_tag, args.guess_dates)
     report.show(truncate=60)
 
 
@@ -52,10 +53,20 @@ def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
     workspace = Workspace(spark, args.workspace)
-    customers = check_customers(read_csv(spark, args.customers, pad_short_records=args.pad_short_records))
-    workspace.set_aside("customers", new_run_tag(), customers.bad)
-    inbox = Inbox.of_order_csv(spark, args.inbox, pad_short_records=args.pad_short_records)
-    IncrementalLoad(workspace, inbox, customers.good, _target(workspace, args)).catch_up()
+    read, run_tag = read_csv(spark, args.customers, "customers", args.guess_dates), new_run_tag()
+    customers = check_customers(read.rows)
+    workspace.set_aside("customers_records", run_tag, read.refused)
+    workspace.set_aside("customers", run_tag, customers.bad)
+    IncrementalCsvLoad(workspace, args.inbox, customers.good, _target(workspace, args), args.guess_dates).catch_up()
+
+
+def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+    workspace = Workspace(spark, args.workspace)
+    if args.table is None:
+        target = StoredTable(spark, workspace.path(WAREHOUSE_TABLE), WAREHOUSE)
+    else:
+        target = warehouse_in(Database.from_settings(spark), args.table)
+    workspace.publish(REPORT, top_customers(target.read())).show(truncate=60)
 
 
 def _branches(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -83,10 +94,10 @@ def _parser() -> argparse.ArgumentParser:
     target.add_argument(
         "--workspace", required=True, help="folder for the stage, rejects, report and Parquet warehouse"
     )
-    target.add_argument("--table", help="load this table of the database named by spark.tillroll.database.url instead")
+    target.add_argument("--table", help="use this table of the database named by spark.tillroll.database.url instead")
     files = argparse.ArgumentParser(add_help=False)
     files.add_argument("--customers", required=True, help="CSV file, or folder of them")
-    files.add_argument("--pad-short-records", action="store_true", help="take ragged records instead of failing")
+    files.add_argument("--guess-dates", action="store_true", help="read dates in each file's own format")
 
     def command(name: str, action, purpose: str, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=purpose, description=purpose, parents=parents)
@@ -113,6 +124,8 @@ def _parser() -> argparse.ArgumentParser:
     catch_up = command("catch-up", _catch_up, "load the order files that are new in an inbox", files, target)
     catch_up.add_argument("--inbox", required=True, help="folder in which CSV files of orders arrive")
 
+    command("report", _report, "report the best customers of an existing warehouse, without changing it", target)
+
     branches = command("branches", _branches, "load CSV files whose columns differ from file to file", target)
     branches.add_argument("--customers", required=True, help="folder of CSV files")
     branches.add_argument("--orders", required=True, help="folder of CSV files")

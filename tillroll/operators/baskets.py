@@ -33,8 +33,10 @@ def _count_pairs(members: DataFrame, block_size: int) -> DataFrame:
     )
     whole = blocks.where(n_blocks == 1).select(F.col("items").alias("left"), F.col("items").alias("right"))
     cut = blocks.where(n_blocks > 1).select("*", F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("other"))
-    tiles = cut.selectExpr("basket", "block", "other", "items AS left").join(
-        cut.selectExpr("basket", "other AS block", "block AS other", "items AS right"), ["basket", "block", "other"]
+    # A tile is small to shuffle but large to count, so a fixed number of tasks keeps Spark from merging them.
+    tile, tasks = ["basket", "block", "other"], int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiles = cut.selectExpr(*tile, "items AS left").repartition(tasks, *tile).join(
+        cut.selectExpr("basket", "other AS block", "block AS other", "items AS right").repartition(tasks, *tile), tile
     )
     return (
         whole.unionByName(tiles.select("left", "right"))

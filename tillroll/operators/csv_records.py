@@ -45,7 +45,8 @@ def with_fields(split: DataFrame, columns: Sequence[str]) -> DataFrame:
     return bound.withColumns({name: null_if_missing(F.col(name)) for name in columns})
 
 
-def _absent_columns(names: Column, source: str) -> Column:
+def absent_columns(names: Column, source: str) -> Column:
+    """The required columns of a source that a header's names lack."""
     return F.array_except(F.lit(list(REQUIRED_COLUMNS[source])), F.coalesce(names, F.array()))
 
 
@@ -58,7 +59,7 @@ def file_checks(records: DataFrame, source: str) -> DataFrame:
         F.count_if(status == "short").alias("n_short"),
     )
     names = F.coalesce(split_header(F.col("header")), F.array())
-    absent, extra = _absent_columns(names, source), F.array_except(names, F.lit(list(FILE_COLUMNS[source])))
+    absent, extra = absent_columns(names, source), F.array_except(names, F.lit(list(FILE_COLUMNS[source])))
     return files.withColumns(
         {
             "absent_columns": F.array_join(F.sort_array(absent), ","),
@@ -92,20 +93,28 @@ def column_types(records: DataFrame) -> DataFrame:
 
 
 def with_inferred_types(text_rows: DataFrame) -> DataFrame:
-    """Text columns cast to the types inferred from all their values, with missing text as null."""
-    values = text_rows.unpivot([], text_rows.columns, "column_name", "value")
+    """Text columns cast to the types inferred from all their values, with missing text as null.
+
+    Missing values have no say, so that a column of ids stays exact where one id is absent.
+    """
+    values = text_rows.unpivot([], text_rows.columns, "column_name", "value").where(~is_missing(F.col("value")))
     types = {row.column_name: row.inferred_type for row in inferred_types(values, "column_name").collect()}
     return text_rows.select(
         *(null_if_missing(text_rows[name]).cast(types.get(name, "string")).alias(name) for name in text_rows.columns)
     )
 
 
-def load_records(records: DataFrame, source: str) -> tuple[DataFrame, DataFrame]:
-    """The cleaned rows of a source's records, and the refused records, unchanged, with their `reason`."""
+def with_refusal(records: DataFrame, source: str) -> DataFrame:
+    """Split records, with the `reason` for which one gives no row: 'blank', 'malformed' or 'absent_column'."""
     refusal = F.when(F.col("status").isin("blank", "malformed"), F.col("status")).when(
-        F.size(_absent_columns(F.col("names"), source)) > 0, "absent_column"
+        F.size(absent_columns(F.col("names"), source)) > 0, "absent_column"
     )
-    split = split_records(records).withColumn("reason", refusal)
+    return split_records(records).withColumn("reason", refusal)
+
+
+def load_records(records: DataFrame, source: str) -> tuple[DataFrame, DataFrame]:
+    """The cleaned rows of a source's records, and the refused records, unchanged, with their `reason`."""
+    split = with_refusal(records, source)
     fields = with_fields(split.where("reason IS NULL"), REQUIRED_COLUMNS[source])
     checked = _CHECKS[source](fields.select(*CSV_RECORDS.names, *REQUIRED_COLUMNS[source]))
     faults = F.array_join(

@@ -28,6 +28,11 @@ def look_up(rows: DataFrame, summary: DataFrame, on: str | list[str] | Column, h
     return rows.join(summary.hint("rebalance"), on, how)
 
 
+def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
+    """Keys that have been counted, marked for a broadcast if they are few enough."""
+    return F.broadcast(keys) if count <= MOST_BROADCAST_KEYS else keys
+
+
 def _pick_per_key(rows: DataFrame, keys: Sequence[str], pick, order: str) -> DataFrame:
     others = [name for name in rows.columns if name not in keys]
     picked = rows.groupBy(*keys).agg(pick(F.struct(*others), order).alias("picked"))

@@ -10,7 +10,7 @@ from tillroll.functions.numbers import money_text
 from tillroll.operators.csv_records import column_types, file_checks, load_records, split_records, with_fields
 from tillroll.operators.date_formats import with_guessed_dates
 from tillroll.operators.joins import warehouse_rows
-from tillroll.schemas import FILE_COLUMNS
+from tillroll.schemas import DATE_COLUMNS, FILE_COLUMNS
 from tillroll.session import side_by_side
 from tillroll.sources.csv_files import read_written_csv, write_csv
 from tillroll.sources.database import DatabaseTable
@@ -20,7 +20,6 @@ from tillroll.sources.tables import read_history, read_table
 from tillroll.sources.workspace import Workspace
 
 _RECORD_TABLES = {"customers": "customer_csv", "orders": "order_csv"}
-_DATE_COLUMNS = {"customers": "signup_date", "orders": "order_date"}
 
 
 def _for_both_sources(spark: SparkSession, data_dir: str, step: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
@@ -56,7 +55,7 @@ def guess_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """
 
     def date_texts(records: DataFrame, source: str) -> DataFrame:
-        column = _DATE_COLUMNS[source]
+        column = DATE_COLUMNS[source]
         readable = with_fields(split_records(records).where(F.col("status").isin("ok", "short")), [column])
         return readable.select(
             "file_name", "row_no", F.lit(column).alias("column_name"), F.col(column).alias("raw_value")

@@ -4,7 +4,6 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillroll.functions.dates import month_start
 from tillroll.functions.numbers import or_zero, total
@@ -13,14 +12,12 @@ from tillroll.operators.cleaning import check_customers, check_orders
 from tillroll.operators.customer_history import delivery_periods, with_customers_as_of
 from tillroll.operators.joins import warehouse_rows, with_customers
 from tillroll.plans.feeds import clean_for_load, raw_feeds
-from tillroll.schemas import AMOUNT, DAY, ID, TEXT, WAREHOUSE, schema_of
+from tillroll.schemas import AMOUNT, DAY, ID, TEXT, schema_of
 from tillroll.sources.folders import materialise
 from tillroll.sources.stage import new_run_tag
 from tillroll.sources.tables import read_history, read_table
 from tillroll.sources.workspace import HISTORY, Workspace
 
-BY_MONTH = StructType([*WAREHOUSE, *schema_of(order_month=DAY)])
-BY_DELIVERY = StructType([*WAREHOUSE, *schema_of(delivered_on=DAY)])
 REPLAYED = schema_of(
     row_no=ID,
     order_id=ID,
@@ -29,9 +26,20 @@ REPLAYED = schema_of(
     customer_name=TEXT,
     signup_date=DAY,
     order_amount=AMOUNT,
-    delivered_on=DAY,
 )
 
+_DAYS_IN_TAG = " delivered "
+
+
+def by_month() -> dict[str, Column]:
+    """The layout that keeps a warehouse's rows in one folder per `order_month`."""
+    return {"order_month": month_start(F.col("order_date"))}
+
+
+def by_delivery() -> dict[str, Column]:
+    """The layout with one folder per day `delivered_on`, which is null for rows that came another way."""
+    return {"delivered_on": F.lit(None).cast(DAY)}
+
 
 def merge_and_load(
     spark: SparkSession, data_dir: str, output: str | None = None, run_tag: str | None = None
@@ -63,7 +71,7 @@ def load_deliveries_atomically(spark: SparkSession, data_dir: str, output: str |
     """
     workspace, run_tag = Workspace(spark, output), new_run_tag()
     raw_orders, raw_customers = raw_feeds(spark, data_dir)
-    target = workspace.table("customer_orders", BY_DELIVERY, partition_by=["delivered_on"])
+    target = workspace.warehouse(layout=by_delivery())
     orders, customers = clean_for_load(workspace, run_tag, raw_orders, raw_customers)
 
     def per_day(rows: DataFrame, count: str, *more: Column) -> DataFrame:
@@ -71,10 +79,14 @@ def load_deliveries_atomically(spark: SparkSession, data_dir: str, output: str |
 
     bad_rows = per_day(workspace.rejects("orders", run_tag), "n_bad")
     verdicts = per_day(raw_orders, "n_rows").join(bad_rows, "delivered_on", "left").fillna(0, ["n_bad"])
-    held_back = bad_rows.select("delivered_on").union(target.read().select("delivered_on")).distinct()
+    verdicts = materialise(verdicts, "deliveries")
+    # The tags name the days that they loaded, since a later correction may move those rows to other folders.
+    loaded = {day for tag in target.tags() for day in tag.partition(_DAYS_IN_TAG)[2].split()}
     # The calendar bounds the number of days.
-    skipped_days = [row.delivered_on for row in held_back.collect()]
-    target.append(with_customers(orders.where(~F.col("delivered_on").isin(skipped_days)), customers), run_tag)
+    passed = (row.delivered_on for row in verdicts.where("n_bad = 0 AND delivered_on IS NOT NULL").collect())
+    days = sorted(day for day in passed if day.isoformat() not in loaded)
+    tag = run_tag + _DAYS_IN_TAG + " ".join(day.isoformat() for day in days)
+    target.append(with_customers(orders.where(F.col("delivered_on").isin(days)), customers), tag)
 
     added = per_day(target.read(), "rows_loaded", total("order_amount").alias("amount_loaded"))
     rows_loaded = F.coalesce("rows_loaded", F.lit(0))
@@ -99,11 +111,9 @@ def partition_warehouse_by_month(
     """
     workspace, run_tag = Workspace(spark, output), run_tag or new_run_tag()
     feeds, history = raw_feeds(spark, data_dir), read_history(spark, data_dir)
-    month = month_start(F.col("order_date"))
-    target = workspace.table("customer_orders", BY_MONTH, partition_by=["order_month"])
-    target.append(history.withColumn("order_month", month), HISTORY)
-    batch = warehouse_rows(*clean_for_load(workspace, run_tag, *feeds))
-    target.append(batch.withColumn("order_month", month), run_tag)
+    target = workspace.warehouse(layout=by_month())
+    target.append(history, HISTORY)
+    target.append(warehouse_rows(*clean_for_load(workspace, run_tag, *feeds)), run_tag)
 
     stored = target.read_marked(run_tag, "added", others=F.lit(False), written=F.lit(True))
     return stored.groupBy("order_month").agg(
@@ -125,7 +135,7 @@ def replay_loads_as_of(
         raw_orders = raw_orders.where(F.col("delivered_on") == day)
     periods = materialise(delivery_periods(snapshots), "periods")
     replayed = with_customers_as_of(check_orders(raw_orders).good, check_customers(snapshots).good, periods)
-    target = Workspace(spark, output).table("replayed_loads", REPLAYED, partition_by=["delivered_on"])
+    target = Workspace(spark, output).table("replayed_loads", REPLAYED, by_delivery())
     covered = raw_orders.select("delivered_on").distinct()
     target.rewrite(lambda stored: stored.join(covered, "delivered_on", "left_semi"), lambda _: replayed, new_run_tag())
     return target.read().drop("delivered_on")

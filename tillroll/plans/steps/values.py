@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from tillroll.functions import dates, numbers, text
 from tillroll.functions.draws import Draws
@@ -46,10 +47,15 @@ def line_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conformed_order_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The good orders' quantities and prices, fitted from doubles to the warehouse's types; a misfit fails the job."""
-    good = check_orders(read_table(spark, data_dir, "order_feed")).good_raw
-    doubles = good.withColumns({name: numbers.parse_number(F.col(name)) for name in ("quantity", "unit_price")})
-    return conform(doubles, schema_of(row_no=ID, quantity=INT, unit_price=PRICE))
+    """Every order's quantity and price in the warehouse's types. One that does not fit is null, and a `misfit`."""
+    quantity, price = F.col("quantity"), F.col("unit_price")
+    fitted = {
+        "quantity": numbers.to_quantity(quantity, numbers.parse_number(quantity)),
+        "unit_price": numbers.to_price(price, numbers.parse_number(price)),
+    }
+    misfits = [value.isNull() & ~text.is_missing(F.col(name)) for name, value in fitted.items()]
+    rows = read_table(spark, data_dir, "order_feed").withColumns(fitted | {"misfit": misfits[0] | misfits[1]})
+    return conform(rows, schema_of(row_no=ID, quantity=INT, unit_price=PRICE, misfit=BooleanType()))
 
 
 def signup_dates_or_today(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,14 @@
 """Corrections to the stored warehouse, and the totals kept beside it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.operators import changes
 from tillroll.operators.spend import SPEND_TOTALS, spend_totals
 from tillroll.plans.feeds import clean_for_load, good_customers, good_orders, raw_feeds
 from tillroll.sources.stage import new_run_tag
 from tillroll.sources.stored_table import StoredTable
-from tillroll.sources.tables import read_history
+from tillroll.sources.tables import read_history, read_table
 from tillroll.sources.workspace import HISTORY, Workspace
 
 
@@ -44,13 +45,22 @@ def opening_totals(workspace: Workspace, history: DataFrame) -> StoredTable:
     return totals
 
 
+def _tag_of(batch: DataFrame) -> str:
+    """A tag that two batches share only if they hold the same rows."""
+    first, last, count, content = batch.agg(
+        F.min("row_no"), F.max("row_no"), F.count("*"), F.bit_xor(F.xxhash64(*batch.columns))
+    ).first()
+    return f"rows-{first}-{last}-{count}-{content}"
+
+
 def refresh_spend_totals(
-    spark: SparkSession, data_dir: str, output: str | None = None, batch_tag: str = "order_feed"
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_tag: str | None = None
 ) -> DataFrame:
     """Bring the stored spend per customer up to date with the feed, without reading the history again.
 
-    Give each new feed its own `batch_tag`; a tag that was applied before changes nothing.
+    A batch that was applied before changes nothing. It is known by its `batch_tag`, or else by its rows.
     """
+    batch_tag = batch_tag or _tag_of(read_table(spark, data_dir, "order_feed"))
     orders, customers = good_orders(spark, data_dir), good_customers(spark, data_dir)
     totals = opening_totals(Workspace(spark, output), read_history(spark, data_dir))
     changes.add_to_totals(totals, orders, customers, batch_tag)

@@ -24,6 +24,7 @@ ORDER_FIELDS = schema_of(order_id=ID, customer_id=ID, order_date=TEXT, item=TEXT
 FILE_COLUMNS = {"customers": tuple(CUSTOMER_FIELDS.names), "orders": tuple(ORDER_FIELDS.names)}
 
 # The address never reaches the warehouse, so a file may lack it.
+DATE_COLUMNS = {"customers": "signup_date", "orders": "order_date"}
 REQUIRED_COLUMNS = {source: tuple(c for c in columns if c != "email") for source, columns in FILE_COLUMNS.items()}
 
 CUSTOMER_FEED = StructType([*schema_of(row_no=ID), *CUSTOMER_FIELDS])

@@ -1,82 +1,84 @@
-"""CSV files with a header, in the common dialect: UTF-8, commas, and quotes doubled inside quotes."""
+"""CSV files with a header, in the common dialect: UTF-8, commas, and quotes doubled inside quotes.
 
-from collections.abc import Iterable
+Files from elsewhere are read by one grammar (`functions.csv_fields`) and in splits, whatever their size.
+"""
+
+from typing import NamedTuple
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.errors import MissingInput
-from tillroll.functions.csv_fields import ends_inside_quotes, field_named
-from tillroll.operators.conform import require_columns
-from tillroll.operators.csv_records import split_records
+from tillroll.errors import MissingColumns, MissingInput
+from tillroll.functions.csv_fields import split_header
+from tillroll.functions.dates import date_text
+from tillroll.operators.csv_records import absent_columns, with_fields, with_refusal
+from tillroll.operators.date_formats import with_guessed_dates
+from tillroll.schemas import CSV_RECORDS, DATE_COLUMNS, FILE_COLUMNS
 from tillroll.sources import folders
-from tillroll.sources.record_files import read_records
+from tillroll.sources.record_files import read_headers_and_records
 
 # Spark's defaults would escape with a backslash and trim what they write.
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-LINE_ENDING = "\n"
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "lineSep": "\n",
+}
 
 # Written files stay small enough to be read by one task each.
 _RECORDS_PER_FILE = 2_000_000
-LARGE_FILE_BYTES = 256 * 2**20
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write rows in place of an earlier output. Null and empty text both become an empty field."""
-    writer = folders.replacing(rows, folder)
-    writer.options(**_DIALECT, lineSep=LINE_ENDING, emptyValue="", maxRecordsPerFile=_RECORDS_PER_FILE).csv(folder)
+class CsvRows(NamedTuple):
+    """The `rows` of some files as text columns, and their `refused` records, unchanged, with file and `reason`."""
 
+    rows: DataFrame
+    refused: DataFrame
 
-def csv_read_options(line_ending: str | None = None, pad_short_records: bool = False) -> dict[str, object]:
-    """Options for batch and stream readers. A file with an unexpected header, or a ragged record, fails the read.
 
-    The `line_ending` is detected per file; naming it keeps carriage returns inside fields exactly as they are.
-    With `pad_short_records`, absent fields are null and surplus ones are dropped.
-    """
-    options = {
-        **_DIALECT,
-        "multiLine": True,
-        "enforceSchema": False,
-        "mode": "PERMISSIVE" if pad_short_records else "FAILFAST",
-        # Left at its default, this makes the parser drop NUL characters from quoted fields.
-        "charToEscapeQuoteEscaping": '"',
-    }
-    return options | {"lineSep": line_ending} if line_ending else options
+def write_csv(rows: DataFrame, folder: str) -> None:
+    """Write rows in place of an earlier output. Null and empty text both become an empty field."""
+    folders.replacing(rows, folder).options(**_DIALECT, emptyValue="", maxRecordsPerFile=_RECORDS_PER_FILE).csv(folder)
 
 
 def read_written_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The output of `write_csv` as text columns, character for character."""
-    return spark.read.options(**csv_read_options(LINE_ENDING)).csv(folder)
+    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    # Left at its default, this makes the parser drop NUL characters from quoted fields.
+    return reader.option("charToEscapeQuoteEscaping", '"').csv(folder)
 
 
-def read_csv(
-    spark: SparkSession, path: str, required: Iterable[str] = (), large_file_bytes: int = LARGE_FILE_BYTES, **dialect
-) -> DataFrame:
-    """A file, or a folder of files with one header, as text columns named by that header.
+def _require_headers(headers: DataFrame, source: str, path: str | list[str]) -> None:
+    absent = absent_columns(split_header(F.col("header")), source)
+    worst = headers.agg(F.max(F.struct(F.size(absent), "file_name", absent.alias("absent")))).first()[0]
+    if worst is None:
+        raise MissingInput(f"there is no CSV file at {path}")
+    if worst.absent:
+        raise MissingColumns(f"{worst.file_name} lacks {', '.join(worst.absent)}")
+
+
+def _with_iso_dates(rows: DataFrame, column: str) -> DataFrame:
+    guessed = with_guessed_dates(rows, column, ["file_name"])
+    return guessed.withColumn(column, F.coalesce(date_text(F.col("parsed_date")), column))
 
-    Fails at once if the path or a required column is absent. A large file is read by many tasks, whether or
-    not its fields hold line breaks. `dialect` is as for `csv_read_options`.
+
+def read_csv(
+    spark: SparkSession, path: str | list[str], source: str, guess_dates: bool = False, strict: bool = True
+) -> CsvRows:
+    """Files of 'customers' or 'orders', each bound to that source's columns by the names in its own header.
+
+    Short records are padded with nulls and blank ones skipped. Overlong records and those with a stray quote
+    are refused as 'malformed'. A file without a required column fails the read if it is `strict`, and has its
+    records refused otherwise. With `guess_dates`, dates are read in each file's own format and rewritten
+    year first; one that no format reads stays as it is.
     """
-    options = csv_read_options(**dialect)
-    try:
-        rows = spark.read.options(**options).csv(path)
-    except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise MissingInput(f"there is no CSV file at {path}") from error
-        raise
-    require_columns(rows, required, path)
-    if folders.largest_file_bytes(spark, path) <= large_file_bytes:
-        return rows
-    if spark.read.text(path).where(ends_inside_quotes(F.col("value"))).isEmpty():
-        return spark.read.options(**options | {"multiLine": False}).csv(path)
-    allowed = ["ok", "short"] if options["mode"] == "PERMISSIVE" else ["ok"]
-    return _as_columns(read_records(spark, path), rows.columns, allowed)
-
-
-def _as_columns(records: DataFrame, columns: list[str], allowed: list[str]) -> DataFrame:
-    complaint = F.concat_ws(" ", "file_name", F.lit("has a record that is"), "status")
-    fields = F.when(F.col("status").isin(allowed), F.col("fields")).otherwise(F.raise_error(complaint))
-    split = split_records(records).where("status <> 'blank'").withColumn("fields", fields)
-    values = (field_named(F.col("names"), F.col("fields"), name) for name in columns)
-    return split.select(*(F.nullif(value, F.lit("")).alias(name) for name, value in zip(columns, values, strict=True)))
+    headers, records = read_headers_and_records(spark, path)
+    if strict:
+        _require_headers(headers, source, path)
+    judged = with_refusal(records, source)
+    rows = with_fields(judged.where("reason IS NULL"), FILE_COLUMNS[source]).select("file_name", *FILE_COLUMNS[source])
+    if guess_dates:
+        rows = _with_iso_dates(rows, DATE_COLUMNS[source])
+    refused = judged.where("reason <> 'blank'").select(*CSV_RECORDS.names, "reason")
+    return CsvRows(rows.select(*FILE_COLUMNS[source]), refused)

@@ -1,15 +1,17 @@
 """Tables in a SQL database, over JDBC."""
 
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import pairwise
 from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from tillroll.errors import IncompleteLoad, MissingInput
 from tillroll.operators.conform import conform, no_rows, probe, require_columns
@@ -21,6 +23,7 @@ SETTINGS_PREFIX = "spark.tillroll.database."
 
 _LOAD_ATTEMPTS = 3
 _ROWS_PER_TRIP = "10000"
+_SAMPLES_PER_CONNECTION = 100
 
 
 @dataclass(frozen=True)
@@ -65,34 +68,72 @@ class Database:
 
     @property
     def options(self) -> dict[str, str]:
-        """The options of every read and write. Spark does its own filtering, since databases differ on text."""
-        return {
-            "batchsize": _ROWS_PER_TRIP,
-            "fetchsize": _ROWS_PER_TRIP,
-            "pushDownPredicate": "false",
-            **self.properties,
-        }
+        """The options of every read and write."""
+        return {"batchsize": _ROWS_PER_TRIP, "fetchsize": _ROWS_PER_TRIP, **self.properties}
 
     def quoted(self, column: str) -> str:
         """A column name as this database's SQL spells it, keeping its case."""
         return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
 
-    def read(self, relation: str, split_by: Sequence[str] = ()) -> DataFrame:
-        """A table or an aliased subquery, shared out among the connections by the integer columns `split_by`.
+    def id_ranges(self, table: str, column: str) -> list[str]:
+        """Conditions that share a table out by ranges of an integer column, which an index on it can serve.
 
-        The shares go by remainders, which stay even where id ranges have huge gaps.
+        The bounds are quantiles of a sample of the ids, so the ranges stay even where the ids have huge gaps.
+        """
+        name, parts = self.quoted(column), self.connections
+        stride = self.count(table) // (_SAMPLES_PER_CONNECTION * parts) | 1
+        sample = self.read(f"(SELECT {name} FROM {table} WHERE MOD({name}, {stride}) = 0) sampled")
+        shares = [part / parts for part in range(1, parts)] or [0.0]
+        bounds = sorted(set(sample.agg(F.percentile_approx(column, shares)).first()[0] or [0]))
+        between = (f"{name} >= {low} AND {name} < {high}" for low, high in pairwise(bounds))
+        return [f"{name} IS NULL", f"{name} < {bounds[0]}", *between, f"{name} >= {bounds[-1]}"]
+
+    def read(self, relation: str, split_by: str | None = None) -> DataFrame:
+        """A table or an aliased subquery, shared out among the connections by the integer column `split_by`.
+
+        Filters on numbers and dates go to the database. Those on text stay in Spark, since databases differ
+        on case and trailing spaces; Spark sends no filter that looks through an expression.
         """
-        parts = self.connections
-        remainders = " + ".join(f"ABS(MOD(COALESCE({self.quoted(name)}, 0), {parts}))" for name in split_by)
-        shares = [f"MOD({remainders}, {parts}) = {part}" for part in range(parts)] if split_by else None
-        return self.spark.read.jdbc(self.url, relation, predicates=shares, properties=self.options)
+        shares = self.id_ranges(relation, split_by) if split_by else None
+        rows = self.spark.read.jdbc(self.url, relation, predicates=shares, properties=self.options)
+        texts = (field.name for field in rows.schema if isinstance(field.dataType, StringType))
+        rows = rows.withColumns({name: F.substr(rows[f"`{name}`"], F.lit(1)) for name in texts})
+        return rows.coalesce(self.connections)
 
-    def read_query(self, query: str, split_by: Sequence[str] = ()) -> DataFrame:
+    def read_query(self, query: str, split_by: str | None = None) -> DataFrame:
         """The typed result of a query that the database answers. A query that it refuses raises at once.
 
-        With `split_by`, each connection asks for its share, so the query must give the same rows every time.
+        With `split_by`, the query runs once, into a work table that is then fetched in parallel.
         """
-        return self.read(f"({query}) answer", split_by)
+        answer = self.read(f"({query}) answer")
+        if split_by is None:
+            return answer
+        with self.work_table("answer", answer.schema) as work:
+            with self.transaction() as statement:
+                statement.executeUpdate(f"INSERT INTO {work} SELECT * FROM ({query}) answer")
+            return folders.materialise(self.read(work, split_by), "answer")
+
+    def create_table(self, name: str, schema: StructType) -> None:
+        """Create a table unless it exists, and before it the schema that a qualified name speaks of."""
+        if owner := name.rpartition(".")[0]:
+            with self.transaction() as statement:
+                listed, known = statement.getConnection().getMetaData().getSchemas(), set()
+                while listed.next():
+                    known.add(listed.getString(1).lower())
+                if owner.rpartition(".")[2].strip('"').lower() not in known:
+                    statement.executeUpdate(f"CREATE SCHEMA {owner}")
+        no_rows(self.spark, schema).write.jdbc(self.url, name, "ignore", self.options)
+
+    @contextmanager
+    def work_table(self, beside: str, schema: StructType) -> Iterator[str]:
+        """The name of a new, empty table that is dropped on leaving."""
+        work = f"{beside}_work_{uuid.uuid4().hex[:12]}"
+        self.create_table(work, schema)
+        try:
+            yield work
+        finally:
+            with self.transaction() as statement:
+                statement.executeUpdate(f"DROP TABLE {work}")
 
     @contextmanager
     def transaction(self) -> Iterator:
@@ -130,11 +171,11 @@ class DatabaseTable:
     database: Database
     name: str
     schema: StructType
-    split_by: Sequence[str] = ()
+    split_by: str | None = None
 
     def create(self) -> "DatabaseTable":
         """Create the typed table unless it exists. An existing one is checked, and neither it nor its rows change."""
-        self._create(self.name)
+        self.database.create_table(self.name, self.schema)
         require_columns(self.database.read(self.name), self.schema.names, f"table {self.name}")
         try:
             self.database.read(self._ledger)
@@ -170,7 +211,7 @@ class DatabaseTable:
         expected = batch.count()
         columns = ", ".join(map(database.quoted, self.schema.names))
         for _ in range(_LOAD_ATTEMPTS):
-            with self._work_table() as work:
+            with database.work_table(self.name, self.schema) as work:
                 self._fill(work, batch)
                 if database.count(work) == expected:
                     with database.transaction() as statement:
@@ -183,20 +224,7 @@ class DatabaseTable:
     def _ledger(self) -> str:
         return f"{self.name}_loads"
 
-    def _create(self, name: str) -> None:
-        no_rows(self.database.spark, self.schema).write.jdbc(self.database.url, name, "ignore", self.database.options)
-
     def _fill(self, name: str, batch: DataFrame) -> None:
         batch.repartition(self.database.connections).write.jdbc(
             self.database.url, name, "append", self.database.options
         )
-
-    @contextmanager
-    def _work_table(self) -> Iterator[str]:
-        work = f"{self.name}_work_{uuid.uuid4().hex[:12]}"
-        self._create(work)
-        try:
-            yield work
-        finally:
-            with self.database.transaction() as statement:
-                statement.executeUpdate(f"DROP TABLE {work}")

@@ -53,11 +53,6 @@ def last_matching(spark: SparkSession, pattern: str) -> str | None:
     return matches[len(matches) - 1].getPath().toString() if matches else None
 
 
-def largest_file_bytes(spark: SparkSession, path: str) -> int:
-    """The size of the largest file at a path, which may be a file, a folder or a pattern. No content is read."""
-    return spark.read.format("binaryFile").load(path).agg({"length": "max"}).first()[0] or 0
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _locate(spark, path)
@@ -69,7 +64,11 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> bool:
-    """Make a small file appear whole, under a name that is not taken. False if it is taken."""
+    """Make a small file appear whole, under a name that is not taken. False if it is taken.
+
+    Of two writers in the same instant only one succeeds on HDFS, whose rename is atomic and never overwrites.
+    On local disks and object stores both may, so writers there must take turns.
+    """
     file_system, location = _locate(spark, path)
     _, draft = _locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)

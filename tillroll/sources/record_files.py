@@ -5,18 +5,21 @@ line ends inside a quoted field depends only on whether it begins inside one, so
 for each line, chained within each split, and then chained from split to split.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillroll.errors import MissingInput
 from tillroll.functions.csv_fields import ends_inside_quotes
 from tillroll.operators.joins import look_up
-from tillroll.operators.ranking import running_totals
 from tillroll.schemas import CSV_RECORDS
 from tillroll.sources.folders import materialise
 
-# A longer record is taken for a quote that was never closed.
+# A longer record is taken for a quote that was never closed. Its lines are kept apart, to be refused one by one.
 MOST_LINES_PER_RECORD = 100_000
 
+_ENTRIES = ("if_outside", "if_inside")
+
 
 def _chained(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
     """Replace each step's `if_outside` and `if_inside`, 1 for ending inside quotes, by those of all steps up to it.
@@ -29,59 +32,84 @@ def _chained(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
     return counted.withColumn("settled", settled).withColumns(
         {
             name: F.pmod(F.coalesce("settled", F.lit(start)) + flips, F.lit(2))
-            for start, name in enumerate(("if_outside", "if_inside"))
+            for start, name in enumerate(_ENTRIES)
         }
     )
 
 
-def _lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each line with a `row_no` that grows within its file, and whether it `starts` and `ends` a record."""
+def _lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Each line with a `row_no` that grows within its file, where its record has `begun`, and if it `ends` it."""
+    try:
+        text = spark.read.text(path, lineSep="\n")
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise MissingInput(f"there is no CSV file at {path}") from error
+        raise
     line = F.col("value")
-    read = spark.read.text(path, lineSep="\n").select(
+    read = text.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("arrival"),
         line.alias("line"),
         ends_inside_quotes(line).cast("int").alias("if_outside"),
-        ends_inside_quotes(F.concat(F.lit('"'), line)).cast("int").alias("if_inside"),
+        (~line.contains('"') | ends_inside_quotes(F.concat(F.lit('"'), line))).cast("int").alias("if_inside"),
     )
     in_split = Window.partitionBy("file_name", "split").orderBy("arrival")
     # A split has no more lines than bytes, so its offset keeps the numbers of later splits greater.
     numbered = _chained(read, in_split).withColumn("row_no", 2 * F.col("split") + F.row_number().over(in_split))
-    before = {
-        f"{name}_before": F.lag(name, default=start).over(in_split)
-        for start, name in enumerate(("if_outside", "if_inside"))
+    begun = {
+        f"begun_{name}": F.max(F.when(F.lag(name, default=start).over(in_split) == 0, F.col("row_no"))).over(in_split)
+        for start, name in enumerate(_ENTRIES)
     }
-    lines = materialise(numbered.withColumns(before).drop("arrival", "flips", "settled"), "lines")
-
-    in_file = Window.partitionBy("file_name").orderBy("split")
-    outcomes = (F.max_by(name, "row_no").alias(name) for name in ("if_outside", "if_inside"))
-    splits = _chained(lines.groupBy("file_name", "split").agg(*outcomes), in_file)
-    entries = splits.select("file_name", "split", F.lag("if_outside", default=0).over(in_file).alias("entered"))
+    lines = materialise(numbered.withColumns(begun).drop("arrival", "flips", "settled"), "lines")
 
-    def outside(suffix: str) -> Column:
-        return F.when(F.col("entered") == 1, F.col(f"if_inside{suffix}")).otherwise(F.col(f"if_outside{suffix}")) == 0
+    def as_entered(prefix: str) -> Column:
+        return F.when(F.col("entered") == 1, F.col(f"{prefix}if_inside")).otherwise(F.col(f"{prefix}if_outside"))
 
-    return lines.join(entries, ["file_name", "split"]).select(
-        "file_name", "row_no", "line", outside("_before").alias("starts"), outside("").alias("ends")
+    in_file = Window.partitionBy("file_name").orderBy("split")
+    outcomes = [F.max_by(name, "row_no").alias(name) for name in _ENTRIES] + [F.max(name).alias(name) for name in begun]
+    entries = (
+        _chained(lines.groupBy("file_name", "split").agg(*outcomes), in_file)
+        .withColumn("entered", F.lag("if_outside", default=0).over(in_file))
+        .withColumn("carried", F.max(as_entered("begun_")).over(in_file.rowsBetween(Window.unboundedPreceding, -1)))
+    )
+    return lines.join(entries.select("file_name", "split", "entered", "carried"), ["file_name", "split"]).select(
+        "file_name",
+        "row_no",
+        "line",
+        F.coalesce(as_entered("begun_"), "carried").alias("begun"),
+        (as_entered("") == 0).alias("ends"),
     )
 
 
 def _joined(parts: DataFrame) -> DataFrame:
-    """The records that span several lines."""
-    numbered = running_totals(parts, [F.col("row_no")], {"number": F.col("starts").cast("int")}, within=["file_name"])
-    records = numbered.groupBy("file_name", "number")
-    runaway = records.count().where(F.col("count") > MOST_LINES_PER_RECORD).first()
-    if runaway:
-        raise ValueError(f"{runaway.file_name} has a quote that stays open for {runaway['count']} lines")
+    """The records that span several lines, and the lines of those that are `damaged`."""
+    damaged = F.count("*").over(Window.partitionBy("file_name", "begun")) > MOST_LINES_PER_RECORD
     in_order = F.array_sort(F.collect_list(F.struct("row_no", "line")))["line"]
-    return records.agg(F.min("row_no").alias("row_no"), F.array_join(in_order, "\n").alias("line")).drop("number")
+    return (
+        parts.withColumn("damaged", damaged)
+        .groupBy("file_name", "begun", "damaged", F.when(F.col("damaged"), F.col("row_no")))
+        .agg(F.min("row_no").alias("row_no"), F.array_join(in_order, "\n").alias("line"))
+        .select("file_name", "row_no", "line", "damaged")
+    )
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The files at a path as `row_no`, `file_name`, `header` and `record`. Lines end with LF or CRLF."""
-    lines, whole = _lines(spark, path), F.col("starts") & F.col("ends")
-    records = lines.where(whole).drop("starts", "ends").unionByName(_joined(lines.where(~whole)))
-    records = records.withColumn("record", F.regexp_replace("line", r"\r\z", ""))
-    headers = records.where("row_no = 1").select("file_name", F.col("record").alias("header"))
-    return look_up(records.where("row_no > 1"), headers, "file_name", "inner").select(*CSV_RECORDS.names)
+def read_headers_and_records(spark: SparkSession, path: str | list[str]) -> tuple[DataFrame, DataFrame]:
+    """The `header` of each `file_name` at a path, and its `read_records`."""
+    lines, whole = _lines(spark, path), (F.col("begun") == F.col("row_no")) & F.col("ends")
+    single = lines.where(whole).select("file_name", "row_no", "line", F.lit(False).alias("damaged"))
+    record = F.regexp_replace("line", r"\r\z", "")
+    records = materialise(single.union(_joined(lines.where(~whole))).withColumn("line", record), "records")
+    headers = records.where("row_no = 1").select("file_name", F.col("line").alias("header"))
+    bound = look_up(records.where("row_no > 1"), headers, "file_name", "inner").withColumns(
+        {"header": F.when(~F.col("damaged"), F.col("header")), "record": F.col("line")}
+    )
+    return headers, bound.select(*CSV_RECORDS.names)
+
+
+def read_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """The files at a path as `row_no`, `file_name`, `header` and `record`. Lines end with LF or CRLF.
+
+    The lines that a runaway quote has swallowed come one by one and without a header, which makes them malformed.
+    """
+    return read_headers_and_records(spark, path)[1]

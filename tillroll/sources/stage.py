@@ -50,6 +50,9 @@ class Stage:
     def put(self, source: str, run_tag: str, rows: DataFrame) -> None:
         """Stage rows, with missing text as null, in place of whatever the source held under the tag."""
         table, fitted = self._prepare(source, rows.withColumn(RUN_TAG, F.lit(checked_tag(run_tag))))
+        if run_tag in self.tags(source):
+            # An input that turns out to be unreadable must not cost the copy that is staged.
+            fitted = folders.materialise(fitted, "restaged")
         # The catalog lists the run again only once it is written whole, and does so even for an empty file.
         self._drop(source, run_tag)
         self.spark.sql(

@@ -3,18 +3,19 @@
 Spark's own append shows a batch file by file, and its overwrite removes the old rows first. So every
 change is written to a folder of its own, and becomes visible when one small version file lists it:
 
-    <table>/data/load=<unique name>/part-*.parquet
+    <table>/data/load=<version>-<unique name>/part-*.parquet
     <table>/versions/0000000007.json
 
 A failed write leaves a folder that no version lists. Each change carries a tag, and a tag that the
 table already holds is skipped, which makes restarts and replayed stream batches harmless. A table
 takes one writer at a time; readers keep the version they opened, since no data file is ever deleted.
+All names are relative, so a copy of the folder is the same table.
 """
 
 import dataclasses
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from tillroll.errors import ConcurrentWrite, MissingInput, SchemaMismatch
 from tillroll.operators.conform import conform, no_rows, require_columns
+from tillroll.operators.joins import broadcast_if_few
 from tillroll.sources import folders
 
 _FILE = "stored_in"
@@ -30,15 +32,19 @@ _FILE = "stored_in"
 
 @dataclasses.dataclass(frozen=True)
 class _Version:
-    """What a table holds. By tag, `loads` names its own folders, and `adopted` borrowed ones with their schema."""
+    """What a table holds.
+
+    By tag, `loads` names its own folders with their layout columns, and `adopted` borrowed ones with their
+    schema. `retired` is the load that keeps the Parquet list of the files that no longer count.
+    """
 
     number: int
     columns: str
-    partition_by: list[str]
     tags: list[str] = dataclasses.field(default_factory=list)
-    loads: dict[str, str] = dataclasses.field(default_factory=dict)
+    loads: dict[str, list[str]] = dataclasses.field(default_factory=dict)
     adopted: dict[str, list[str]] = dataclasses.field(default_factory=dict)
-    retired_files: list[str] = dataclasses.field(default_factory=list)
+    retired: str | None = None
+    n_retired: int = 0
 
     def only(self, wanted: Callable[[str], bool]) -> "_Version":
         loads, adopted = ({tag: at for tag, at in parts.items() if wanted(tag)} for parts in (self.loads, self.adopted))
@@ -46,17 +52,21 @@ class _Version:
 
 
 class StoredTable:
-    """A table at `path`. Partition columns belong to `schema` and become folders within each load.
+    """A table at `path`.
+
+    A `layout` is no part of the table, only a way to use it: further columns, with the expression for rows that
+    lack them. They become folders within the loads written through it, and a filter on them reads no others.
 
     The changing methods return False if their tag was committed before. Some take a `note`: a further
     column, such as what was done to each row, that is stored with the rows but is no part of the table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, layout: Mapping[str, Column] | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.schema = schema
-        self.partition_by = list(partition_by)
+        self.layout = dict(layout or {})
+        self.columns = schema.simpleString()
+        self.schema = no_rows(spark, schema).withColumns(self.layout).schema if layout else schema
 
     def create(self) -> "StoredTable":
         """Create the table empty, unless it exists. An existing table is checked and never altered."""
@@ -89,13 +99,12 @@ class StoredTable:
 
     def append(self, rows: DataFrame, tag: str) -> bool:
         """Add all of the rows or none."""
-        return self._change(tag, lambda old: {"loads": {**old.loads, tag: self._write(rows)}})
+        return self._change(tag, lambda old: {"loads": {**old.loads, tag: self._write(old, rows)}})
 
     def replace(self, rows: DataFrame, tag: str, note: str | None = None) -> bool:
         """Swap the table's content for the rows, which may derive from it."""
-        return self._change(
-            tag, lambda _: {"loads": {tag: self._write(rows, note)}, "adopted": {}, "retired_files": []}
-        )
+        emptied = {"adopted": {}, "retired": None, "n_retired": 0}
+        return self._change(tag, lambda old: {"loads": {tag: self._write(old, rows, note)}, **emptied})
 
     def rewrite(
         self,
@@ -107,35 +116,48 @@ class StoredTable:
         """Rewrite only the files that hold affected rows.
 
         `affected` filters the table's rows. `change` gets all rows of the files that hold one of
-        those, and returns what takes their place. Only the names of those files are collected.
+        those, and returns what takes their place. The names of the files stay in Spark; only one line
+        per load is collected.
         """
 
         def rewritten(old: _Version) -> dict:
             stored = self._scan(old, self.schema)
-            files = sorted(row[_FILE] for row in affected(stored).select(_FILE).distinct().collect())
-            load = self._write(change(stored.where(F.col(_FILE).isin(files)).drop(_FILE)), note)
-            loads, retired = self._retire(old, files)
-            return {"loads": {**loads, tag: load}, "retired_files": retired}
+            files = folders.materialise(affected(stored).select(_FILE).distinct(), "affected-files")
+            retired = files.withColumn("new", F.col(_FILE)).unionByName(self._retired(old), allowMissingColumns=True)
+            load_name = F.concat(F.lit("load="), F.substring_index(_FILE, "/", 1))
+            counts = retired.groupBy(load_name).agg(F.count("*"), F.min("new"), F.max("new")).collect()
+            by_load, ends = {row[0]: row[1] for row in counts}, [name for row in counts for name in row[2:] if name]
+
+            # Names begin with their load's version, so their range spares the scan all earlier loads.
+            in_range = stored.where(F.col(_FILE).between(min(ends, default=None), max(ends, default=None)))
+            held = in_range.join(broadcast_if_few(files, sum(by_load.values())), _FILE, "left_semi")
+            written = self._write(old, change(held.drop(_FILE)), note)
+
+            loads = {tag: load for tag, load in old.loads.items() if not self._is_spent(load, by_load.get(load[0]))}
+            spent = [load[0] for tag, load in old.loads.items() if tag not in loads]
+            n_retired = sum(count for name, count in by_load.items() if name not in spent)
+            if n_retired:
+                retired.where(~load_name.isin(spent)).select(_FILE).write.parquet(self._retired_list(written[0]))
+            listed_in = written[0] if n_retired else None
+            return {"loads": {**loads, tag: written}, "retired": listed_in, "n_retired": n_retired}
 
         return self._change(tag, rewritten)
 
     def adopt(self, source: str, tag: str) -> bool:
         """Count existing Parquet data among the table's rows without copying it. It must not change afterwards."""
-        if self.partition_by:
-            raise ValueError("a partitioned table cannot adopt files that are laid out otherwise")
         if not folders.exists(self.spark, source):
             raise MissingInput(f"there is nothing to adopt at {source}")
 
         def adopted(old: _Version) -> dict:
             rows = self.spark.read.parquet(source)
-            require_columns(rows, self.schema.names, source)
+            require_columns(rows.withColumns(self.layout), self.schema.names, source)
             return {"adopted": {**old.adopted, tag: [folders.qualified(self.spark, source), rows.schema.toDDL()]}}
 
         return self._change(tag, adopted)
 
     def unused_folders(self) -> list[str]:
         """The folders of failed writes and of replaced content, for a retention policy to expire."""
-        used = set(self._existing().loads.values())
+        used = {load[0] for load in self._existing().loads.values()}
         written = folders.names_matching(self.spark, f"{self._data}/*")
         return [f"{self._data}/{name}" for name in written if name not in used]
 
@@ -143,25 +165,27 @@ class StoredTable:
     def _data(self) -> str:
         return f"{self.path}/data"
 
-    def _retire(self, old: _Version, files: list[str]) -> tuple[dict[str, str], list[str]]:
-        """The loads and retired files once more files are retired. A load that is left without any is forgotten."""
-        loads, retired = dict(old.loads), old.retired_files + files
-        for tag, load in old.loads.items():
-            if any(f"/{load}/" in file for file in files):
-                elsewhere = [file for file in retired if f"/{load}/" not in file]
-                pattern = f"{self._data}/{load}/{'*/' * len(self.partition_by)}part-*"
-                if len(retired) - len(elsewhere) == folders.count_matching(self.spark, pattern):
-                    del loads[tag]
-                    retired = elsewhere
-        return loads, retired
+    def _retired_list(self, load: str) -> str:
+        return f"{self._data}/{load}/_retired/files"
+
+    def _retired(self, version: _Version) -> DataFrame:
+        names = StructType().add(_FILE, "string")
+        if version.retired is None:
+            return no_rows(self.spark, names)
+        return self.spark.read.schema(names).parquet(self._retired_list(version.retired))
+
+    def _is_spent(self, load: list[str], n_retired: int | None) -> bool:
+        """Whether all of a load's files are retired, so that it can be forgotten."""
+        pattern = f"{self._data}/{load[0]}/{'*=*/' * len(load[1:])}part-*"
+        return n_retired is not None and n_retired == folders.count_matching(self.spark, pattern)
 
     def _latest(self) -> _Version | None:
         file = folders.last_matching(self.spark, f"{self.path}/versions/*.json")
         if file is None:
             return None
         latest = _Version(**json.loads(folders.read_text(self.spark, file)))
-        if (latest.columns, latest.partition_by) != (self.schema.simpleString(), self.partition_by):
-            raise SchemaMismatch(f"{self.path} holds {latest.columns}, partitioned by {latest.partition_by}")
+        if latest.columns != self.columns:
+            raise SchemaMismatch(f"{self.path} holds {latest.columns}")
         return latest
 
     def _existing(self) -> _Version:
@@ -171,7 +195,7 @@ class StoredTable:
         return latest
 
     def _latest_or_created(self) -> _Version:
-        return self._latest() or self._commit(_Version(0, self.schema.simpleString(), self.partition_by))
+        return self._latest() or self._commit(_Version(0, self.columns))
 
     def _change(self, tag: str, prepare: Callable[[_Version], dict]) -> bool:
         old = self._latest_or_created()
@@ -186,24 +210,35 @@ class StoredTable:
             raise ConcurrentWrite(f"version {version.number} of {self.path} was written by someone else")
         return version
 
-    def _write(self, rows: DataFrame, note: str | None = None) -> str:
-        load = f"load=w{uuid.uuid4().hex}"
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({name: value for name, value in self.layout.items() if name not in rows.columns})
+
+    def _write(self, old: _Version, rows: DataFrame, note: str | None = None) -> list[str]:
+        load = f"load=v{old.number + 1:010d}-{uuid.uuid4().hex}"
         schema = StructType([*self.schema, rows.schema[note]]) if note else self.schema
-        rows = conform(rows, schema, f"the batch for {self.path}")
-        if self.partition_by:
-            # Few files per partition, while a hot partition is still split over many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self._data}/{load}")
-        return load
+        rows = conform(self._laid_out(rows), schema, f"the batch for {self.path}")
+        if self.layout:
+            # Few files per folder, while a hot one is still split over many tasks.
+            rows = rows.hint("rebalance", *self.layout)
+        rows.write.partitionBy(*self.layout).parquet(f"{self._data}/{load}")
+        return [load, *self.layout]
 
     def _scan(self, version: _Version, schema: StructType) -> DataFrame:
-        scans = [self.spark.read.schema(columns).parquet(path) for path, columns in version.adopted.values()]
-        if version.loads:
-            paths = (f"{self._data}/{load}" for load in version.loads.values())
-            scans.append(self.spark.read.schema(schema).option("basePath", self._data).parquet(*paths))
+        path = F.col("_metadata.file_path")
+        borrowed = (self.spark.read.schema(columns).parquet(at) for at, columns in version.adopted.values())
+        scans = [scan.withColumn(_FILE, path) for scan in borrowed]
+        plain = StructType([field for field in schema if field.name not in self.layout])
+        # The folders of loads in this layout are read as columns, and those of the others are ignored.
+        readings = {True: (schema, {"basePath": self._data}), False: (plain, {"recursiveFileLookup": True})}
+        for alike, (columns, option) in readings.items():
+            loads = [f"{self._data}/{name}" for name, *by in version.loads.values() if (by == [*self.layout]) == alike]
+            if loads:
+                scan = self.spark.read.schema(columns).options(**option).parquet(*loads)
+                scans.append(scan.withColumn(_FILE, F.substring_index(path, "/data/load=", -1)))
         with_file = StructType([*schema]).add(_FILE, "string")
         if not scans:
             return no_rows(self.spark, with_file)
-        parts = (conform(scan.withColumn(_FILE, F.col("_metadata.file_path")), with_file) for scan in scans)
-        rows = reduce(DataFrame.unionByName, parts)
-        return rows.where(~F.col(_FILE).isin(version.retired_files)) if version.retired_files else rows
+        rows = reduce(DataFrame.unionByName, (conform(self._laid_out(scan), with_file) for scan in scans))
+        if version.retired is None:
+            return rows
+        return rows.join(broadcast_if_few(self._retired(version), version.n_retired), _FILE, "left_anti")

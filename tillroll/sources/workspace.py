@@ -1,8 +1,8 @@
 """The folder in which a job keeps everything that it writes."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillroll.schemas import WAREHOUSE
@@ -12,12 +12,13 @@ from tillroll.sources.stored_table import StoredTable
 from tillroll.sources.tables import table_path
 
 HISTORY = "history"
+WAREHOUSE_TABLE = "customer_orders"
 
 
 class Workspace:
-    """A job's outputs under `folder`. Without one, the job gets a fresh folder in shared scratch space.
+    """A job's outputs under `folder`. Running a job again in it continues from what is stored there.
 
-    Running a job again in the same workspace continues from what is stored there.
+    Without a folder the job is a trial run: it gets a fresh one in shared scratch space, which expires with that.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
@@ -49,13 +50,13 @@ class Workspace:
         """The rows that one run set aside under a name, or those of all runs with their `run_tag`."""
         return self.read(f"rejects/{name}/run_tag={checked_tag(run_tag)}" if run_tag else f"rejects/{name}")
 
-    def table(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> StoredTable:
+    def table(self, name: str, schema: StructType, layout: Mapping[str, Column] | None = None) -> StoredTable:
         """The named stored table, created empty if it is absent."""
-        return StoredTable(self.spark, self.path(name), schema, partition_by).create()
+        return StoredTable(self.spark, self.path(name), schema, layout).create()
 
-    def warehouse(self, history_in: str | None = None) -> StoredTable:
+    def warehouse(self, history_in: str | None = None, layout: Mapping[str, Column] | None = None) -> StoredTable:
         """The nine-column target. Given a data folder, it starts with that folder's `customer_orders`."""
-        target = self.table("customer_orders", WAREHOUSE)
+        target = self.table(WAREHOUSE_TABLE, WAREHOUSE, layout)
         if history_in is not None:
             target.adopt(table_path(history_in, "customer_orders"), HISTORY)
         return target

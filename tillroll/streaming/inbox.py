@@ -1,45 +1,40 @@
 """Folders in which files arrive, and the running of a job over whatever has arrived since its last call."""
 
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillroll.schemas import ORDER_FIELDS, TEXT, schema_of
 from tillroll.sources import folders
-from tillroll.sources.csv_files import csv_read_options
+
+# A file counts however old its time stamp is.
+_EVERY_FILE = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
 
 
 @dataclass(frozen=True)
 class Inbox:
-    """A folder whose files, at any depth, have the declared schema. Files must appear whole and not change."""
+    """A folder whose Parquet files, at any depth, have the declared schema. They must appear whole and not change."""
 
     spark: SparkSession
     folder: str
     schema: StructType
-    format: str = "parquet"
-    options: dict[str, object] = field(default_factory=dict)
-
-    @classmethod
-    def of_order_csv(cls, spark: SparkSession, folder: str, **dialect) -> "Inbox":
-        """An inbox of CSV files with the usual order columns. A file with another header stops the stream."""
-        return cls(
-            spark, folder, schema_of(**dict.fromkeys(ORDER_FIELDS.names, TEXT)), "csv", csv_read_options(**dialect)
-        )
 
     def stream(self) -> DataFrame:
-        """The rows of the arriving files. A file counts however old its time stamp is."""
-        reader = self.spark.readStream.format(self.format).schema(self.schema)
-        return reader.options(recursiveFileLookup=True, maxFileAge="36500d", **self.options).load(self.folder)
+        """The rows of the arriving files."""
+        return self.spark.readStream.schema(self.schema).options(**_EVERY_FILE).parquet(self.folder)
 
     def deliver(self, rows: DataFrame, name: str) -> None:
         """Put rows in the inbox under a name, unless they were delivered under it before."""
         folder = f"{self.folder}/{name}"
         if not folders.exists(self.spark, f"{folder}/_SUCCESS"):
-            folders.replacing(
-                rows.select(*self.schema.names), folder
-            ).format(self.format).options(**self.options).save(folder)
+            folders.replacing(rows.select(*self.schema.names), folder).parquet(folder)
+
+
+def arriving_files(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
+    """A stream of the `path` of each file that arrives in a folder, at any depth. No content is read."""
+    listing = spark.readStream.schema("path string, modificationTime timestamp, length long, content binary")
+    return listing.options(**_EVERY_FILE, maxFilesPerTrigger=files_per_batch).load(folder, "binaryFile").select("path")
 
 
 def process_available(

@@ -1,5 +1,6 @@
 """The recurring load, and the top-ten report that follows it."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,10 +10,17 @@ from tillroll.operators.cleaning import check_orders
 from tillroll.operators.joins import warehouse_rows
 from tillroll.operators.spend import best_of
 from tillroll.plans.loading.daily import REPORT
+from tillroll.sources.csv_files import read_csv
 from tillroll.sources.database import DatabaseTable
 from tillroll.sources.stored_table import StoredTable
 from tillroll.sources.workspace import Workspace
-from tillroll.streaming.inbox import Inbox, process_available
+from tillroll.streaming.inbox import Inbox, arriving_files, process_available
+
+
+def _load(workspace: Workspace, orders: DataFrame, customers: DataFrame, target: StoredTable | DatabaseTable, tag: str):
+    checked = check_orders(orders)
+    workspace.set_aside("orders", tag, checked.bad)
+    target.append(warehouse_rows(checked.good, customers), tag)
 
 
 @dataclass(frozen=True)
@@ -30,9 +38,36 @@ class IncrementalLoad:
 
     def apply(self, batch: DataFrame, tag: str) -> None:
         """Load one batch of raw orders."""
-        checked = check_orders(batch)
-        self.workspace.set_aside("orders", tag, checked.bad)
-        self.target.append(warehouse_rows(checked.good, self.customers), tag)
+        _load(self.workspace, batch, self.customers, self.target, tag)
+
+
+@dataclass(frozen=True)
+class IncrementalCsvLoad:
+    """The same for CSV files that arrive whole in a `folder`.
+
+    The stream carries only their names. Each batch of files is read as a daily run reads them: in splits, and
+    by each file's own header. Broken records, and files without a required column, are set aside under
+    `orders_records`, and the load goes on.
+    """
+
+    workspace: Workspace
+    folder: str
+    customers: DataFrame
+    target: StoredTable | DatabaseTable
+    guess_dates: bool = False
+
+    def catch_up(self) -> None:
+        """Load the files that have arrived since the last call."""
+        files = arriving_files(self.workspace.spark, self.folder)
+        process_available(files, self.workspace.path("progress/csv_load"), self.apply)
+
+    def apply(self, files: DataFrame, tag: str) -> None:
+        """Load one batch of files, whose number the stream bounds."""
+        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in files.collect()]
+        if paths:
+            read = read_csv(self.workspace.spark, paths, "orders", self.guess_dates, strict=False)
+            self.workspace.set_aside("orders_records", tag, read.refused)
+            _load(self.workspace, read.rows, self.customers, self.target, tag)
 
 
 @dataclass(frozen=True)

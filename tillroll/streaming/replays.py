@@ -2,7 +2,7 @@
 
 A feed is delivered to an inbox in `arrivals` parts, in order of delivery day. After each part the job
 is started from its saved progress and stops again, as it would under a scheduler. In a workspace that
-was used before, only the days after those delivered then are added.
+was used before, only the rows whose `row_no` has not been delivered are added, whatever their day.
 """
 
 import math
@@ -44,24 +44,35 @@ class Replay:
 
     def run(self, catch_up: Callable[[], None], arrivals: int) -> None:
         """Deliver the feeds in up to `arrivals` parts of equally many days, calling `catch_up` after each."""
-        days = delivery_days(reduce(DataFrame.union, (rows.select("delivered_on") for rows in self.feeds)))
+        feeds = [_undelivered(inbox, feed) for inbox, feed in zip(self.inboxes, self.feeds, strict=True)]
+        days = delivery_days(reduce(DataFrame.union, (rows.select("delivered_on") for rows in feeds)))
         size = max(math.ceil(len(days) / arrivals), 1)
         for start in range(0, max(len(days), 1), size):
-            targets = zip(self.inboxes, self.feeds, strict=True)
+            targets = zip(self.inboxes, feeds, strict=True)
             part = days[start : start + size]
             side_by_side(self.workspace.spark, *(partial(_deliver, inbox, rows, part) for inbox, rows in targets))
             catch_up()
 
 
-def _deliver(inbox: Inbox, feed: DataFrame, days: list[date]) -> None:
-    """Deliver those of the days that lie after the inbox's last delivery, whose folder is named after its days."""
-    last_marker = folders.last_matching(inbox.spark, f"{inbox.folder}/*_to_*/_SUCCESS")
-    last_day = date.fromisoformat(last_marker.removesuffix("/_SUCCESS").rpartition("_to_")[2]) if last_marker else None
-    new = [day for day in days if last_day is None or day > last_day]
-    if new:
-        inbox.deliver(feed.where(F.col("delivered_on").between(new[0], new[-1])), f"{new[0]}_to_{new[-1]}")
-    elif last_day is None:
-        inbox.deliver(feed.limit(0), "nothing")
+def _deliveries(inbox: Inbox) -> list[str]:
+    """The names of the inbox's complete deliveries, and last that of the next one."""
+    count = folders.count_matching(inbox.spark, f"{inbox.folder}/delivery-*/_SUCCESS")
+    return [f"delivery-{number:06d}" for number in range(count + 1)]
+
+
+def _undelivered(inbox: Inbox, feed: DataFrame) -> DataFrame:
+    earlier = [f"{inbox.folder}/{name}" for name in _deliveries(inbox)[:-1]]
+    if not earlier:
+        return feed
+    delivered = inbox.spark.read.schema(inbox.schema).parquet(*earlier).select("row_no")
+    return folders.materialise(feed.join(delivered, "row_no", "left_anti"), "undelivered")
+
+
+def _deliver(inbox: Inbox, rows: DataFrame, days: list[date]) -> None:
+    """Deliver the rows of some days. Without any, a first delivery is made all the same, so that the folder exists."""
+    *earlier, name = _deliveries(inbox)
+    if days or not earlier:
+        inbox.deliver(rows.where(F.col("delivered_on").isin(days)), name)
 
 
 def incremental_load(

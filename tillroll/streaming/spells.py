@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import month_start
 from tillroll.functions.numbers import total
 from tillroll.operators.cleaning import check_orders
 from tillroll.operators.revenue import spend_by_customer_and_day
@@ -34,13 +35,15 @@ class BuyingSpells:
     """Keeps a table of spells, in which an order may extend or join spells however late it comes.
 
     A session window would need a watermark and so drop such orders. Here each batch is reduced to
-    customer days, and only the files that hold a spell within their reach are rewritten.
+    customer days, and only the files that hold a spell within their reach are rewritten. Spells
+    are stored by the month in which they end, so those of old months are left alone.
     """
 
     def __init__(self, workspace: Workspace, orders: Inbox):
         self.workspace = workspace
         self.orders = orders
         self.spells = workspace.table("buying_spells", SPELLS)
+        self._by_month = workspace.table("buying_spells", SPELLS, {"last_month": month_start(F.col("last_date"))})
 
     def catch_up(self) -> None:
         """Take in the files that have arrived since the last call."""
@@ -60,8 +63,8 @@ class BuyingSpells:
         within_reach = (F.col("customer_id") == F.col("buyer")) & F.col("day").between(
             F.date_sub("first_date", LONGEST_PAUSE_DAYS), F.date_add("last_date", LONGEST_PAUSE_DAYS)
         )
-        self.spells.rewrite(
+        self._by_month.rewrite(
             lambda stored: stored.join(new_days, within_reach, "left_semi"),
-            lambda rows: join_spells(rows.unionByName(arrived)),
+            lambda rows: join_spells(rows.drop("last_month").unionByName(arrived)),
             tag,
         )
