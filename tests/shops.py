@@ -244,4 +244,6 @@ def odd_shop(seed: int) -> dict[str, list[dict]]:
         "customer_orders": history + history[:60] + history[:20] + [{}],
         "customer_csv": records("customer_csv", any_customer),
         "order_csv": records("order_csv", lambda: any_order(3)),
+        "partner_csv": records("order_csv", lambda: any_order(5)),
+        "erasure_requests": [*history[:4] * 2, {}, {"customer_id": -9}],
     }

@@ -205,7 +205,8 @@ class TestCsvFiles:
             records = "".join(f"\n1,x,{on}" for on in dates)
             (tmp_path / name).write_text(f"customer_id,customer_name,signup_date{records}")
         dates = read_csv(spark, str(tmp_path), "customers", guess_dates=True).rows.select("signup_date").collect()
-        assert sorted(row[0] for row in dates) == ["2025-01-05", "2025-03-05", "2025-04-03", "2025-04-25", "soon"]
+        expected = ["2025-01-05", "2025-03-05", "2025-04-03", "2025-04-25", "soon (not in its file's format)"]
+        assert sorted(row[0] for row in dates) == expected
 
     def test_types_are_inferred_from_all_values(self, spark):
         text = spark.createDataFrame([("1", "1", "1"), (" 2", "NA", "x"), ("", "1.5", "2")], list("abc"))

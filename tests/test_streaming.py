@@ -18,8 +18,8 @@ from tillroll.sources.tables import read_table
 from tillroll.sources.workspace import Workspace
 from tillroll.streaming import replays
 from tillroll.streaming.corrections import CorrectedSpend
+from tillroll.streaming.csv_inbox import IncrementalCsvLoad
 from tillroll.streaming.inbox import Inbox
-from tillroll.streaming.load import IncrementalCsvLoad
 from tillroll.streaming.matching import LateCustomerMatch
 from tillroll.streaming.resends import ResendFilter
 from tillroll.streaming.revenue import DailyRevenue
@@ -125,7 +125,7 @@ def test_csv_files_load_once_and_a_call_without_news_adds_nothing(spark, shop, w
         job.catch_up()
         sizes.append(job.target.read().count())
     assert sizes == [1, 1, 2]
-    assert workspace.rejects("orders").count() == 2
+    assert workspace.rejects("order_records").count() == 2
 
 
 def test_reordered_and_broken_files_do_not_stop_the_load(spark, shop, workspace, tmp_path):
@@ -142,7 +142,7 @@ def test_reordered_and_broken_files_do_not_stop_the_load(spark, shop, workspace,
     job = IncrementalCsvLoad(workspace, str(tmp_path / "inbox"), good_customers(spark, shop()), workspace.warehouse())
     job.catch_up()
     assert bag(job.target.read().select("order_id", "order_amount")) == bag([(1, 6), (3, 1)])
-    refused = workspace.rejects("orders_records").collect()
+    refused = workspace.rejects("order_records").collect()
     reasons = {Path(row.file_name).name: row.reason for row in refused}
     assert reasons == {"south.csv": "malformed", "west.csv": "absent_column"}
 

@@ -11,10 +11,11 @@ from tillroll.operators.cleaning import check_customers
 from tillroll.operators.spend import top_customers
 from tillroll.operators.synthetic import default_word_lists
 from tillroll.plans.catalogue import all_jobs
-from tillroll.plans.exchange.databases import warehouse_in
+from tillroll.plans.exchange.databases import publish_period_report, warehouse_in
 from tillroll.plans.exchange.files import load_branch_records
 from tillroll.plans.loading.daily import REPORT, DailyRun, load_daily_files
 from tillroll.plans.samples.generators import write_input_files
+from tillroll.plans.upkeep.housekeeping import MOST_ROWS_PER_FILE, compact, erase
 from tillroll.schemas import WAREHOUSE
 from tillroll.session import session_builder
 from tillroll.sources.csv_files import read_csv
@@ -23,7 +24,7 @@ from tillroll.sources.record_files import read_records
 from tillroll.sources.stage import new_run_tag
 from tillroll.sources.stored_table import StoredTable
 from tillroll.sources.workspace import WAREHOUSE_TABLE, Workspace
-from tillroll.streaming.load import IncrementalCsvLoad
+from tillroll.streaming.csv_inbox import IncrementalCsvLoad
 
 
 def _target(workspace: Workspace, args: argparse.Namespace) -> StoredTable | DatabaseTable:
@@ -55,7 +56,7 @@ def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
     workspace = Workspace(spark, args.workspace)
     read, run_tag = read_csv(spark, args.customers, "customers", args.guess_dates), new_run_tag()
     customers = check_customers(read.rows)
-    workspace.set_aside("customers_records", run_tag, read.refused)
+    workspace.set_aside("customer_records", run_tag, read.refused)
     workspace.set_aside("customers", run_tag, customers.bad)
     IncrementalCsvLoad(workspace, args.inbox, customers.good, _target(workspace, args), args.guess_dates).catch_up()
 
@@ -69,6 +70,23 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     workspace.publish(REPORT, top_customers(target.read())).show(truncate=60)
 
 
+def _period_report(spark: SparkSession, args: argparse.Namespace) -> None:
+    publish_period_report(Database.from_settings(spark), args.table, args.report, args.first_day, args.last_day)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    compact(Workspace(spark, args.workspace).warehouse(), args.most_rows)
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    workspace = Workspace(spark, args.workspace)
+    erase(workspace, workspace.warehouse(), spark.read.parquet(args.requests))
+
+
+def _withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
+    Workspace(spark, args.workspace).warehouse().withdraw(args.run_tags)
+
+
 def _branches(spark: SparkSession, args: argparse.Namespace) -> None:
     workspace = Workspace(spark, args.workspace)
     records = read_records(spark, args.customers), read_records(spark, args.orders)
@@ -126,6 +144,20 @@ def _parser() -> argparse.ArgumentParser:
 
     command("report", _report, "report the best customers of an existing warehouse, without changing it", target)
 
+    period = command("period-report", _period_report, "rank a database table's customers in a period and the last")
+    period.add_argument("--table", required=True, help="in the database named by spark.tillroll.database.url")
+    period.add_argument("--report", required=True, help="table to publish, with or without a schema")
+    period.add_argument("--first-day", type=date.fromisoformat, required=True)
+    period.add_argument("--last-day", type=date.fromisoformat, required=True)
+
+    stored = argparse.ArgumentParser(add_help=False)
+    stored.add_argument("--workspace", required=True, help="folder that holds the Parquet warehouse")
+    compacting = command("compact", _compact, "merge the warehouse's loads into few files", stored)
+    compacting.add_argument("--most-rows", type=int, default=MOST_ROWS_PER_FILE, help="per file")
+    erasing = command("erase", _erase, "erase customers' names and signup dates for good", stored)
+    erasing.add_argument("--requests", required=True, help="Parquet table with a customer_id column")
+    command("withdraw", _withdraw, "take finished runs back", stored).add_argument("run_tags", nargs="+")
+
     branches = command("branches", _branches, "load CSV files whose columns differ from file to file", target)
     branches.add_argument("--customers", required=True, help="folder of CSV files")
     branches.add_argument("--orders", required=True, help="folder of CSV files")

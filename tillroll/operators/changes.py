@@ -59,7 +59,7 @@ def fill_in_customers(target: StoredTable, customers: DataFrame, tag: str) -> Da
     """
     unmatched = F.col("customer_name").isNull() & F.col("signup_date").isNull()
     current = current_customers(customers.select("row_no", "customer_id", "customer_name", "signup_date"))
-    details = materialise(current.where(~unmatched).drop("row_no"), "details")
+    details = materialise(target.screen(current).where(~unmatched).drop("row_no"), "details")
 
     def repairable(stored: DataFrame) -> DataFrame:
         return stored.where(unmatched).join(details, "customer_id", "left_semi")

@@ -13,7 +13,8 @@ from tillroll.functions.csv_fields import field_named, split_header, split_recor
 from tillroll.functions.numbers import is_number, parse_integer
 from tillroll.functions.text import is_missing, null_if_missing
 from tillroll.operators.cleaning import FAULTS, check_customers, check_orders
-from tillroll.schemas import CSV_RECORDS, FILE_COLUMNS, REQUIRED_COLUMNS
+from tillroll.operators.date_formats import in_prevailing_format
+from tillroll.schemas import CSV_RECORDS, DATE_COLUMNS, FILE_COLUMNS, REQUIRED_COLUMNS
 from tillroll.session import cached_expressions
 
 _CHECKS = {"customers": check_customers, "orders": check_orders}
@@ -112,11 +113,16 @@ def with_refusal(records: DataFrame, source: str) -> DataFrame:
     return split_records(records).withColumn("reason", refusal)
 
 
-def load_records(records: DataFrame, source: str) -> tuple[DataFrame, DataFrame]:
-    """The cleaned rows of a source's records, and the refused records, unchanged, with their `reason`."""
-    split = with_refusal(records, source)
-    fields = with_fields(split.where("reason IS NULL"), REQUIRED_COLUMNS[source])
-    checked = _CHECKS[source](fields.select(*CSV_RECORDS.names, *REQUIRED_COLUMNS[source]))
+def load_records(records: DataFrame, source: str, guess_dates: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The cleaned rows of a source's records, and the refused records, unchanged, with their `reason`.
+
+    With `guess_dates`, each file's dates are read in its own format; see `in_prevailing_format`.
+    """
+    split, columns = with_refusal(records, source), REQUIRED_COLUMNS[source]
+    fields = with_fields(split, columns).select(*CSV_RECORDS.names, "reason", *columns)
+    if guess_dates:
+        fields = in_prevailing_format(fields, DATE_COLUMNS[source])
+    checked = _CHECKS[source](fields.where("reason IS NULL").drop("reason"))
     faults = F.array_join(
         F.transform(FAULTS, lambda fault: F.concat_ws(": ", fault["column_name"], fault["reason"])), ", "
     )

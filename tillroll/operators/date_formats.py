@@ -20,7 +20,7 @@ _MONTHS = (
     "january", "february", "march", "april", "may", "june",
     "july", "august", "september", "october", "november", "december",
 )
-_MONTH_NUMBERS = {name[:length]: number for number, name in enumerate(_MONTHS, 1) for length in (3, 9)} | {"sept": 9}
+_MONTH_NUMBERS = {name[:length]: number for number, name in enumerate(_MONTHS, 1) for length in (3, 9)}
 _YEAR, _NUMBER, _NAME = f"({YEAR})", "([0-9]{1,2})", r"([A-Za-z]{3,9})\.?"
 _DAY = f"{_NUMBER}(?:st|nd|rd|th)?"
 
@@ -33,16 +33,31 @@ class _Format:
     pattern: str
     order: str
 
-    def read(self, text: Column) -> Column:
-        whole = rf"\A\s*{self.pattern}(?:{TIME_OF_DAY})?\s*\z"
+    def read(self, text: Column, exactly: bool = False) -> Column:
+        """The date. Unless read `exactly`, it may have spaces around it and a time after it."""
+        whole = rf"\A{self.pattern}\z" if exactly else rf"\A\s*{self.pattern}(?:{TIME_OF_DAY})?\s*\z"
         part = {letter: F.regexp_extract(text, whole, group) for group, letter in enumerate(self.order, 1)}
         if "N" in part:
-            numbers = F.map_from_arrays(F.lit(list(_MONTH_NUMBERS)), F.lit(list(_MONTH_NUMBERS.values())))
+            months = _MONTH_NUMBERS if exactly else _MONTH_NUMBERS | {"sept": 9}
+            numbers = F.map_from_arrays(F.lit(list(months)), F.lit(list(months.values())))
             part["M"] = F.try_element_at(numbers, F.lower(part["N"])).cast("string")
         dash = F.lit("-")
         return F.when(text.rlike(whole), F.concat(part["y"], dash, part["M"], dash, part["d"]).try_cast("date"))
 
 
+# The formats in which a load accepts a whole file, in order of preference.
+LOADED_FORMATS = (
+    _Format("yyyy-MM-dd", f"{_YEAR}-([0-9]{{2}})-([0-9]{{2}})(?:{TIME_OF_DAY})?", "yMd"),
+    _Format("yyyyMMdd", f"{_YEAR}([0-9]{{2}})([0-9]{{2}})", "yMd"),
+    _Format("M/d/yyyy", f"{_NUMBER}/{_NUMBER}/{_YEAR}", "Mdy"),
+    _Format("d/M/yyyy", f"{_NUMBER}/{_NUMBER}/{_YEAR}", "dMy"),
+    _Format("d.M.yyyy", rf"{_NUMBER}\.{_NUMBER}\.{_YEAR}", "dMy"),
+    _Format("yyyy/M/d", f"{_YEAR}/{_NUMBER}/{_NUMBER}", "yMd"),
+    _Format("d MMM yyyy", f"{_NUMBER} ([A-Za-z]+) {_YEAR}", "dNy"),
+    _Format("d-MMM-yyyy", f"{_NUMBER}-([A-Za-z]+)-{_YEAR}", "dNy"),
+    _Format("MMM d, yyyy", f"([A-Za-z]+) {_NUMBER}, {_YEAR}", "Ndy"),
+)
+
 # In order of preference, which decides ties.
 FORMATS = (
     _Format("yyyy-MM-dd", f"{_YEAR}-{_NUMBER}-{_NUMBER}", "yMd"),
@@ -104,3 +119,30 @@ def with_guessed_dates(rows: DataFrame, column: str, files: Sequence[str]) -> Da
         F.get(names, F.col("best.format")).alias("read_as"),
         F.col("best.date").alias("parsed_date"),
     )
+
+
+@cached_expressions
+def _exact_readings(column: str) -> list[Column]:
+    return [candidate.read(F.col(column), exactly=True) for candidate in LOADED_FORMATS]
+
+
+def in_prevailing_format(rows: DataFrame, column: str) -> DataFrame:
+    """Rewrite a text column year first, reading it in the one format that most values of its `file_name` fit.
+
+    A load must not guess twice, so a value in any other form is marked as a misfit, which makes its row bad.
+    Missing values must be null already. Each distinct text of a file casts its votes once.
+    """
+    readings = _exact_readings(column)
+    texts = rows.where(F.col(column).isNotNull()).groupBy("file_name", column).count()
+    support = (
+        texts.select("file_name", "count", F.posexplode(F.array(*readings)).alias("format", "date"))
+        .where("date IS NOT NULL")
+        .groupBy("file_name", "format")
+        .agg(F.sum("count").alias("votes"))
+    )
+    best = F.min(F.struct(-F.col("votes"), "format"))["format"]
+    formats = materialise(support.groupBy("file_name").agg(best.alias("_format")), "file-formats")
+    day = F.coalesce(*(F.when(F.col("_format") == number, reading) for number, reading in enumerate(readings)))
+    misfit = F.concat(column, F.lit(" (not in its file's format)"))
+    dated = rows.join(formats, "file_name", "left").withColumn(column, F.coalesce(day.cast("string"), misfit))
+    return dated.select(*rows.columns)

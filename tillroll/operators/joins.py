@@ -70,6 +70,13 @@ def warehouse_rows(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return with_customers(orders, customers).select(*WAREHOUSE.names)
 
 
+def without_erased(rows: DataFrame, erased_ids: DataFrame) -> DataFrame:
+    """The rows, with null name and signup date for the listed customers."""
+    marked = rows.join(erased_ids.withColumn("_erased", F.lit(True)), "customer_id", "left")
+    blanked = {name: F.when(F.isnull("_erased"), F.col(name)) for name in ("customer_name", "signup_date")}
+    return marked.withColumns(blanked).select(*rows.columns)
+
+
 def narrowed_to(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     """The stored rows whose key is among the incoming ones, and possibly others, found without a shuffle.
 

@@ -23,14 +23,16 @@ CUSTOMER_FIELDS = schema_of(customer_id=ID, customer_name=TEXT, email=TEXT, sign
 ORDER_FIELDS = schema_of(order_id=ID, customer_id=ID, order_date=TEXT, item=TEXT, quantity=TEXT, unit_price=TEXT)
 FILE_COLUMNS = {"customers": tuple(CUSTOMER_FIELDS.names), "orders": tuple(ORDER_FIELDS.names)}
 
-# The address never reaches the warehouse, so a file may lack it.
 DATE_COLUMNS = {"customers": "signup_date", "orders": "order_date"}
+
+# The address never reaches the warehouse, so a file may lack it.
 REQUIRED_COLUMNS = {source: tuple(c for c in columns if c != "email") for source, columns in FILE_COLUMNS.items()}
 
 CUSTOMER_FEED = StructType([*schema_of(row_no=ID), *CUSTOMER_FIELDS])
 CUSTOMER_SNAPSHOTS = StructType([*schema_of(row_no=ID, delivered_on=DAY), *CUSTOMER_FIELDS])
 ORDER_FEED = StructType([*schema_of(row_no=ID, delivered_on=DAY), *ORDER_FIELDS])
 CSV_RECORDS = schema_of(row_no=ID, file_name=TEXT, header=TEXT, record=TEXT)
+ERASURE_REQUESTS = schema_of(row_no=ID, requested_on=DAY, customer_id=ID)
 WORD_LISTS = schema_of(word_no=ID, kind=TEXT, word=TEXT)
 
 WAREHOUSE = schema_of(
@@ -53,5 +55,7 @@ TABLES = {
     "customer_orders": WAREHOUSE,
     "customer_csv": CSV_RECORDS,
     "order_csv": CSV_RECORDS,
+    "partner_csv": CSV_RECORDS,
+    "erasure_requests": ERASURE_REQUESTS,
     "word_lists": WORD_LISTS,
 }

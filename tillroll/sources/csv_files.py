@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from tillroll.errors import MissingColumns, MissingInput
 from tillroll.functions.csv_fields import split_header
-from tillroll.functions.dates import date_text
 from tillroll.operators.csv_records import absent_columns, with_fields, with_refusal
-from tillroll.operators.date_formats import with_guessed_dates
+from tillroll.operators.date_formats import in_prevailing_format
 from tillroll.schemas import CSV_RECORDS, DATE_COLUMNS, FILE_COLUMNS
 from tillroll.sources import folders
 from tillroll.sources.record_files import read_headers_and_records
@@ -49,7 +48,7 @@ def read_written_csv(spark: SparkSession, folder: str) -> DataFrame:
     return reader.option("charToEscapeQuoteEscaping", '"').csv(folder)
 
 
-def _require_headers(headers: DataFrame, source: str, path: str | list[str]) -> None:
+def _require_headers(headers: DataFrame, source: str, path: str) -> None:
     absent = absent_columns(split_header(F.col("header")), source)
     worst = headers.agg(F.max(F.struct(F.size(absent), "file_name", absent.alias("absent")))).first()[0]
     if worst is None:
@@ -58,27 +57,18 @@ def _require_headers(headers: DataFrame, source: str, path: str | list[str]) ->
         raise MissingColumns(f"{worst.file_name} lacks {', '.join(worst.absent)}")
 
 
-def _with_iso_dates(rows: DataFrame, column: str) -> DataFrame:
-    guessed = with_guessed_dates(rows, column, ["file_name"])
-    return guessed.withColumn(column, F.coalesce(date_text(F.col("parsed_date")), column))
-
-
-def read_csv(
-    spark: SparkSession, path: str | list[str], source: str, guess_dates: bool = False, strict: bool = True
-) -> CsvRows:
+def read_csv(spark: SparkSession, path: str, source: str, guess_dates: bool = False) -> CsvRows:
     """Files of 'customers' or 'orders', each bound to that source's columns by the names in its own header.
 
     Short records are padded with nulls and blank ones skipped. Overlong records and those with a stray quote
-    are refused as 'malformed'. A file without a required column fails the read if it is `strict`, and has its
-    records refused otherwise. With `guess_dates`, dates are read in each file's own format and rewritten
-    year first; one that no format reads stays as it is.
+    are refused as 'malformed'. An absent file or required column fails the read. With `guess_dates`, each
+    file's dates are read in its own format; see `in_prevailing_format`.
     """
     headers, records = read_headers_and_records(spark, path)
-    if strict:
-        _require_headers(headers, source, path)
+    _require_headers(headers, source, path)
     judged = with_refusal(records, source)
     rows = with_fields(judged.where("reason IS NULL"), FILE_COLUMNS[source]).select("file_name", *FILE_COLUMNS[source])
     if guess_dates:
-        rows = _with_iso_dates(rows, DATE_COLUMNS[source])
+        rows = in_prevailing_format(rows, DATE_COLUMNS[source])
     refused = judged.where("reason <> 'blank'").select(*CSV_RECORDS.names, "reason")
-    return CsvRows(rows.select(*FILE_COLUMNS[source]), refused)
+    return CsvRows(rows.drop("file_name"), refused)

@@ -206,6 +206,15 @@ class DatabaseTable:
         """
         if self.holds(tag):
             return False
+        self._insert(rows, first=f"INSERT INTO {self._ledger} VALUES ('{tag}')")
+        return True
+
+    def replace(self, rows: DataFrame) -> None:
+        """Swap all rows of the table for these in one transaction, creating it if it is absent."""
+        self.database.create_table(self.name, self.schema)
+        self._insert(rows, first=f"DELETE FROM {self.name}")
+
+    def _insert(self, rows: DataFrame, first: str) -> None:
         database = self.database
         batch = folders.materialise(conform(rows, self.schema, f"the batch for {self.name}"), "database-batch")
         expected = batch.count()
@@ -215,9 +224,9 @@ class DatabaseTable:
                 self._fill(work, batch)
                 if database.count(work) == expected:
                     with database.transaction() as statement:
-                        statement.executeUpdate(f"INSERT INTO {self._ledger} VALUES ('{tag}')")
+                        statement.executeUpdate(first)
                         statement.executeUpdate(f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {work}")
-                    return True
+                    return
         raise IncompleteLoad(f"{self.name} did not receive exactly {expected} rows in {_LOAD_ATTEMPTS} attempts")
 
     @property

@@ -8,14 +8,14 @@ change is written to a folder of its own, and becomes visible when one small ver
 
 A failed write leaves a folder that no version lists. Each change carries a tag, and a tag that the
 table already holds is skipped, which makes restarts and replayed stream batches harmless. A table
-takes one writer at a time; readers keep the version they opened, since no data file is ever deleted.
+takes one writer at a time; readers keep the version they opened until its files are removed.
 All names are relative, so a copy of the folder is the same table.
 """
 
 import dataclasses
 import json
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +28,7 @@ from tillroll.operators.joins import broadcast_if_few
 from tillroll.sources import folders
 
 _FILE = "stored_in"
+_EMPTIED = {"adopted": {}, "retired": None, "n_retired": 0, "intact": []}
 
 
 @dataclasses.dataclass(frozen=True)
@@ -35,7 +36,8 @@ class _Version:
     """What a table holds.
 
     By tag, `loads` names its own folders with their layout columns, and `adopted` borrowed ones with their
-    schema. `retired` is the load that keeps the Parquet list of the files that no longer count.
+    schema. `retired` is the load that keeps the Parquet list of the files that no longer count, and
+    `intact` has the tags of the appends whose rows still lie apart, as they were written.
     """
 
     number: int
@@ -45,6 +47,7 @@ class _Version:
     adopted: dict[str, list[str]] = dataclasses.field(default_factory=dict)
     retired: str | None = None
     n_retired: int = 0
+    intact: list[str] = dataclasses.field(default_factory=list)
 
     def only(self, wanted: Callable[[str], bool]) -> "_Version":
         loads, adopted = ({tag: at for tag, at in parts.items() if wanted(tag)} for parts in (self.loads, self.adopted))
@@ -56,15 +59,25 @@ class StoredTable:
 
     A `layout` is no part of the table, only a way to use it: further columns, with the expression for rows that
     lack them. They become folders within the loads written through it, and a filter on them reads no others.
+    All rows pass through `screen` before they are written.
 
     The changing methods return False if their tag was committed before. Some take a `note`: a further
     column, such as what was done to each row, that is stored with the rows but is no part of the table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, layout: Mapping[str, Column] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        layout: Mapping[str, Column] | None = None,
+        screen: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.layout = dict(layout or {})
+        self.screen = screen
+        self._own_loads: set[str] = set()
         self.columns = schema.simpleString()
         self.schema = no_rows(spark, schema).withColumns(self.layout).schema if layout else schema
 
@@ -97,14 +110,75 @@ class StoredTable:
         own = self._scan(version.only(lambda label: label == tag), StructType([*self.schema, rest.schema[name]]))
         return rest.unionByName(own if written is None else own.withColumn(name, written)).drop(_FILE)
 
+    def laid_out(self, layout: Mapping[str, Column]) -> "StoredTable":
+        """The same table, used through another layout."""
+        own = StructType([field for field in self.schema if field.name not in self.layout])
+        table = StoredTable(self.spark, self.path, own, layout, self.screen)
+        table._own_loads = self._own_loads
+        return table
+
+    def read_with_files(self, name: str) -> DataFrame:
+        """The current rows with a further column `name` that tells their file."""
+        return self._scan(self._existing(), self.schema).withColumnRenamed(_FILE, name)
+
     def append(self, rows: DataFrame, tag: str) -> bool:
         """Add all of the rows or none."""
-        return self._change(tag, lambda old: {"loads": {**old.loads, tag: self._write(old, rows)}})
+        return self._change(
+            tag, lambda old: {"loads": {**old.loads, tag: self._write(old, rows)}, "intact": [*old.intact, tag]}
+        )
+
+    def append_runs(self, rows: DataFrame, tag: Column, tags: Sequence[str]) -> None:
+        """Append the rows of each of `tags` that the table lacks as a load of its own, in one pass and one commit."""
+        old = self._latest_or_created()
+        loads = {new: self._new_load(old) for new in tags if new not in old.tags}
+        if not loads:
+            return
+        names = F.map_from_arrays(F.lit(list(loads)), F.lit([load.removeprefix("load=") for load in loads.values()]))
+        named = rows.withColumn("load", F.try_element_at(names, tag)).where("load IS NOT NULL")
+        fitted = conform(self._laid_out(self.screen(named)), StructType([*self.schema]).add("load", "string"))
+        fitted.hint("rebalance", "load", *self.layout).write.parquet(self._data, "append", ["load", *self.layout])
+        for load in loads.values():
+            folders.make_folder(self.spark, f"{self._data}/{load}")
+        added = {new: [load, *self.layout] for new, load in loads.items()}
+        self._follow(old, tags=[*old.tags, *loads], intact=[*old.intact, *loads], loads=old.loads | added)
+
+    def withdraw(self, tags: Sequence[str]) -> None:
+        """Take appends back, all or none, by dropping their loads; no row is read. Their tags are free again.
+
+        Unknown tags change nothing. An append whose rows have since been rewritten among others is refused.
+        """
+        old = self._existing()
+        known = set(tags) & set(old.tags)
+        if mixed := sorted(known - set(old.intact)):
+            raise ValueError(f"the rows of {', '.join(mixed)} no longer lie apart in {self.path}")
+        if known:
+            left, intact = ([tag for tag in listed if tag not in known] for listed in (old.tags, old.intact))
+            self._follow(old.only(lambda tag: tag not in known), tags=left, intact=intact)
 
     def replace(self, rows: DataFrame, tag: str, note: str | None = None) -> bool:
         """Swap the table's content for the rows, which may derive from it."""
-        emptied = {"adopted": {}, "retired": None, "n_retired": 0}
-        return self._change(tag, lambda old: {"loads": {tag: self._write(old, rows, note)}, **emptied})
+        return self._change(tag, lambda old: {"loads": {tag: self._write(old, rows, note)}, **_EMPTIED})
+
+    def compact(self, most_rows: int) -> bool:
+        """Rewrite the table into the folders of its layout, in few files of at most `most_rows` each.
+
+        False if nothing else has changed since it was last compacted so. The layout must have few values.
+        """
+
+        def compacted(old: _Version) -> dict:
+            rows, load, folder = self.read(), self._new_load(old), F.struct(*self.layout).alias("_folder")
+            sizes = rows.groupBy(folder).agg(F.ceil(F.count("*") / most_rows).alias("_files"))
+            sizes = folders.materialise(sizes, "folder-sizes")
+            files = sum(row["_files"] for row in sizes.collect())
+            piece = F.pmod(F.xxhash64(*self.schema.names), "_files")
+            dealt = rows.select("*", folder).join(F.broadcast(sizes), "_folder")
+            writer = dealt.repartition(max(files, 1), "_folder", piece).select(*self.schema.names).write
+            writer.option("maxRecordsPerFile", most_rows).parquet(f"{self._data}/{load}", partitionBy=[*self.layout])
+            return {"loads": {tag: [load, *self.layout]}, **_EMPTIED}
+
+        latest, kind = self._existing(), f"compacted-{most_rows}-{'-'.join(self.layout)}-"
+        tag = f"{kind}{latest.number + 1}"
+        return f"{kind}{latest.number}" not in latest.tags and self._change(tag, compacted)
 
     def rewrite(
         self,
@@ -138,8 +212,12 @@ class StoredTable:
             n_retired = sum(count for name, count in by_load.items() if name not in spent)
             if n_retired:
                 retired.where(~load_name.isin(spent)).select(_FILE).write.parquet(self._retired_list(written[0]))
-            listed_in = written[0] if n_retired else None
-            return {"loads": {**loads, tag: written}, "retired": listed_in, "n_retired": n_retired}
+            return {
+                "loads": {**loads, tag: written},
+                "retired": written[0] if n_retired else None,
+                "n_retired": n_retired,
+                "intact": [tag for tag in old.intact if old.loads[tag][0] not in by_load],
+            }
 
         return self._change(tag, rewritten)
 
@@ -158,9 +236,17 @@ class StoredTable:
     def unused_folders(self) -> list[str]:
         """The folders of failed writes and of replaced content, for a retention policy to expire."""
         used = {load[0] for load in self._existing().loads.values()}
-        written = folders.names_matching(self.spark, f"{self._data}/*")
+        written = folders.names_matching(self.spark, f"{self._data}/load=*")
         return [f"{self._data}/{name}" for name in written if name not in used]
 
+    def remove_replaced(self) -> list[str]:
+        """Remove the unused folders that this very object has written, and return the other unused ones."""
+        unused = set(self.unused_folders())
+        for folder in (f"{self._data}/{load}" for load in self._own_loads):
+            if folder in unused:
+                folders.remove_own_folder(self.spark, folder)
+        return self.unused_folders()
+
     @property
     def _data(self) -> str:
         return f"{self.path}/data"
@@ -201,9 +287,12 @@ class StoredTable:
         old = self._latest_or_created()
         if tag in old.tags:
             return False
-        self._commit(dataclasses.replace(old, number=old.number + 1, tags=[*old.tags, tag], **prepare(old)))
+        self._follow(old, tags=[*old.tags, tag], **prepare(old))
         return True
 
+    def _follow(self, old: _Version, **changes) -> None:
+        self._commit(dataclasses.replace(old, number=old.number + 1, **changes))
+
     def _commit(self, version: _Version) -> _Version:
         file = f"{self.path}/versions/{version.number:010d}.json"
         if not folders.publish_text(self.spark, file, json.dumps(dataclasses.asdict(version))):
@@ -213,10 +302,15 @@ class StoredTable:
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({name: value for name, value in self.layout.items() if name not in rows.columns})
 
-    def _write(self, old: _Version, rows: DataFrame, note: str | None = None) -> list[str]:
+    def _new_load(self, old: _Version) -> str:
         load = f"load=v{old.number + 1:010d}-{uuid.uuid4().hex}"
+        self._own_loads.add(load)
+        return load
+
+    def _write(self, old: _Version, rows: DataFrame, note: str | None = None) -> list[str]:
+        load = self._new_load(old)
         schema = StructType([*self.schema, rows.schema[note]]) if note else self.schema
-        rows = conform(self._laid_out(rows), schema, f"the batch for {self.path}")
+        rows = conform(self._laid_out(self.screen(rows)), schema, f"the batch for {self.path}")
         if self.layout:
             # Few files per folder, while a hot one is still split over many tasks.
             rows = rows.hint("rebalance", *self.layout)

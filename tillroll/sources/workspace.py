@@ -5,7 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillroll.schemas import WAREHOUSE
+from tillroll.operators.joins import without_erased
+from tillroll.schemas import ID, WAREHOUSE, schema_of
 from tillroll.sources import folders
 from tillroll.sources.stage import Stage, checked_tag
 from tillroll.sources.stored_table import StoredTable
@@ -13,6 +14,7 @@ from tillroll.sources.tables import table_path
 
 HISTORY = "history"
 WAREHOUSE_TABLE = "customer_orders"
+_ERASED = "erased_customers"
 
 
 class Workspace:
@@ -55,12 +57,24 @@ class Workspace:
         return StoredTable(self.spark, self.path(name), schema, layout).create()
 
     def warehouse(self, history_in: str | None = None, layout: Mapping[str, Column] | None = None) -> StoredTable:
-        """The nine-column target. Given a data folder, it starts with that folder's `customer_orders`."""
-        target = self.table(WAREHOUSE_TABLE, WAREHOUSE, layout)
+        """The nine-column target. Given a data folder, it starts with that folder's `customer_orders`.
+
+        Whatever is written to it loses the names and signup dates of the customers who have been erased.
+        """
+        target = StoredTable(self.spark, self.path(WAREHOUSE_TABLE), WAREHOUSE, layout, self._without_erased).create()
         if history_in is not None:
             target.adopt(table_path(history_in, "customer_orders"), HISTORY)
         return target
 
+    def erased_customers(self) -> StoredTable:
+        """The ids of the customers who have asked to be erased, each once."""
+        return self.table(_ERASED, schema_of(customer_id=ID))
+
+    def _without_erased(self, rows: DataFrame) -> DataFrame:
+        if not folders.exists(self.spark, self.path(_ERASED)):
+            return rows
+        return without_erased(rows, self.erased_customers().read())
+
     def stage(self) -> Stage:
         """The staging area."""
         return Stage(self.spark, self.path("stage"))

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillroll.operators.joins import look_up
 from tillroll.sources import folders
 
 # A file counts however old its time stamp is.
@@ -30,6 +31,25 @@ class Inbox:
         if not folders.exists(self.spark, f"{folder}/_SUCCESS"):
             folders.replacing(rows.select(*self.schema.names), folder).parquet(folder)
 
+    def deliveries(self) -> list[str]:
+        """The names of the complete deliveries that `deliver_next` has made."""
+        return folders.names_matching(self.spark, f"{self.folder}/delivery-*")[: self._count_deliveries()]
+
+    def deliver_next(self, rows: DataFrame) -> None:
+        """Put rows in the inbox as its next numbered delivery, in place of any that was cut short."""
+        self.deliver(rows, f"delivery-{self._count_deliveries():06d}")
+
+    def undelivered(self, rows: DataFrame, key: str) -> DataFrame:
+        """The rows whose key is in none of the numbered deliveries."""
+        earlier = [f"{self.folder}/{name}" for name in self.deliveries()]
+        if not earlier:
+            return rows
+        delivered = self.spark.read.schema(self.schema).parquet(*earlier).select(key).distinct()
+        return folders.materialise(look_up(rows, delivered, key, "left_anti"), "undelivered")
+
+    def _count_deliveries(self) -> int:
+        return folders.count_matching(self.spark, f"{self.folder}/delivery-*/_SUCCESS")
+
 
 def arriving_files(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
     """A stream of the `path` of each file that arrives in a folder, at any depth. No content is read."""

@@ -19,7 +19,6 @@ from tillroll.plans.feeds import good_customers
 from tillroll.plans.upkeep.warehouse import opening_totals
 from tillroll.schemas import TABLES
 from tillroll.session import side_by_side
-from tillroll.sources import folders
 from tillroll.sources.stage import new_run_tag
 from tillroll.sources.tables import read_history, read_table
 from tillroll.sources.workspace import Workspace
@@ -44,7 +43,7 @@ class Replay:
 
     def run(self, catch_up: Callable[[], None], arrivals: int) -> None:
         """Deliver the feeds in up to `arrivals` parts of equally many days, calling `catch_up` after each."""
-        feeds = [_undelivered(inbox, feed) for inbox, feed in zip(self.inboxes, self.feeds, strict=True)]
+        feeds = [inbox.undelivered(feed, "row_no") for inbox, feed in zip(self.inboxes, self.feeds, strict=True)]
         days = delivery_days(reduce(DataFrame.union, (rows.select("delivered_on") for rows in feeds)))
         size = max(math.ceil(len(days) / arrivals), 1)
         for start in range(0, max(len(days), 1), size):
@@ -54,25 +53,10 @@ class Replay:
             catch_up()
 
 
-def _deliveries(inbox: Inbox) -> list[str]:
-    """The names of the inbox's complete deliveries, and last that of the next one."""
-    count = folders.count_matching(inbox.spark, f"{inbox.folder}/delivery-*/_SUCCESS")
-    return [f"delivery-{number:06d}" for number in range(count + 1)]
-
-
-def _undelivered(inbox: Inbox, feed: DataFrame) -> DataFrame:
-    earlier = [f"{inbox.folder}/{name}" for name in _deliveries(inbox)[:-1]]
-    if not earlier:
-        return feed
-    delivered = inbox.spark.read.schema(inbox.schema).parquet(*earlier).select("row_no")
-    return folders.materialise(feed.join(delivered, "row_no", "left_anti"), "undelivered")
-
-
 def _deliver(inbox: Inbox, rows: DataFrame, days: list[date]) -> None:
     """Deliver the rows of some days. Without any, a first delivery is made all the same, so that the folder exists."""
-    *earlier, name = _deliveries(inbox)
-    if days or not earlier:
-        inbox.deliver(rows.where(F.col("delivered_on").isin(days)), name)
+    if days or not inbox.deliveries():
+        inbox.deliver_next(rows.where(F.col("delivered_on").isin(days)))
 
 
 def incremental_load(

@@ -43,7 +43,7 @@ class BuyingSpells:
         self.workspace = workspace
         self.orders = orders
         self.spells = workspace.table("buying_spells", SPELLS)
-        self._by_month = workspace.table("buying_spells", SPELLS, {"last_month": month_start(F.col("last_date"))})
+        self._by_month = self.spells.laid_out({"last_month": month_start(F.col("last_date"))})
 
     def catch_up(self) -> None:
         """Take in the files that have arrived since the last call."""
