@@ -6,6 +6,7 @@ in both are one document and get one result. Of two documents the earlier has th
 
 import pickle
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillroll.operators.joins import look_up
-from tillroll.sources.folders import materialise
+from tillroll.sources.folders import remove_own_folder, scratch_folder
 
 KEY = ("doc_id", "text_hash")
 KEY_SCHEMA = "doc_id long, text_hash long"
@@ -25,6 +26,8 @@ KEY_SCHEMA = "doc_id long, text_hash long"
 # Array code takes some tens of times its input in memory, so it gets this much text at a time.
 SLICE_BYTES = 2**22
 
+Step = Callable[[DataFrame, str], DataFrame]
+
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -65,15 +68,30 @@ def without(documents: DataFrame, keys: DataFrame) -> DataFrame:
     return with_findings(documents, keys.select(*KEY), "left_anti")
 
 
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Rows as written to the shared checkpoint folder. Spark frees the shuffle files that led to them at once."""
+def _stored_in(rows: DataFrame, folder: str) -> DataFrame:
     settings = rows.sparkSession.conf
     before = settings.get(_DROP_SHUFFLE_FILES)
     settings.set(_DROP_SHUFFLE_FILES, "true")
     try:
-        return materialise(rows, purpose)
+        rows.write.parquet(folder)
     finally:
         settings.set(_DROP_SHUFFLE_FILES, before)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Rows as written to the shared checkpoint folder. Spark frees the shuffle files that led to them at once."""
+    return _stored_in(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def working_space(spark: SparkSession, purpose: str) -> Iterator[Step]:
+    """A function like `stored`, for steps that are read only within the block. Their folder is removed on leaving."""
+    folder = scratch_folder(spark, purpose)
+    try:
+        yield lambda rows, name: _stored_in(rows, f"{folder}/{name}")
+    finally:
+        remove_own_folder(spark, folder)
 
 
 class _WithItsCode:

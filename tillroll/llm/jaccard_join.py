@@ -23,7 +23,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.frames import KEY, arrow_schema, map_slices, only, place, stored, valid_text, with_findings
+from tillroll.llm.frames import (
+    KEY,
+    Step,
+    arrow_schema,
+    map_slices,
+    only,
+    place,
+    stored,
+    valid_text,
+    with_findings,
+    working_space,
+)
 from tillroll.llm.shingle_sets import as_set_column, distinct_sets, outline_sets, shingle_sets
 from tillroll.llm.text_arrays import offsets_of, row_sums
 from tillroll.operators.joins import look_up
@@ -194,6 +205,19 @@ def _group_links(groups: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _first_of_class(documents: DataFrame, sets: DataFrame, width: int, percent: int, step: Step) -> DataFrame:
+    """For each `set_id`, the place of the `first` document of its component."""
+    ranked = step(_ranked_sets(step(_whole_sets(documents, sets, width), "whole-sets"), percent), "ranked-sets")
+    pivot_links = step(_pivot_links(ranked, percent), "pivot-links")
+    groups = step(_groups(ranked, pivot_links), "groups")
+    links = pivot_links.selectExpr("set_id AS a", "pivot.set_id AS b").unionByName(_group_links(groups, percent))
+
+    labelled = sets.join(connected_components(links).withColumnRenamed("node", "set_id"), "set_id", "left")
+    labelled = step(labelled.select("set_id", *KEY, F.coalesce("component", "set_id").alias("component")), "labels")
+    firsts = labelled.groupBy("component").agg(F.min(place()).alias("first"))
+    return look_up(labelled, firsts, "component", "inner").select("set_id", "first")
+
+
 def near_duplicate_classes(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """For each row its key, `n_shingles`, its `component_id`, and whether it `is_first` of its component.
 
@@ -207,21 +231,14 @@ def near_duplicate_classes(documents: DataFrame, width: int = 5, percent: int =
     """
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("the width must be positive and the similarity between 1 and 100 percent")
-    outlines = stored(outline_sets(documents, width, percent), "outlines")
-    sets = stored(distinct_sets(outlines), "sets")
-    ranked = stored(_ranked_sets(stored(_whole_sets(documents, sets, width), "whole-sets"), percent), "ranked-sets")
-    pivot_links = stored(_pivot_links(ranked, percent), "pivot-links")
-    groups = stored(_groups(ranked, pivot_links), "groups")
-    links = pivot_links.selectExpr("set_id AS a", "pivot.set_id AS b").unionByName(_group_links(groups, percent))
-
-    labelled = sets.join(connected_components(links).withColumnRenamed("node", "set_id"), "set_id", "left")
-    labelled = stored(labelled.select("set_id", *KEY, F.coalesce("component", "set_id").alias("component")), "classes")
-    firsts = labelled.groupBy("component").agg(F.min(place()).alias("first"))
-    classes = look_up(labelled, firsts, "component", "inner").select("set_id", "first")
-    first = F.coalesce("first", place())
-    return look_up(outlines, classes, "set_id").select(
-        *KEY, "n_shingles", first["doc_id"].alias("component_id"), (first == place()).alias("is_first")
-    )
+    with working_space(documents.sparkSession, "jaccard-join") as step:
+        outlines = step(outline_sets(documents, width, percent), "outlines")
+        firsts = _first_of_class(documents, step(distinct_sets(outlines), "sets"), width, percent, step)
+        first = F.coalesce("first", place())
+        classes = look_up(outlines, firsts, "set_id").select(
+            *KEY, "n_shingles", first["doc_id"].alias("component_id"), (first == place()).alias("is_first")
+        )
+        return stored(classes, "classes")
 
 
 def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

@@ -21,7 +21,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.edit_distance import within_edits
-from tillroll.llm.frames import KEY, KEY_SCHEMA, arrow_schema, place, stored, texts_of, valid_text, with_findings
+from tillroll.llm.frames import (
+    KEY,
+    KEY_SCHEMA,
+    Step,
+    arrow_schema,
+    place,
+    stored,
+    texts_of,
+    valid_text,
+    with_findings,
+    working_space,
+)
 from tillroll.operators.joins import look_up
 
 LINES_PER_BLOCK = 500
@@ -75,7 +86,7 @@ def _lines(documents: DataFrame, edits: int, shortest: int) -> DataFrame:
     return lines.select(*_LINE, F.unhex(F.md5("line")).alias("digest"), F.array_distinct(keys).alias("keys"))
 
 
-def _sharing_keys(distinct: DataFrame, edits: int) -> DataFrame:
+def _sharing_keys(distinct: DataFrame, edits: int, step: Step) -> DataFrame:
     """The lines under each key that has an indexed line and another line, with the number of the key's `blocks`."""
     entries = distinct.select(*_LINE, F.posexplode("keys").alias("rank", "key"))
     shared = (
@@ -84,7 +95,7 @@ def _sharing_keys(distinct: DataFrame, edits: int) -> DataFrame:
         .where((F.col("lines") > 1) & (F.col("rank") <= edits))
         .select("key", F.ceil(F.col("lines") / LINES_PER_BLOCK).cast("int").alias("blocks"))
     )
-    return entries.drop("rank").join(stored(shared, "shared-keys"), "key")
+    return entries.drop("rank").join(step(shared, "shared-keys"), "key")
 
 
 def _tiles(documents: DataFrame, entries: DataFrame) -> DataFrame:
@@ -140,14 +151,16 @@ def repeated_lines(documents: DataFrame, edits: int = 2, shortest: int = 16) ->
     """
     if edits < 0 or shortest <= 2 * edits:
         raise ValueError("the shortest line must have more than twice as many characters as there are edits")
-    lines = stored(_lines(documents, edits, shortest), "lines")
-    firsts = lines.groupBy("digest").agg(F.min(place("line_no", "keys")).alias("first"), F.count("*").alias("copies"))
-    distinct = stored(firsts.select("digest", "copies", "first.*"), "distinct-lines")
+    with working_space(documents.sparkSession, "line-dedup") as step:
+        lines = step(_lines(documents, edits, shortest), "lines")
+        firsts = lines.groupBy("digest").agg(F.min(place("line_no", "keys")).alias("first"), F.count("*").alias("n"))
+        distinct = step(firsts.select("digest", "n", "first.*"), "distinct-lines")
 
-    copied = distinct.where("copies > 1").select("digest", place("line_no").alias("first"))
-    exact = look_up(lines, copied, "digest", "inner").where(place("line_no") != F.col("first")).select(*_LINE)
-    near = _near_repeats(_tiles(documents, stored(_sharing_keys(distinct, edits), "entries")), edits)
-    return exact.unionByName(near).groupBy(*KEY).agg(F.array_sort(F.collect_set("line_no")).alias("removed_lines"))
+        copied = distinct.where("n > 1").select("digest", place("line_no").alias("first"))
+        exact = look_up(lines, copied, "digest", "inner").where(place("line_no") != F.col("first")).select(*_LINE)
+        near = _near_repeats(_tiles(documents, step(_sharing_keys(distinct, edits, step), "entries")), edits)
+        numbers = F.array_sort(F.collect_set("line_no")).alias("removed_lines")
+        return stored(exact.unionByName(near).groupBy(*KEY).agg(numbers), "removed-lines")
 
 
 def remove_repeated_lines(documents: DataFrame, edits: int = 2, shortest: int = 16) -> DataFrame:
@@ -157,7 +170,7 @@ def remove_repeated_lines(documents: DataFrame, edits: int = 2, shortest: int =
     earliest document; null ids come last. Rows with the same id and text are one document and are treated alike.
     Other columns pass through, except one named `removed_lines`. An empty table gives an empty result.
     """
-    found = with_findings(documents, stored(repeated_lines(documents, edits, shortest), "removed-lines"))
+    found = with_findings(documents, repeated_lines(documents, edits, shortest))
     removed = F.col("removed_lines")
 
     def rebuilt(lines: Column) -> Column:

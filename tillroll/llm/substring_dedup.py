@@ -15,7 +15,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tillroll.llm.frames import KEY, KEY_SCHEMA, map_slices, place, stored, texts_of, valid_text, with_findings
+from tillroll.llm.frames import (
+    KEY,
+    KEY_SCHEMA,
+    map_slices,
+    place,
+    stored,
+    texts_of,
+    valid_text,
+    with_findings,
+    working_space,
+)
 from tillroll.llm.text_arrays import as_lists, text_bytes, word_spans
 from tillroll.operators.joins import look_up
 
@@ -74,43 +84,45 @@ def chunk_texts(texts: pa.Array, radius: int) -> dict[str, pa.Array]:
     }
 
 
-def repeated_spans(documents: DataFrame, least_words: int = 20, radius: int = 3) -> DataFrame:
-    """For each document that has any, its `removed_spans` of UTF-8 bytes, `start` to before `end`, and their `words`.
-
-    A span is a run of chunks that each occur earlier in the corpus, with `least_words` in all. Single chunks
-    repeat by chance, and so may their 64-bit digests, but such runs do not.
-    """
-    chunked = map_slices(texts_of(documents), lambda batch: chunk_texts(batch["text"], radius), _CHUNKS)
+def _chunk_rows(chunked: DataFrame) -> DataFrame:
     number = F.col("number")
-    chunks = (
-        stored(chunked, "chunks")
-        .select("*", F.posexplode("digests").alias("number", "digest"))
-        .select(
-            *KEY,
-            "digest",
-            "number",
-            F.get("edges", number).alias("start"),
-            F.get("edges", number + 1).alias("end"),
-            (F.get("word_edges", number + 1) - F.get("word_edges", number)).alias("words"),
-        )
+    return chunked.select("*", F.posexplode("digests").alias("number", "digest")).select(
+        *KEY,
+        "digest",
+        "number",
+        F.get("edges", number).alias("start"),
+        F.get("edges", number + 1).alias("end"),
+        (F.get("word_edges", number + 1) - F.get("word_edges", number)).alias("words"),
     )
-    repeated = stored(chunks.groupBy("digest").count().where("count > 1").select("digest"), "digests")
-    places = stored(chunks.join(repeated, "digest"), "repeats")
-    firsts = places.groupBy("digest").agg(F.min(place("number")).alias("first"))
-    later = look_up(places, firsts, "digest", "inner").where(place("number") != F.col("first"))
-
-    # Consecutive chunks keep the same distance from their rank.
-    run = number - F.row_number().over(Window.partitionBy(*KEY).orderBy("number"))
-    runs = (
-        later.select(*KEY, "number", "start", "end", "words")
+
+
+def _runs(chunks: DataFrame) -> DataFrame:
+    """The runs of consecutive chunks in each document. Those of one run keep the same distance from their rank."""
+    run = F.col("number") - F.row_number().over(Window.partitionBy(*KEY).orderBy("number"))
+    return (
+        chunks.select(*KEY, "number", "start", "end", "words")
         .distinct()
         .withColumn("run", run)
         .groupBy(*KEY, "run")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"))
-        .where(F.col("words") >= least_words)
     )
-    spans = F.array_sort(F.collect_list(F.struct("start", "end", "words")))
-    return runs.groupBy(*KEY).agg(spans.alias("removed_spans"))
+
+
+def repeated_spans(documents: DataFrame, least_words: int = 20, radius: int = 3) -> DataFrame:
+    """For each document that has any, its `removed_spans` of UTF-8 bytes, `start` to before `end`, and their `words`.
+
+    A span is a run of chunks that each occur earlier in the corpus, with `least_words` in all. Single chunks
+    repeat by chance, and so may their 64-bit digests, but such runs do not.
+    """
+    with working_space(documents.sparkSession, "substring-dedup") as step:
+        chunked = map_slices(texts_of(documents), lambda batch: chunk_texts(batch["text"], radius), _CHUNKS)
+        chunks = _chunk_rows(step(chunked, "chunks"))
+        repeated = step(chunks.groupBy("digest").count().where("count > 1").select("digest"), "digests")
+        places = step(chunks.join(repeated, "digest"), "repeats")
+        firsts = places.groupBy("digest").agg(F.min(place("number")).alias("first"))
+        later = look_up(places, firsts, "digest", "inner").where(place("number") != F.col("first"))
+        spans = F.array_sort(F.collect_list(F.struct("start", "end", "words"))).alias("removed_spans")
+        return stored(_runs(later).where(F.col("words") >= least_words).groupBy(*KEY).agg(spans), "spans")
 
 
 def remove_repeated_passages(documents: DataFrame, least_words: int = 20, radius: int = 3) -> DataFrame:
@@ -124,7 +136,7 @@ def remove_repeated_passages(documents: DataFrame, least_words: int = 20, radius
     and text are one document and are treated alike; null ids come last. Other columns pass through, except one
     named `removed_spans`. An empty table gives an empty result.
     """
-    found = with_findings(documents, stored(repeated_spans(documents, least_words, radius), "spans"))
+    found = with_findings(documents, repeated_spans(documents, least_words, radius))
     spans, content = F.col("removed_spans"), valid_text().cast("binary")
     kept = F.zip_with(
         F.concat(F.array(F.lit(0)), spans["end"]),
