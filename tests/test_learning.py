@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import date, timedelta
 from decimal import Decimal
 from functools import partial
 from pathlib import Path
@@ -65,6 +65,15 @@ def test_repeat_purchases_are_predicted_better_than_by_recency(spark, small_dir,
     assert RepeatModel.load(str(stored)).regression.numFeatures > 0
 
 
+def test_repeat_purchases_are_predicted_with_a_house_account_and_an_earlier_cutoff(spark, small_dir, tmp_path):
+    """The house account's further orders are made up, until it has a third of all rows."""
+    rows = spark.read.parquet(f"{small_dir}/customer_orders.parquet")
+    house = rows.where("pmod(order_id, 2) = 0").withColumn("customer_id", F.lit(7).cast("long"))
+    rows.union(house).write.parquet(str(tmp_path / "customer_orders.parquet"))
+    scored = predict_repeat_purchase(spark, str(tmp_path), cutoff=date(2024, 7, 1)).toPandas()
+    assert ((scored.probability - scored.ordered_again) ** 2).mean() <= 0.7 * scored.ordered_again.var()
+
+
 def test_spend_is_predicted_at_least_as_well_as_by_prior_spend(spark, small_dir, output):
     scored = predict_customer_spend(spark, small_dir, output).toPandas().set_index("customer_id").astype(float)
     orders = history(small_dir)

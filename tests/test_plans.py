@@ -81,12 +81,18 @@ def test_a_load_runs_no_python_and_shuffles_only_for_its_join(spark, tiny_dir):
 
 
 @pytest.mark.parametrize("most_keys", [10, 1_000_000])
-def test_incoming_ids_narrow_the_history_and_are_broadcast_only_if_few(spark, tiny_dir, monkeypatch, most_keys):
+def test_incoming_ids_narrow_the_history_through_a_bounded_broadcast(spark, tiny_dir, monkeypatch, most_keys):
     monkeypatch.setattr(joins, "MOST_BROADCAST_KEYS", most_keys)
     history, feed = read_history(spark, tiny_dir), read_table(spark, tiny_dir, "order_feed")
     with settings(spark, {**SCALED_DOWN, "spark.sql.maxMetadataStringLength": "500"}):
         narrowed = joins.narrowed_to(history, feed, "order_id")
         plan = executed_plan(narrowed)
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(order_id", plan)
-    assert ("BroadcastHashJoin" in plan, "hashpartitioning" in plan) == (most_keys > 10, False)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning(order_id" not in plan
     assert bag(history.join(feed, "order_id", "left_semi").select(*history.columns)) <= bag(narrowed)
+
+
+def test_more_keys_than_can_be_broadcast_still_narrow_the_history(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MOST_BROADCAST_KEYS", 100)
+    incoming = spark.range(9000, 10_000).union(spark.range(1))
+    assert 1001 <= joins.narrowed_to(spark.range(10_000), incoming, "id").count() <= 1001 + 2 * 128

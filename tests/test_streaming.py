@@ -97,7 +97,7 @@ def deliver(inbox, name, *rows):
 def test_arrival_order_does_not_matter_to_corrections_and_spells(spark, odd_dir, workspace, inbox):
     feed, spend, spells = (
         read_table(spark, odd_dir, "order_feed"),
-        CorrectedSpend(workspace, inbox),
+        CorrectedSpend(workspace, inbox, compact_every=2),
         BuyingSpells(workspace, inbox),
     )
     for part in range(3):

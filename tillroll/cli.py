@@ -179,5 +179,4 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, job in sorted(all_jobs().items()):
             print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
         return
-    # The stage is a catalog table, which needs a metastore to outlive one command.
-    args.action(SparkSession.getActiveSession() or session_builder().enableHiveSupport().getOrCreate(), args)
+    args.action(SparkSession.getActiveSession() or session_builder().getOrCreate(), args)

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from tillroll.sources.folders import materialise
 
 WEEKS_AHEAD = 4
+MOST_WEEKLY_GROWTH = 1.02
 _LEVEL_WEEKS = 4
 _TREND_WEEKS = 13
 _SHARE_HALF_LIFE_WEEKS = 26
-_MAX_WEEKLY_GROWTH = 1.02
 # Demand is skewed, so its median, which errs least in absolute terms, lies about this many orders below its mean.
 _MEDIAN_SHORTFALL = 1 / 3
 
@@ -34,10 +34,11 @@ def weekly_demand(warehouse: DataFrame, start: date) -> DataFrame:
     )
 
 
-def forecast(demand: DataFrame, start: date) -> DataFrame:
+def forecast(demand: DataFrame, start: date, most_weekly_growth: float = MOST_WEEKLY_GROWTH) -> DataFrame:
     """`forecast_units`, `baseline_units` and `actual_units` per week from `start` and item with earlier demand.
 
-    The baseline is the item's own average of the last four weeks.
+    The baseline is the item's own average of the last four weeks. The shop's trend is carried on at no more than
+    the factor `most_weekly_growth`, up or down.
     """
     week = F.col("week")
     fade = F.when(week < 0, F.pow(0.5, -week / _SHARE_HALF_LIFE_WEEKS))
@@ -59,7 +60,7 @@ def forecast(demand: DataFrame, start: date) -> DataFrame:
     sums = items.agg(*(F.sum(name) for name in ("weight", "baseline_units", "recent_orders", "older_orders"))).first()
     all_weight, level, recent, older = (value or 0 for value in sums)
     growth = (recent / older) ** (1 / _TREND_WEEKS) if recent and older else 1.0
-    growth = min(max(growth, 1 / _MAX_WEEKLY_GROWTH), _MAX_WEEKLY_GROWTH)
+    growth = min(max(growth, 1 / most_weekly_growth), most_weekly_growth)
 
     weeks_since_level = F.col("ahead") + (_LEVEL_WEEKS + 1) / 2
     expected = F.col("weight") / (all_weight or 1.0) * level * F.pow(growth, weeks_since_level)

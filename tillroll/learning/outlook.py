@@ -18,12 +18,11 @@ from tillroll.learning.training import training_rows
 from tillroll.sources.folders import materialise
 
 HORIZON_DAYS = 90
+MOST_USUAL_DAYS = 2.5
 _YEAR_DAYS = 365
 _COUNT_WINDOWS = (30, HORIZON_DAYS, 180, _YEAR_DAYS)
 # Added to a customer's age, so that one recent order does not look like a daily habit.
 _GRACE_DAYS = 30
-# In training, an order day counts as at most this many of the customer's usual ones.
-_MOST_USUAL_DAYS = 2.5
 _DECIMALS = 6
 
 
@@ -136,14 +135,14 @@ class SpendModel:
     blend: LinearRegressionModel
 
     @classmethod
-    def fit(cls, examples: DataFrame) -> "SpendModel":
-        """Learn from standings whose outcome is known."""
+    def fit(cls, examples: DataFrame, most_usual_days: float = MOST_USUAL_DAYS) -> "SpendModel":
+        """Learn from standings whose outcome is known. An order day counts as at most so many usual ones."""
         repeat, paces = RepeatModel.fit(examples), _paces()
         usual_days = F.greatest(F.col("actual_spend") / F.col("usual_spend"), F.lit(0.0))
         labelled = repeat.score(_with_prior(examples)).where("usual_spend > 0").select(
             "customer_id",
             array_to_vector(F.array(*paces)).alias("features"),
-            F.least(usual_days, F.col("actual_order_days") * _MOST_USUAL_DAYS).alias("label"),
+            F.least(usual_days, F.col("actual_order_days") * most_usual_days).alias("label"),
             # The variance of a count grows with its mean.
             (1 / (sum(paces) / len(paces) + 1)).alias("weight"),
         )

@@ -25,20 +25,22 @@ _PRIOR_CUSTOMERS = 20
 _RANKS_AT_A_TIME = 10_000
 
 
-def cluster_customers(purchases: DataFrame, groups: int = TASTE_GROUPS) -> tuple[PipelineModel | None, DataFrame]:
+def cluster_customers(
+    purchases: DataFrame, groups: int = TASTE_GROUPS, features: int = TASTE_FEATURES
+) -> tuple[PipelineModel | None, DataFrame]:
     """Spherical k-means on distinct `customer_id` and `item` rows, weighting rare items up.
 
     Returns the model, none for an empty history, and each customer's `taste` and `n_items`.
-    Items are hashed into a fixed number of features first, which bounds even a house account's list.
+    Items are hashed into a fixed number of `features` first, which bounds even a house account's list.
     """
     profiles = purchases.groupBy("customer_id").agg(
-        F.collect_set(F.pmod(F.xxhash64("item"), F.lit(TASTE_FEATURES))).alias("terms"), F.count("*").alias("n_items")
+        F.collect_set(F.pmod(F.xxhash64("item"), F.lit(features))).alias("terms"), F.count("*").alias("n_items")
     )
     count = purchases.select("customer_id").distinct().count()
     if count == 0:
         return None, profiles.select("customer_id", F.lit(0).alias("taste"), "n_items")
     stages = [
-        HashingTF(inputCol="terms", outputCol="bought", numFeatures=TASTE_FEATURES, binary=True),
+        HashingTF(inputCol="terms", outputCol="bought", numFeatures=features, binary=True),
         IDF(inputCol="bought", outputCol="weighted"),
         # Someone who buys only what everyone buys would otherwise have no direction at all.
         VectorAssembler(inputCols=["weighted", "tilt"], outputCol="features"),

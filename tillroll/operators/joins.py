@@ -80,13 +80,17 @@ def without_erased(rows: DataFrame, erased_ids: DataFrame) -> DataFrame:
 def narrowed_to(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     """The stored rows whose key is among the incoming ones, and possibly others, found without a shuffle.
 
-    Order ids grow with time, so their range lets Parquet skip most of a long history. If the incoming
-    keys are counted and found to be few, they are also broadcast, which removes all the others.
+    Order ids grow with time, so their range lets Parquet skip most of a long history. Within it, only the
+    buckets of consecutive keys that hold an incoming one are kept. The buckets are made just wide enough for
+    their number to be few, and are broadcast.
     """
     low, high, count = incoming.agg(F.min(key), F.max(key), F.count(key)).first()
     if count == 0:
         return stored.limit(0)
-    in_range = stored.where(F.col(key).between(low, high))
+    bits = next(bits for bits in range(64) if min(count, (high >> bits) - (low >> bits) + 1) <= MOST_BROADCAST_KEYS)
+    bucket = F.shiftright(key, bits)
+    buckets = incoming.select(bucket.alias("_bucket")).dropna()
     if count > MOST_BROADCAST_KEYS:
-        return in_range
-    return in_range.join(F.broadcast(incoming.select(key).dropna()), key, "left_semi").select(*stored.columns)
+        buckets = buckets.distinct()
+    in_range = stored.where(F.col(key).between(low, high))
+    return in_range.join(F.broadcast(buckets), bucket == F.col("_bucket"), "left_semi")

@@ -1,8 +1,8 @@
 """The staging area: a copy of each input file per run.
 
 Each source is a managed Parquet table partitioned by run tag, so Spark's catalog does the replacing
-and purging, and a run shows only once it is written whole. With a metastore, staged runs outlive the
-application that staged them.
+and purging, and a run shows only once it is written whole. Any later application can read a staged
+run; with a metastore it can purge it too.
 """
 
 import hashlib
@@ -41,10 +41,10 @@ class Stage:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        folder = folders.qualified(spark, folder)
+        self.folder = folder = folders.qualified(spark, folder)
         self.database = f"tillroll_stage_{hashlib.sha256(folder.encode()).hexdigest()[:16]}"
         # A catalog that does not know this stage starts it in a new subfolder, so it only ever purges its own files.
-        location = f"{folder}/{uuid.uuid4().hex}".replace("\\", "\\\\").replace("'", "\\'")
+        location = f"{folder}/{new_run_tag()}".replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{location}'")
 
     def put(self, source: str, run_tag: str, rows: DataFrame) -> None:
@@ -76,9 +76,12 @@ class Stage:
 
     def read(self, source: str, run_tag: str) -> DataFrame:
         """One run's rows. Fails if the run was never staged or its files are gone."""
-        if run_tag not in self.tags(source) or not self._is_intact(self._run_folder(source, run_tag)):
-            raise MissingInput(f"run {run_tag} has no staged {source}; start the run again from its input files")
-        return self.read_all(source).where(F.col(RUN_TAG) == run_tag).drop(RUN_TAG)
+        if run_tag in self.tags(source):
+            if self._is_intact(self._run_folder(source, run_tag)):
+                return self.read_all(source).where(F.col(RUN_TAG) == run_tag).drop(RUN_TAG)
+        elif (folder := self._left_by_another_catalog(source, run_tag)) and self._is_intact(folder):
+            return self.spark.read.parquet(folder)
+        raise MissingInput(f"run {run_tag} has no staged {source}; start the run again from its input files")
 
     def read_all(self, source: str) -> DataFrame:
         """The rows of all staged runs, with their `run_tag`."""
@@ -102,6 +105,12 @@ class Stage:
         location = unquote(self.spark.catalog.getDatabase(self.database).locationUri)
         return f"{location}/{source}/{RUN_TAG}={checked_tag(run_tag)}"
 
+    def _left_by_another_catalog(self, source: str, run_tag: str) -> str | None:
+        """The latest copy of a run that was staged whole, as its receipt shows, by an application that has ended."""
+        copies = f"{self.folder}/*/{source}/{RUN_TAG}={checked_tag(run_tag)}"
+        receipt = folders.last_matching(self.spark, f"{copies}/{_RECEIPT}")
+        return receipt and receipt.removesuffix(f"/{_RECEIPT}")
+
     def _count_files(self, folder: str) -> int:
         return folders.count_matching(self.spark, f"{folder}/part-*")
 

@@ -28,12 +28,14 @@ class CorrectedSpend:
     """Counts only each order's version with the greatest `row_no`, in whatever order the versions arrive.
 
     A batch adds its winning versions to the totals and takes back the ones they displace. Versions are
-    only appended, so the work follows the batch and the range of ids that it touches.
+    appended, so the work follows the batch and the ids that it touches. Every `compact_every` batches they are
+    written anew in order of id, without the displaced ones.
     """
 
-    def __init__(self, workspace: Workspace, orders: Inbox):
+    def __init__(self, workspace: Workspace, orders: Inbox, compact_every: int = 100):
         self.workspace = workspace
         self.orders = orders
+        self.compact_every = compact_every
         self.versions = workspace.table("order_versions", _VERSIONS)
         self.totals = workspace.table("corrected_totals", _TOTALS)
 
@@ -59,7 +61,11 @@ class CorrectedSpend:
             F.sum("n_orders").alias("n_orders"), F.sum("n_amounts").alias("n_amounts"), total("spend").alias("spend")
         )
         self.totals.replace(totals.where("n_orders > 0"), tag)
-        self.versions.append(winners, tag)
+        if (len(self.versions.tags()) + 1) % self.compact_every:
+            self.versions.append(winners, tag)
+        else:
+            current = last_per_key(self.versions.read().union(winners.select(*_VERSIONS.names)), "order_id")
+            self.versions.replace(current.orderBy("order_id"), tag)
 
     def spend(self) -> DataFrame:
         """Each customer's counting orders and their total; null if none of them has an amount."""
