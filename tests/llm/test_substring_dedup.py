@@ -25,6 +25,11 @@ def test_chunks_resist_an_insertion_and_ignore_their_batch():
     assert digests("", "before it", " ".join(words), " ", "after")[2] == plain
 
 
+def test_a_word_said_over_and_over_is_chunked_too():
+    first, second = digests("Now " + "again " * 51, "and then " + "again " * 60 + "no more")
+    assert sum(digest in first for digest in second) >= 2
+
+
 def test_passages_stay_at_their_first_place_only(spark):
     draw, rows = random.Random(7), []
     for number in range(150):

@@ -26,7 +26,7 @@ from tillroll.llm.frames import (
     with_findings,
     working_space,
 )
-from tillroll.llm.text_arrays import as_lists, text_bytes, word_spans
+from tillroll.llm.text_arrays import as_lists, ranges, text_bytes, word_spans
 from tillroll.operators.joins import look_up
 
 # The hash has as many bits as it remembers bytes.
@@ -56,17 +56,24 @@ def _last_words(hashes: np.ndarray, first_words: np.ndarray, radius: int) -> np.
     return np.flatnonzero(least | (after == 0))
 
 
+def _bounded(lasts: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last words of all chunks, with longer ones cut up. A word said over and over has no least hash."""
+    firsts = np.append(0, lasts + 1)[:-1]
+    parts = (lasts - firsts) // longest + 1
+    firsts = np.repeat(firsts, parts) + longest * ranges(np.zeros_like(parts), parts)
+    return firsts, np.minimum(firsts + longest - 1, np.repeat(lasts, parts))
+
+
 def chunk_texts(texts: pa.Array, radius: int) -> dict[str, pa.Array]:
     """Each text's chunk `digests`, and the bytes and words at which its chunks begin and the last one ends.
 
-    A chunk has more than `radius` words, about twice as many on average. It includes the white space after it,
+    A chunk has about twice `radius` words, and at most five times as many. It includes the white space after it,
     which is no part of its digest.
     """
     # Blanks before each text make the hash forget the text before it.
     data, offsets = text_bytes(pc.binary_join_element_wise(" " * _GEAR_BYTES, texts.cast(pa.string()), ""))
     starts, ends, first_words = word_spans(data, offsets)
-    lasts = _last_words(gear_hashes(data)[ends - 1], first_words, radius)
-    firsts = np.append(0, lasts + 1)[:-1]
+    firsts, lasts = _bounded(_last_words(gear_hashes(data)[ends - 1], first_words, radius), longest=5 * radius)
     content = data.tobytes()
     spans = zip(starts[firsts].tolist(), ends[lasts].tolist(), strict=True)
     digests = np.array([xxh3_64_intdigest(content[start:end]) for start, end in spans], np.uint64)
