@@ -106,7 +106,7 @@ def _maybe_listed(windows: DataFrame, listed: DataFrame) -> DataFrame:
 
 
 def _union_of(arrays: Column) -> Column:
-    return F.array_distinct(F.flatten(F.collect_list(arrays)))
+    return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
 
 def find_leaks(
