@@ -2,7 +2,8 @@
 
 Spark's multi-line reader gives each file to one task. Here a file is read in splits like any text. Whether a
 line ends inside a quoted field depends only on whether it begins inside one, so both cases are worked out
-for each line, chained within each split, and then chained from split to split.
+for each line, chained within each split, and then chained from split to split. The lines are shuffled once.
+What they are joined with afterwards has a row per split or file, and is stored so that Spark knows its size.
 """
 
 from pyspark.errors import AnalysisException
@@ -11,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tillroll.errors import MissingInput
 from tillroll.functions.csv_fields import ends_inside_quotes
-from tillroll.operators.joins import look_up
 from tillroll.schemas import CSV_RECORDS
 from tillroll.sources.folders import materialise
 
@@ -73,7 +73,8 @@ def _lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
         .withColumn("entered", F.lag("if_outside", default=0).over(in_file))
         .withColumn("carried", F.max(as_entered("begun_")).over(in_file.rowsBetween(Window.unboundedPreceding, -1)))
     )
-    return lines.join(entries.select("file_name", "split", "entered", "carried"), ["file_name", "split"]).select(
+    entries = materialise(entries.select("file_name", "split", "entered", "carried"), "splits")
+    return lines.join(entries, ["file_name", "split"]).select(
         "file_name",
         "row_no",
         "line",
@@ -98,10 +99,10 @@ def read_headers_and_records(spark: SparkSession, path: str | list[str]) -> tupl
     """The `header` of each `file_name` at a path, and its `read_records`."""
     lines, whole = _lines(spark, path), (F.col("begun") == F.col("row_no")) & F.col("ends")
     single = lines.where(whole).select("file_name", "row_no", "line", F.lit(False).alias("damaged"))
-    record = F.regexp_replace("line", r"\r\z", "")
-    records = materialise(single.union(_joined(lines.where(~whole))).withColumn("line", record), "records")
-    headers = records.where("row_no = 1").select("file_name", F.col("line").alias("header"))
-    bound = look_up(records.where("row_no > 1"), headers, "file_name", "inner").withColumns(
+    records = single.union(materialise(_joined(lines.where(~whole)), "long-records"))
+    records = records.withColumn("line", F.regexp_replace("line", r"\r\z", ""))
+    headers = materialise(records.where("row_no = 1").select("file_name", F.col("line").alias("header")), "headers")
+    bound = records.where("row_no > 1").join(headers, "file_name").withColumns(
         {"header": F.when(~F.col("damaged"), F.col("header")), "record": F.col("line")}
     )
     return headers, bound.select(*CSV_RECORDS.names)
