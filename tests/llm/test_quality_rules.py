@@ -61,5 +61,26 @@ def test_verdicts_agree_with_labels_that_the_model_never_saw(spark, small_dir):
     assert np.mean([row.kept for row in rows if row.quality == 0]) < 0.05
 
 
+def test_abuse_goes_however_well_it_is_written_and_a_rare_harsh_word_stays(spark):
+    draw = random.Random(3)
+    # The insults are made up for the test.
+    rows = [(number, prose(draw, 8)) for number in range(50)] + [
+        (50, f"{prose(draw, 8)} That was a stupid mistake."),
+        (51, f"{prose(draw, 80)} A stupid mistake had a pathetic end."),
+        (52, f"{prose(draw, 8)} You are a pathetic IDIOT!"),
+        (53, f"{prose(draw, 8)} Du Trottel, du Depp."),
+        (54, None),
+    ]
+    assert sorted(row.doc_id for row in drop_low_quality(table(spark, rows)).collect()) == [*range(52), 53]
+    in_german = score_quality(table(spark, rows), insults=["trottel", "depp"])
+    assert [row.doc_id for row in in_german.where("abusive IS NOT FALSE").collect()] == [53]
+
+
+def test_only_documents_labelled_toxic_are_abusive(spark, small_dir):
+    labels = read_corpus_table(spark, small_dir, "labels").select("doc_id", "toxic")
+    abusive = quality_verdicts(spark, small_dir).where("abusive").join(labels, "doc_id").collect()
+    assert {row.toxic for row in abusive} == {1}
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_low_quality(table(spark, [])).collect() == []

@@ -48,10 +48,10 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document is good enough to keep, with its main counts and the rules that objected."""
+    """Whether each document is good enough to keep or abusive, with its main counts and the rules that objected."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     scored = score_quality(_texts(spark, data_dir))
-    return scored.select("doc_id", *counts, "base_failed", "kept", "quality", "objected")
+    return scored.select("doc_id", *counts, "base_failed", "kept", "quality", "objected", "abusive")
 
 
 def piece_checksums(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.frames import only, stored
-from tillroll.llm.text_signals import text_signals
+from tillroll.llm.text_signals import INSULTS, text_signals
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
 
@@ -54,6 +54,9 @@ RULES = (
 # No vote can save a text that is too short to judge or mostly repeats itself.
 BASE_FAILED = "n_words < 10 OR 100 * n_repeat_words > 20 * n_words"
 
+# Abuse can be well written, so the vote on quality does not see it. A single or a rare harsh word is none.
+ABUSIVE = "n_insults >= 2 AND 200 * n_insults >= n_words"
+
 # Beliefs before the data, worth this share of the corpus. They keep a corpus without bad documents from being
 # split in two all the same, and they scale with it, so that only the mix of documents decides.
 _PRIOR_WEIGHT = 0.004
@@ -125,15 +128,22 @@ def learn_rule_accuracies(signals: DataFrame, rules: Sequence[Rule] = RULES) ->
     return fit_vote_model(table[:, :-1], table[:, -1])
 
 
-def score_quality(documents: DataFrame, rules: Sequence[Rule] = RULES, least_probability: float = 0.5) -> DataFrame:
+def score_quality(
+    documents: DataFrame,
+    rules: Sequence[Rule] = RULES,
+    least_probability: float = 0.5,
+    insults: Sequence[str] = INSULTS,
+) -> DataFrame:
     """For each row its key, its `text_signals`, `base_failed`, `kept`, `quality` and the rules that `objected`.
 
     `quality` is the posterior probability of being good. A row is kept if that reaches `least_probability` and
-    it passes `BASE_FAILED`. Null and empty texts fail that test. Texts of any length
-    are read whole, repeated rows each vote and each get a row, and other columns are ignored. An empty table
-    gives an empty result.
+    it passes `BASE_FAILED`. Whatever its quality, it is marked `abusive` if it is thick with `insults`, which
+    are single words in lower case; the default ones are English.
+
+    Null and empty texts fail the base test and are not abusive. Texts of any length are read whole, repeated
+    rows each vote and each get a row, and other columns are ignored. An empty table gives an empty result.
     """
-    signals = stored(text_signals(documents), "signals")
+    signals = stored(text_signals(documents, insults), "signals")
     quality = learn_rule_accuracies(signals, rules).probability([rule.vote() for rule in rules])
     objected = F.array_compact(F.array(*(F.when(F.expr(rule.bad), rule.name) for rule in rules)))
     return signals.select(
@@ -142,9 +152,10 @@ def score_quality(documents: DataFrame, rules: Sequence[Rule] = RULES, least_pro
         (~F.expr(BASE_FAILED) & (quality >= least_probability)).alias("kept"),
         quality.alias("quality"),
         objected.alias("objected"),
+        F.expr(ABUSIVE).alias("abusive"),
     )
 
 
-def drop_low_quality(documents: DataFrame, rules: Sequence[Rule] = RULES, least_probability: float = 0.5) -> DataFrame:
-    """The documents that `score_quality` keeps, unchanged."""
-    return only(documents, score_quality(documents, rules, least_probability).where("kept"))
+def drop_low_quality(documents: DataFrame, **options) -> DataFrame:
+    """The documents that `score_quality` keeps and does not find abusive, unchanged."""
+    return only(documents, score_quality(documents, **options).where("kept AND NOT abusive"))

@@ -1,5 +1,7 @@
 """The counts that quality rules look at, taken from whole texts."""
 
+from collections.abc import Sequence
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -70,7 +72,7 @@ def _in_repeated_windows(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
     return marks
 
 
-def _measure(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
+def _measure(batch: pa.RecordBatch, insults: Sequence[str]) -> dict[str, np.ndarray]:
     data, offsets = text_bytes(batch["text"])
     starts, ends, first_words = word_spans(data, offsets)
     vocabulary, words = distinct_words(data, starts, ends)
@@ -78,7 +80,7 @@ def _measure(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
     spellings, first_bytes = text_bytes(vocabulary)
     bare = pc.utf8_trim(pc.utf8_lower(vocabulary.cast(pa.large_string())), _AROUND_WORDS)
 
-    def listed(wanted: list[str]) -> np.ndarray:
+    def listed(wanted: Sequence[str]) -> np.ndarray:
         return pc.is_in(bare, pa.array(wanted, bare.type)).to_numpy(zero_copy_only=False)[words]
 
     marks = {
@@ -86,7 +88,7 @@ def _measure(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
         "n_stutters": (np.diff(words, prepend=-1) == 0) & (np.diff(owners, prepend=-1) == 0),
         "n_letterless": (row_sums(np.isin(spellings, _LETTERS), first_bytes) == 0)[words],
         "n_stop_words": listed(STOP_WORDS),
-        "n_insults": listed(INSULTS),
+        "n_insults": listed(insults),
     }
     lines = np.array([_line_counts(data[start:end].tobytes()) for start, end in pairwise(offsets)])
     return {
@@ -97,11 +99,12 @@ def _measure(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
     }
 
 
-def text_signals(documents: DataFrame) -> DataFrame:
+def text_signals(documents: DataFrame, insults: Sequence[str] = INSULTS) -> DataFrame:
     """For each row its key and the counts in `SIGNALS`, all 0 for a null or empty text.
 
     Words are runs of anything but ASCII white space, and `word_chars` counts their code points. Lines count
     if they hold a word; `n_dup_lines` equal an earlier line. `n_repeat_words` lie in a window of five words
     that the text has more than once, `n_stutters` equal the word before them, and `n_letterless` have no letter.
     """
-    return map_slices(texts_of(documents), _measure, ", ".join([KEY_SCHEMA, *(f"{name} long" for name in SIGNALS)]))
+    columns = ", ".join([KEY_SCHEMA, *(f"{name} long" for name in SIGNALS)])
+    return map_slices(texts_of(documents), partial(_measure, insults=insults), columns)
