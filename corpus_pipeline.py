@@ -19,7 +19,7 @@ from tillroll.llm.quality_rules import drop_low_quality
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, null and empty texts among them. Repeated rows stay."""
+    """Drop what the quality rules reject: poor, abusive, null and empty texts. Repeated rows stay."""
     return drop_low_quality(docs)
 
 
