@@ -51,6 +51,12 @@ def test_removed_lines_match_a_comparison_of_all_pairs(spark, monkeypatch, edits
     assert bag(remove_repeated_lines(table(spark, rows[::-1]), edits).select("doc_id", "text")) == bag(expected)
 
 
+def test_a_repeated_row_is_no_copy_of_itself(spark):
+    start = "Both lines begin with these same words, "
+    rows = [(1, f"{start}and one goes on like this.")] * 2 + [(2, f"{start}but the other quite differs")]
+    assert bag(remove_repeated_lines(table(spark, rows)).select("doc_id", "text")) == bag(rows)
+
+
 def test_odd_rows_and_an_empty_table(spark):
     line = "".join(random.Random(10).choices("abcdefgh", k=200_000))
     rows = odd_documents() + [(50, f"{line}\n\nshort\nshort"), (51, f"kept\n  x{line[:-1]}\r\nshort")]

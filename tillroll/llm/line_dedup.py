@@ -135,7 +135,8 @@ def _near_repeats(tiles: DataFrame, edits: int) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
         for _, tile in groupby(rows, itemgetter(*_TILE)):
-            tile = list(tile)
+            # A repeated row brings its lines again, and no line may be taken for a copy of itself.
+            tile = list({row["line"]: row for row in tile}.values())
             repeats = [tile[later] for later in later_near_copies([row["line"] for row in tile], edits)]
             if repeats:
                 yield pa.RecordBatch.from_pylist(repeats, schema)
