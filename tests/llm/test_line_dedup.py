@@ -51,6 +51,37 @@ def test_removed_lines_match_a_comparison_of_all_pairs(spark, monkeypatch, edits
     assert bag(remove_repeated_lines(table(spark, rows[::-1]), edits).select("doc_id", "text")) == bag(expected)
 
 
+def removed_ids(spark, lines, edits=2):
+    cleaned = remove_repeated_lines(table(spark, list(enumerate(lines))), edits)
+    return sorted(row.doc_id for row in cleaned.where("text = ''").collect())
+
+
+@pytest.mark.parametrize("edits", [1, 2])
+def test_dividing_crowded_keys_loses_no_repeat(spark, monkeypatch, edits):
+    monkeypatch.setattr(line_dedup, "LINES_PER_BLOCK", 12)
+    monkeypatch.setattr(line_dedup, "FEW_BLOCKS", 1)
+    draw = random.Random(edits)
+
+    def filling():
+        return "".join(draw.choices("abcdefghé🙂", k=draw.randint(0, 7)))
+
+    templates = ["Parcel {} has left our store", "{} is the middle of this line {}", "aaaaaaaaaaaaaaaaaaaaaaaa{}"]
+    lines = [draw.choice(templates).format(filling(), filling()) for _ in range(250)]
+    lines += [edited(draw, line, draw.randint(1, 4), "axy").strip() for line in lines[:150]]
+    lines = [line.strip() for line in draw.sample(lines, len(lines))]
+    expected = [n for n, line in enumerate(lines) if any(within_edits(other, line, edits) for other in lines[:n])]
+    assert 50 < len(expected) < 350 and removed_ids(spark, lines, edits) == expected
+
+
+def test_the_lines_of_a_template_are_not_all_compared(spark, monkeypatch):
+    tiled, tiles = [], line_dedup._tiles
+    monkeypatch.setattr(line_dedup, "_tiles", lambda lines: tiled.append(tiles(lines).count()) or tiles(lines))
+    draw = random.Random(11)
+    lines = [f"This page was served under the reference {draw.getrandbits(96):024x}." for _ in range(20_000)]
+    assert removed_ids(spark, [*lines, lines[7][:-9] + lines[7][-7:]]) == [20_000]
+    assert tiled[0] < len(lines)
+
+
 def test_a_repeated_row_is_no_copy_of_itself(spark):
     start = "Both lines begin with these same words, "
     rows = [(1, f"{start}and one goes on like this.")] * 2 + [(2, f"{start}but the other quite differs")]

@@ -1,14 +1,11 @@
 """Removing lines that repeat an earlier line of the corpus, exactly or within a few edits.
 
-Exact copies are reduced to their first place by digest. The distinct lines are then joined as in Pass-Join
-(Li, Deng, Wang and Feng, 2011): of one segment more than there are edits, some segment must survive, and
-close to its place. Each line is indexed under its segments and probes with the few substrings that could
-be another line's. Segment widths follow the line's length, so only lines of about one length meet.
-
-Only lines that share a key have their text fetched. A key's lines are compared inside tasks, in tiles of
-bounded size, and only the repeats come out, never pairs. The comparisons for one key still grow with the
-square of the number of *different* lines under it; they are spread over tasks and mostly settled by counting
-characters.
+Exact copies are reduced to their first place by digest. The distinct lines then meet under the keys of their
+segments (`line_segments`), and only those that share a key have their text fetched. A key's lines are compared
+inside tasks, in tiles of bounded size, and only the repeats come out, never pairs.
+
+A key with very many lines, such as the fixed words of a template, is first divided by what differs between them.
+Whatever stays crowded after a few such steps differs in only a few characters, and is tiled like the rest.
 """
 
 from collections.abc import Iterator
@@ -33,10 +30,15 @@ from tillroll.llm.frames import (
     with_findings,
     working_space,
 )
+from tillroll.llm.line_segments import under_finer_keys, with_core, with_segments
 from tillroll.operators.joins import look_up
 
 LINES_PER_BLOCK = 500
 
+# Tiles copy a line once per block of its key. Beyond this many, finer keys are cheaper.
+FEW_BLOCKS = 8
+MOST_DIVISIONS = 3
+
 _LINE = (*KEY, "line_no")
 _LINE_SCHEMA = f"{KEY_SCHEMA}, line_no int"
 _TILE = ("key", "low_block", "high_block")
@@ -48,58 +50,31 @@ def _trimmed(line: Column) -> Column:
     return F.btrim(line, F.lit(_BLANKS))
 
 
-def _segment_width(length: Column, edits: int) -> Column:
-    """The widest segments that fit, rounded down to three leading bits, so that most close lengths share them."""
-    width = F.greatest(F.floor(length / (edits + 1)), F.lit(1))
-    step = F.pow(2, F.greatest(F.floor(F.log2(width)) - 2, F.lit(0))).cast("long")
-    return (width - width % step).cast("int")
-
-
-def _segment_keys(width: Column, edits: int) -> Column:
-    """The keys of a line's own segments, then those of the shifted substrings that it probes with.
-
-    Some segment survives with no more edits before it than segments, and likewise after it. So each is counted
-    from the nearer end of the line, and is sought no further off than there are segments between.
-    """
-    keys = []
-    for segment in range(edits + 1):
-        between = min(segment, edits - segment)
-        start = between * width if between == segment else F.col("length") - (between + 1) * width
-        for shift in range(-between, between + 1):
-            keys.append((shift != 0, F.xxhash64(width, F.lit(segment), F.substring("line", start + shift + 1, width))))
-    return F.array(*(key for _, key in sorted(keys, key=itemgetter(0))))
-
-
 def _lines(documents: DataFrame, edits: int, shortest: int) -> DataFrame:
     """The place, `digest` and `keys` of every line that is long enough."""
     lines = (
         texts_of(documents)
         .select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .withColumn("line", _trimmed(F.col("line")))
-        .withColumn("length", F.length("line"))
-        .where(F.col("length") >= shortest)
-        .withColumn("width", _segment_width(F.col("length"), edits))
-        .withColumn("narrower", _segment_width(F.col("length") - edits, edits))
+        .where(F.length("line") >= shortest)
     )
-    own, of_shorter = _segment_keys(F.col("width"), edits), _segment_keys(F.col("narrower"), edits)
-    keys = F.concat(own, F.when(F.col("narrower") < F.col("width"), of_shorter).otherwise(F.array()))
-    return lines.select(*_LINE, F.unhex(F.md5("line")).alias("digest"), F.array_distinct(keys).alias("keys"))
+    digest, keys = F.unhex(F.md5("line")), F.array_distinct("segments.key")
+    return with_segments(lines, "line", edits).select(*_LINE, digest.alias("digest"), keys.alias("keys"))
 
 
-def _sharing_keys(distinct: DataFrame, edits: int, step: Step) -> DataFrame:
-    """The lines under each key that has an indexed line and another line, with the number of the key's `blocks`."""
-    entries = distinct.select(*_LINE, F.posexplode("keys").alias("rank", "key"))
+def _sharing_keys(entries: DataFrame, edits: int, step: Step, level: int) -> DataFrame:
+    """The entries under each key that has an indexed line and another line, with the number of the key's `blocks`."""
     shared = (
         entries.groupBy("key")
         .agg(F.count("*").alias("lines"), F.min("rank").alias("rank"))
         .where((F.col("lines") > 1) & (F.col("rank") <= edits))
         .select("key", F.ceil(F.col("lines") / LINES_PER_BLOCK).cast("int").alias("blocks"))
     )
-    return entries.drop("rank").join(step(shared, "shared-keys"), "key")
+    return step(entries.drop("rank").join(step(shared, f"shared-keys-{level}"), "key"), f"entries-{level}")
 
 
-def _tiles(documents: DataFrame, entries: DataFrame) -> DataFrame:
-    """The entries with their `line`, once for each pair of blocks that their own block is part of."""
+def _with_text(documents: DataFrame, entries: DataFrame) -> DataFrame:
+    """The entries with their `line`."""
     wanted = entries.groupBy(*KEY).agg(F.collect_list(F.struct("line_no", "key", "blocks")).alias("wanted"))
     texts = with_findings(documents.select("doc_id", "text"), wanted.withColumn("hash", F.col("text_hash")), "inner")
     lines = texts.select(
@@ -108,10 +83,30 @@ def _tiles(documents: DataFrame, entries: DataFrame) -> DataFrame:
         F.split(valid_text(), "\n").alias("lines"),
         "wanted",
     ).select(*KEY, "lines", F.inline("wanted"))
+    return lines.withColumn("line", _trimmed(F.get("lines", F.col("line_no")))).drop("lines")
+
+
+def _candidates(documents: DataFrame, distinct: DataFrame, edits: int, step: Step) -> DataFrame:
+    """Lines with their text, under keys that bring any two within `edits` together and are not crowded if avoidable."""
+    few = F.col("blocks") <= FEW_BLOCKS
+    entries = _sharing_keys(distinct.select(*_LINE, F.posexplode("keys").alias("rank", "key")), edits, step, 0)
+    settled = _with_text(documents, entries.where(few))
+    if entries.where(~few).isEmpty():
+        return settled
+    crowded = step(with_core(_with_text(documents, entries.where(~few)), edits).distinct(), "crowded")
+    for level in range(1, MOST_DIVISIONS + 1):
+        entries = _sharing_keys(under_finer_keys(crowded.drop("blocks"), edits), edits, step, level)
+        settled, crowded = settled.unionByName(entries.where(few).drop("core")), entries.where(~few)
+        if crowded.isEmpty():
+            break
+    return settled.unionByName(crowded.drop("core"))
+
+
+def _tiles(candidates: DataFrame) -> DataFrame:
+    """Each line once for each pair of blocks that its own block is part of."""
     block, other = F.pmod(F.xxhash64(*_LINE), "blocks"), F.col("other")
     return (
-        lines.withColumn("line", _trimmed(F.get("lines", F.col("line_no"))))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        candidates.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .where((F.col("blocks") == 1) | (other != block))
         .withColumns({"low_block": F.least(block, other), "high_block": F.greatest(block, other)})
         .select(*_TILE, *_LINE, "line")
@@ -159,7 +154,7 @@ def repeated_lines(documents: DataFrame, edits: int = 2, shortest: int = 16) ->
 
         copied = distinct.where("n > 1").select("digest", place("line_no").alias("first"))
         exact = look_up(lines, copied, "digest", "inner").where(place("line_no") != F.col("first")).select(*_LINE)
-        near = _near_repeats(_tiles(documents, step(_sharing_keys(distinct, edits, step), "entries")), edits)
+        near = _near_repeats(_tiles(_candidates(documents, distinct, edits, step)), edits)
         numbers = F.array_sort(F.collect_set("line_no")).alias("removed_lines")
         return stored(exact.unionByName(near).groupBy(*KEY).agg(numbers), "removed-lines")
 
