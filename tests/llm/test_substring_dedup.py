@@ -25,6 +25,14 @@ def test_chunks_resist_an_insertion_and_ignore_their_batch():
     assert digests("", "before it", " ".join(words), " ", "after")[2] == plain
 
 
+def test_chunks_ignore_spacing_and_wrapping():
+    draw = random.Random(5)
+    words = some_words(draw, 300)
+    wrapped = "\n " + "".join(word + draw.choice([" ", "  ", "\n", "\r\n", "\t"]) for word in words)
+    plain, rewrapped = digests(" ".join(words), wrapped)
+    assert len(plain) > 30 and rewrapped == plain
+
+
 def test_a_word_said_over_and_over_is_chunked_too():
     first, second = digests("Now " + "again " * 51, "and then " + "again " * 60 + "no more")
     assert sum(digest in first for digest in second) >= 2
@@ -47,6 +55,15 @@ def test_passages_stay_at_their_first_place_only(spark):
         assert row.text == content.decode()
 
 
+def test_a_rewrapped_passage_goes_and_the_text_around_it_keeps_its_spacing(spark):
+    draw = random.Random(9)
+    passage, before, after = some_words(draw, 80), "  ".join(some_words(draw, 30)), "\t".join(some_words(draw, 30))
+    rows = [(1, " ".join(passage)), (2, "\r\n".join([before, *passage, after]))]
+    first, second = remove_repeated_passages(table(spark, rows)).orderBy("doc_id").collect()
+    assert first.text == rows[0][1] and second.text.startswith(before) and second.text.endswith(after)
+    assert len(words_of(second.text)) == 140 - second.removed_spans[0].words < 90
+
+
 def test_odd_rows_and_an_empty_table(spark):
     passage = " ".join(some_words(random.Random(8), 80))
     rows = odd_documents() + [(40, f"{passage} between {passage}")]

@@ -26,7 +26,7 @@ from tillroll.llm.frames import (
     with_findings,
     working_space,
 )
-from tillroll.llm.text_arrays import as_lists, ranges, text_bytes, word_spans
+from tillroll.llm.text_arrays import as_lists, is_blank, offsets_of, ranges, text_bytes, word_spans
 from tillroll.operators.joins import look_up
 
 # The hash has as many bits as it remembers bytes.
@@ -45,6 +45,14 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def _single_spaced(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Padded texts with one space for each run of white space, and the new place of every byte. The padding stays."""
+    blank = is_blank(data)
+    kept = ~(blank & np.roll(blank, 1))
+    kept[ranges(offsets[:-1], np.full(len(offsets) - 1, _GEAR_BYTES))] = True
+    return np.where(blank, np.uint8(ord(" ")), data)[kept], offsets_of(kept)
+
+
 def _last_words(hashes: np.ndarray, first_words: np.ndarray, radius: int) -> np.ndarray:
     """The words that end a chunk: those with the least hash within `radius` words, and each text's last."""
     counts = np.diff(first_words)
@@ -68,14 +76,16 @@ def chunk_texts(texts: pa.Array, radius: int) -> dict[str, pa.Array]:
     """Each text's chunk `digests`, and the bytes and words at which its chunks begin and the last one ends.
 
     A chunk has about twice `radius` words, and at most five times as many. It includes the white space after it,
-    which is no part of its digest.
+    which is no part of its digest. Neither cuts nor digests depend on how words are spaced or wrapped.
     """
     # Blanks before each text make the hash forget the text before it.
     data, offsets = text_bytes(pc.binary_join_element_wise(" " * _GEAR_BYTES, texts.cast(pa.string()), ""))
     starts, ends, first_words = word_spans(data, offsets)
-    firsts, lasts = _bounded(_last_words(gear_hashes(data)[ends - 1], first_words, radius), longest=5 * radius)
-    content = data.tobytes()
-    spans = zip(starts[firsts].tolist(), ends[lasts].tolist(), strict=True)
+    plain, places = _single_spaced(data, offsets)
+    word_hashes = gear_hashes(plain)[places[ends] - 1]
+    firsts, lasts = _bounded(_last_words(word_hashes, first_words, radius), longest=5 * radius)
+    content = plain.tobytes()
+    spans = zip(places[starts[firsts]].tolist(), places[ends[lasts]].tolist(), strict=True)
     digests = np.array([xxh3_64_intdigest(content[start:end]) for start, end in spans], np.uint64)
     first_chunks = np.searchsorted(firsts, first_words)
 
@@ -137,7 +147,7 @@ def remove_repeated_passages(documents: DataFrame, least_words: int = 20, radius
 
     A passage stays at its first place in the earliest document. Cuts fall between chunks, so a few words at
     either end of a later copy stay too. With the defaults a passage of 50 words is all but sure to be found, and
-    one of under 20 never is.
+    one of under 20 never is, however its lines are wrapped.
 
     Null and empty texts are left as they are, and texts of any length are chunked whole. Rows with the same id
     and text are one document and are treated alike; null ids come last. Other columns pass through, except one

@@ -58,9 +58,14 @@ def distinct_pieces(data: np.ndarray, offsets: np.ndarray, cut: np.ndarray) -> t
     return *distinct_values(as_binaries(data, edges)), np.searchsorted(edges, offsets)
 
 
+def is_blank(data: np.ndarray) -> np.ndarray:
+    """Marks the bytes of ASCII white space."""
+    return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+
+
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The starts and ends of all words, and the offsets of each text's words. ASCII white space parts words."""
-    solid = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    solid = ~is_blank(data)
     continued = np.zeros(len(data) + 1, bool)
     continued[1:-1] = solid[1:] & solid[:-1]
     continued[offsets] = False
