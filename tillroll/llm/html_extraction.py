@@ -132,7 +132,7 @@ def extract_main_text(pages: DataFrame, use_markup: bool = True) -> DataFrame:
     Null or empty html gives an empty text, and pages of any length are read whole. Every row gets a row,
     repeated ones the same, and other columns are ignored. An empty table gives an empty result.
     """
-    url, html = F.col("url").cast("string"), valid_text("html")
+    url, html = F.make_valid_utf8(F.col("url").cast("string")), valid_text("html")
     page = F.unhex(F.md5(F.concat_ws(" ", F.xxhash64(html), url)))
     pages = pages.select(F.col("page_id").cast("long"), url.alias("url"), html.alias("html"), page.alias("page"))
     shared = stored(_shared_lines(pages.drop("page_id")), "shared-lines")

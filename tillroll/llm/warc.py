@@ -42,8 +42,9 @@ def _records(pages: DataFrame, fetched_at: Column) -> DataFrame:
     """Each page's record fields, with the `original` that it revisits, if any."""
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     seconds = F.coalesce(F.unix_seconds(fetched_at.cast("timestamp")), F.lit(0))
+    url = F.make_valid_utf8(F.col("url").cast("string"))
     records = pages.select(
-        F.col("page_id").cast("long"), F.col("url").cast("string"), seconds.alias("seconds"), payload.alias("payload")
+        F.col("page_id").cast("long"), url.alias("url"), seconds.alias("seconds"), payload.alias("payload")
     ).withColumn("digest", F.sha2("payload", 256))
     capture = F.struct(F.isnull("page_id").alias("unnumbered"), "page_id", "url", "seconds")
     originals = (
