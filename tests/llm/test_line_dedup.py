@@ -25,6 +25,11 @@ def edited(draw, text, edits, letters):
     return text
 
 
+def is_copy(first, second, edits):
+    most = min(edits, (min(len(first), len(second)) - 1) // 2)
+    return most >= 0 and within_edits(first, second, most)
+
+
 def test_the_banded_test_agrees_with_the_full_table():
     draw = random.Random(9)
     for _ in range(4000):
@@ -44,9 +49,9 @@ def test_removed_lines_match_a_comparison_of_all_pairs(spark, monkeypatch, edits
     for doc_id, text in rows:
         kept = []
         for line in text.split("\n"):
-            if len(line) < 16 or not any(within_edits(other, line, edits) for other in earlier):
+            if not any(is_copy(other, line, edits) for other in earlier):
                 kept.append(line)
-            earlier += [line] * (len(line) >= 16)
+            earlier.append(line)
         expected.append((doc_id, "\n".join(kept)))
     assert bag(remove_repeated_lines(table(spark, rows[::-1]), edits).select("doc_id", "text")) == bag(expected)
 
@@ -56,6 +61,23 @@ def removed_ids(spark, lines, edits=2):
     return sorted(row.doc_id for row in cleaned.where("text = ''").collect())
 
 
+def test_short_lines_go_when_repeated_and_blank_ones_stay(spark):
+    rows = [(1, "Top\n\n}\nok\nShare this\n }"), (2, "Top\n \n{\nok\nno\n\nShare thus!\nTops\nTin")]
+    cleaned = remove_repeated_lines(table(spark, rows)).select("doc_id", "text")
+    assert bag(cleaned) == bag([(1, "Top\n\n}\nok\nShare this"), (2, " \n{\nno\n\nTin")])
+
+
+def test_short_lines_match_a_comparison_of_all_pairs_under_crowded_keys(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "LINES_PER_BLOCK", 12)
+    monkeypatch.setattr(line_dedup, "FEW_BLOCKS", 1)
+    draw = random.Random(12)
+    lines = ["".join(draw.choices("abcdé🙂", k=draw.randint(1, 15))) for _ in range(400)]
+    lines += [edited(draw, line, draw.randint(0, 3), "axy") or line for line in lines[:200]]
+    draw.shuffle(lines)
+    expected = [n for n, line in enumerate(lines) if any(is_copy(other, line, 2) for other in lines[:n])]
+    assert 100 < len(expected) < 500 and removed_ids(spark, lines) == expected
+
+
 @pytest.mark.parametrize("edits", [1, 2])
 def test_dividing_crowded_keys_loses_no_repeat(spark, monkeypatch, edits):
     monkeypatch.setattr(line_dedup, "LINES_PER_BLOCK", 12)
@@ -95,5 +117,5 @@ def test_odd_rows_and_an_empty_table(spark):
     assert len(cleaned) == len(rows) and keeps_clashing(cleaned)
     assert all((row.doc_id, row.text) in rows for row in cleaned if not row.removed_lines)
     changed = [(row.doc_id, row.text) for row in cleaned if row.removed_lines]
-    assert by_age(changed) == [(7, ""), (51, "kept\nshort"), (None, "")]
+    assert by_age(changed) == [(7, ""), (50, f"{line}\n\nshort"), (51, "kept"), (None, "")]
     assert remove_repeated_lines(table(spark, [])).collect() == []

@@ -34,6 +34,12 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     assert Counter(piece.doc_id for piece in pieces) == Counter(row.doc_id for row in kept)
 
 
+def test_a_copied_document_leaves_no_stub_of_short_lines(spark, tiny_dir):
+    text = f"Home\n{prose(random.Random(17), 3)}\nThe end."
+    kept = corpus_pipeline.strip_repeated_lines(spark, table(spark, [(1, text), (2, text)]), tiny_dir)
+    assert [tuple(row) for row in kept.collect()] == [(1, text)]
+
+
 def test_null_texts_pass_the_stages_that_do_not_judge_them(spark, tiny_dir):
     docs = table(spark, [(1, None, None, None, None), (2, "", 0, None, None)], COLUMNS)
     for _, stage in corpus_pipeline.STAGES[1:-1]:

@@ -50,15 +50,16 @@ def _trimmed(line: Column) -> Column:
     return F.btrim(line, F.lit(_BLANKS))
 
 
-def _lines(documents: DataFrame, edits: int, shortest: int) -> DataFrame:
-    """The place, `digest` and `keys` of every line that is long enough."""
+def _lines(documents: DataFrame, edits: int) -> DataFrame:
+    """The place, `digest` and `keys` of every line that is not blank. One too short for any edit needs no keys."""
     lines = (
         texts_of(documents)
         .select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .withColumn("line", _trimmed(F.col("line")))
-        .where(F.length("line") >= shortest)
+        .where(F.col("line") != "")
     )
-    digest, keys = F.unhex(F.md5("line")), F.array_distinct("segments.key")
+    digest = F.unhex(F.md5("line"))
+    keys = F.when(F.length("line") > 2, F.array_distinct("segments.key")).otherwise(F.array())
     return with_segments(lines, "line", edits).select(*_LINE, digest.alias("digest"), keys.alias("keys"))
 
 
@@ -114,13 +115,14 @@ def _tiles(candidates: DataFrame) -> DataFrame:
 
 
 def later_near_copies(lines: list[str], edits: int) -> Iterator[int]:
-    """The indices of the lines that lie within `edits` of a line before them."""
+    """The indices of the lines that lie within `edits` of a line before them, and within under half of either."""
+    allowed = [min(edits, (len(line) - 1) // 2) for line in lines]
     characters = (np.frombuffer(line.encode("utf-32-le"), np.uint32) % _CHARACTER_BINS for line in lines)
     counts = np.array([np.bincount(bins, minlength=_CHARACTER_BINS) for bins in characters], np.int32)
     for later in range(1, len(lines)):
         # An edit changes at most two of the counts, each by one.
-        close = np.flatnonzero(np.abs(counts[:later] - counts[later]).sum(axis=1) <= 2 * edits)
-        if any(within_edits(lines[earlier], lines[later], edits) for earlier in close):
+        close = np.flatnonzero(np.abs(counts[:later] - counts[later]).sum(axis=1) <= 2 * allowed[later])
+        if any(within_edits(lines[earlier], lines[later], min(allowed[earlier], allowed[later])) for earlier in close):
             yield later
 
 
@@ -139,16 +141,17 @@ def _near_repeats(tiles: DataFrame, edits: int) -> DataFrame:
     return tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, place("line_no")).mapInArrow(compare, _LINE_SCHEMA)
 
 
-def repeated_lines(documents: DataFrame, edits: int = 2, shortest: int = 16) -> DataFrame:
+def repeated_lines(documents: DataFrame, edits: int = 2) -> DataFrame:
     """For each document that has any, the sorted numbers from 0 of its `removed_lines`.
 
     Lines end at `\\n` and are compared without the white space around them. One is removed if any earlier line
-    of the corpus, removed or not, lies within `edits`. Lines of under `shortest` characters take no part.
+    of the corpus, removed or not, lies within `edits`. The edits must also be fewer than half the characters of
+    the shorter line, or `a` would be a copy of `b`. Exact repeats go at any length; blank lines stay.
     """
-    if edits < 0 or shortest <= 2 * edits:
-        raise ValueError("the shortest line must have more than twice as many characters as there are edits")
+    if edits < 0:
+        raise ValueError("the number of edits must not be negative")
     with working_space(documents.sparkSession, "line-dedup") as step:
-        lines = step(_lines(documents, edits, shortest), "lines")
+        lines = step(_lines(documents, edits), "lines")
         firsts = lines.groupBy("digest").agg(F.min(place("line_no", "keys")).alias("first"), F.count("*").alias("n"))
         distinct = step(firsts.select("digest", "n", "first.*"), "distinct-lines")
 
@@ -159,14 +162,14 @@ def repeated_lines(documents: DataFrame, edits: int = 2, shortest: int = 16) ->
         return stored(exact.unionByName(near).groupBy(*KEY).agg(numbers), "removed-lines")
 
 
-def remove_repeated_lines(documents: DataFrame, edits: int = 2, shortest: int = 16) -> DataFrame:
+def remove_repeated_lines(documents: DataFrame, edits: int = 2) -> DataFrame:
     """Every row, with the `removed_lines` of `repeated_lines` taken out of its `text`, which may leave it empty.
 
     Null and empty texts are left as they are, and lines of any length are compared whole. A line stays in the
     earliest document; null ids come last. Rows with the same id and text are one document and are treated alike.
     Other columns pass through, except one named `removed_lines`. An empty table gives an empty result.
     """
-    found = with_findings(documents, repeated_lines(documents, edits, shortest))
+    found = with_findings(documents, repeated_lines(documents, edits))
     removed = F.col("removed_lines")
 
     def rebuilt(lines: Column) -> Column:
