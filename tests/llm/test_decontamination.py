@@ -43,6 +43,18 @@ def test_inconsistent_slots_and_short_overlaps_are_left_alone(spark):
     assert leaks(spark, texts) == {}
 
 
+def test_a_question_dense_in_slots_is_found_when_reworded_consistently(spark):
+    race = "{} runs {} km in {} {} and {} runs {} km in {} {}. Who is faster?"
+    items = [(1, race.format("Tom", 5, 20, "minutes", "Ann", 8, 30, "minutes"))]
+    items += [(2, race.format("Tom", 5, 5, "days", "Tom", 5, 5, "days").replace("runs", "rows"))]
+    texts = [
+        race.format("Sam", 6, 25, "minutes", "Eva", 9, 35, "minutes"),
+        race.format("Sam", 6, 6, "hours", "Sam", 6, 6, "hours").replace("runs", "rows"),
+        race.format("Sam", 6, 25, "hours", "Eva", 9, 35, "weeks").replace("runs", "rows"),
+    ]
+    assert leaks(spark, texts, items) == {0: True, 1: True}
+
+
 def test_an_item_of_slots_matches_only_verbatim_and_a_short_one_whole(spark):
     items = [(1, "1 2 3 4 5 6 7 8 9 10 11 12 13 14"), (2, "where does the old mill road cross the river"), (3, "a b")]
     texts = [items[0][1], "9 8 7 6 5 4 3 2 1 0 9 8 7 6", items[1][1], items[2][1]]

@@ -115,9 +115,10 @@ def find_leaks(
     """One row per document and benchmark item (`item_id`, `text`) that has leaked into it.
 
     An item has leaked if counting windows cover `least_tokens` of its tokens, or all of a shorter item; their
-    number is `matched_tokens`. A verbatim window always counts. Another counts if at most half of it is slots
-    and its alignment's consistency, the item's distinct slot values over the distinct pairs of an item's and
-    a document's value, reaches `least_consistency`. `reworded` says that some of the matched tokens needed that.
+    number is `matched_tokens`. A verbatim window always counts. Another counts if its whole alignment has half a
+    window's worth of tokens that are no slots, and if the alignment's consistency, the item's distinct slot values
+    over the distinct pairs of an item's and a document's value, reaches `least_consistency`. `reworded` says that
+    some of the matched tokens needed that.
 
     Texts and items that are null or shorter than one window match nothing. Texts of any length are searched
     whole. Repeated documents or items give one row, null ids are reported as null, and other columns are
@@ -130,17 +131,20 @@ def find_leaks(
     verbatim = F.col("words") == F.col("item_words")
     covered = F.sequence("item_position", F.col("item_position") + window - 1)
     fillings = F.array_compact(F.zip_with("slots", "words", lambda slot, word: F.concat(slot, F.lit(" "), word)))
-    matches = windows.join(items, "hash").where(verbatim | (2 * F.size(F.array_compact("slots")) <= window))
+    literals = F.array_compact(F.zip_with("slots", covered, lambda slot, position: F.when(slot.isNull(), position)))
+    matches = windows.join(items, "hash")
     alignments = matches.groupBy(*KEY, *_ITEM, F.col("position") - F.col("item_position")).agg(
         _union_of(covered).alias("covered"),
         _union_of(F.when(verbatim, covered)).alias("copied"),
         F.size(_union_of(F.array_compact("slots"))).alias("n_values"),
         F.size(_union_of(fillings)).alias("n_fillings"),
+        F.size(_union_of(literals)).alias("n_literals"),
     )
 
     consistent = F.col("n_values") >= least_consistency * F.col("n_fillings")
+    counts = consistent & (2 * F.col("n_literals") >= window)
     leaks = alignments.groupBy(*KEY, *_ITEM).agg(
-        F.size(_union_of(F.when(consistent, F.col("covered")).otherwise(F.col("copied")))).alias("matched_tokens"),
+        F.size(_union_of(F.when(counts, F.col("covered")).otherwise(F.col("copied")))).alias("matched_tokens"),
         F.size(_union_of(F.col("copied"))).alias("copied_tokens"),
     )
     return leaks.where(F.col("matched_tokens") >= F.least(F.lit(least_tokens), "item_tokens")).select(
