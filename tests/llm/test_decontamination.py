@@ -58,7 +58,22 @@ def test_a_question_dense_in_slots_is_found_when_reworded_consistently(spark):
 def test_an_item_of_slots_matches_only_verbatim_and_a_short_one_whole(spark):
     items = [(1, "1 2 3 4 5 6 7 8 9 10 11 12 13 14"), (2, "where does the old mill road cross the river"), (3, "a b")]
     texts = [items[0][1], "9 8 7 6 5 4 3 2 1 0 9 8 7 6", items[1][1], items[2][1]]
-    assert leaks(spark, texts, items) == {0: False, 2: False}
+    assert leaks(spark, texts, items) == {0: False, 2: False, 3: False}
+
+
+def test_items_shorter_than_a_window_are_found_whole_and_verbatim(spark):
+    items = [(1, "What is the capital of Australia?"), (2, "Define entropy."), (3, "Quokka"), (4, "?!"), (5, ORIGINAL)]
+    texts = [
+        "Quiz: What is the capital of Australia? Canberra.",
+        "What Is The\nCapital Of AUSTRALIA",
+        "define entropy",
+        f"A quokka. {ORIGINAL}",
+        "What is the capital of France?!",
+        "the capital of Australia",
+    ]
+    found = find_leaks(table(spark, list(enumerate(texts))), table(spark, items, ITEMS)).collect()
+    assert sorted((row.doc_id, row.item_id) for row in found) == [(0, 1), (1, 1), (2, 2), (3, 3), (3, 5)]
+    assert all(row.matched_tokens == row.item_tokens and not row.reworded for row in found)
 
 
 def test_odd_rows_on_both_sides(spark):

@@ -3,6 +3,7 @@
 Both sides are turned into templates, in which such words are typed placeholders, and windows of the templates
 are joined by their hashes. The windows of one item that meet a document at one shift are an alignment. It
 counts if its slots are filled consistently: where the item names Ada twice, the document must name one person.
+An item shorter than a window is too little of a template, so it is sought whole and by its very words.
 
 Only built-in functions are used. A bitmap of fixed size, made from the benchmark's windows, drops most of
 the corpus's windows where they arise; the rest are joined exactly, so a benchmark may be of any size.
@@ -62,16 +63,22 @@ def with_template(rows: DataFrame) -> DataFrame:
     )
 
 
-def _windows(texts: DataFrame, window: int) -> DataFrame:
-    """Every window of the templates, with its `position` from 0 and its `hash`."""
-    last = F.size("template") - window
-    positions = F.when(last >= 0, F.sequence(F.lit(0), last))
-    hashed = F.xxhash64(*(F.get("template", F.col("position") + step) for step in range(window)))
-    return with_template(texts).withColumn("position", F.explode(positions)).withColumn("hash", hashed)
+def _in_window(array: str) -> Column:
+    return F.slice(array, F.col("position") + 1, F.col("width"))
 
 
-def _in_window(array: str, window: int) -> Column:
-    return F.slice(array, F.col("position") + 1, window)
+def _windows(texts: DataFrame, window: int, widths: Column) -> DataFrame:
+    """Every window of each `width`, with its `position` from 0 and the `hash` of its template, or words if narrow."""
+    width = F.col("width")
+    last = F.size("template") - width
+    positions = F.when((width > 0) & (last >= 0), F.sequence(F.lit(0), last))
+    hashed = F.xxhash64(*(F.get("template", F.col("position") + step) for step in range(window)))
+    return (
+        with_template(texts)
+        .withColumn("width", F.explode(widths))
+        .withColumn("position", F.explode(positions))
+        .withColumn("hash", F.when(width == window, hashed).otherwise(F.xxhash64(_in_window("words"))))
+    )
 
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
@@ -81,10 +88,10 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
         F.xxhash64(valid_text()).alias("item_hash"),
         F.explode(F.array(valid_text(), F.lower(valid_text()))).alias("text"),
     )
-    words = _in_window("words", window)
-    slots = F.zip_with(words, _in_window("template", window), lambda word, form: F.when(form != word, word))
+    words = _in_window("words")
+    slots = F.zip_with(words, _in_window("template"), lambda word, form: F.when(form != word, word))
     return (
-        _windows(spellings, window)
+        _windows(spellings, window, F.array(F.least(F.lit(window), F.size("words"))))
         .select(
             "hash",
             "item_id",
@@ -120,16 +127,19 @@ def find_leaks(
     over the distinct pairs of an item's and a document's value, reaches `least_consistency`. `reworded` says that
     some of the matched tokens needed that.
 
-    Texts and items that are null or shorter than one window match nothing. Texts of any length are searched
-    whole. Repeated documents or items give one row, null ids are reported as null, and other columns are
-    ignored. If either table is empty, so is the result.
+    An item shorter than one window matches only whole and verbatim, whatever the case, spacing and punctuation.
+    Texts and items that are null or have no token match nothing. Texts of any length are searched whole.
+    Repeated documents or items give one row, null ids are reported as null, and other columns are ignored.
+    If either table is empty, so is the result.
     """
     items = stored(_item_windows(benchmark, window), "item-windows")
-    windows = _maybe_listed(_windows(texts_of(documents), window), items)
-    windows = windows.select(*KEY, "hash", "position", _in_window("words", window).alias("words"))
+    short = items.where(F.col("item_tokens") < window).select("item_tokens").distinct().collect()
+    widths = F.lit([window, *sorted(row.item_tokens for row in short)])
+    windows = _maybe_listed(_windows(texts_of(documents), window, widths), items)
+    windows = windows.select(*KEY, "hash", "position", _in_window("words").alias("words"))
 
     verbatim = F.col("words") == F.col("item_words")
-    covered = F.sequence("item_position", F.col("item_position") + window - 1)
+    covered = F.sequence("item_position", F.col("item_position") + F.size("item_words") - 1)
     fillings = F.array_compact(F.zip_with("slots", "words", lambda slot, word: F.concat(slot, F.lit(" "), word)))
     literals = F.array_compact(F.zip_with("slots", covered, lambda slot, position: F.when(slot.isNull(), position)))
     matches = windows.join(items, "hash")
