@@ -4,7 +4,12 @@ import os
 import random
 import re
 
+import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+
+from tillroll.plans.statements import statement_file
+from tillroll.sources.tables import table_path
 
 DOCUMENTS = "doc_id long, text string"
 PAGES = "page_id long, url string, html string"
@@ -75,3 +80,17 @@ def keeps_clashing(rows: list) -> bool:
 def by_age(rows: list[tuple]) -> list[tuple]:
     """Distinct rows in the order of their ids, nulls last."""
     return sorted(set(rows), key=lambda row: (row[0] is None, row[0] or 0))
+
+
+def write_corpus(folder, **tables: pa.Table) -> str:
+    for name, rows in tables.items():
+        pq.write_table(rows, table_path(str(folder), name))
+    return str(folder)
+
+
+def stated_rows(job, data_dir: str, *tables: str) -> list[tuple]:
+    """The rows of the SQL statement that lies beside a job."""
+    database = duckdb.connect()
+    for name in tables:
+        database.read_parquet(table_path(data_dir, name)).create_view(name)
+    return database.execute(statement_file(job).read_text()).fetchall()

@@ -23,6 +23,9 @@ from tillroll.sources.folders import remove_own_folder, scratch_folder
 KEY = ("doc_id", "text_hash")
 KEY_SCHEMA = "doc_id long, text_hash long"
 
+# A word is a run of anything but ASCII white space.
+WORD = r"[^\x20\x09-\x0D]+"
+
 # Array code takes some tens of times its input in memory, so it gets this much text at a time.
 SLICE_BYTES = 2**22
 
@@ -40,9 +43,9 @@ def _key_of_document() -> tuple[Column, Column]:
     return F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.col("text").cast("string")).alias("text_hash")
 
 
-def texts_of(documents: DataFrame) -> DataFrame:
-    """Each row's key and its `text`, which is never null."""
-    return documents.select(*_key_of_document(), valid_text().alias("text"))
+def texts_of(documents: DataFrame, *more: Column) -> DataFrame:
+    """Each row's key, its `text`, which is never null, and any further columns."""
+    return documents.select(*_key_of_document(), valid_text().alias("text"), *more)
 
 
 def place(*within: str) -> Column:

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.capture_index import capture_histories
 from tillroll.llm.decontamination import flag_contamination
+from tillroll.llm.filter_audit import audit_filters
 from tillroll.llm.html_extraction import extract_main_text
 from tillroll.llm.jaccard_join import near_duplicate_classes
 from tillroll.llm.line_dedup import remove_repeated_lines
 from tillroll.llm.packing import pack_documents
 from tillroll.llm.quality_rules import score_quality
+from tillroll.llm.source_divergence import audit_sources
+from tillroll.llm.source_mixing import mix_sources
 from tillroll.llm.substring_dedup import remove_repeated_passages
 from tillroll.llm.token_counts import count_tokens
 from tillroll.llm.url_filter import judge_urls, rule_table
@@ -29,7 +32,7 @@ URL_RULES = (
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The `documents`, `pages` or `benchmark` of a data folder."""
+    """The `documents`, `pages`, `labels` or `benchmark` of a data folder."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -108,3 +111,19 @@ def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFram
     return remove_repeated_lines(_texts(spark, data_dir)).select(
         "doc_id", F.size("removed_lines").cast("long").alias("n_removed_lines"), "removed_lines", "text"
     )
+
+
+def filter_order_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes from each language, in each of their 120 orders."""
+    return audit_filters(read_corpus_table(spark, data_dir, "documents"), read_corpus_table(spark, data_dir, "labels"))
+
+
+def mixed_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a mix of one and a half times the corpus takes from each document, in at most two passes."""
+    mix = mix_sources(read_corpus_table(spark, data_dir, "documents"), weights=(5, 2, 1), share=1.5, most_passes=2)
+    return mix.taken().select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's words lie from those of the other sources of its language, and its 200 most telling."""
+    return audit_sources(read_corpus_table(spark, data_dir, "documents"), least_documents=3, most_terms=200)
