@@ -19,3 +19,15 @@ class IncompleteLoad(RuntimeError):
 
 class ConcurrentWrite(RuntimeError):
     """Another writer changed a stored table while this one was writing."""
+
+
+class DamagedFile(ValueError):
+    """A file that had to be sound has a line with an unclosed or stray quote."""
+
+
+class UnbalancedLoad(RuntimeError):
+    """What a job read does not add up to what it kept and what it set aside."""
+
+
+class IncompleteErasure(RuntimeError):
+    """Erased values no longer show, but may still lie in files that the library must not remove."""

@@ -1,6 +1,15 @@
 """The shapes of the shop's tables."""
 
-from pyspark.sql.types import DateType, DecimalType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    DateType,
+    DecimalType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 PRICE = DecimalType(10, 2)
 AMOUNT = DecimalType(12, 2)
@@ -11,6 +20,7 @@ COUNT = LongType()
 INT = IntegerType()
 TEXT = StringType()
 DAY = DateType()
+MOMENT = TimestampType()
 
 
 def schema_of(**types) -> StructType:

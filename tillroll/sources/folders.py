@@ -15,7 +15,8 @@ _WRITTEN_BY_SPARK = "{part-*,_SUCCESS,_temporary,.*.crc}"
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    # The whole name at once is one call into the JVM; each dot would be another.
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
@@ -42,6 +43,11 @@ def names_matching(spark: SparkSession, pattern: str) -> list[str]:
     return [entry.getPath().getName() for entry in _matching(spark, pattern)]
 
 
+def paths_matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, in order."""
+    return [entry.getPath().toString() for entry in _matching(spark, pattern)]
+
+
 def count_matching(spark: SparkSession, pattern: str) -> int:
     """The number of paths that match a glob pattern."""
     return len(_matching(spark, pattern))
@@ -75,6 +81,27 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def read_head(spark: SparkSession, path: str, n_bytes: int) -> bytes:
+    """The first bytes of a file, decompressed if its name says that it is compressed."""
+    file_system, location = _locate(spark, path)
+    codec = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf()).getCodec(location)
+    stream = codec.createInputStream(file_system.open(location)) if codec else file_system.open(location)
+    try:
+        return bytes(stream.readNBytes(n_bytes))
+    finally:
+        stream.close()
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a file or folder that the caller has just written its final name, which must not be taken."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(f"{path} exists already")
+    file_system.mkdirs(location.getParent())
+    if not file_system.rename(_locate(spark, draft)[1], location):
+        raise OSError(f"{draft} could not be renamed to {path}")
+
+
 def publish_text(spark: SparkSession, path: str, text: str) -> bool:
     """Make a small file appear whole, under a name that is not taken. False if it is taken.
 
