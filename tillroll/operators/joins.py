@@ -4,18 +4,29 @@ One customer, such as a house account, may place a third of all orders. Where on
 callers aggregate before they join. Where every row is needed, the joins here keep the shape that lets
 adaptive execution split the hot key over many tasks. Customers are never broadcast by hint: Spark does
 so when it measures them to be few, and shuffles otherwise.
+
+Adaptive execution judges by the bytes that go into a join, and cannot split the right side of a left join. An id
+that the customers file lists very often is therefore joined apart, in tiles of a bounded number of pairs.
 """
 
 from collections.abc import Sequence
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.control import materialise_counting
 from tillroll.schemas import WAREHOUSE
+from tillroll.sources.folders import materialise
 
 # A million 64-bit keys take about 50 MB as a hash table.
 MOST_BROADCAST_KEYS = 1_000_000
 
+# A key with more rows than this on the right of a join is joined in tiles, each of about so many pairs.
+MOST_PLAIN_MATCHES = 100
+PAIRS_PER_TILE = 1_000_000
+_MOST_TILE_TASKS = 100_000
+
 _CUSTOMER_COLUMNS = ("customer_id", "customer_name", "signup_date")
 
 
@@ -54,9 +65,47 @@ def current_customers(customers: DataFrame) -> DataFrame:
     return last_per_key(customers.where("customer_id IS NOT NULL"), "customer_id")
 
 
+def _joined_in_tiles(left: DataFrame, right: DataFrame, matches: DataFrame, key: str) -> DataFrame:
+    """An inner join by fragment and replicate, given each key's number of `_matches` on the right.
+
+    Both sides of a key are cut into fragments, and each fragment is sent to all tiles of its row or its column.
+    """
+    # Equal rows must be able to part, so their lots are drawn. They are stored, or a retried task would draw others.
+    left, right = (materialise(side.withColumn("_lot", F.rand()), "heavy-rows") for side in (left, right))
+    columns = F.ceil(F.col("_matches") / isqrt(PAIRS_PER_TILE))
+    rows = F.ceil(F.col("count") * (F.col("_matches") / columns) / PAIRS_PER_TILE)
+    grids = left.groupBy(key).count().join(matches, key).select(key, rows.alias("_rows"), columns.alias("_columns"))
+    grids, size = materialise_counting(grids, "grids", keys=F.count("*"), tiles=F.expr("sum(_rows * _columns)"))
+    tile = [key, "_row", "_column"]
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        placed = side.join(broadcast_if_few(grids, size["keys"]), key)
+        placed = placed.selectExpr("*", f"floor(_lot * {own}s) {own}", f"explode(sequence(0, {other}s - 1)) {other}")
+        # Few bytes go into a tile and many come out, so Spark is told the number of tasks.
+        return placed.drop("_lot", "_rows", "_columns").repartition(min(size["tiles"] + 1, _MOST_TILE_TASKS), *tile)
+
+    return dealt(left, "_row", "_column").join(dealt(right, "_column", "_row").hint("merge"), tile).drop(*tile[1:])
+
+
+def left_join_spread(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """The rows of a left join on a key, with those of a key that is frequent on the right spread over tasks.
+
+    The right side's keys are counted at once. Without such a key the plan is that of the plain join.
+    """
+    matches = right.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias("_matches"))
+    is_heavy = F.col("_matches") > MOST_PLAIN_MATCHES
+    if not (n_heavy := matches.agg(F.count_if(is_heavy)).first()[0]):
+        return left.join(right, key, "left")
+    matches = materialise(matches.where(is_heavy), "heavy-keys")
+    heavy = broadcast_if_few(matches.select(key), n_heavy)
+    light = left.join(heavy, key, "left_anti").join(right.join(heavy, key, "left_anti"), key, "left")
+    tiled = _joined_in_tiles(left.join(heavy, key, "left_semi"), right.join(heavy, key, "left_semi"), matches, key)
+    return light.unionByName(tiled)
+
+
 def with_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Pair each order with every customer row of its id; without one it stays once, with null name and signup date."""
-    return orders.join(customers.select(*_CUSTOMER_COLUMNS), "customer_id", "left")
+    return left_join_spread(orders, customers.select(*_CUSTOMER_COLUMNS), "customer_id")
 
 
 def with_current_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
