@@ -1,5 +1,6 @@
 """Compaction, erasure, withdrawal, the star schema and the inbox of CSV files. All rows are made up."""
 
+import shutil
 from collections import Counter
 from datetime import date
 from pathlib import Path
@@ -9,16 +10,19 @@ from pyspark.sql import functions as F
 
 from tests.compare import bag
 from tests.shops import customer, loaded, order
-from tillroll.errors import MissingInput
+from tillroll.errors import IncompleteErasure, MissingInput
+from tillroll.operators.changes import collapse_repeats
+from tillroll.operators.spend import top_customers
 from tillroll.plans.exchange.databases import publish_period_report, warehouse_in
 from tillroll.plans.loading.appends import merge_and_load
-from tillroll.plans.upkeep.housekeeping import compact_warehouse, erase_customers
+from tillroll.plans.loading.daily import REPORT
+from tillroll.plans.upkeep.housekeeping import compact, compact_warehouse, erase, erase_customers, withdraw
 from tillroll.plans.upkeep.star_schema import DIMENSIONS, build_star_schema
 from tillroll.plans.upkeep.warehouse import repair_unmatched_rows
 from tillroll.schemas import ID, schema_of
 from tillroll.sources.database import Database
-from tillroll.sources.stored_table import StoredTable
-from tillroll.sources.tables import read_history
+from tillroll.sources.stored_table import RUN, StoredTable
+from tillroll.sources.tables import read_history, read_table
 from tillroll.sources.workspace import Workspace
 from tillroll.streaming.csv_inbox import load_csv_inbox
 
@@ -55,20 +59,46 @@ def test_erased_values_leave_the_disk_and_do_not_come_back(spark, shop, output):
     assert on_disk.where("customer_id = 1 AND (customer_name IS NOT NULL OR signup_date IS NOT NULL)").isEmpty()
 
 
-def test_a_withdrawn_run_can_be_loaded_anew_and_a_rewritten_one_cannot_be_withdrawn(spark, output):
+def test_an_erasure_reaches_the_report_and_fails_while_old_loads_are_left(spark, shop, output):
+    data_dir = shop(customer_orders=[loaded(1, customer_name="Secret Name")], erasure_requests=[{"customer_id": 1}])
+    workspace, requests = Workspace(spark, output), read_table(spark, data_dir, "erasure_requests")
+    workspace.warehouse().append(read_history(spark, data_dir), "monday")
+    workspace.publish(REPORT, top_customers(workspace.warehouse().read()))
+    (old,) = workspace.warehouse().load_folders()
+    with pytest.raises(IncompleteErasure, match=old):
+        erase(workspace, workspace.warehouse(), requests)
+    assert [row.customer_name for row in workspace.read(REPORT).collect()] == [None]
+    shutil.rmtree(old)
+    erase(workspace, workspace.warehouse(), requests)
+
+
+def test_a_withdrawn_run_can_be_loaded_anew_and_a_correction_cannot_be_withdrawn(spark, output):
     table = StoredTable(spark, output, schema_of(id=ID))
-    runs = spark.range(4), F.expr("string(id div 2)"), ["0", "1", "empty"]
+    runs = spark.range(4).withColumn(RUN, F.expr("string(id div 2)")), ["0", "1", "empty"]
     table.append_runs(*runs)
     for _ in range(2):
-        table.withdraw(["1", "empty", "unknown"])
-        assert (bag(table.read()), table.tags()) == (bag([(0,), (1,)]), ["0"])
+        withdraw(table, ["1", "empty", "unknown"])
+        assert (bag(table.read()), table.runs(), table.holds("1")) == (bag([(0,), (1,)]), ["0"], False)
     table.append_runs(*runs)
     table.rewrite(lambda rows: rows.where("id = 0"), lambda rows: rows, "correction")
-    with pytest.raises(ValueError, match="no longer lie apart"):
-        table.withdraw(["0", "1"])
+    with pytest.raises(ValueError, match="only appends"):
+        withdraw(table, ["1", "correction"])
     assert table.read().count() == 4
 
 
+def test_a_run_is_withdrawn_after_its_rows_were_erased_compacted_and_collapsed(spark, shop, output):
+    workspace = Workspace(spark, output)
+    target = workspace.warehouse()
+    for tag, ids in {"monday": [1, 2, 2, 3], "tuesday": [3, 4]}.items():
+        target.append(read_history(spark, shop(customer_orders=[loaded(number) for number in ids])), tag)
+    erase(workspace, target, spark.range(1, 2).toDF("customer_id"))
+    compact(target)
+    assert bag(target.read_with_runs().groupBy(RUN).count()) == bag([("monday", 4), ("tuesday", 2)])
+    collapse_repeats(target, "collapse")
+    withdraw(target, ["monday"])
+    assert bag(target.read().select("order_id", "customer_name")) == bag([(3, None), (4, None)])
+
+
 def test_the_star_loses_nothing_and_numbers_its_entries_in_batches(spark, odd_dir, output):
     flat = build_star_schema(spark, odd_dir, output)
     assert bag(flat.drop(*DIMENSIONS)) == bag(read_history(spark, odd_dir))

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a job still works on a thousand times the data."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,9 +9,12 @@ from pyspark.sql import functions as F
 from tests.compare import bag, settings
 from tillroll.operators import audits, joins, prices, spend
 from tillroll.operators.cleaning import check_orders
+from tillroll.operators.stored_totals import StoredTotals
 from tillroll.plans.reports.customers import monthly_top_customers
 from tillroll.plans.steps.rows import batch_to_load
+from tillroll.sources.folders import materialise
 from tillroll.sources.tables import read_history, read_table
+from tillroll.sources.workspace import Workspace
 
 # Thresholds in proportion to the test's rows, with no side small enough to broadcast.
 SCALED_DOWN = {
@@ -96,3 +100,33 @@ def test_more_keys_than_can_be_broadcast_still_narrow_the_history(spark, monkeyp
     monkeypatch.setattr(joins, "MOST_BROADCAST_KEYS", 100)
     incoming = spark.range(9000, 10_000).union(spark.range(1))
     assert 1001 <= joins.narrowed_to(spark.range(10_000), incoming, "id").count() <= 1001 + 2 * 128
+
+
+def test_an_id_that_is_hot_on_both_sides_is_joined_in_even_tiles(spark, monkeypatch):
+    monkeypatch.setattr(joins, "PAIRS_PER_TILE", 10_000)
+    ids = "CASE WHEN id < {} THEN 7 WHEN id % 50 > 0 THEN id END AS customer_id"
+    orders = spark.range(1000).selectExpr(ids.format(600), "'bolt' AS item")
+    customers = spark.range(800).selectExpr(ids.format(400), "string(id % 2) AS customer_name", "1 AS signup_date")
+    customers = customers.union(spark.range(200).selectExpr("-1", "'never buys'", "1"))
+    joined = joins.with_customers(orders, customers)
+    by_task = joined.groupBy(*joined.columns, F.spark_partition_id().alias("task")).count().collect()
+    rows, tasks = Counter(), Counter()
+    for *row, task, count in by_task:
+        rows[tuple(row)] += count
+        tasks[task] += count
+    plain = orders.join(customers, "customer_id", "left")
+    assert rows == {tuple(row): count for *row, count in plain.groupBy(*plain.columns).count().collect()}
+    assert max(tasks.values()) < 600 * 400 / 4
+
+
+def test_a_batch_is_merged_into_the_totals_without_shuffling_them(spark, tiny_dir, output):
+    totals, history = StoredTotals(Workspace(spark, output), n_buckets=3), read_history(spark, tiny_dir)
+    batch = history.where("order_id % 50 = 0 OR customer_id IS NULL OR customer_name IS NULL")
+    totals.add(spend.spend_totals(history), "history")
+    with settings(spark, SCALED_DOWN):
+        plan = executed_plan(totals.merged_with(materialise(spend.spend_totals(batch))))
+        totals.add(spend.spend_totals(batch), "batch")
+    assert "Bucketed: true" in plan and plan.count("Exchange") == 1
+    assert plan.index("Bucketed: true") < plan.index("Exchange")
+    assert bag(totals.read()) == bag(spend.spend_totals(history.union(batch)))
+    assert len(totals.read().inputFiles()) == 3

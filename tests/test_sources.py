@@ -4,6 +4,7 @@ import csv
 import io
 import random
 import shutil
+from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
@@ -15,11 +16,11 @@ from tests.shops import loaded
 from tillroll.errors import ConcurrentWrite, IncompleteLoad, MissingColumns, MissingInput, SchemaMismatch
 from tillroll.operators.conform import conform
 from tillroll.operators.csv_records import split_records, with_inferred_types
-from tillroll.plans.exchange.databases import database_query_extract, warehouse_in
+from tillroll.plans.exchange.databases import database_query_extract, period_sums, warehouse_in
 from tillroll.schemas import ID, INT, PRICE, TEXT, WAREHOUSE, schema_of
 from tillroll.sources import folders, record_files
 from tillroll.sources.csv_files import read_csv, read_written_csv, write_csv
-from tillroll.sources.database import SETTINGS_PREFIX, Database, DatabaseTable
+from tillroll.sources.database import SETTINGS_PREFIX, Database, DatabaseTable, with_attempt_stamps
 from tillroll.sources.stage import Stage
 from tillroll.sources.stored_table import StoredTable
 from tillroll.sources.tables import read_history, read_table
@@ -173,7 +174,8 @@ class TestCsvFiles:
         records = ['1,5" nail,2020-01-01', '2,"a\r\nb",2020-01-02', "3,short", "", "4,too,many,fields", '5,"x\n\ny",']
         (tmp_path / "a.csv").write_text("\r\n".join(["customer_id,customer_name,signup_date", *records]), newline="")
         with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
-            rows, refused = read_csv(spark, str(tmp_path), "customers")
+            read = read_csv(spark, str(tmp_path), "customers")
+        rows, refused = read.rows, read.refused
         expected = [("2", "a\r\nb", "2020-01-02"), ("3", "short", None), ("5", "x\n\ny", None)]
         assert bag(rows.drop("email")) == bag(expected)
         assert bag(refused.select("record", "reason")) == bag([(records[0], "malformed"), (records[4], "malformed")])
@@ -187,19 +189,11 @@ class TestCsvFiles:
             ("a,b", '2,"two\n\nlines"', "ok"),
             ("a,b", "", "blank"),
             ("a,b", "3,x", "ok"),
-            ("a,b", '4,"open\nend', "malformed"),
+            ("a,b", '4,"open', "malformed"),
+            ("a,b", "end", "short"),
             ("b,a", "5,6", "ok"),
         ]
 
-    def test_a_runaway_quote_costs_only_the_lines_that_it_swallows(self, spark, tmp_path, monkeypatch):
-        monkeypatch.setattr(record_files, "MOST_LINES_PER_RECORD", 5)
-        header = "customer_id,customer_name,signup_date\n"
-        (tmp_path / "one.csv").write_text(header + '1,a,\n2,"open\n' + "3,swallowed,\n" * 10)
-        (tmp_path / "two.csv").write_text(header + "4,b,\n")
-        rows, refused = read_csv(spark, str(tmp_path), "customers")
-        assert sorted(row.customer_id for row in rows.collect()) == ["1", "4"]
-        assert [(Path(row.file_name).name, row.reason) for row in refused.collect()] == [("one.csv", "malformed")] * 11
-
     def test_dates_can_be_read_in_each_files_own_format(self, spark, tmp_path):
         for name, dates in {"a": ["5 Jan 2025", "soon"], "b": ["3/4/2025", "25/4/2025"], "c": ["3/5/2025"]}.items():
             records = "".join(f"\n1,x,{on}" for on in dates)
@@ -227,22 +221,41 @@ class TestSqlTables:
         assert (ids(table), table.holds("first"), table.holds("second")) == ([-1, 0], True, False)
         assert database.count("sys.systables WHERE tablename LIKE 'SALES_WORK%'") == 0
 
-    @pytest.mark.parametrize("doubled_attempts", [1, 3])
-    def test_rows_doubled_by_a_retried_task_never_reach_the_target(self, spark, monkeypatch, doubled_attempts):
-        fill, attempts = DatabaseTable._fill, []
+    def test_tasks_that_commit_twice_neither_double_rows_nor_repeat_the_fill(self, spark, monkeypatch):
+        fill, fills = Database._fill, []
 
-        def fill_with_retry(table, name, batch):
-            attempts.append(name)
-            fill(table, name, batch.union(batch.limit(1)) if len(attempts) <= doubled_attempts else batch)
+        def fill_with_retries(database, work, batch):
+            fills.append(work)
+            fill(database, work, batch)
+            fill(database, work, batch.where("upload_part < 3"))
 
-        monkeypatch.setattr(DatabaseTable, "_fill", fill_with_retry)
+        monkeypatch.setattr(Database, "_fill", fill_with_retries)
         table = DatabaseTable(Database.embedded(spark), "sales", IDS).create()
-        if doubled_attempts == 1:
-            table.append(spark.range(5), "run")
-            assert ids(table) == [0, 1, 2, 3, 4]
+        table.append(spark.range(50, numPartitions=1).union(spark.range(1)), "run")
+        assert (ids(table), len(fills)) == ([0, *range(50)], 1)
+
+    def test_a_task_that_is_run_again_draws_another_stamp(self, spark):
+        stamped = with_attempt_stamps(spark.range(30).selectExpr("int(id % 3) AS upload_part"), 3)
+        # The second action reuses the shuffle and runs only the last stage again, as a retry does.
+        first, second = bag(stamped), bag(stamped)
+        assert list(first.values()) == list(second.values()) == [10] * 3 and not first.keys() & second.keys()
+
+    @pytest.mark.parametrize("faulty_fills", [1, 3])
+    def test_only_a_part_without_a_complete_attempt_is_sent_again(self, spark, monkeypatch, faulty_fills):
+        fill, sent = Database._fill, []
+
+        def fill_with_a_doubled_row(database, work, batch):
+            sent.append(batch.count())
+            fill(database, work, batch.union(batch.where("id = 0")) if len(sent) <= faulty_fills else batch)
+
+        monkeypatch.setattr(Database, "_fill", fill_with_a_doubled_row)
+        table = DatabaseTable(Database.embedded(spark), "sales", IDS).create()
+        if faulty_fills == 1:
+            table.append(spark.range(40, numPartitions=1), "run")
+            assert (ids(table), sent) == (list(range(40)), [40, 5])
         else:
             with pytest.raises(IncompleteLoad):
-                table.append(spark.range(5), "run")
+                table.append(spark.range(40, numPartitions=1), "run")
             assert ids(table) == []
 
     def test_an_absent_table_fails_early_and_an_empty_one_passes(self, spark):
@@ -264,13 +277,26 @@ class TestSqlTables:
         pushed = chosen._jdf.queryExecution().executedPlan().toString().partition("PushedFilters")[2]
         assert chosen.count() == 5 and "LessThan(id,5)" in pushed and "Ada" not in pushed
 
-    def test_a_split_query_is_evaluated_once(self, spark):
+    def test_a_query_without_integers_runs_once_and_is_fetched_in_equal_shares(self, spark):
         database = Database.embedded(spark)
-        DatabaseTable(database, "sales", IDS).create().append(spark.range(500), "run")
-        answer = database.read_query('SELECT "id", CAST(RANDOM() * 1000 AS BIGINT) AS "draw" FROM sales', "draw")
-        assert sorted(row.id for row in answer.collect()) == list(range(500))
+        DatabaseTable(database, "sales", IDS).create().append(spark.range(800), "run")
+        answer = database.read_query('SELECT CAST("id" AS CHAR(5)) AS "label", RANDOM() AS "draw" FROM sales')
+        assert answer.dtypes == [("label", "string"), ("draw", "double")]
+        assert sorted(int(row.label) for row in answer.collect()) == list(range(800)) and bag(answer) == bag(answer)
+        assert [row[1] for row in answer.groupBy(F.input_file_name()).count().collect()] == [100] * 8
         assert database.count("sys.systables WHERE tablename LIKE 'ANSWER_WORK%'") == 0
 
+    def test_the_database_sums_each_id_and_period_itself(self, spark, shop):
+        source, most = warehouse_in(Database.embedded(spark), "shop.sales").create(), Decimal("9999999999.99")
+        history = [loaded(1, order_amount=most), loaded(1, order_amount=most), loaded(None, None), loaded(3, 2, None)]
+        source.append(read_history(spark, shop(customer_orders=history)), "history")
+        with settings(spark, {"spark.sql.maxMetadataStringLength": "500"}):
+            sums = period_sums(source, (date(2024, 6, 1), date(2024, 6, 2)))
+            plan = sums._jdf.queryExecution().executedPlan().toString()
+        assert bag(sums.drop("order_date")) == bag([(1, 2 * most), (None, 10), (2, None)])
+        assert plan.count("PushedAggregates: [SUM(order_amount)]") == plan.count("Scan ") > 1
+        assert "Exchange" not in plan and not any("catalog.tillroll" in key for key in spark.conf.getAll)
+
     def test_the_caller_names_database_and_query(self, spark, shop):
         data_dir, url = shop(customer_orders=[loaded(1), loaded(2)]), Database.embedded(spark).url
         with settings(spark, {f"{SETTINGS_PREFIX}url": url, f"{SETTINGS_PREFIX}user": "clerk"}):

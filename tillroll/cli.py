@@ -6,16 +6,18 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import check_customers
 from tillroll.operators.spend import top_customers
 from tillroll.operators.synthetic import default_word_lists
 from tillroll.plans.catalogue import all_jobs
-from tillroll.plans.exchange.databases import publish_period_report, warehouse_in
+from tillroll.plans.exchange.databases import publish_period_report, sync_table, warehouse_in
 from tillroll.plans.exchange.files import load_branch_records
+from tillroll.plans.exchange.salvage import salvage
 from tillroll.plans.loading.daily import REPORT, DailyRun, load_daily_files
 from tillroll.plans.samples.generators import write_input_files
-from tillroll.plans.upkeep.housekeeping import MOST_ROWS_PER_FILE, compact, erase
+from tillroll.plans.upkeep.housekeeping import MOST_ROWS_PER_FILE, compact, erase, withdraw
 from tillroll.schemas import WAREHOUSE
 from tillroll.session import session_builder
 from tillroll.sources.csv_files import read_csv
@@ -43,7 +45,7 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     workspace, run_tag = Workspace(spark, args.workspace), args.run_tag or new_run_tag()
     print(f"run {run_tag}")
     target = _target(workspace, args)
-    report = load_daily_files(workspace, args.customers, args.orders, target, run_tag, args.guess_dates)
+    report = load_daily_files(workspace, args.customers, args.orders, target, run_tag, args.guess_dates, args.strict)
     report.show(truncate=60)
 
 
@@ -58,7 +60,20 @@ def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
     customers = check_customers(read.rows)
     workspace.set_aside("customer_records", run_tag, read.refused)
     workspace.set_aside("customers", run_tag, customers.bad)
-    IncrementalCsvLoad(workspace, args.inbox, customers.good, _target(workspace, args), args.guess_dates).catch_up()
+    options = {"guess_dates": args.guess_dates, "trust_file_times": args.trust_file_times}
+    entries = IncrementalCsvLoad(workspace, args.inbox, customers.good, _target(workspace, args), **options).catch_up()
+    counts = (F.sum(name).alias(name) for name in ("n_accepted", "n_refused", "rows_loaded"))
+    entries.groupBy("run_tag", "status", "problem").agg(F.count("*").alias("n_files"), *counts).show(truncate=60)
+
+
+def _salvage(spark: SparkSession, args: argparse.Namespace) -> None:
+    pieces = salvage(spark, args.folder, args.out, args.strict)
+    pieces.groupBy("status", "reason").agg(F.sum("n_lines").alias("n_lines")).show()
+
+
+def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
+    changes = sync_table(Database.from_settings(spark), args.table, spark.read.parquet(args.copy))
+    print(f"{changes.count()} distinct rows changed")
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -75,7 +90,8 @@ def _period_report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    compact(Workspace(spark, args.workspace).warehouse(), args.most_rows)
+    if left := compact(Workspace(spark, args.workspace).warehouse(), args.most_rows):
+        print("these folders of earlier runs are no longer used, and can be removed:", *left, sep="\n")
 
 
 def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -84,7 +100,7 @@ def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
-    Workspace(spark, args.workspace).warehouse().withdraw(args.run_tags)
+    withdraw(Workspace(spark, args.workspace).warehouse(), args.run_tags)
 
 
 def _branches(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -135,12 +151,23 @@ def _parser() -> argparse.ArgumentParser:
     )
     daily.add_argument("--orders", required=True, help="CSV file, or folder of them")
     daily.add_argument("--run-tag", help="a run whose tag is loaded already appends nothing")
+    daily.add_argument("--strict", action="store_true", help="fail on an unclosed or stray quote")
 
     resume = command("resume", _resume, "finish a daily run that was interrupted after staging", target)
     resume.add_argument("--run-tag", required=True)
 
-    catch_up = command("catch-up", _catch_up, "load the order files that are new in an inbox", files, target)
+    catch_up = command("catch-up", _catch_up, "load the order files that are new or changed in an inbox", files, target)
     catch_up.add_argument("--inbox", required=True, help="folder in which CSV files of orders arrive")
+    catch_up.add_argument("--trust-file-times", action="store_true", help="skip files of unchanged size and time")
+
+    repair = command("salvage", _salvage, "copy CSV files without their damaged lines, which are kept aside")
+    repair.add_argument("folder")
+    repair.add_argument("--out", required=True)
+    repair.add_argument("--strict", action="store_true", help="fail on the first damaged line instead")
+
+    sync = command("sync", _sync, "make a database table equal to a corrected copy, writing only what differs")
+    sync.add_argument("--table", required=True, help="in the database named by spark.tillroll.database.url")
+    sync.add_argument("--copy", required=True, help="Parquet table with the warehouse's nine columns")
 
     command("report", _report, "report the best customers of an existing warehouse, without changing it", target)
 

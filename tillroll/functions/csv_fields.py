@@ -5,6 +5,8 @@ their own header, and a broken record must be refused, so the grammar is spelled
 repeats are possessive, which keeps matching linear and off the stack for fields of any length.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,6 +38,21 @@ def field_named(names: Column, fields: Column, name: Column | str) -> Column:
     return F.get(fields, (F.array_position(names, name) - 1).cast("int"))
 
 
+def is_record(text: Column) -> Column:
+    """Whether all quotes and line breaks of a text are in place, and all its quotes closed."""
+    return text.rlike(_LINE)
+
+
 def ends_inside_quotes(line: Column) -> Column:
     """Whether a record's first line opens a quoted field and leaves it open."""
-    return line.contains('"') & line.rlike(_OPEN_LINE)
+    return line.rlike(_OPEN_LINE)
+
+
+def as_one_record(text: Column, split: Callable[[Column], Column] = split_record) -> Column:
+    """A record as a file must hold it to be read back as one record.
+
+    A sound one is unchanged. One that does not `split` would fall apart or take its neighbours with it, so its line
+    breaks are spelled out, and it gets a prefix that is broken both inside and outside quotes.
+    """
+    spelled_out = F.replace(F.replace(text, F.lit("\r"), F.lit(r"\r")), F.lit("\n"), F.lit(r"\n"))
+    return F.when(split(text).isNotNull(), text).otherwise(F.concat(F.lit('"malformed": '), spelled_out))

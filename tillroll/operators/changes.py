@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.bookkeeping import with_copies
 from tillroll.operators.joins import (
     current_customers,
     first_per_key,
@@ -11,10 +10,9 @@ from tillroll.operators.joins import (
     narrowed_to,
     with_current_customer,
 )
-from tillroll.operators.spend import add_totals, spend_totals_of_load
 from tillroll.schemas import WAREHOUSE
 from tillroll.sources.folders import materialise
-from tillroll.sources.stored_table import StoredTable
+from tillroll.sources.stored_table import RUN, StoredTable
 
 
 def _stored_ids(target: StoredTable, incoming: DataFrame) -> DataFrame:
@@ -46,7 +44,7 @@ def upsert(target: StoredTable, orders: DataFrame, customers: DataFrame, tag: st
 
     def merged(rows: DataFrame) -> DataFrame:
         kept = rows.join(replaced, "order_id", "left_anti").withColumn("action", F.lit("kept"))
-        return kept.unionByName(incoming.select(*kept.columns))
+        return kept.unionByName(incoming.withColumn(RUN, F.lit(tag)).select(*kept.columns))
 
     target.rewrite(outdated, merged, tag, note="action")
     return target.read_marked(tag, "action", F.lit("kept"))
@@ -68,18 +66,22 @@ def fill_in_customers(target: StoredTable, customers: DataFrame, tag: str) -> Da
         # Matched rows go straight to the writer; only the others are shuffled.
         untouched = rows.where(~unmatched).withColumn("repaired", F.lit(False))
         filled = rows.where(unmatched).drop("customer_name", "signup_date").join(details, "customer_id", "left")
-        return untouched.unionByName(filled.select(*WAREHOUSE.names, (~unmatched).alias("repaired")))
+        return untouched.unionByName(filled.select(*WAREHOUSE.names, RUN, (~unmatched).alias("repaired")))
 
     target.rewrite(repairable, repaired, tag, note="repaired")
     return target.read_marked(tag, "repaired", F.lit(False))
 
 
 def collapse_repeats(target: StoredTable, tag: str) -> DataFrame:
-    """Replace the target with its distinct rows, and return them with the number of `copies` that each had."""
-    target.replace(with_copies(target.read()), tag, note="copies")
-    return target.read_marked(tag, "copies", F.lit(1).cast("bigint"))
-
+    """Replace the target with its distinct rows, and return them with the number of `copies` that each had.
 
-def add_to_totals(totals: StoredTable, orders: DataFrame, customers: DataFrame, tag: str) -> bool:
-    """Merge one batch into stored spend totals. False if that batch is in them already."""
-    return totals.replace(add_totals(totals.read(), spend_totals_of_load(orders, customers)), tag)
+    A row that several runs have loaded then belongs to none of them, and stays if one is withdrawn.
+    """
+    # Runs are compared by a hash, since an aggregate of text would have to sort all rows.
+    stored, run = target.read_with_runs(), F.xxhash64(RUN)
+    distinct = stored.groupBy(*WAREHOUSE.names).agg(
+        F.count("*").alias("copies"), F.when(F.min(run) == F.max(run), F.min(run)).alias("only_run")
+    )
+    runs = target.spark.range(1).select(F.explode(F.lit([tag, *target.runs()])).alias(RUN))
+    target.replace(distinct.join(F.broadcast(runs), F.col("only_run") == run, "left"), tag, note="copies")
+    return target.read_marked(tag, "copies", F.lit(1).cast("bigint"))

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators.csv_records import with_inferred_types
+from tillroll.operators.csv_records import split_records, with_fields, with_inferred_types
 from tillroll.operators.joins import warehouse_rows, with_customers
 from tillroll.operators.spend import spend_totals
 from tillroll.operators.synthetic import usable_signups
 from tillroll.plans.feeds import good_customers, good_orders
 from tillroll.schemas import FILE_COLUMNS
-from tillroll.sources.csv_files import read_written_csv, write_csv
+from tillroll.sources.csv_files import write_csv
+from tillroll.sources.record_files import read_records
 from tillroll.sources.stage import new_run_tag
 from tillroll.sources.tables import read_history, read_table
 from tillroll.sources.workspace import Workspace
@@ -16,9 +17,9 @@ from tillroll.sources.workspace import Workspace
 
 def customers_file_with_inferred_types(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The customers feed as it comes back from a CSV file, each column typed by all its values."""
-    folder = Workspace(spark, output).path("files/customers")
-    write_csv(read_table(spark, data_dir, "customer_feed").select("row_no", *FILE_COLUMNS["customers"]), folder)
-    return with_inferred_types(read_written_csv(spark, folder))
+    folder, columns = Workspace(spark, output).path("files/customers"), ["row_no", *FILE_COLUMNS["customers"]]
+    write_csv(read_table(spark, data_dir, "customer_feed").select(*columns), folder)
+    return with_inferred_types(with_fields(split_records(read_records(spark, folder)), columns).select(*columns))
 
 
 def usable_signup_rows(spark: SparkSession, data_dir: str) -> DataFrame:

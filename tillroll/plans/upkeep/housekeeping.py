@@ -1,49 +1,85 @@
 """Compacting the warehouse, erasing customers from it, and withdrawing faulty runs."""
 
-import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.errors import IncompleteErasure
 from tillroll.functions.numbers import total_or_zero
+from tillroll.operators.control import materialise_counting
 from tillroll.operators.customer_history import delivery_days
 from tillroll.operators.joins import with_customers
+from tillroll.operators.spend import top_customers
 from tillroll.plans.feeds import clean_for_load, raw_feeds
 from tillroll.plans.loading.appends import by_month
+from tillroll.plans.loading.daily import REPORT
+from tillroll.sources.folders import exists
 from tillroll.sources.stage import new_run_tag
-from tillroll.sources.stored_table import StoredTable
+from tillroll.sources.stored_table import RUN, StoredTable
 from tillroll.sources.tables import read_history, read_table
 from tillroll.sources.workspace import HISTORY, Workspace
 
 MOST_ROWS_PER_FILE = 1_000_000
 
 
-def _remove_replaced(target: StoredTable) -> None:
-    """Remove the replaced data that this run wrote. That of earlier runs is named, for its owner to remove."""
-    if left := target.remove_replaced():
-        logging.getLogger(__name__).warning("replaced data of earlier runs is still stored in %s", ", ".join(left))
+def compact(target: StoredTable, most_rows: int = MOST_ROWS_PER_FILE) -> list[str]:
+    """Merge a warehouse's loads into few files per order month, entirely or not at all. Its runs stay known.
+
+    Nothing is rewritten if nothing has changed since the last time. Replaced data is removed if this run wrote it;
+    the folders of earlier runs are returned, for their owner to remove.
+    """
+    monthly, kind = target.laid_out(by_month()), f"compacted-{most_rows}-"
 
+    def write(folder: str) -> None:
+        rows, month = monthly.read_with_runs(), F.struct("order_month").alias("month")
+        sizes = rows.groupBy(month).agg(F.ceil(F.count("*") / most_rows).alias("n_files"))
+        # The calendar bounds the number of months.
+        sizes, planned = materialise_counting(sizes, "month-sizes", files=F.sum("n_files"))
+        piece = F.pmod(F.xxhash64(*rows.columns), "n_files")
+        dealt = rows.select("*", month).join(F.broadcast(sizes), "month")
+        writer = dealt.repartition(max(planned["files"], 1), "month", piece).select(*rows.columns).write
+        writer.option("maxRecordsPerFile", most_rows).parquet(folder, partitionBy="order_month")
 
-def compact(target: StoredTable, most_rows: int = MOST_ROWS_PER_FILE) -> None:
-    """Merge a warehouse's loads into few files per order month, entirely or not at all. Their tags stay known."""
-    target.laid_out(by_month()).compact(most_rows)
-    _remove_replaced(target)
+    if not any(tag.startswith(kind) for tag in target.tags()[-1:]):
+        monthly.replace_files(write, kind + new_run_tag())
+    return target.remove_replaced()
+
+
+def withdraw(target: StoredTable, run_tags: Sequence[str]) -> None:
+    """Take the rows of finished runs out of a table, all or none, wherever they have been moved since.
+
+    Only files that hold such rows are written anew. The tags are free again, and unknown ones change nothing.
+    """
+    known = set(run_tags) & set(target.tags())
+    if others := sorted(known - set(target.runs())):
+        raise ValueError(f"only appends can be withdrawn, unlike {', '.join(others)}")
+    if known:
+        theirs = F.col(RUN).isin(sorted(known))
+        staying = F.isnull(RUN) | ~theirs
+        target.rewrite(lambda rows: rows.where(theirs), lambda rows: rows.where(staying), new_run_tag(), forget=known)
 
 
 def erase(workspace: Workspace, target: StoredTable, requests: DataFrame) -> None:
-    """Erase the name and signup date of the requests' customers from the workspace's warehouse, for good.
+    """Erase the name and signup date of the requests' customers from the workspace's warehouse and its report.
 
     The ids are kept first, so that no later load can bring the values back. Since a customer's rows lie in any
     file, the table is then written anew, unless nothing is left to erase; so gather requests before calling this.
+
+    Replaced data is removed if this run wrote it. While folders of earlier runs are left, the job ends in
+    `IncompleteErasure`, which names them; remove those and call it again.
     """
     erased = workspace.erased_customers()
     new = requests.select("customer_id").dropna().distinct().join(erased.read(), "customer_id", "left_anti")
     if not new.isEmpty():
         erased.append(new, new_run_tag())
     named = target.read().where("customer_name IS NOT NULL OR signup_date IS NOT NULL")
-    if not named.join(erased.read(), "customer_id", "left_semi").isEmpty():
-        target.replace(target.read(), new_run_tag())
-    _remove_replaced(target)
+    if target.hides_rows() or not named.join(erased.read(), "customer_id", "left_semi").isEmpty():
+        target.replace(target.read_with_runs(), new_run_tag())
+    if exists(workspace.spark, workspace.path(REPORT)):
+        workspace.publish(REPORT, top_customers(target.read()))
+    if left := target.remove_replaced():
+        raise IncompleteErasure(f"the erasure is incomplete until these folders are removed: {', '.join(left)}")
 
 
 def compact_warehouse(
@@ -72,11 +108,12 @@ def roll_back_loads(spark: SparkSession, data_dir: str, output: str | None = Non
     raw_orders, raw_customers = raw_feeds(spark, data_dir)
     target = workspace.warehouse(history_in=data_dir)
     batch = with_customers(*clean_for_load(workspace, run_tag, raw_orders, raw_customers))
-    target.append_runs(batch, F.col("delivered_on").cast("string"), [str(day) for day in delivery_days(raw_orders)])
+    batch = batch.withColumn(RUN, F.col("delivered_on").cast("string"))
+    target.append_runs(batch, [str(day) for day in delivery_days(raw_orders)])
 
     # Rows that stay count once before and once, negatively, after.
     before = target.read()
-    target.withdraw([str(day) for day in delivery_days(workspace.rejects("orders", run_tag))])
+    withdraw(target, [str(day) for day in delivery_days(workspace.rejects("orders", run_tag))])
     both = before.withColumn("left", F.lit(0)).unionByName(target.read().withColumn("left", F.lit(1)))
     gone, amount = 1 - 2 * F.col("left"), F.col("order_amount")
     return both.groupBy("customer_id").agg(

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import changes
-from tillroll.operators.spend import SPEND_TOTALS, spend_totals
+from tillroll.operators.spend import spend_totals, spend_totals_of_load
+from tillroll.operators.stored_totals import StoredTotals
 from tillroll.plans.feeds import clean_for_load, good_customers, good_orders, raw_feeds
 from tillroll.sources.stage import new_run_tag
-from tillroll.sources.stored_table import StoredTable
 from tillroll.sources.tables import read_history, read_table
 from tillroll.sources.workspace import HISTORY, Workspace
 
@@ -38,10 +38,10 @@ def remove_repeated_loads(spark: SparkSession, data_dir: str, output: str | None
     return changes.collapse_repeats(Workspace(spark, output).warehouse(history_in=data_dir), new_run_tag())
 
 
-def opening_totals(workspace: Workspace, history: DataFrame) -> StoredTable:
+def opening_totals(workspace: Workspace, history: DataFrame) -> StoredTotals:
     """The stored table of spend per customer. The history is totalled the first time only."""
-    totals = workspace.table("spend_totals", SPEND_TOTALS)
-    totals.append(spend_totals(history), HISTORY)
+    totals = StoredTotals(workspace)
+    totals.add(spend_totals(history), HISTORY)
     return totals
 
 
@@ -63,5 +63,5 @@ def refresh_spend_totals(
     batch_tag = batch_tag or _tag_of(read_table(spark, data_dir, "order_feed"))
     orders, customers = good_orders(spark, data_dir), good_customers(spark, data_dir)
     totals = opening_totals(Workspace(spark, output), read_history(spark, data_dir))
-    changes.add_to_totals(totals, orders, customers, batch_tag)
+    totals.add(spend_totals_of_load(orders, customers), batch_tag)
     return totals.read()

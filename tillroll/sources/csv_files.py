@@ -14,7 +14,7 @@ from tillroll.operators.csv_records import absent_columns, with_fields, with_ref
 from tillroll.operators.date_formats import in_prevailing_format
 from tillroll.schemas import CSV_RECORDS, DATE_COLUMNS, FILE_COLUMNS
 from tillroll.sources import folders
-from tillroll.sources.record_files import read_headers_and_records
+from tillroll.sources.record_files import ScannedFiles, scan_files
 
 # Spark's defaults would escape with a backslash and trim what they write.
 _DIALECT = {
@@ -30,10 +30,19 @@ _RECORDS_PER_FILE = 2_000_000
 
 
 class CsvRows(NamedTuple):
-    """The `rows` of some files as text columns, and their `refused` records, unchanged, with file and `reason`."""
+    """The `rows` of some files as text columns, and their `skipped` records, unchanged, with file and `reason`.
+
+    `n_records` is the number that the two should have together, as counted from the files' lines.
+    """
 
     rows: DataFrame
-    refused: DataFrame
+    skipped: DataFrame
+    n_records: int
+
+    @property
+    def refused(self) -> DataFrame:
+        """The skipped records that are not just blank."""
+        return self.skipped.where("reason <> 'blank'")
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -48,27 +57,29 @@ def read_written_csv(spark: SparkSession, folder: str) -> DataFrame:
     return reader.option("charToEscapeQuoteEscaping", '"').csv(folder)
 
 
-def _require_headers(headers: DataFrame, source: str, path: str) -> None:
-    absent = absent_columns(split_header(F.col("header")), source)
-    worst = headers.agg(F.max(F.struct(F.size(absent), "file_name", absent.alias("absent")))).first()[0]
-    if worst is None:
+def _require_headers(scan: ScannedFiles, source: str, path: str) -> None:
+    if not scan.lines.totals["files"]:
         raise MissingInput(f"there is no CSV file at {path}")
-    if worst.absent:
-        raise MissingColumns(f"{worst.file_name} lacks {', '.join(worst.absent)}")
+    absent = absent_columns(split_header(F.col("header")), source).alias("absent")
+    if lacking := scan.headers.select("file_name", absent).where("size(absent) > 0").orderBy("file_name").first():
+        raise MissingColumns(f"{lacking.file_name} lacks {', '.join(lacking.absent)}")
 
 
-def read_csv(spark: SparkSession, path: str, source: str, guess_dates: bool = False) -> CsvRows:
+def read_csv(spark: SparkSession, path: str, source: str, guess_dates: bool = False, strict: bool = False) -> CsvRows:
     """Files of 'customers' or 'orders', each bound to that source's columns by the names in its own header.
 
-    Short records are padded with nulls and blank ones skipped. Overlong records and those with a stray quote
-    are refused as 'malformed'. An absent file or required column fails the read. With `guess_dates`, each
-    file's dates are read in its own format; see `in_prevailing_format`.
+    Short records are padded with nulls and blank ones skipped. An overlong record, or a line with a stray or
+    unclosed quote, is refused as 'malformed' and costs no other; with `strict`, such a quote fails the read. So
+    does an absent file or required column. With `guess_dates`, each file's dates are read in its own format; see
+    `in_prevailing_format`.
     """
-    headers, records = read_headers_and_records(spark, path)
-    _require_headers(headers, source, path)
-    judged = with_refusal(records, source)
+    scan = scan_files(spark, path)
+    if strict:
+        scan.require_sound()
+    _require_headers(scan, source, path)
+    judged = with_refusal(scan.records(), source)
     rows = with_fields(judged.where("reason IS NULL"), FILE_COLUMNS[source]).select("file_name", *FILE_COLUMNS[source])
     if guess_dates:
         rows = in_prevailing_format(rows, DATE_COLUMNS[source])
-    refused = judged.where("reason <> 'blank'").select(*CSV_RECORDS.names, "reason")
-    return CsvRows(rows.drop("file_name"), refused)
+    skipped = judged.where("reason IS NOT NULL").select(*CSV_RECORDS.names, "reason")
+    return CsvRows(rows.drop("file_name"), skipped, scan.n_records)

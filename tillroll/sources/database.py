@@ -1,19 +1,22 @@
 """Tables in a SQL database, over JDBC."""
 
+import re
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field
+from functools import reduce
 from itertools import pairwise
+from typing import NamedTuple
 from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tillroll.errors import IncompleteLoad, MissingInput
+from tillroll.errors import ConcurrentWrite, IncompleteLoad, MissingInput
 from tillroll.operators.conform import conform, no_rows, probe, require_columns
 from tillroll.sources import folders
 from tillroll.sources.stage import checked_tag
@@ -24,6 +27,37 @@ SETTINGS_PREFIX = "spark.tillroll.database."
 _LOAD_ATTEMPTS = 3
 _ROWS_PER_TRIP = "10000"
 _SAMPLES_PER_CONNECTION = 100
+_CATALOG = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
+
+# Columns that only work tables have.
+_PART, _ATTEMPT, _ROW_NO = "upload_part", "upload_attempt", "fetch_row_no"
+
+
+class Upload(NamedTuple):
+    """A work `table`, the quoted `columns` of the rows sent to it, and the query that selects each of them once."""
+
+    table: str
+    columns: str
+    query: str
+
+    def insert_into(self, target: str) -> str:
+        """The statement that adds the rows to another table."""
+        return f"INSERT INTO {target} ({self.columns}) {self.query}"
+
+
+def with_attempt_stamps(batch: DataFrame, parts: int) -> DataFrame:
+    """One task per part of a batch, in which all rows get a number that each attempt of that task draws anew.
+
+    Spark's own random functions are seeded so that a retried task repeats them, so the JVM's is used.
+    """
+    drawn = F.java_method(F.lit("java.lang.Math"), F.lit("random")).cast("double") * 2**53
+    dealt = batch.repartitionById(parts, _PART).withColumn(_ATTEMPT, drawn.cast("long"))
+    return dealt.withColumn(_ATTEMPT, F.first(_ATTEMPT).over(Window.partitionBy(_PART)))
+
+
+def _ranges(name: str, bounds: list[int]) -> list[str]:
+    between = (f"{name} >= {low} AND {name} < {high}" for low, high in pairwise(bounds))
+    return [f"{name} IS NULL", f"{name} < {bounds[0]}", *between, f"{name} >= {bounds[-1]}"]
 
 
 @dataclass(frozen=True)
@@ -75,43 +109,101 @@ class Database:
         """A column name as this database's SQL spells it, keeping its case."""
         return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
 
-    def id_ranges(self, table: str, column: str) -> list[str]:
-        """Conditions that share a table out by ranges of an integer column, which an index on it can serve.
+    def id_bounds(self, table: str, column: str) -> list[int]:
+        """Values of an integer column that cut a table into one range per connection, which an index on it can serve.
 
-        The bounds are quantiles of a sample of the ids, so the ranges stay even where the ids have huge gaps.
+        They are quantiles of a sample of the ids, so the ranges stay even where the ids have huge gaps.
         """
         name, parts = self.quoted(column), self.connections
         stride = self.count(table) // (_SAMPLES_PER_CONNECTION * parts) | 1
         sample = self.read(f"(SELECT {name} FROM {table} WHERE MOD({name}, {stride}) = 0) sampled")
         shares = [part / parts for part in range(1, parts)] or [0.0]
-        bounds = sorted(set(sample.agg(F.percentile_approx(column, shares)).first()[0] or [0]))
-        between = (f"{name} >= {low} AND {name} < {high}" for low, high in pairwise(bounds))
-        return [f"{name} IS NULL", f"{name} < {bounds[0]}", *between, f"{name} >= {bounds[-1]}"]
+        return sorted(set(sample.agg(F.percentile_approx(column, shares)).first()[0] or [0]))
+
+    def id_ranges(self, table: str, column: str) -> list[str]:
+        """The conditions, in the database's SQL, that share a table out by its `id_bounds`."""
+        return _ranges(self.quoted(column), self.id_bounds(table, column))
 
-    def read(self, relation: str, split_by: str | None = None) -> DataFrame:
-        """A table or an aliased subquery, shared out among the connections by the integer column `split_by`.
+    def read(self, relation: str, shares: list[str] | None = None) -> DataFrame:
+        """A table or an aliased subquery, fetched in parallel by the conditions that `shares` it out.
 
         Filters on numbers and dates go to the database. Those on text stay in Spark, since databases differ
         on case and trailing spaces; Spark sends no filter that looks through an expression.
         """
-        shares = self.id_ranges(relation, split_by) if split_by else None
         rows = self.spark.read.jdbc(self.url, relation, predicates=shares, properties=self.options)
         texts = (field.name for field in rows.schema if isinstance(field.dataType, StringType))
         rows = rows.withColumns({name: F.substr(rows[f"`{name}`"], F.lit(1)) for name in texts})
         return rows.coalesce(self.connections)
 
-    def read_query(self, query: str, split_by: str | None = None) -> DataFrame:
+    def in_catalog(self, table: str) -> DataFrame:
+        """A table as Spark's JDBC catalog opens it, which lets the database compute filters and aggregates.
+
+        Compare and group only numbers and dates in this way; text would follow the database's rules.
+        """
+        with self.transaction() as statement:
+            rules = statement.getConnection().getMetaData()
+            upper, lower = rules.storesUpperCaseIdentifiers(), rules.storesLowerCaseIdentifiers()
+        # The catalog quotes names, so they must be spelled as the database has stored them.
+        fold = str.upper if upper else str.lower if lower else str
+        parts = [quoted or fold(plain) for quoted, plain in re.findall(r'["`]([^"`]+)["`]|([^.]+)', table)]
+        catalog = f"tillroll_{uuid.uuid4().hex}"
+        options = {"url": self.url, "pushDownAggregate": "true", **self.options}
+        settings = {f"spark.sql.catalog.{catalog}.{key}": value for key, value in options.items()}
+        settings[f"spark.sql.catalog.{catalog}"] = _CATALOG
+        try:
+            for key, value in settings.items():
+                self.spark.conf.set(key, value)
+            return self.spark.table(".".join([catalog, *(f"`{part}`" for part in parts)]))
+        finally:
+            for key in settings:
+                self.spark.conf.unset(key)
+
+    def read_query(self, query: str, in_parallel: bool = True) -> DataFrame:
         """The typed result of a query that the database answers. A query that it refuses raises at once.
 
-        With `split_by`, the query runs once, into a work table that is then fetched in parallel.
+        The query runs once, into a work table in which the database numbers the rows, and the connections fetch
+        equal ranges of those numbers. Without `in_parallel`, one fetches all, and no table need be created.
         """
         answer = self.read(f"({query}) answer")
-        if split_by is None:
+        if not in_parallel:
             return answer
-        with self.work_table("answer", answer.schema) as work:
+        fields = (StructField(field.name, field.dataType) for field in answer.schema)
+        with self.work_table("answer", StructType([StructField(_ROW_NO, LongType()), *fields])) as work:
             with self.transaction() as statement:
-                statement.executeUpdate(f"INSERT INTO {work} SELECT * FROM ({query}) answer")
-            return folders.materialise(self.read(work, split_by), "answer")
+                statement.executeUpdate(f"INSERT INTO {work} SELECT ROW_NUMBER() OVER (), q.* FROM ({query}) q")
+            n_rows, parts = self.count(work), self.connections
+            edges = pairwise(n_rows * part // parts for part in range(parts + 1))
+            shares = [f"{self.quoted(_ROW_NO)} BETWEEN {low + 1} AND {high}" for low, high in edges]
+            return folders.materialise(self.read(work, shares).drop(_ROW_NO), "answer")
+
+    @contextmanager
+    def uploaded(self, rows: DataFrame, beside: str) -> Iterator[Upload]:
+        """The rows in a work table that the connections fill in parallel, and that is dropped on leaving.
+
+        Each task commits by itself, and one that is run again after its commit inserts its rows twice. So rows are
+        stamped with their part of the batch and with the attempt that sent them, and of each part one complete
+        attempt counts. Only a part that has none is sent again.
+        """
+        part = (F.monotonically_increasing_id() % self.connections).cast("int")
+        batch = folders.materialise(rows.withColumn(_PART, part), "database-batch")
+        unsent, attempts = dict(batch.groupBy(_PART).count().collect()), []
+        stamps = f"{self.quoted(_PART)}, {self.quoted(_ATTEMPT)}"
+        with self.work_table(beside, StructType([*batch.schema]).add(_ATTEMPT, LongType())) as work:
+            for _ in range(_LOAD_ATTEMPTS):
+                if unsent:
+                    self._fill(work, batch.where(F.col(_PART).isin(list(unsent))))
+                    arrived = self.numbers(f"SELECT {stamps}, COUNT(*) FROM {work} GROUP BY {stamps}")
+                    for number, attempt, count in arrived:
+                        if unsent.get(number) == count:
+                            del unsent[number]
+                            attempts.append(attempt)
+            if unsent:
+                raise IncompleteLoad(f"{beside} lacks {sum(unsent.values())} rows after {_LOAD_ATTEMPTS} attempts")
+            columns, counted = ", ".join(map(self.quoted, rows.columns)), ", ".join(map(str, attempts or [0]))
+            yield Upload(work, columns, f"SELECT {columns} FROM {work} WHERE {self.quoted(_ATTEMPT)} IN ({counted})")
+
+    def _fill(self, work: str, batch: DataFrame) -> None:
+        with_attempt_stamps(batch, self.connections).write.jdbc(self.url, work, "append", self.options)
 
     def create_table(self, name: str, schema: StructType) -> None:
         """Create a table unless it exists, and before it the schema that a qualified name speaks of."""
@@ -153,12 +245,18 @@ class Database:
         finally:
             connection.close()
 
+    def numbers(self, query: str) -> list[tuple[int, ...]]:
+        """The few rows of a query whose columns are all integers."""
+        with self.transaction() as statement:
+            result, rows = statement.executeQuery(query), []
+            columns = range(1, result.getMetaData().getColumnCount() + 1)
+            while result.next():
+                rows.append(tuple(result.getLong(column) for column in columns))
+            return rows
+
     def count(self, relation: str) -> int:
         """The number of rows of a table, which may be followed by a `WHERE` clause."""
-        with self.transaction() as statement:
-            result = statement.executeQuery(f"SELECT COUNT(*) FROM {relation}")
-            result.next()
-            return result.getLong(1)
+        return self.numbers(f"SELECT COUNT(*) FROM {relation}")[0][0]
 
 
 @dataclass(frozen=True)
@@ -190,50 +288,75 @@ class DatabaseTable:
 
     def read(self) -> DataFrame:
         """All rows, with the declared types. Fails at once if the table is absent or unreadable."""
-        try:
-            whole = self.database.read(self.name)
-        except (PySparkException, Py4JJavaError) as error:
-            raise MissingInput(f"table {self.name} is absent or unreadable") from error
-        probe(conform(whole, self.schema, f"table {self.name}"))
-        return conform(self.database.read(self.name, self.split_by), self.schema)
+        self._require_readable()
+        shares = self.database.id_ranges(self.name, self.split_by) if self.split_by else None
+        return conform(self.database.read(self.name, shares), self.schema)
+
+    def summarise(self, summary: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """A `summary` of each of the table's ranges, computed by the database, for the caller to add up.
 
-    def append(self, rows: DataFrame, tag: str) -> bool:
+        Only the summaries cross the network; see `Database.in_catalog` for what they may look at.
+        """
+        self._require_readable()
+        shares = ["true"]
+        if self.split_by:
+            shares = _ranges(f"`{self.split_by}`", self.database.id_bounds(self.name, self.split_by))
+        table = self.database.in_catalog(self.name)
+        summaries = reduce(DataFrame.union, (summary(table.where(share)) for share in shares))
+        return summaries.coalesce(self.database.connections)
+
+    def append(self, rows: DataFrame, tag: str, check: Callable[[], object] = lambda: None) -> bool:
         """Add all of the rows or none. False if the tag was committed before.
 
-        Spark commits each partition by itself, and a task that is retried after its commit inserts its
-        rows twice. So the tasks fill a work table in parallel, its count is checked, and one
-        transaction inside the database moves the rows into the target and records the tag.
+        The rows are `uploaded`, and one transaction inside the database then moves them into the target and records
+        the tag. `check` is called in between, and can keep them out by raising.
         """
         if self.holds(tag):
             return False
-        self._insert(rows, first=f"INSERT INTO {self._ledger} VALUES ('{tag}')")
+        with self._uploaded(rows) as upload:
+            check()
+            with self.database.transaction() as statement:
+                statement.executeUpdate(f"INSERT INTO {self._ledger} VALUES ('{tag}')")
+                statement.executeUpdate(upload.insert_into(self.name))
         return True
 
     def replace(self, rows: DataFrame) -> None:
         """Swap all rows of the table for these in one transaction, creating it if it is absent."""
         self.database.create_table(self.name, self.schema)
-        self._insert(rows, first=f"DELETE FROM {self.name}")
-
-    def _insert(self, rows: DataFrame, first: str) -> None:
-        database = self.database
-        batch = folders.materialise(conform(rows, self.schema, f"the batch for {self.name}"), "database-batch")
-        expected = batch.count()
-        columns = ", ".join(map(database.quoted, self.schema.names))
-        for _ in range(_LOAD_ATTEMPTS):
-            with database.work_table(self.name, self.schema) as work:
-                self._fill(work, batch)
-                if database.count(work) == expected:
-                    with database.transaction() as statement:
-                        statement.executeUpdate(first)
-                        statement.executeUpdate(f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {work}")
-                    return
-        raise IncompleteLoad(f"{self.name} did not receive exactly {expected} rows in {_LOAD_ATTEMPTS} attempts")
+        with self._uploaded(rows) as upload, self.database.transaction() as statement:
+            statement.executeUpdate(f"DELETE FROM {self.name}")
+            statement.executeUpdate(upload.insert_into(self.name))
+
+    def replace_ids(self, ids: DataFrame, n_outgoing: int, rows: DataFrame) -> None:
+        """Swap the table's rows with one of the `ids`, a single integer column, for these rows in one transaction.
+
+        Null counts as an id. Unless exactly `n_outgoing` rows have those ids, someone else has changed the table
+        since it was read, and nothing is swapped.
+        """
+        database, column = self.database, self.database.quoted(*ids.columns)
+        with database.uploaded(ids, self.name) as listed, self._uploaded(rows) as upload:
+            conditions = [f"{column} IN (SELECT {column} FROM {listed.table})"]
+            if database.count(f"{listed.table} WHERE {column} IS NULL"):
+                conditions.append(f"{column} IS NULL")
+            with database.transaction() as statement:
+                # Without an index, a database may search the whole list for every row of the table.
+                statement.executeUpdate(f"CREATE INDEX ids_{uuid.uuid4().hex[:12]} ON {listed.table} ({column})")
+            with database.transaction() as statement:
+                deleted = sum(statement.executeLargeUpdate(f"DELETE FROM {self.name} WHERE {c}") for c in conditions)
+                if deleted != n_outgoing:
+                    raise ConcurrentWrite(f"{self.name} has {deleted} rows to replace, and had {n_outgoing}")
+                statement.executeUpdate(upload.insert_into(self.name))
 
     @property
     def _ledger(self) -> str:
         return f"{self.name}_loads"
 
-    def _fill(self, name: str, batch: DataFrame) -> None:
-        batch.repartition(self.database.connections).write.jdbc(
-            self.database.url, name, "append", self.database.options
-        )
+    def _require_readable(self) -> None:
+        try:
+            whole = self.database.read(self.name)
+        except (PySparkException, Py4JJavaError) as error:
+            raise MissingInput(f"table {self.name} is absent or unreadable") from error
+        probe(conform(whole, self.schema, f"table {self.name}"))
+
+    def _uploaded(self, rows: DataFrame) -> AbstractContextManager[Upload]:
+        return self.database.uploaded(conform(rows, self.schema, f"the batch for {self.name}"), self.name)

@@ -1,116 +1,141 @@
-"""Reading CSV files of any size as one row per record, when quoted fields may hold line breaks.
+"""Reading CSV files of any size as one row per record, when fields may hold line breaks and quotes may be damaged.
 
-Spark's multi-line reader gives each file to one task. Here a file is read in splits like any text. Whether a
-line ends inside a quoted field depends only on whether it begins inside one, so both cases are worked out
-for each line, chained within each split, and then chained from split to split. The lines are shuffled once.
-What they are joined with afterwards has a row per split or file, and is stored so that Spark knows its size.
+The rule is sequential. From the first unread line, take the fewest lines that form one record with all its quotes
+in place and closed. If no number of lines does, that one line is damaged, and reading goes on with the next.
+
+It is applied in parallel all the same. Inside a quoted field, most lines leave the field open. Call the others
+stops: they end the record, or break it. A line that opens a field has an odd number of quotes, so it is a stop
+too. Its record is therefore sound exactly if the very next stop closes it, however far off that is. Only the
+numbers of the stops are chained, within each split and then from split to split, and only the lines of records
+that span several are brought together. All other lines pass straight on.
 """
 
-from pyspark.errors import AnalysisException
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillroll.errors import MissingInput
-from tillroll.functions.csv_fields import ends_inside_quotes
+from tillroll.errors import DamagedFile
+from tillroll.functions.csv_fields import ends_inside_quotes, is_record
+from tillroll.operators.control import materialise_counting
+from tillroll.operators.joins import broadcast_if_few
 from tillroll.schemas import CSV_RECORDS
-from tillroll.sources.folders import materialise
+from tillroll.session import cached_expressions
+from tillroll.sources.line_files import Lines, Paths, read_lines, without_ending
 
-# A longer record is taken for a quote that was never closed. Its lines are kept apart, to be refused one by one.
-MOST_LINES_PER_RECORD = 100_000
+MOST_BROADCAST_HEADER_BYTES = 2**26
 
 _ENTRIES = ("if_outside", "if_inside")
 
 
+@cached_expressions
+def _quoting() -> dict[str, Column]:
+    """Whether a line is a `whole` record or `opens` a field, and whether it `closes` or `stops` an open one."""
+    quoted, line = F.col("text").contains('"'), without_ending(F.col("text"))
+    continued = F.concat(F.lit('"'), line)
+    return {
+        "whole": ~quoted | is_record(line),
+        "opens": quoted & ends_inside_quotes(line),
+        "closes": quoted & is_record(continued),
+        "stops": quoted & ~ends_inside_quotes(continued),
+    }
+
+
 def _chained(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
     """Replace each step's `if_outside` and `if_inside`, 1 for ending inside quotes, by those of all steps up to it.
 
     A step keeps the state, flips it, or settles it whatever it was, so only the flips since the last settling count.
     """
-    if_outside, if_inside, flips = F.col("if_outside"), F.col("if_inside"), F.col("flips")
-    counted = steps.withColumn("flips", F.count_if(if_outside > if_inside).over(in_order))
-    settled = F.last(F.when(if_outside == if_inside, if_outside - flips), ignorenulls=True).over(in_order)
-    return counted.withColumn("settled", settled).withColumns(
-        {
-            name: F.pmod(F.coalesce("settled", F.lit(start)) + flips, F.lit(2))
-            for start, name in enumerate(_ENTRIES)
-        }
-    )
+    counted = steps.withColumn("flips", F.expr("count_if(if_outside > if_inside)").over(in_order))
+    settled = F.expr("last(if(if_outside = if_inside, if_outside - flips, NULL), true)").over(in_order)
+    states = {name: F.expr(f"pmod(coalesce(settled, {start}) + flips, 2)") for start, name in enumerate(_ENTRIES)}
+    return counted.withColumn("settled", settled).withColumns(states)
 
 
-def _lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Each line with a `row_no` that grows within its file, where its record has `begun`, and if it `ends` it."""
-    try:
-        text = spark.read.text(path, lineSep="\n")
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            raise MissingInput(f"there is no CSV file at {path}") from error
-        raise
-    line = F.col("value")
-    read = text.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("arrival"),
-        line.alias("line"),
-        ends_inside_quotes(line).cast("int").alias("if_outside"),
-        (~line.contains('"') | ends_inside_quotes(F.concat(F.lit('"'), line))).cast("int").alias("if_inside"),
+def _lines_of_long_records(lines: DataFrame) -> DataFrame:
+    """The `file` and `line_no` of each line of a record that has several, and where that record has `begun`."""
+    stops = lines.where("stops").selectExpr(
+        "file", "split", "line_no", "closes", "int(opens) AS if_outside", "int(opens AND NOT closes) AS if_inside"
     )
-    in_split = Window.partitionBy("file_name", "split").orderBy("arrival")
-    # A split has no more lines than bytes, so its offset keeps the numbers of later splits greater.
-    numbered = _chained(read, in_split).withColumn("row_no", 2 * F.col("split") + F.row_number().over(in_split))
-    begun = {
-        f"begun_{name}": F.max(F.when(F.lag(name, default=start).over(in_split) == 0, F.col("row_no"))).over(in_split)
-        for start, name in enumerate(_ENTRIES)
-    }
-    lines = materialise(numbered.withColumns(begun).drop("arrival", "flips", "settled"), "lines")
-
-    def as_entered(prefix: str) -> Column:
-        return F.when(F.col("entered") == 1, F.col(f"{prefix}if_inside")).otherwise(F.col(f"{prefix}if_outside"))
-
-    in_file = Window.partitionBy("file_name").orderBy("split")
-    outcomes = [F.max_by(name, "row_no").alias(name) for name in _ENTRIES] + [F.max(name).alias(name) for name in begun]
-    entries = (
-        _chained(lines.groupBy("file_name", "split").agg(*outcomes), in_file)
-        .withColumn("entered", F.lag("if_outside", default=0).over(in_file))
-        .withColumn("carried", F.max(as_entered("begun_")).over(in_file.rowsBetween(Window.unboundedPreceding, -1)))
+    in_split = Window.partitionBy("file", "split").orderBy("line_no")
+    stops = _chained(stops, in_split).withColumns(
+        {
+            "previous": F.lag("line_no").over(in_split),
+            **{f"open_{name}": F.lag(name, default=start).over(in_split) for start, name in enumerate(_ENTRIES)},
+        }
     )
-    entries = materialise(entries.select("file_name", "split", "entered", "carried"), "splits")
-    return lines.join(entries, ["file_name", "split"]).select(
-        "file_name",
-        "row_no",
-        "line",
-        F.coalesce(as_entered("begun_"), "carried").alias("begun"),
-        (as_entered("") == 0).alias("ends"),
+    in_file = Window.partitionBy("file").orderBy("split")
+    outcomes = (F.max_by(name, "line_no").alias(name) for name in _ENTRIES)
+    splits = _chained(stops.groupBy("file", "split").agg(F.max("line_no").alias("last"), *outcomes), in_file).select(
+        "file",
+        "split",
+        F.lag("if_outside", default=0).over(in_file).alias("entered"),
+        F.lag("last").over(in_file).alias("carried"),
     )
+    ends = stops.where("closes").join(splits, ["file", "split"])
+    ends = ends.where("if(entered = 1, open_if_inside, open_if_outside) = 1")
+    spans = ends.selectExpr("file", "coalesce(previous, carried) AS begun", "line_no AS ended")
+    return spans.selectExpr("file", "explode(sequence(begun, ended)) AS line_no", "begun")
 
 
-def _joined(parts: DataFrame) -> DataFrame:
-    """The records that span several lines, and the lines of those that are `damaged`."""
-    damaged = F.count("*").over(Window.partitionBy("file_name", "begun")) > MOST_LINES_PER_RECORD
-    in_order = F.array_sort(F.collect_list(F.struct("row_no", "line")))["line"]
-    return (
-        parts.withColumn("damaged", damaged)
-        .groupBy("file_name", "begun", "damaged", F.when(F.col("damaged"), F.col("row_no")))
-        .agg(F.min("row_no").alias("row_no"), F.array_join(in_order, "\n").alias("line"))
-        .select("file_name", "row_no", "line", "damaged")
-    )
+@dataclass(frozen=True)
+class ScannedFiles:
+    """CSV files, cut into pieces so that each of their `lines` lies in exactly one.
 
+    `pieces` has the `file_name`, the first `line_no`, `n_lines`, and the unchanged `record` without its last line
+    ending. Its `status` is 'ok', 'blank' or 'damaged', the last for the `reason` 'unclosed_quote' or 'stray_quote'.
+    `headers` has each file's first piece as its `header`; `n_records` counts the other pieces.
+    """
 
-def read_headers_and_records(spark: SparkSession, path: str | list[str]) -> tuple[DataFrame, DataFrame]:
-    """The `header` of each `file_name` at a path, and its `read_records`."""
-    lines, whole = _lines(spark, path), (F.col("begun") == F.col("row_no")) & F.col("ends")
-    single = lines.where(whole).select("file_name", "row_no", "line", F.lit(False).alias("damaged"))
-    records = single.union(materialise(_joined(lines.where(~whole)), "long-records"))
-    records = records.withColumn("line", F.regexp_replace("line", r"\r\z", ""))
-    headers = materialise(records.where("row_no = 1").select("file_name", F.col("line").alias("header")), "headers")
-    bound = records.where("row_no > 1").join(headers, "file_name").withColumns(
-        {"header": F.when(~F.col("damaged"), F.col("header")), "record": F.col("line")}
+    lines: Lines
+    pieces: DataFrame
+    headers: DataFrame
+    n_records: int
+
+    def records(self) -> DataFrame:
+        """The pieces after the headers, as `row_no` (their line), `file_name`, `header` and `record`."""
+        later = self.pieces.where("line_no > 1").withColumnRenamed("line_no", "row_no")
+        return later.join(self.headers, "file_name").select(*CSV_RECORDS.names)
+
+    def require_sound(self) -> None:
+        """Fail on the first damaged line, if there is one."""
+        damaged = self.pieces.where("status = 'damaged'").select("file_name", "line_no", "reason")
+        if first := damaged.orderBy("file_name", "line_no").first():
+            raise DamagedFile(f"{first.file_name}, line {first.line_no}: {first.reason.replace('_', ' ')}")
+
+
+def scan_files(spark: SparkSession, path: Paths) -> ScannedFiles:
+    """Cut the files at a path into records. Lines end with LF, CRLF or CR. An empty file has no piece."""
+    read = read_lines(spark, path, **_quoting())
+    damage = F.expr("CASE WHEN opens THEN 'unclosed_quote' WHEN NOT whole THEN 'stray_quote' END")
+    lines = read.rows.withColumns({"file": F.xxhash64("file_name"), "reason": damage})
+    if read.totals["opens"] and read.totals["closes"]:
+        counts = {"lines": F.count("*"), "continued": F.expr("count_if(line_no > begun)")}
+        joined, long = materialise_counting(_lines_of_long_records(lines), "long-records", **counts)
+        lines = lines.join(broadcast_if_few(joined, long["lines"]), ["file", "line_no"], "left")
+    else:
+        lines, long = lines.withColumn("begun", F.lit(None).cast("long")), {"continued": 0}
+
+    # Headers are stored along with the long records, so that they too are found without reading all lines again.
+    apart = F.expr("begun IS NOT NULL OR line_no = 1")
+    gathered = lines.where(apart).groupBy("file_name", F.coalesce("begun", "line_no").alias("line_no"))
+    gathered = gathered.agg(
+        F.count("*").alias("n_lines"),
+        F.expr(r"btrim(array_join(sort_array(collect_list(struct(line_no, text))).text, ''), '\r\n') AS record"),
+        F.expr("max(if(begun IS NULL, reason, NULL)) AS reason"),
     )
-    return headers, bound.select(*CSV_RECORDS.names)
+    header_bytes = F.expr("sum(if(line_no = 1, octet_length(file_name) + octet_length(record), 0))")
+    gathered, sizes = materialise_counting(gathered, "gathered-records", headers=header_bytes)
+    headers = gathered.where("line_no = 1").selectExpr("file_name", "record AS header")
+    if sizes["headers"] <= MOST_BROADCAST_HEADER_BYTES:
+        headers = F.broadcast(headers)
 
+    single = lines.where(~apart).select("file_name", "line_no", F.lit(1), without_ending(F.col("text")), "reason")
+    status = F.expr("CASE WHEN reason IS NOT NULL THEN 'damaged' WHEN record = '' THEN 'blank' ELSE 'ok' END")
+    n_records = read.totals["lines"] - long["continued"] - read.totals["files"]
+    return ScannedFiles(read, gathered.union(single).withColumn("status", status), headers, n_records)
 
-def read_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """The files at a path as `row_no`, `file_name`, `header` and `record`. Lines end with LF or CRLF.
 
-    The lines that a runaway quote has swallowed come one by one and without a header, which makes them malformed.
-    """
-    return read_headers_and_records(spark, path)[1]
+def read_records(spark: SparkSession, path: Paths) -> DataFrame:
+    """The files at a path as `row_no`, `file_name`, `header` and `record`. A damaged line is a malformed record."""
+    return scan_files(spark, path).records()

@@ -9,13 +9,14 @@ change is written to a folder of its own, and becomes visible when one small ver
 A failed write leaves a folder that no version lists. Each change carries a tag, and a tag that the
 table already holds is skipped, which makes restarts and replayed stream batches harmless. A table
 takes one writer at a time; readers keep the version they opened until its files are removed.
-All names are relative, so a copy of the folder is the same table.
+All names are relative, so a copy of the folder is the same table. Compaction, erasure and withdrawal are
+ordinary jobs that write rows and swap them in; see `plans.upkeep.housekeeping`.
 """
 
 import dataclasses
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,8 +28,11 @@ from tillroll.operators.conform import conform, no_rows, require_columns
 from tillroll.operators.joins import broadcast_if_few
 from tillroll.sources import folders
 
+# Stored beside each row, though no part of the table: the tag of the change that brought it.
+RUN = "loaded_by"
+
 _FILE = "stored_in"
-_EMPTIED = {"adopted": {}, "retired": None, "n_retired": 0, "intact": []}
+_EMPTIED = {"adopted": {}, "retired": None, "n_retired": 0}
 
 
 @dataclasses.dataclass(frozen=True)
@@ -37,7 +41,7 @@ class _Version:
 
     By tag, `loads` names its own folders with their layout columns, and `adopted` borrowed ones with their
     schema. `retired` is the load that keeps the Parquet list of the files that no longer count, and
-    `intact` has the tags of the appends whose rows still lie apart, as they were written.
+    `runs` has those of the `tags` that belong to appends.
     """
 
     number: int
@@ -47,7 +51,7 @@ class _Version:
     adopted: dict[str, list[str]] = dataclasses.field(default_factory=dict)
     retired: str | None = None
     n_retired: int = 0
-    intact: list[str] = dataclasses.field(default_factory=list)
+    runs: list[str] = dataclasses.field(default_factory=list)
 
     def only(self, wanted: Callable[[str], bool]) -> "_Version":
         loads, adopted = ({tag: at for tag, at in parts.items() if wanted(tag)} for parts in (self.loads, self.adopted))
@@ -63,6 +67,7 @@ class StoredTable:
 
     The changing methods return False if their tag was committed before. Some take a `note`: a further
     column, such as what was done to each row, that is stored with the rows but is no part of the table.
+    Rows that come with a `RUN` keep it, and the others get the change's tag.
     """
 
     def __init__(
@@ -91,6 +96,10 @@ class StoredTable:
         latest = self._latest()
         return latest.tags if latest else []
 
+    def runs(self) -> list[str]:
+        """The tags of the appends, oldest first."""
+        return self._existing().runs
+
     def holds(self, tag: str) -> bool:
         """Whether a change with this tag has been committed."""
         return tag in self.tags()
@@ -121,64 +130,40 @@ class StoredTable:
         """The current rows with a further column `name` that tells their file."""
         return self._scan(self._existing(), self.schema).withColumnRenamed(_FILE, name)
 
-    def append(self, rows: DataFrame, tag: str) -> bool:
-        """Add all of the rows or none."""
-        return self._change(
-            tag, lambda old: {"loads": {**old.loads, tag: self._write(old, rows)}, "intact": [*old.intact, tag]}
-        )
+    def read_with_runs(self) -> DataFrame:
+        """The current rows with their `RUN`."""
+        return self._scan(self._existing(), self._with_run).drop(_FILE)
+
+    def append(self, rows: DataFrame, tag: str, check: Callable[[], object] = lambda: None) -> bool:
+        """Add all of the rows or none. `check` is called once they are written, and can keep them out by raising."""
 
-    def append_runs(self, rows: DataFrame, tag: Column, tags: Sequence[str]) -> None:
-        """Append the rows of each of `tags` that the table lacks as a load of its own, in one pass and one commit."""
+        def appended(old: _Version) -> dict:
+            written = self._write(old, rows, tag)
+            check()
+            return {"loads": {**old.loads, tag: written}, "runs": [*old.runs, tag]}
+
+        return self._change(tag, appended)
+
+    def append_runs(self, rows: DataFrame, tags: Sequence[str]) -> None:
+        """Append the rows whose `RUN` is one of the `tags` that the table lacks, in one pass and one commit."""
         old = self._latest_or_created()
-        loads = {new: self._new_load(old) for new in tags if new not in old.tags}
-        if not loads:
-            return
-        names = F.map_from_arrays(F.lit(list(loads)), F.lit([load.removeprefix("load=") for load in loads.values()]))
-        named = rows.withColumn("load", F.try_element_at(names, tag)).where("load IS NOT NULL")
-        fitted = conform(self._laid_out(self.screen(named)), StructType([*self.schema]).add("load", "string"))
-        fitted.hint("rebalance", "load", *self.layout).write.parquet(self._data, "append", ["load", *self.layout])
-        for load in loads.values():
-            folders.make_folder(self.spark, f"{self._data}/{load}")
-        added = {new: [load, *self.layout] for new, load in loads.items()}
-        self._follow(old, tags=[*old.tags, *loads], intact=[*old.intact, *loads], loads=old.loads | added)
-
-    def withdraw(self, tags: Sequence[str]) -> None:
-        """Take appends back, all or none, by dropping their loads; no row is read. Their tags are free again.
-
-        Unknown tags change nothing. An append whose rows have since been rewritten among others is refused.
-        """
-        old = self._existing()
-        known = set(tags) & set(old.tags)
-        if mixed := sorted(known - set(old.intact)):
-            raise ValueError(f"the rows of {', '.join(mixed)} no longer lie apart in {self.path}")
-        if known:
-            left, intact = ([tag for tag in listed if tag not in known] for listed in (old.tags, old.intact))
-            self._follow(old.only(lambda tag: tag not in known), tags=left, intact=intact)
+        if new := [tag for tag in tags if tag not in old.tags]:
+            written = self._write(old, rows.where(F.col(RUN).isin(new)), new[0])
+            self._follow(old, tags=[*old.tags, *new], runs=[*old.runs, *new], loads={**old.loads, written[0]: written})
 
     def replace(self, rows: DataFrame, tag: str, note: str | None = None) -> bool:
         """Swap the table's content for the rows, which may derive from it."""
-        return self._change(tag, lambda old: {"loads": {tag: self._write(old, rows, note)}, **_EMPTIED})
+        return self._change(tag, lambda old: {"loads": {tag: self._write(old, rows, tag, note)}, **_EMPTIED})
 
-    def compact(self, most_rows: int) -> bool:
-        """Rewrite the table into the folders of its layout, in few files of at most `most_rows` each.
+    def replace_files(self, write: Callable[[str], None], tag: str) -> bool:
+        """Swap the table's content for the Parquet files that `write` puts, in this layout, into a new folder."""
 
-        False if nothing else has changed since it was last compacted so. The layout must have few values.
-        """
-
-        def compacted(old: _Version) -> dict:
-            rows, load, folder = self.read(), self._new_load(old), F.struct(*self.layout).alias("_folder")
-            sizes = rows.groupBy(folder).agg(F.ceil(F.count("*") / most_rows).alias("_files"))
-            sizes = folders.materialise(sizes, "folder-sizes")
-            files = sum(row["_files"] for row in sizes.collect())
-            piece = F.pmod(F.xxhash64(*self.schema.names), "_files")
-            dealt = rows.select("*", folder).join(F.broadcast(sizes), "_folder")
-            writer = dealt.repartition(max(files, 1), "_folder", piece).select(*self.schema.names).write
-            writer.option("maxRecordsPerFile", most_rows).parquet(f"{self._data}/{load}", partitionBy=[*self.layout])
+        def replaced(old: _Version) -> dict:
+            load = self._new_load(old)
+            write(f"{self._data}/{load}")
             return {"loads": {tag: [load, *self.layout]}, **_EMPTIED}
 
-        latest, kind = self._existing(), f"compacted-{most_rows}-{'-'.join(self.layout)}-"
-        tag = f"{kind}{latest.number + 1}"
-        return f"{kind}{latest.number}" not in latest.tags and self._change(tag, compacted)
+        return self._change(tag, replaced)
 
     def rewrite(
         self,
@@ -186,16 +171,17 @@ class StoredTable:
         change: Callable[[DataFrame], DataFrame],
         tag: str,
         note: str | None = None,
+        forget: Collection[str] = (),
     ) -> bool:
         """Rewrite only the files that hold affected rows.
 
         `affected` filters the table's rows. `change` gets all rows of the files that hold one of
-        those, and returns what takes their place. The names of the files stay in Spark; only one line
-        per load is collected.
+        those, with their `RUN`, and returns what takes their place. The names of the files stay in Spark;
+        only one line per load is collected. The tags to `forget` are free again afterwards.
         """
 
         def rewritten(old: _Version) -> dict:
-            stored = self._scan(old, self.schema)
+            stored = self._scan(old, self._with_run)
             files = folders.materialise(affected(stored).select(_FILE).distinct(), "affected-files")
             retired = files.withColumn("new", F.col(_FILE)).unionByName(self._retired(old), allowMissingColumns=True)
             load_name = F.concat(F.lit("load="), F.substring_index(_FILE, "/", 1))
@@ -205,7 +191,7 @@ class StoredTable:
             # Names begin with their load's version, so their range spares the scan all earlier loads.
             in_range = stored.where(F.col(_FILE).between(min(ends, default=None), max(ends, default=None)))
             held = in_range.join(broadcast_if_few(files, sum(by_load.values())), _FILE, "left_semi")
-            written = self._write(old, change(held.drop(_FILE)), note)
+            written = self._write(old, change(held.drop(_FILE)), tag, note)
 
             loads = {tag: load for tag, load in old.loads.items() if not self._is_spent(load, by_load.get(load[0]))}
             spent = [load[0] for tag, load in old.loads.items() if tag not in loads]
@@ -216,10 +202,10 @@ class StoredTable:
                 "loads": {**loads, tag: written},
                 "retired": written[0] if n_retired else None,
                 "n_retired": n_retired,
-                "intact": [tag for tag in old.intact if old.loads[tag][0] not in by_load],
+                "runs": [run for run in old.runs if run not in forget],
             }
 
-        return self._change(tag, rewritten)
+        return self._change(tag, rewritten, forget)
 
     def adopt(self, source: str, tag: str) -> bool:
         """Count existing Parquet data among the table's rows without copying it. It must not change afterwards."""
@@ -233,11 +219,18 @@ class StoredTable:
 
         return self._change(tag, adopted)
 
+    def load_folders(self) -> list[str]:
+        """The table's own folders that hold its current rows."""
+        return [f"{self._data}/{load[0]}" for load in self._existing().loads.values()]
+
+    def hides_rows(self) -> bool:
+        """Whether files that no longer count still lie among those that do."""
+        return self._existing().retired is not None
+
     def unused_folders(self) -> list[str]:
         """The folders of failed writes and of replaced content, for a retention policy to expire."""
-        used = {load[0] for load in self._existing().loads.values()}
-        written = folders.names_matching(self.spark, f"{self._data}/load=*")
-        return [f"{self._data}/{name}" for name in written if name not in used]
+        written = {f"{self._data}/{name}" for name in folders.names_matching(self.spark, f"{self._data}/load=*")}
+        return sorted(written - set(self.load_folders()))
 
     def remove_replaced(self) -> list[str]:
         """Remove the unused folders that this very object has written, and return the other unused ones."""
@@ -251,6 +244,10 @@ class StoredTable:
     def _data(self) -> str:
         return f"{self.path}/data"
 
+    @property
+    def _with_run(self) -> StructType:
+        return StructType([*self.schema]).add(RUN, "string")
+
     def _retired_list(self, load: str) -> str:
         return f"{self._data}/{load}/_retired/files"
 
@@ -283,11 +280,11 @@ class StoredTable:
     def _latest_or_created(self) -> _Version:
         return self._latest() or self._commit(_Version(0, self.columns))
 
-    def _change(self, tag: str, prepare: Callable[[_Version], dict]) -> bool:
+    def _change(self, tag: str, prepare: Callable[[_Version], dict], forget: Collection[str] = ()) -> bool:
         old = self._latest_or_created()
         if tag in old.tags:
             return False
-        self._follow(old, tags=[*old.tags, tag], **prepare(old))
+        self._follow(old, tags=[*(known for known in old.tags if known not in forget), tag], **prepare(old))
         return True
 
     def _follow(self, old: _Version, **changes) -> None:
@@ -307,9 +304,10 @@ class StoredTable:
         self._own_loads.add(load)
         return load
 
-    def _write(self, old: _Version, rows: DataFrame, note: str | None = None) -> list[str]:
+    def _write(self, old: _Version, rows: DataFrame, tag: str, note: str | None = None) -> list[str]:
         load = self._new_load(old)
-        schema = StructType([*self.schema, rows.schema[note]]) if note else self.schema
+        schema = self._with_run.add(rows.schema[note]) if note else self._with_run
+        rows = rows if RUN in rows.columns else rows.withColumn(RUN, F.lit(tag))
         rows = conform(self._laid_out(self.screen(rows)), schema, f"the batch for {self.path}")
         if self.layout:
             # Few files per folder, while a hot one is still split over many tasks.
@@ -319,8 +317,10 @@ class StoredTable:
 
     def _scan(self, version: _Version, schema: StructType) -> DataFrame:
         path = F.col("_metadata.file_path")
-        borrowed = (self.spark.read.schema(columns).parquet(at) for at, columns in version.adopted.values())
-        scans = [scan.withColumn(_FILE, path) for scan in borrowed]
+        scans = [
+            self.spark.read.schema(columns).parquet(at).withColumns({RUN: F.lit(tag), _FILE: path})
+            for tag, (at, columns) in version.adopted.items()
+        ]
         plain = StructType([field for field in schema if field.name not in self.layout])
         # The folders of loads in this layout are read as columns, and those of the others are ignored.
         readings = {True: (schema, {"basePath": self._data}), False: (plain, {"recursiveFileLookup": True})}

@@ -1,59 +1,93 @@
-"""The recurring load of raw CSV order files, with an account of every file."""
+"""The recurring load of raw CSV order files, with a ledger of every file that each run finds.
 
-import re
+A file stream remembers only paths, so it misses a file that is overwritten and never sees an empty one. Here each
+run starts from the folder's listing, and compares each file's content with what the ledger last saw under its name.
+"""
+
+import uuid
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.errors import UnbalancedLoad
+from tillroll.functions.csv_fields import as_one_record, split_header
 from tillroll.functions.numbers import or_zero, total
-from tillroll.operators.csv_records import load_records
-from tillroll.operators.joins import with_customers
-from tillroll.schemas import COUNT, CSV_RECORDS, DAY, TEXT, TOTAL, WAREHOUSE, schema_of
+from tillroll.operators.control import ControlTotals, Tally, materialise_counting
+from tillroll.operators.csv_records import absent_columns, load_records
+from tillroll.operators.joins import last_per_key, warehouse_rows
+from tillroll.schemas import COUNT, DAY, ID, MOMENT, TEXT, TOTAL, schema_of
 from tillroll.session import side_by_side
+from tillroll.sources import folders
 from tillroll.sources.database import DatabaseTable
-from tillroll.sources.folders import materialise
-from tillroll.sources.record_files import read_records
-from tillroll.sources.stage import new_run_tag
+from tillroll.sources.line_files import as_pattern, list_files, write_lines
+from tillroll.sources.record_files import ScannedFiles, scan_files
+from tillroll.sources.stage import checked_tag, new_run_tag
 from tillroll.sources.stored_table import StoredTable
 from tillroll.sources.tables import read_table
 from tillroll.sources.workspace import Workspace
-from tillroll.streaming.inbox import Inbox, arriving_files, process_available
 
-FILE_ACCOUNTS = schema_of(
+LEDGER = schema_of(
     source=TEXT,
+    run_no=ID,
+    run_tag=TEXT,
+    run_on=DAY,
     file_name=TEXT,
+    n_bytes=COUNT,
+    modified=MOMENT,
+    fingerprint=TEXT,
+    status=TEXT,
+    problem=TEXT,
+    n_read=COUNT,
     n_accepted=COUNT,
     n_refused=COUNT,
+    n_blank=COUNT,
     rows_loaded=COUNT,
     amount_loaded=TOTAL,
     first_order_date=DAY,
     last_order_date=DAY,
 )
+_COUNTS = ("n_read", "n_accepted", "n_refused", "n_blank", "rows_loaded")
+
 
+def _summed(accounts: DataFrame, *keys: str) -> DataFrame:
+    return accounts.groupBy(*keys).agg(
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _COUNTS),
+        or_zero(total("amount_loaded")).alias("amount_loaded"),
+        F.min("first_order_date").alias("first_order_date"),
+        F.max("last_order_date").alias("last_order_date"),
+    )
 
-def _file_accounts(records: DataFrame, refused: DataFrame, loaded: DataFrame) -> DataFrame:
-    files = records.groupBy("file_name").agg(F.count_if(F.col("record") != "").alias("n_records"))
-    refusals = refused.groupBy("file_name").agg(F.count("*").alias("n_refused"))
-    additions = loaded.groupBy("file_name").agg(
-        F.count("*").alias("rows_loaded"),
-        total("order_amount").alias("amount_loaded"),
+
+def _file_accounts(records: DataFrame, accepted: DataFrame, refused: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each file's counts, every one taken from where those records went, and what its orders add to a target."""
+    listed = customers.groupBy("customer_id").agg(F.count("*").alias("copies"))
+    bought = accepted.groupBy("file_name", "customer_id").agg(
+        F.count("*").alias("n_accepted"),
+        total("order_amount").alias("amount"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
     )
-    accounts = files.join(refusals, "file_name", "left").join(additions, "file_name", "left")
-    return accounts.fillna(0, ["n_refused", "rows_loaded"]).withColumns(
-        {"n_accepted": F.col("n_records") - F.col("n_refused"), "amount_loaded": or_zero("amount_loaded")}
-    )
+    added = bought.join(listed, "customer_id", "left").fillna(1, ["copies"])
+    added = added.selectExpr("*", "n_accepted * copies AS rows_loaded", "amount * copies AS amount_loaded")
+    read = records.selectExpr("file_name", "1 AS n_read", "int(record = '') AS n_blank")
+    for counts in (read, refused.selectExpr("file_name", "1 AS n_refused")):
+        added = added.unionByName(counts, allowMissingColumns=True)
+    return _summed(added, "file_name")
 
 
 @dataclass(frozen=True)
 class IncrementalCsvLoad:
     """Cleans the CSV files that arrive whole in a `folder`, joins them to the cleaned `customers` and appends them.
 
-    The stream carries only their names. Each batch of files is read in splits, and bound by each file's own
-    header. Broken records, bad rows and files without a required column are set aside under `order_records`,
-    and the load goes on. Several folders can feed one workspace, each as a `source` of its own.
+    A file is loaded, whole, when its name is new or its bytes have changed; the rows of its earlier content stay.
+    Each is read in splits and bound by its own header. Broken records, bad rows and the records of files without
+    a required column are set aside under `order_records`, and the load goes on. Several folders can feed one
+    workspace, each as a `source` of its own.
+
+    Telling by content means reading every file in every run. Where old files pile up and any change shows in a
+    file's size or time, `trust_file_times` spares the files whose size and time are as the ledger has them.
     """
 
     workspace: Workspace
@@ -62,56 +96,142 @@ class IncrementalCsvLoad:
     target: StoredTable | DatabaseTable
     guess_dates: bool = False
     source: str = "orders"
+    trust_file_times: bool = False
+
+    def ledger(self) -> StoredTable:
+        """One row for each file that each run of any source found.
+
+        Its `status` is 'new', 'changed' or 'unchanged'. Its `problem`, if any, is 'empty', 'broken_header' or
+        'absent_column'. The counts of its records and of what they added are 0 where it was not loaded.
+        """
+        return self.workspace.table("file_ledger", LEDGER)
+
+    def catch_up(self, run_on: date | None = None) -> DataFrame:
+        """Make one run, booked on the given day or today, and return its rows of the ledger.
+
+        The entries are written first and kept aside, then the target is committed, then the ledger. If the last
+        run stopped between those two, its entries are booked now, whatever has happened to its files since.
+        """
+        ledger, series = self.ledger(), self._series()
+        run_no = 1 + sum(tag.startswith(series) for tag in ledger.tags())
+        if self.target.create().holds(unbooked := f"{series}{run_no}"):
+            ledger.append(self.workspace.read(f"{self._progress}/{unbooked}"), unbooked)
+            run_no += 1
+        tag = f"{series}{run_no}"
+
+        scan, files = self._survey()
+        run = {"source": self.source, "run_no": run_no, "run_tag": tag, "run_on": run_on or date.today()}
+        files = files.withColumns({name: F.lit(value) for name, value in run.items()})
+        files, found = materialise_counting(files, "files", due=F.expr("count_if(status <> 'unchanged')"))
+        if found["due"]:
+            entries = self._load(scan, files, tag)
+        else:
+            nothing = dict.fromkeys([*_COUNTS, "amount_loaded"], F.lit(0))
+            no_days = dict.fromkeys(["first_order_date", "last_order_date"], F.lit(None).cast(DAY))
+            entries = files.withColumns(nothing | no_days | {"file_name": F.col("name")})
+        ledger.append(entries, tag)
+        return ledger.read(tag)
 
-    def catch_up(self) -> None:
-        """Load the files that have arrived since the last call."""
-        process_available(arriving_files(self.workspace.spark, self.folder), self._progress, self._apply_files)
-
-    def catch_up_on_records(self) -> None:
-        """The same where the folder receives Parquet tables of records, each with all records of its files."""
-        process_available(Inbox(self.workspace.spark, self.folder, CSV_RECORDS).stream(), self._progress, self.apply)
-
-    def accounts(self) -> StoredTable:
-        """For each file of every source: its accepted and refused records, and the rows, amount and days it added."""
-        return self.workspace.table("file_accounts", FILE_ACCOUNTS)
-
-    def apply(self, records: DataFrame, tag: str) -> None:
-        """Load the records of some whole files. The accounts are committed last, so a replay completes them."""
+    @property
+    def _progress(self) -> str:
+        return f"progress/csv_{checked_tag(self.source)}"
+
+    def _series(self) -> str:
+        """How this inbox's run tags begin. No other workspace that loads the same database table has the same."""
+        spark, file = self.workspace.spark, self.workspace.path(f"{self._progress}/series")
+        if not folders.exists(spark, file):
+            folders.publish_text(spark, file, f"{self.source}-{uuid.uuid4().hex[:12]}-")
+        return folders.read_text(spark, file)
+
+    def _survey(self) -> tuple[ScannedFiles, DataFrame]:
+        """Read the folder, and give each of its files a `fingerprint`, a `status` and a `problem`."""
+        spark, known = self.workspace.spark, self.ledger().read().where(F.col("source") == self.source)
+        last = F.struct("n_bytes", "modified", "fingerprint", "problem").alias("last")
+        known = known.select(F.col("file_name").alias("name"), "run_no", last)
+        files = list_files(spark, self.folder)
+        files = files.join(last_per_key(known, "name", order="run_no").drop("run_no"), "name", "left")
+        untouched = F.expr("n_bytes <=> last.n_bytes AND modified <=> last.modified") & F.lit(self.trust_file_times)
+        paths = self.folder
+        if self.trust_file_times:
+            files = folders.materialise(files, "listing")
+            paths = [as_pattern(row.file_name) for row in files.where(~untouched).select("file_name").collect()]
+        scan = scan_files(spark, paths)
+
+        names = split_header(F.col("header"))
+        problem = (
+            F.when(untouched, F.col("last.problem"))
+            .when(F.isnull("header"), "empty")
+            .when(names.isNull(), "broken_header")
+            .when(F.size(absent_columns(names, "orders")) > 0, "absent_column")
+        )
+        fingerprint = F.coalesce(F.when(untouched, F.col("last.fingerprint")), "fingerprint", F.lit("0"))
+        status = "if(last IS NULL, 'new', if(fingerprint = last.fingerprint, 'unchanged', 'changed'))"
+        files = files.join(scan.lines.fingerprints(), "file_name", "left").join(scan.headers, "file_name", "left")
+        files = files.withColumns({"fingerprint": fingerprint, "problem": problem})
+        return scan, files.withColumn("status", F.expr(status)).drop("last", "header")
+
+    def _load(self, scan: ScannedFiles, files: DataFrame, tag: str) -> DataFrame:
+        """Append the files that are due if their counts add up, and return the entries for the ledger."""
+        workspace = self.workspace
+        records = scan.records().join(files.where("status <> 'unchanged'"), "file_name", "left_semi")
         good, refused = load_records(records, "orders", self.guess_dates)
-        loaded, _ = side_by_side(
-            self.workspace.spark,
-            lambda: materialise(with_customers(good, self.customers).select("file_name", *WAREHOUSE.names), "batch"),
-            lambda: self.workspace.set_aside("order_records", tag, refused.where("reason <> 'blank'")),
+        accepted, _ = side_by_side(
+            workspace.spark,
+            lambda: folders.materialise(good.drop("row_no", "header", "record"), "accepted"),
+            lambda: workspace.set_aside("order_records", tag, refused.where("reason <> 'blank'")),
         )
-        self.target.append(loaded, tag)
-        accounts = _file_accounts(records, self.workspace.rejects("order_records", tag), loaded)
-        self.accounts().append(accounts.withColumn("source", F.lit(self.source)), tag)
+        accounts = _file_accounts(records, accepted, workspace.rejects("order_records", tag), self.customers)
+        entries = files.join(accounts, "file_name", "left").fillna(0, [*_COUNTS, "amount_loaded"])
+        unbalanced = F.expr("n_read <> n_accepted + n_refused + n_blank")
+        tally = Tally(entries, unbalanced=F.count_if(unbalanced), rows=F.sum("rows_loaded"))
+        entries = workspace.write(f"{self._progress}/{tag}", tally.rows.withColumn("file_name", F.col("name")))
+        booked = tally.observed()
+        if booked["unbalanced"]:
+            raise UnbalancedLoad(f"the records of {entries.where(unbalanced).first().file_name} do not add up")
+
+        totals = ControlTotals(f"rows booked for run {tag}", booked["rows"])
+        batch = totals.watch(warehouse_rows(accepted, self.customers), written=F.count("*"))
+        self.target.append(batch, tag, check=totals.balance)
+        return entries
 
-    @property
-    def _progress(self) -> str:
-        return self.workspace.path(f"progress/csv_{self.source}")
 
-    def _apply_files(self, files: DataFrame, tag: str) -> None:
-        # The stream bounds the files of a batch. Their names must not be taken for patterns.
-        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in files.collect()]
-        if paths:
-            self.apply(read_records(self.workspace.spark, paths), tag)
+def _as_files(records: DataFrame) -> DataFrame:
+    """A table of records as the lines of files, each with its `file_name` and a `name` that any file system takes.
+
+    A real file has one header, so the records of one `file_name` under different headers lie in different files.
+    """
+    readable = F.substring(F.regexp_replace("file_name", r"(?i)\.csv\z|[^\w-]", ""), 1, 80)
+    name = F.format_string("%016x-%s.csv", F.xxhash64("file_name", "header"), readable)
+    named = records.withColumn("name", name)
+    headers = named.select("name", "file_name", "header").distinct()
+    first = headers.select("name", "file_name", F.lit(None).cast(ID), as_one_record(F.col("header"), split_header))
+    later = named.select("name", "file_name", "row_no", as_one_record(F.col("record")))
+    return first.union(later).toDF("name", "file_name", "line_no", "text")
 
 
 def load_csv_inbox(spark: SparkSession, data_dir: str, output: str | None = None, arrivals: int = 2) -> DataFrame:
     """Load the branches' and the partners' order files as they arrive, each once; returns the account of every file.
 
-    The files come in `arrivals` parts, and the load stops after each. Only the partners' dates are guessed.
+    The files come as CSV in `arrivals` parts, and the load stops after each. Only the partners' dates are guessed.
     """
     workspace = Workspace(spark, output)
     customers, refused = load_records(read_table(spark, data_dir, "customer_csv"), "customers")
-    workspace.set_aside("customer_records", new_run_tag(), refused.where("reason <> 'blank'"))
-    customers, target = workspace.write("clean/customers", customers), workspace.warehouse()
-    for source, table, guess_dates in (("orders", "order_csv", False), ("partners", "partner_csv", True)):
-        inbox = Inbox(spark, workspace.path(f"inbox/{table}"), CSV_RECORDS)
-        job = IncrementalCsvLoad(workspace, inbox.folder, customers, target, guess_dates, source)
-        records = inbox.undelivered(read_table(spark, data_dir, table), "file_name")
+    customers, _ = side_by_side(
+        spark,
+        lambda: workspace.write("clean/customers", customers),
+        lambda: workspace.set_aside("customer_records", new_run_tag(), refused.where("reason <> 'blank'")),
+    )
+
+    def accounts(source: str, table: str, guess_dates: bool) -> DataFrame:
+        folder, lines = workspace.path(f"inbox/{source}"), _as_files(read_table(spark, data_dir, table))
+        folders.make_folder(spark, folder)
+        job = IncrementalCsvLoad(workspace, folder, customers, workspace.warehouse(), guess_dates, source)
+        waiting = lines.join(list_files(spark, folder), "name", "left_anti")
         for part in range(arrivals):
-            inbox.deliver_next(records.where(F.pmod(F.xxhash64("file_name"), F.lit(arrivals)) == part))
-            job.catch_up_on_records()
-    return job.accounts().read()
+            write_lines(waiting.where(F.pmod(F.xxhash64("name"), F.lit(arrivals)) == part), folder)
+            job.catch_up()
+        entries = job.ledger().read().where(F.col("source") == source).withColumnRenamed("file_name", "name")
+        return entries.join(lines.where("line_no IS NULL").select("name", "file_name"), "name")
+
+    both = accounts("orders", "order_csv", False).union(accounts("partners", "partner_csv", True))
+    return _summed(both, "source", "file_name").drop("n_read", "n_blank")

@@ -51,12 +51,6 @@ class Inbox:
         return folders.count_matching(self.spark, f"{self.folder}/delivery-*/_SUCCESS")
 
 
-def arriving_files(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """A stream of the `path` of each file that arrives in a folder, at any depth. No content is read."""
-    listing = spark.readStream.schema("path string, modificationTime timestamp, length long, content binary")
-    return listing.options(**_EVERY_FILE, maxFilesPerTrigger=files_per_batch).load(folder, "binaryFile").select("path")
-
-
 def process_available(
     stream: DataFrame, progress: str, apply: Callable[[DataFrame, str], None], mode: str = "append"
 ) -> None:

@@ -4,10 +4,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tillroll.operators.changes import add_to_totals
 from tillroll.operators.cleaning import check_orders
 from tillroll.operators.joins import warehouse_rows
-from tillroll.operators.spend import best_of
+from tillroll.operators.spend import best_of, spend_totals_of_load
+from tillroll.operators.stored_totals import StoredTotals
 from tillroll.plans.loading.daily import REPORT
 from tillroll.sources.database import DatabaseTable
 from tillroll.sources.stored_table import StoredTable
@@ -45,7 +45,7 @@ class LiveTopCustomers:
     workspace: Workspace
     orders: Inbox
     customers: DataFrame
-    totals: StoredTable
+    totals: StoredTotals
 
     def catch_up(self) -> None:
         """Take in the files that have arrived since the last call."""
@@ -53,7 +53,7 @@ class LiveTopCustomers:
 
     def apply(self, batch: DataFrame, tag: str) -> None:
         """Take in one batch of raw orders."""
-        add_to_totals(self.totals, check_orders(batch).good, self.customers, tag)
+        self.totals.add(spend_totals_of_load(check_orders(batch).good, self.customers), tag)
         self.workspace.publish(REPORT, best_of(self.totals.read()))
 
     def report(self) -> DataFrame:

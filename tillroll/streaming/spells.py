@@ -65,6 +65,6 @@ class BuyingSpells:
         )
         self._by_month.rewrite(
             lambda stored: stored.join(new_days, within_reach, "left_semi"),
-            lambda rows: join_spells(rows.drop("last_month").unionByName(arrived)),
+            lambda rows: join_spells(rows.select(*SPELLS.names).unionByName(arrived)),
             tag,
         )
