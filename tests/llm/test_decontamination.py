@@ -4,7 +4,8 @@ import random
 import re
 
 from tests.llm.corpora import keeps_clashing, odd_documents, prose, table
-from tillroll.llm.decontamination import drop_contaminated, find_leaks, flag_contamination
+from tillroll.llm.decontamination import drop_contaminated, find_leaks, flag_contamination, matching_windows
+from tillroll.llm.item_templates import item_windows
 from tillroll.llm.jobs import contamination_flags, read_corpus_table
 
 ITEMS = "item_id long, text string"
@@ -30,8 +31,10 @@ def test_copies_and_consistent_rewordings_are_found(spark):
         QUESTION.format("Émile", "7.5", "km", "Noor", "Émile", 40, "Noor", "7.5", "km", "Émile"),
         " ".join(ORIGINAL.split()[4:20]),
         ORIGINAL.replace("carries", "gladly carries"),
+        QUESTION.format("Sam", 3, "km", "Eva", "Sam", 9, "Eva", 3, "km", "Sam").lower(),
+        QUESTION.format("A", 3, "km", "B", "A", 9, "B", 3, "km", "A"),
     ]
-    assert leaks(spark, texts) == {0: False, 1: False, 2: False, 3: True, 4: False, 5: False}
+    assert leaks(spark, texts) == {0: False, 1: False, 2: False, 3: True, 4: False, 5: False, 6: True, 7: True}
 
 
 def test_inconsistent_slots_and_short_overlaps_are_left_alone(spark):
@@ -61,19 +64,84 @@ def test_an_item_of_slots_matches_only_verbatim_and_a_short_one_whole(spark):
     assert leaks(spark, texts, items) == {0: False, 2: False, 3: False}
 
 
-def test_items_shorter_than_a_window_are_found_whole_and_verbatim(spark):
-    items = [(1, "What is the capital of Australia?"), (2, "Define entropy."), (3, "Quokka"), (4, "?!"), (5, ORIGINAL)]
+def test_short_items_are_found_whole_and_only_evidence_condemns(spark):
+    items = [(1, "What is the capital of Australia?"), (2, "Yes"), (3, "What is 15% of 80 dollars?"), (4, "?!")]
     texts = [
         "Quiz: What is the capital of Australia? Canberra.",
         "What Is The\nCapital Of AUSTRALIA",
-        "define entropy",
-        f"A quokka. {ORIGINAL}",
-        "What is the capital of France?!",
+        "He said yes, and went home.",
+        "What is 25% of 60 euros?",
+        "what is the capital of france?!",
         "the capital of Australia",
+        "What is the capital of",
     ]
-    found = find_leaks(table(spark, list(enumerate(texts))), table(spark, items, ITEMS)).collect()
-    assert sorted((row.doc_id, row.item_id) for row in found) == [(0, 1), (1, 1), (2, 2), (3, 3), (3, 5)]
-    assert all(row.matched_tokens == row.item_tokens and not row.reworded for row in found)
+    documents, items = table(spark, list(enumerate(texts))), table(spark, items, ITEMS)
+    found = find_leaks(documents, items).select("doc_id", "item_id", "reworded", "evidence", "conclusive")
+    assert sorted(found.collect()) == [
+        (0, 1, False, 6, True),
+        (1, 1, False, 6, True),
+        (2, 2, False, 1, False),
+        (3, 3, True, 5.5, True),
+        (4, 1, True, 5, True),
+    ]
+    assert sorted(row.doc_id for row in drop_contaminated(documents, items).collect()) == [2, 5, 6]
+
+
+def test_runs_of_numbers_do_not_meet_unless_they_are_the_same_or_share_words(spark):
+    draw = random.Random(1)
+
+    def numbers(count):
+        return " ".join(str(draw.randrange(10**6)) for _ in range(count))
+
+    items = [(number, numbers(30)) for number in range(100)] + [(100, f"what is the sum of {numbers(30)}")]
+    documents = table(spark, [(1, numbers(2000)), (2, f"what is the sum of {numbers(30)}")])
+    matches = matching_windows(documents, item_windows(table(spark, items, ITEMS), 8, 5)).collect()
+    assert {(row.doc_id, row.item_id) for row in matches} == {(2, 100)} and len(matches) < 20
+    assert max(len(row.words) for row in matches) >= 13
+
+
+def plainly(item, text):
+    """The matched tokens of an item, by trying each of its windows at each place of a text."""
+    ours, theirs = item.lower().split(), text.lower().split()
+    kinds = ["name" if token.istitle() else "number" if token.isdigit() else None for token in item.split()]
+    literals = [at for at, kind in enumerate(kinds) if not kind]
+    starts, windows = range(max(len(ours) - 8, 0) + 1), []
+    for start in starts if literals and len(literals) + kinds.count("number") / 2 >= 5 else ():
+        begin, end = start, min(start + 8, len(ours))
+        while sum(begin <= at < end for at in literals) < min(4, len(literals)):
+            begin, end = (begin, end + 1) if end <= literals[-1] else (begin - 1, end)
+        if any(start - 8 <= at < start + 16 for at in literals):
+            windows.append(range(begin, end))
+    matched = set()
+    for shift in range(-len(ours), len(theirs)):
+        facing = {at: theirs[at + shift] for at in range(len(ours)) if 0 <= at + shift < len(theirs)}
+        same = {at for at in facing if facing[at] == ours[at]}
+        fitting = same | {at for at in facing if kinds[at] == "name" or (kinds[at] and facing[at].isdigit())}
+        runs = [range(start, min(start + 8, len(ours))) for start in starts]
+        copied = {at for window in runs + windows if same.issuperset(window) for at in window}
+        covered = copied | {at for window in windows if fitting.issuperset(window) for at in window}
+        fillings = {(ours[at], facing[at]) for at in covered if kinds[at]}
+        matched |= covered if len(dict(fillings)) >= 0.75 * len(fillings) else copied
+    return len(matched) if len(matched) >= min(13, len(ours)) else 0
+
+
+def test_finds_match_a_search_at_every_place(spark):
+    draw = random.Random(6)
+    kinds = [["mill", "gate", "sack", "road", "ox"], ["Ada", "Bo", "Cy"], ["1", "2", "30"]]
+
+    def tokens(count, slots):
+        return [draw.choice(draw.choices(kinds, [1 - slots, slots / 2, slots / 2])[0]) for _ in range(count)]
+
+    def reworded(token):
+        if draw.random() < 0.04:
+            return " ".join(tokens(draw.randint(0, 2), 0.3))
+        return token if token.islower() or draw.random() < 0.9 else "9" if token.isdigit() else "dee"
+
+    items = [" ".join(tokens(draw.randint(3, 40), draw.choice([0.1, 0.4, 0.85]))) for _ in range(25)]
+    texts = [" ".join([*tokens(draw.randint(0, 4), 0.3), *map(reworded, item.split())]) for item in items * 3]
+    found = find_leaks(table(spark, list(enumerate(texts))), table(spark, list(enumerate(items)), ITEMS))
+    expected = [(d, i, plainly(item, text)) for d, text in enumerate(texts) for i, item in enumerate(items)]
+    assert sorted(found.select("doc_id", "item_id", "matched_tokens").collect()) == [row for row in expected if row[2]]
 
 
 def test_odd_rows_on_both_sides(spark):

@@ -1,115 +1,58 @@
 """Finding benchmark items in a corpus, even where their numbers, names and units were changed.
 
-Both sides are turned into templates, in which such words are typed placeholders, and windows of the templates
-are joined by their hashes. The windows of one item that meet a document at one shift are an alignment. It
-counts if its slots are filled consistently: where the item names Ada twice, the document must name one person.
-An item shorter than a window is too little of a template, so it is sought whole and by its very words.
+Windows of the items' templates (`item_templates`) are joined with windows of the documents by their hashes. The
+windows of one item that meet a document at one shift are an alignment. It counts if its slots are filled
+consistently: where the item names Ada twice, the document must name one person.
 
-Only built-in functions are used. A bitmap of fixed size, made from the benchmark's windows, drops most of
-the corpus's windows where they arise; the rest are joined exactly, so a benchmark may be of any size.
+Item windows differ in width and in where they have names, so a document is cut only where it has a window's
+anchor, and only in that window's shape. A bitmap of fixed size drops most of the corpus's would-be anchors where
+they arise; the rest are joined exactly, so a benchmark may be of any size. Only built-in functions are used.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.frames import KEY, stored, texts_of, valid_text, with_findings, without
-
-NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
-
-# English words for numbers, for units of measure and money, and those that open a sentence without being a name.
-NUMBER_WORDS = """
-    zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen
-    eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion dozen
-""".split()
-UNITS = """
-    % $ € £ ¥ ° percent dollar dollars cent cents euro euros pound pounds yen
-    mm cm km meter meters metre metres kilometer kilometers kilometre kilometres
-    inch inches foot feet yard yards mile miles mph
-    mg kg gram grams kilogram kilograms ounce ounces oz lb lbs ton tons
-    ml liter liters litre litres gallon gallons cup cups
-    second seconds minute minutes hour hours day days week weeks month months year years degree degrees
-""".split()
-OPENERS = """
-    a an the this that these those each every all if when then after before while and but or so
-    how what which who why where is are was were do does did can will there it they we you
-    in on at of to for from by with as
-""".split()
-
-_TOKEN = r"\p{L}[\p{L}\p{M}]*+|[0-9]++(?:[.,][0-9]++)*+|[%$€£¥°]"
+from tillroll.llm.frames import KEY, stored, texts_of, with_findings, without
+from tillroll.llm.item_templates import ITEM, LONGEST_ANCHOR, NAME, anchor_hash, item_windows, with_forms
+from tillroll.operators.joins import look_up
 
 # The bitmap has at most 2**20 rows of 16 bytes, whatever the benchmark holds.
 _BITMAP_WORD_BITS = 20
 
-_ITEM = ("item_id", "item_hash", "item_tokens")
 
-
-def _canonical(token: Column, word: Column) -> Column:
-    """A token's place in a template, given also in lower case. A word in capitals throughout is no name."""
-    return (
-        F.when(((word >= "0") & (word < ":")) | word.isin(NUMBER_WORDS), NUMBER)
-        .when(word.isin(UNITS), UNIT)
-        .when((token != word) & (token != F.upper(token)) & ~word.isin(OPENERS), NAME)
-        .otherwise(word)
-    )
+def _maybe_listed(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """The rows whose `anchor` may be among the listed ones."""
+    word = F.shiftrightunsigned("anchor", 64 - _BITMAP_WORD_BITS)
+    bits = F.expr("shiftleft(1L, int(anchor & 63)) | shiftleft(1L, int(shiftright(anchor, 6) & 63))")
+    bitmap = listed.groupBy(word.alias("bitmap_word")).agg(F.bit_or(bits).alias("bits"))
+    all_set = bits.bitwiseAND(F.bitwise_not("bits")) == 0
+    return rows.join(F.broadcast(bitmap), (word == F.col("bitmap_word")) & all_set).select(*rows.columns)
 
 
-def with_template(rows: DataFrame) -> DataFrame:
-    """Replace `text` by its `words` in lower case and their `template`. Punctuation and spacing are dropped."""
-    return (
-        rows.withColumn("tokens", F.regexp_extract_all("text", F.lit(_TOKEN), 0))
-        .withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
-        .withColumn("template", F.zip_with("tokens", "words", _canonical))
-        .drop("text", "tokens")
-    )
+def _cuts(documents: DataFrame, items: DataFrame) -> DataFrame:
+    """For each document that has an anchor, the `cuts` to try: a `position`, whether `verbatim`, and the `names`."""
+    places = with_forms(texts_of(documents)).select(*KEY, "forms", F.posexplode_outer("forms").alias("place", "form"))
+    places = places.withColumn("length", F.explode(F.lit(list(range(1, LONGEST_ANCHOR + 1)))))
+    anchor = anchor_hash(F.col("place"), F.col("length")).alias("anchor")
+    anchors = _maybe_listed(places.select(*KEY, "place", anchor), items)
+    cut = F.struct((F.col("place") - F.col("shape.offset")).alias("position"), "shape.verbatim", "shape.names")
+    found = look_up(anchors, items.select("anchor", "shape").distinct(), "anchor", "inner")
+    return found.where("place >= shape.offset").groupBy(*KEY).agg(F.collect_set(cut).alias("cuts"))
 
 
-def _in_window(array: str) -> Column:
-    return F.slice(array, F.col("position") + 1, F.col("width"))
+def matching_windows(documents: DataFrame, items: DataFrame) -> DataFrame:
+    """Each of the `item_windows` with the key, `position` and `words` of every document window that has its hash."""
 
+    def window(cut: Column) -> Column:
+        words, forms = (F.slice(array, cut["position"] + 1, F.size(cut["names"])) for array in ("words", "forms"))
+        template = F.zip_with(forms, cut["names"], lambda form, name: F.when(name, NAME).otherwise(form))
+        hashed = F.xxhash64(F.when(cut["verbatim"], words).otherwise(template))
+        return F.struct(hashed.alias("hash"), cut["position"].alias("position"), words.alias("words"))
 
-def _windows(texts: DataFrame, window: int, widths: Column) -> DataFrame:
-    """Every window of each `width`, with its `position` from 0 and the `hash` of its template, or words if narrow."""
-    width = F.col("width")
-    last = F.size("template") - width
-    positions = F.when((width > 0) & (last >= 0), F.sequence(F.lit(0), last))
-    hashed = F.xxhash64(*(F.get("template", F.col("position") + step) for step in range(window)))
-    return (
-        with_template(texts)
-        .withColumn("width", F.explode(widths))
-        .withColumn("position", F.explode(positions))
-        .withColumn("hash", F.when(width == window, hashed).otherwise(F.xxhash64(_in_window("words"))))
-    )
-
-
-def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """The windows of each item, as written and in lower case, since a copy may have lost its capitals."""
-    spellings = benchmark.select(
-        "item_id",
-        F.xxhash64(valid_text()).alias("item_hash"),
-        F.explode(F.array(valid_text(), F.lower(valid_text()))).alias("text"),
-    )
-    words = _in_window("words")
-    slots = F.zip_with(words, _in_window("template"), lambda word, form: F.when(form != word, word))
-    return (
-        _windows(spellings, window, F.array(F.least(F.lit(window), F.size("words"))))
-        .select(
-            "hash",
-            "item_id",
-            "item_hash",
-            F.size("words").alias("item_tokens"),
-            F.col("position").alias("item_position"),
-            words.alias("item_words"),
-            slots.alias("slots"),
-        )
-        .distinct()
-    )
-
-
-def _maybe_listed(windows: DataFrame, listed: DataFrame) -> DataFrame:
-    """The windows whose hash may be among the listed ones."""
-    word, bit = F.shiftrightunsigned("hash", 64 - _BITMAP_WORD_BITS), F.expr("shiftleft(1L, int(hash & 63))")
-    bitmap = listed.groupBy(word.alias("bitmap_word")).agg(F.bit_or(bit).alias("bits"))
-    return windows.join(F.broadcast(bitmap), (word == F.col("bitmap_word")) & (F.col("bits").bitwiseAND(bit) != 0))
+    suspects = with_findings(documents.select("doc_id", "text"), stored(_cuts(documents, items), "cuts"), "inner")
+    fitting = F.filter("cuts", lambda cut: cut["position"] + F.size(cut["names"]) <= F.size("forms"))
+    windows = with_forms(texts_of(suspects, F.col("cuts"))).select(*KEY, F.inline(F.transform(fitting, window)))
+    return windows.join(items, "hash")
 
 
 def _union_of(arrays: Column) -> Column:
@@ -117,65 +60,75 @@ def _union_of(arrays: Column) -> Column:
 
 
 def find_leaks(
-    documents: DataFrame, benchmark: DataFrame, window: int = 8, least_tokens: int = 13, least_consistency: float = 0.75
+    documents: DataFrame,
+    benchmark: DataFrame,
+    window: int = 8,
+    least_tokens: int = 13,
+    least_consistency: float = 0.75,
+    least_evidence: float = 5,
 ) -> DataFrame:
-    """One row per document and benchmark item (`item_id`, `text`) that has leaked into it.
+    """One row per document and benchmark item (`item_id`, `text`) that is found in it.
 
-    An item has leaked if counting windows cover `least_tokens` of its tokens, or all of a shorter item; their
-    number is `matched_tokens`. A verbatim window always counts. Another counts if its whole alignment has half a
-    window's worth of tokens that are no slots, and if the alignment's consistency, the item's distinct slot values
-    over the distinct pairs of an item's and a document's value, reaches `least_consistency`. `reworded` says that
-    some of the matched tokens needed that.
+    An item is found if counting windows cover `least_tokens` of its tokens, or all of a shorter item; their
+    number is `matched_tokens`. A window with the very words always counts. Another counts if its alignment's
+    consistency, the item's distinct slot values over the distinct pairs of an item's and a document's value,
+    reaches `least_consistency`. `reworded` says that some of the matched tokens needed that.
+
+    The `evidence` is 1 for each matched token that is the item's own, a half for another number or unit, and
+    nothing for another name. A find is `conclusive` from `least_evidence` on, so that the item "Yes" is reported
+    but condemns no text. An item whose template alone has less is sought only by its very words.
 
-    An item shorter than one window matches only whole and verbatim, whatever the case, spacing and punctuation.
     Texts and items that are null or have no token match nothing. Texts of any length are searched whole.
     Repeated documents or items give one row, null ids are reported as null, and other columns are ignored.
     If either table is empty, so is the result.
     """
-    items = stored(_item_windows(benchmark, window), "item-windows")
-    short = items.where(F.col("item_tokens") < window).select("item_tokens").distinct().collect()
-    widths = F.lit([window, *sorted(row.item_tokens for row in short)])
-    windows = _maybe_listed(_windows(texts_of(documents), window, widths), items)
-    windows = windows.select(*KEY, "hash", "position", _in_window("words").alias("words"))
-
-    verbatim = F.col("words") == F.col("item_words")
-    covered = F.sequence("item_position", F.col("item_position") + F.size("item_words") - 1)
-    fillings = F.array_compact(F.zip_with("slots", "words", lambda slot, word: F.concat(slot, F.lit(" "), word)))
-    literals = F.array_compact(F.zip_with("slots", covered, lambda slot, position: F.when(slot.isNull(), position)))
-    matches = windows.join(items, "hash")
-    alignments = matches.groupBy(*KEY, *_ITEM, F.col("position") - F.col("item_position")).agg(
-        _union_of(covered).alias("covered"),
-        _union_of(F.when(verbatim, covered)).alias("copied"),
-        F.size(_union_of(F.array_compact("slots"))).alias("n_values"),
-        F.size(_union_of(fillings)).alias("n_fillings"),
-        F.size(_union_of(literals)).alias("n_literals"),
+    matches = matching_windows(documents, stored(item_windows(benchmark, window, least_evidence), "item-windows"))
+
+    def each_token(value: str, condition: str = "true") -> Column:
+        tokens = f"filter(sequence(0, size(words) - 1), n -> {condition})"
+        return _union_of(F.expr(f"transform({tokens}, n -> {value})"))
+
+    position, is_slot, is_own = "item_position + n", "template[n] <> item_words[n]", "words[n] = item_words[n]"
+    alignments = matches.groupBy(*KEY, *ITEM, F.col("position") - F.col("item_position")).agg(
+        each_token(position).alias("covered"),
+        each_token(position, "words = item_words").alias("copied"),
+        each_token(position, is_own).alias("own"),
+        each_token(position, f"{is_own} OR template[n] <> '{NAME}'").alias("typed"),
+        F.size(each_token("item_words[n]", is_slot)).alias("n_values"),
+        F.size(each_token("item_words[n] || ' ' || words[n]", is_slot)).alias("n_fillings"),
     )
 
-    consistent = F.col("n_values") >= least_consistency * F.col("n_fillings")
-    counts = consistent & (2 * F.col("n_literals") >= window)
-    leaks = alignments.groupBy(*KEY, *_ITEM).agg(
-        F.size(_union_of(F.when(counts, F.col("covered")).otherwise(F.col("copied")))).alias("matched_tokens"),
-        F.size(_union_of(F.col("copied"))).alias("copied_tokens"),
-    )
-    return leaks.where(F.col("matched_tokens") >= F.least(F.lit(least_tokens), "item_tokens")).select(
-        *KEY, "item_id", "item_tokens", "matched_tokens", F.expr("matched_tokens > copied_tokens").alias("reworded")
+    def counted(positions: str) -> Column:
+        consistent = F.col("n_values") >= least_consistency * F.col("n_fillings")
+        return F.size(_union_of(F.when(consistent, F.col(positions)).otherwise(F.col("copied"))))
+
+    leaks = alignments.groupBy(*KEY, *ITEM).agg(
+        counted("covered").alias("matched_tokens"),
+        (counted("covered") > counted("copied")).alias("reworded"),
+        ((counted("own") + counted("typed")) / 2).alias("evidence"),
     )
+    found = leaks.where(F.col("matched_tokens") >= F.least(F.lit(least_tokens), "item_tokens"))
+    return found.drop("item_hash").withColumn("conclusive", F.col("evidence") >= least_evidence)
 
 
 def flag_contamination(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """Every row, with `contaminated`, the sorted `item_ids` and the most `matched_tokens` of one; see `find_leaks`.
+    """Every row, with what `find_leaks` finds in it, in four columns that replace any of their names.
 
-    The three columns replace any of their names.
+    It is `contaminated` by the conclusive finds, whose sorted `item_ids` are given, and the most `matched_tokens`
+    of one. The other finds are listed as `trivial_item_ids`.
     """
+    conclusive, item = F.col("conclusive"), F.col("item_id")
     found = find_leaks(documents, benchmark, **options).groupBy(*KEY).agg(
-        F.lit(True).alias("contaminated"),
-        F.array_sort(F.collect_set("item_id")).alias("item_ids"),
-        F.max("matched_tokens").cast("long").alias("matched_tokens"),
+        F.bool_or(conclusive).alias("contaminated"),
+        F.array_sort(F.collect_set(F.when(conclusive, item))).alias("item_ids"),
+        F.max(F.when(conclusive, F.col("matched_tokens"))).cast("long").alias("matched_tokens"),
+        F.array_sort(F.collect_set(F.when(~conclusive, item))).alias("trivial_item_ids"),
     )
-    clean = {"contaminated": F.lit(False), "item_ids": F.array(), "matched_tokens": F.lit(0)}
-    return with_findings(documents, found).withColumns({name: F.coalesce(name, none) for name, none in clean.items()})
+    clean = {"contaminated": False, "item_ids": [], "matched_tokens": 0, "trivial_item_ids": []}
+    flagged = with_findings(documents, found)
+    return flagged.withColumns({name: F.coalesce(name, F.lit(none)) for name, none in clean.items()})
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The documents in which `find_leaks` finds nothing, unchanged."""
-    return without(documents, stored(find_leaks(documents, benchmark, **options), "leaks"))
+    """The documents in which `find_leaks` finds nothing conclusive, unchanged."""
+    return without(documents, stored(find_leaks(documents, benchmark, **options).where("conclusive"), "leaks"))
