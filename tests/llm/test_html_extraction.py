@@ -3,6 +3,8 @@
 import random
 import re
 from html import unescape
+from itertools import product
+from os.path import commonprefix
 
 import pytest
 
@@ -42,6 +44,53 @@ def test_markup(html, text):
     assert main_text(page_lines(html), set()) == text
 
 
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ('<article class="post comments-open"><p>Body</article>', "Body"),
+        ('<div class="sidebar-layout"><article><p>Body</article></div>', "Body"),
+        ('<form><div class="sidebar"><article class="promo"><p>Body<p class="ad">Buy</article></div></form>', "Body"),
+        ('<article><p>Body<section id="related-work"><p>Others</section></article>', "Body\n\nOthers"),
+        ("<div>The unmarked body</div><article>Teaser</article>", "The unmarked body\n\nTeaser"),
+        ('<p>The unmarked body<div class="sidebar"><article>Teaser</article></div>', "The unmarked body"),
+        ('<p>Body<div id="comments"><article>A much longer comment</article></div>', "Body"),
+    ],
+)
+def test_no_article_is_lost_to_a_name_or_a_teaser(html, text):
+    assert main_text(page_lines(html), set()) == text
+
+
+def test_differencing_settles_a_block_with_a_doubtful_name():
+    lines = page_lines('<article><p>Quoted<div class="share-this-story"><p>Tell a friend</div></article>')
+    assert (main_text(lines, set()), main_text(lines, {0, 1})) == ("Quoted\n\nTell a friend", "Quoted")
+
+
+def test_short_articles_lose_a_long_menu_and_near_copies_keep_their_text(spark):
+    menu, articles = [f"Menu entry {n}" for n in range(60)], [[f"Short article {n}"] for n in range(6)]
+    articles[3:3] = [[*articles[2], "Updated on Monday"], [*articles[2], "Updated on Friday"]]
+    rows = [(n, f"http://a.test/{n}", "<div>".join(menu + article)) for n, article in enumerate(articles)]
+    expected = [(n, "\n\n".join(article)) for n, article in enumerate(articles)]
+    assert bag(extract_main_text(table(spark, rows, PAGES)).select("page_id", "text")) == bag(expected)
+
+
+def test_pairing_and_differencing_match_a_walk_over_each_host(spark):
+    draw, rows, expected = random.Random(15), [], []
+    for host, n_pages in (("a.test", 60), ("b.test", 2), ("c.test", 1), ("d.test", 7)):
+        paths = sorted(draw.sample(["".join(path) for path in product("xyz", repeat=4)], n_pages))
+        # Lines come in one order, so the longest common subsequence of two pages is all that they share.
+        pages = [{bit for bit in range(8) if mask >> bit & 1} for mask in draw.sample(range(1, 256), n_pages)]
+        for at, (path, own) in enumerate(zip(paths, pages, strict=True)):
+            near = [n for n in range(n_pages) if abs(n - at) <= 2 and own & pages[n] not in (set(), own, pages[n])]
+            near.sort(key=lambda n: (-len(commonprefix([path, paths[n]])), abs(n - at), n))
+            if len(near) == 1 and max(own) in pages[near[0]]:
+                near = []
+            kept = own - own.intersection(*(pages[n] for n in near)) if near else own
+            url, neighbour = f"http://{host}/{path}", f"http://{host}/{paths[near[0]]}" if near else None
+            rows.append((len(rows), url, "<p>".join("w" * (bit + 1) for bit in sorted(own))))
+            expected.append((url, neighbour, "\n\n".join("w" * (bit + 1) for bit in sorted(kept))))
+    assert bag(extract_main_text(table(spark, rows, PAGES)).select("url", "neighbour_url", "text")) == bag(expected)
+
+
 def test_differencing_removes_templates_that_the_markup_does_not_name(spark):
     draw, rows, expected = random.Random(13), [], []
     for host in ("a.test", "b.test"):

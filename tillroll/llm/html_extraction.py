@@ -1,9 +1,10 @@
 """Main text of web pages by differencing each with its nearest neighbour on the same site.
 
 Pages that lie side by side in the order of their URL paths mostly share a template. Their text lines are
-aligned by longest common subsequence, and the shared lines are deleted. The markup then corrects the two things
-that differencing cannot know: adverts and menus that change from page to page go too, and a paragraph of a
-marked article stays even if the neighbour quotes it.
+aligned by longest common subsequence, and the shared lines are deleted. The further pages nearby tell a template,
+which they have too, from an article that the neighbour has copied. The markup then corrects the two things that
+differencing cannot know: adverts and menus that change from page to page go too, and a paragraph of a marked
+article stays even if all neighbours quote it.
 
 Pages are ranked and aligned as hashes of their lines, in ranges that split any host. Their text is shuffled
 once, compressed.
@@ -18,15 +19,15 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from tillroll.llm.frames import arrow_schema, map_slices, stored, valid_text
-from tillroll.llm.html_lines import FURNITURE, IN_ARTICLE, PROSE, UNMARKED, page_lines
+from tillroll.llm.html_lines import FURNITURE, OF_ARTICLE, PROSE, UNMARKED, page_lines
 from tillroll.operators.joins import look_up
 from tillroll.operators.ranking import running_totals
 
-# A neighbour that shares more than this of a page's characters is a copy of it, and shows no template.
-COPY_SHARE = 0.9
+# A page is compared with this many different pages on either side of it.
+REACH = 2
 
 _HOST_AND_PATH = r"://([^/?#]*)([^#]*)"
 _PAGE = "page_id long, url string"
@@ -64,77 +65,100 @@ def common_subsequence(first: list[int], second: list[int]) -> list[int]:
     return [places[index] for index in _hirschberg(np.array(ours), np.array(theirs), 0)]
 
 
+def _page_key(host: str, lines: list[tuple[str, int]]) -> bytes:
+    """What the pages of one host with the same lines have in common."""
+    return xxh3_128_digest("\n".join([host, *(line for line, _ in lines)]).encode())
+
+
+def _longest_unless_marked(lines: list[tuple[str, int]]) -> int | None:
+    """The line most likely to be of the article, on a page whose markup does not protect its article."""
+    if any(zone == PROSE for _, zone in lines):
+        return None
+    return max(range(len(lines)), key=lambda number: len(lines[number][0]), default=None)
+
+
 def _outline(batch: pa.RecordBatch) -> dict:
-    pages = [[line for line, _ in page_lines(html)] for html in batch["html"].to_pylist()]
+    pages = [page_lines(html) for html in batch["html"].to_pylist()]
     return {
-        "lines": [[xxh3_64_intdigest(line.encode()) >> 1 for line in lines] for lines in pages],
-        "sizes": [[len(line) for line in lines] for lines in pages],
+        "page": list(map(_page_key, batch["host"].to_pylist(), pages)),
+        "lines": [[xxh3_64_intdigest(line.encode()) >> 1 for line, _ in lines] for lines in pages],
+        "longest": list(map(_longest_unless_marked, pages)),
     }
 
 
-def _template_lines(page: dict) -> dict:
-    """The lines that a page shares with its nearest neighbour that is no copy of it."""
-    neighbours = [neighbour for neighbour in (page["before"], page["after"]) if neighbour]
-    for neighbour in sorted(neighbours, key=lambda other: -len(commonprefix([page["path"], other["path"]]))):
-        shared = common_subsequence(page["lines"], neighbour["lines"])
-        if sum(page["sizes"][line] for line in shared) <= COPY_SHARE * sum(page["sizes"]):
-            return {"page": page["page"], "neighbour_url": neighbour["url"], "shared": shared}
-    return {"page": page["page"], "neighbour_url": None, "shared": []}
+def _template_lines(nearby: list[dict]) -> dict:
+    """The lines that the page at `distance` 0 shares with its nearest neighbour and with the further ones."""
+    page, *others = sorted(nearby, key=lambda other: (abs(other["distance"]), other["distance"]))
+    own = set(page["lines"])
+    related = [other for other in others if set() < own.intersection(other["lines"]) < own]
+    related = [other for other in related if not own.issuperset(other["lines"])]
+    related.sort(key=lambda other: -len(commonprefix([page["path"], other["path"]])))
+    shared = common_subsequence(page["lines"], related[0]["lines"]) if related else []
+    if not related or (len(related) == 1 and page["longest"] in shared):
+        return {"page": page["page"], "neighbour_url": None, "shared": []}
+    template = own.intersection(*(other["lines"] for other in related[1:]))
+    shared = [number for number in shared if page["lines"][number] in template]
+    return {"page": page["page"], "neighbour_url": related[0]["url"], "shared": shared}
 
 
 def _shared_lines(pages: DataFrame) -> DataFrame:
     """For each distinct `page` with a host, the numbers of its `shared` lines and the `neighbour_url`."""
-    outlines = map_slices(pages, _outline, "page binary, url string, lines array<long>, sizes array<int>", by="html")
-    host, path = (F.regexp_extract("url", _HOST_AND_PATH, group) for group in (1, 2))
-    outlines = outlines.withColumns({"host": F.lower(host), "path": path}).where("host <> ''").dropDuplicates(["page"])
+    columns = "page binary, host string, url string, lines array<long>, longest int"
+    outlines = map_slices(pages.where("host <> ''"), _outline, columns, by="html")
+    first = F.min(F.struct(F.regexp_extract("url", _HOST_AND_PATH, 2).alias("path"), "url", "host", "lines", "longest"))
+    outlines = outlines.groupBy("page").agg(first.alias("first")).select("page", "first.*")
     order = [F.col("host"), F.col("path"), F.col("page")]
-    ranked = stored(running_totals(stored(outlines, "outlines"), order, {"rank": F.lit(1)}), "ranked-pages")
-
-    def neighbours(name: str, step: int) -> DataFrame:
-        return ranked.select("host", (F.col("rank") - step).alias("rank"), F.struct("url", "path", "lines").alias(name))
+    ranked = running_totals(stored(outlines, "outlines"), order, {"rank": F.lit(1)})
 
-    paired = ranked.join(neighbours("before", -1), ["host", "rank"], "left").join(
-        neighbours("after", 1), ["host", "rank"], "left"
-    )
+    sent = ranked.withColumn("distance", F.explode(F.lit(list(range(-REACH, REACH + 1)))))
+    outline = F.struct("distance", "page", "url", "path", "lines", "longest")
+    around = sent.groupBy("host", F.col("rank") - F.col("distance")).agg(F.collect_list(outline).alias("nearby"))
     schema = arrow_schema(_SHARED)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_pylist([_template_lines(page) for page in batch.to_pylist()], schema)
+            yield pa.RecordBatch.from_pylist([_template_lines(nearby.as_py()) for nearby in batch["nearby"]], schema)
 
-    return paired.select("page", "path", "lines", "sizes", "before", "after").mapInArrow(align, _SHARED)
+    return around.where("array_contains(nearby.distance, 0)").select("nearby").mapInArrow(align, _SHARED)
 
 
 def _compress(batch: pa.RecordBatch) -> dict:
-    compress = zstandard.ZstdCompressor().compress
-    pages = (json.dumps(page_lines(html), ensure_ascii=False) for html in batch["html"].to_pylist())
-    return {"lines": [compress(page.encode()) for page in pages]}
+    compress, pages = zstandard.ZstdCompressor().compress, [page_lines(html) for html in batch["html"].to_pylist()]
+    return {
+        "page": list(map(_page_key, batch["host"].to_pylist(), pages)),
+        "lines": [compress(json.dumps(page, ensure_ascii=False).encode()) for page in pages],
+    }
 
 
 def main_text(lines: list[tuple[str, int]], shared: set[int], use_markup: bool = True) -> str:
-    """The lines that are neither shared with the neighbour nor, by their markup, outside the article."""
+    """The lines that are neither shared with the neighbours nor furniture.
+
+    Unmarked lines go too where a marked article outweighs them. Otherwise that is a teaser, and they are the body.
+    """
     if not use_markup:
         lines = [(line, UNMARKED) for line, _ in lines]
-    has_article = any(zone in (IN_ARTICLE, PROSE) for _, zone in lines)
-    outside = (FURNITURE, UNMARKED) if has_article else (FURNITURE,)
-    return "\n\n".join(
-        line for number, (line, zone) in enumerate(lines) if zone == PROSE or not (number in shared or zone in outside)
-    )
+    own = [(line, zone) for number, (line, zone) in enumerate(lines) if zone == PROSE or number not in shared]
+    article, unmarked = (sum(len(line) for line, zone in own if zone in zones) for zones in (OF_ARTICLE, [UNMARKED]))
+    outside = (FURNITURE, UNMARKED) if article > unmarked else (FURNITURE,)
+    return "\n\n".join(line for line, zone in own if zone not in outside)
 
 
 def extract_main_text(pages: DataFrame, use_markup: bool = True) -> DataFrame:
     """For each row of `page_id`, `url` and `html`, its `text`, `n_chars`, `neighbour_url` and `n_shared_lines`.
 
-    Blocks are joined by an empty line. Without `use_markup`, differencing alone decides. A page's neighbour is
-    the one before or after it on its host that shares more of its path, the earlier on a tie, unless that is a
-    copy. A page without a neighbour, as with a null URL, is judged by its markup alone.
+    Blocks are joined by an empty line. Without `use_markup`, differencing alone decides. Pages of a host with the
+    same lines count as one. Of the pages within `REACH`, those are related that share some lines with a page, though
+    not all of either. Its neighbour is the related one that shares most of its path; on a tie the closer, then the
+    earlier. A line that they share goes if all related pages have it. Where there is no third page to ask, a
+    neighbour with an unmarked page's longest line is taken for a copy. A page without a neighbour, as with a null
+    URL, is judged by its markup alone.
 
     Null or empty html gives an empty text, and pages of any length are read whole. Every row gets a row,
     repeated ones the same, and other columns are ignored. An empty table gives an empty result.
     """
-    url, html = F.make_valid_utf8(F.col("url").cast("string")), valid_text("html")
-    page = F.unhex(F.md5(F.concat_ws(" ", F.xxhash64(html), url)))
-    pages = pages.select(F.col("page_id").cast("long"), url.alias("url"), html.alias("html"), page.alias("page"))
+    url = F.make_valid_utf8(F.col("url").cast("string")).alias("url")
+    host = F.lower(F.regexp_extract(valid_text("url"), _HOST_AND_PATH, 1)).alias("host")
+    pages = pages.select(F.col("page_id").cast("long"), url, host, valid_text("html").alias("html"))
     shared = stored(_shared_lines(pages.drop("page_id")), "shared-lines")
     packed = map_slices(pages, _compress, f"{_PAGE}, page binary, lines binary", by="html")
 

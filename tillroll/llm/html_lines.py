@@ -2,11 +2,15 @@
 
 import re
 from collections import Counter
+from functools import lru_cache
 from html import unescape
+from typing import NamedTuple
 
-# What the markup says: nothing, that a line is in the article, is its prose, or belongs to the site around it.
-UNMARKED, IN_ARTICLE, PROSE, FURNITURE = range(4)
-_HIDDEN = 4
+# What the markup says: nothing; that a line is in the article, is its prose, or is in a part of it that is named
+# a little like furniture; or that it belongs to the site around the article.
+UNMARKED, IN_ARTICLE, PROSE, DOUBTFUL, FURNITURE = range(5)
+OF_ARTICLE = (IN_ARTICLE, PROSE, DOUBTFUL)
+_HIDDEN = 5
 
 # HTML elements by role.
 _PROSE = set("p h1 h2 h3 h4 h5 h6 pre blockquote li dt dd td th figcaption".split())
@@ -24,10 +28,12 @@ _FURNITURE_NAMES = """
     cookie cookies footer masthead menu nav navbar navigation newsletter notice popup promo related share sidebar
     social sponsored subscribe
 """.split()
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.I)
-_FURNITURE_NAME = re.compile(
-    rf"""(?:^|[\s"'])(?:(?:site|page|main|top)[-_])?(?:{"|".join(_FURNITURE_NAMES)})(?![a-z])""", re.I
-)
+# Parts of such names that only tell a place or a shape, as in `site-footer` or `share-bar`.
+_NEUTRAL_NAMES = """
+    area bar block bottom box buttons container form item left links list main page posts right section site slot top
+    widget wrapper
+""".split()
+_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.I)
 
 # Every branch may end with the page, so that broken markup is scanned once.
 _MARKUP = re.compile(
@@ -39,31 +45,57 @@ _MARKUP = re.compile(
 )
 
 
-def _zone_of(tag: str, attributes: str, around: int) -> int:
-    if around == _HIDDEN or tag in _INVISIBLE:
-        return _HIDDEN
-    if tag == "main":
-        return IN_ARTICLE
-    named = attributes and tag not in ("html", "body") and any(map(_FURNITURE_NAME.search, _NAMES.findall(attributes)))
-    if around == FURNITURE or named or tag in _FURNITURE or (tag == "header" and around == UNMARKED):
-        return FURNITURE
-    if tag == "article":
-        return IN_ARTICLE
-    return PROSE if around == IN_ARTICLE and tag in _PROSE else around
+@lru_cache(maxsize=4096)
+def _furniture_words(names: str) -> tuple[frozenset[str], bool]:
+    """The furniture words of the names that say nothing else, and whether any name has such a word at all."""
+    parts = [set(re.findall("[a-z]+", name)).difference(_NEUTRAL_NAMES) for name in names.lower().split()]
+    whole = frozenset().union(*(words for words in parts if words.issubset(_FURNITURE_NAMES)))
+    return whole, any(words.intersection(_FURNITURE_NAMES) for words in parts)
+
+
+class _Element(NamedTuple):
+    """An open element, known by its `number` in the page. Within one that is `closed_off`, no article is the page's."""
+
+    tag: str
+    zone: int
+    number: int
+    closed_off: bool
+
+
+def _opened(tag: str, attributes: str, number: int, around: _Element, spared: bool) -> _Element:
+    names = " ".join(_NAMES.findall(attributes)) if attributes and tag not in ("html", "body") else ""
+    words, hinted = _furniture_words(names)
+    by_tag = tag in _FURNITURE or (tag == "header" and around.zone == UNMARKED)
+    if around.zone == _HIDDEN or tag in _INVISIBLE:
+        zone = _HIDDEN
+    elif tag != "main" and not spared and (around.zone == FURNITURE or words or by_tag):
+        zone = FURNITURE
+    elif tag in ("main", "article"):
+        zone = IN_ARTICLE
+    elif around.zone in OF_ARTICLE and hinted:
+        zone = DOUBTFUL
+    else:
+        zone = PROSE if around.zone == IN_ARTICLE and tag in _PROSE else around.zone
+    closed_off = around.closed_off or (by_tag and tag != "form") or not words.isdisjoint(("comment", "comments"))
+    return _Element(tag, zone, number, closed_off)
 
 
 class _Reader:
-    """Follows the open elements of a page, forgiving those that are never closed."""
+    """Follows the open elements of a page, forgiving those that are never closed.
+
+    The elements with the `spared` numbers are no furniture. `burying` gathers those that made an article furniture.
+    """
 
-    def __init__(self):
+    def __init__(self, spared: set[int]):
         self.lines: list[tuple[str, int]] = []
         self.parts: list[tuple[str, int]] = []
-        self.open = [("", UNMARKED)]
+        self.open = [_Element("", UNMARKED, 0, False)]
         self.open_tags = Counter()
+        self.spared, self.burying = spared, set()
 
     def text(self, text: str) -> None:
-        if text and self.open[-1][1] != _HIDDEN:
-            self.parts.append((text, self.open[-1][1]))
+        if text and self.open[-1].zone != _HIDDEN:
+            self.parts.append((text, self.open[-1].zone))
 
     def end_line(self) -> None:
         """Furniture within a line of other text, such as a button, is dropped from it."""
@@ -76,26 +108,30 @@ class _Reader:
 
     def close(self, tag: str) -> None:
         while self.open_tags[tag]:
-            closed, _ = self.open.pop()
+            closed = self.open.pop().tag
             self.open_tags[closed] -= 1
             if closed == tag:
                 return
 
-    def start(self, tag: str, attributes: str) -> None:
+    def start(self, tag: str, attributes: str, number: int) -> None:
         if tag in _BLOCKS:
             self.close("p")
-        if tag in _ENDED_BY_SIBLING and self.open[-1][0] == tag:
+        if tag in _ENDED_BY_SIBLING and self.open[-1].tag == tag:
             self.close(tag)
         if tag == "br":
             self.text(" ")
         elif tag not in _VOID and not (tag in _INVISIBLE and attributes.endswith("/")):
-            self.open.append((tag, _zone_of(tag, attributes, self.open[-1][1])))
+            self.open.append(element := _opened(tag, attributes, number, self.open[-1], number in self.spared))
             self.open_tags[tag] += 1
+            if tag == "article" and element.zone == FURNITURE and not element.closed_off:
+                for ancestor in reversed(self.open):
+                    if ancestor.number in self.burying:
+                        break
+                    self.burying.add(ancestor.number)
 
 
-def page_lines(html: str) -> list[tuple[str, int]]:
-    """The blocks of a page in order, with character references decoded and white space made single spaces."""
-    reader, position = _Reader(), 0
+def _read(html: str, spared: set[int]) -> _Reader:
+    reader, position = _Reader(spared), 0
     for markup in _MARKUP.finditer(html):
         reader.text(html[position : markup.start()])
         position = markup.end()
@@ -107,7 +143,21 @@ def page_lines(html: str) -> list[tuple[str, int]]:
             if closing:
                 reader.close(tag)
             else:
-                reader.start(tag, attributes)
+                reader.start(tag, attributes, position)
     reader.text(html[position:])
     reader.end_line()
-    return reader.lines
+    return reader
+
+
+def page_lines(html: str) -> list[tuple[str, int]]:
+    """The blocks of a page in order, with character references decoded and white space made single spaces.
+
+    Neither its own name nor a name or form around it costs an article that outweighs the rest of the page's text,
+    unless that name is for reader comments.
+    """
+    first = _read(html, set())
+    if not first.burying:
+        return first.lines
+    lifted = _read(html, first.burying).lines
+    rest, with_article = (sum(len(line) for line, zone in page if zone != FURNITURE) for page in (first.lines, lifted))
+    return lifted if with_article > 2 * rest else first.lines
