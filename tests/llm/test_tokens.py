@@ -25,7 +25,9 @@ def awkward_texts() -> list[str]:
     parts += ["'ll", " the", "ing", "<s>", "<|endoftext|>", "\U0001fae0"]
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 40))) for _ in range(4000)]
     runs = [mark * length + "x" for mark in " a=\né" for length in (*range(1, 40), 127, 128, 129, 3000)]
-    return [*texts, *runs, "".join(some_words(draw, 2000))]
+    unspaced = ["".join(draw.choices(letters, k=3000)) for letters in ("ab", "acgt", "的一是不了人我在有他这中大来上国")]
+    periodic = [start + period * 700 for start in ("", "x", "th") for period in ("ab", "the", "-", "00001", "  ")]
+    return [*texts, *runs, *unspaced, *periodic, "".join(some_words(draw, 2000))]
 
 
 def test_merging_counts_as_the_library_does():
@@ -52,7 +54,7 @@ def test_counts_of_odd_rows_and_of_a_whole_table(spark, small_dir):
         counts = ((doc_id, len((text or "").encode()), len(library.encode(text or ""))) for doc_id, text in rows)
         return bag((*row, row[2] > 4096) for row in counts)
 
-    for rows in (odd_documents(), [(1, None), (2, "")], []):
+    for rows in (odd_documents(), [(1, None), (2, ""), (3, " ".join("a" * 4096)), (4, " ".join("a" * 4097))], []):
         assert bag(count_tokens(table(spark, rows, clashing=True), PIECES)) == plainly(rows)
     given = read_corpus_table(spark, small_dir, "documents").select("doc_id", "text").collect()
     assert bag(token_counts(spark, small_dir)) == plainly(given)
@@ -81,6 +83,8 @@ def test_sequences_give_back_every_row_of_odd_documents(spark):
     expected = ((doc_id, *library.encode(text or "").ids, 0) for doc_id, text in rows)
     assert bag((doc_id, *ids) for doc_id, ids in documents) == bag(expected)
     assert [piece.curve_key for piece in in_order] == sorted(piece.curve_key for piece in in_order)
+    tied = [doc_id for doc_id, ids in documents if ids == [0]]
+    assert tied == [1, 2, None]
     sequences = padded_sequences(pieces, length=64, pad_id=7).orderBy("sequence_id").collect()
     stream = b"".join(piece.ids for piece in in_order)
     assert b"".join(row.ids for row in sequences) == stream + b"\x07\0\0\0" * (-position % 64)

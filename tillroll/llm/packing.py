@@ -114,7 +114,11 @@ def pack_documents(
 
 
 def padded_sequences(pieces: DataFrame, length: int = 1024, pad_id: int = 0) -> DataFrame:
-    """One row per `sequence_id`: its `ids`, padded to `length`, their number `n_tokens`, and its `doc_ids` in order."""
+    """One row per `sequence_id`: its `ids`, padded to `length`, their number `n_tokens`, and its `doc_ids` in order.
+
+    Null and repeated ids are listed as they come, a long document is in every sequence that it spans, and offsets
+    leave no ties. Other columns are ignored, and no pieces give no rows.
+    """
     parts = F.array_sort(F.collect_list(F.struct("offset", "ids", "doc_id")))
     sequences = pieces.groupBy("sequence_id").agg(parts.alias("parts"), F.sum("length").alias("n_tokens"))
     ids = F.aggregate(F.col("parts.ids"), F.lit(b""), lambda so_far, part: F.concat(so_far, part))

@@ -2,18 +2,22 @@
 
 In each round every sequence applies its own lowest-ranked pair, the leftmost on a tie, which is exactly the
 order of the tokenizer libraries. Finished sequences leave the arrays, so later rounds are short.
+
+A sequence takes a round per merge, so a long one, such as unspaced text, is merged as overlapping windows. They
+are joined at a token that both have. That is exact: a row of tokens is the merge of its text whenever each two
+neighbours would stay apart by themselves, and any two neighbours here stayed apart in one of the windows.
 """
 
-import heapq
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 
 GONE = -1
 
-# A sequence takes a round per merge, so a longer one is merged through a heap, with the same result.
-LONGEST_IN_STEP = 128
+WINDOW, _STRIDE = 128, 104
 
 _NO_RANK = 2**30
 
@@ -43,39 +47,10 @@ class Merges:
         return np.where(self.keys[entries] == keys, entries, self.none)
 
 
-def _merge_by_heap(symbols: list[int], merges: Merges) -> list[int]:
-    after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
-    waiting = []
-
-    def offer(left: int) -> None:
-        if left >= 0 and after[left] < len(symbols):
-            pair = symbols[left], symbols[after[left]]
-            entry = int(merges.find(*pair))
-            if entry != merges.none:
-                heapq.heappush(waiting, (int(merges.ranks[entry]), left, after[left], pair, entry))
-
-    for left in range(len(symbols)):
-        offer(left)
-    while waiting:
-        _, left, right, pair, entry = heapq.heappop(waiting)
-        if (symbols[left], symbols[right]) == pair:
-            symbols[left], symbols[right], after[left] = int(merges.results[entry]), GONE, after[right]
-            if after[left] < len(symbols):
-                before[after[left]] = left
-            offer(before[left])
-            offer(left)
-    return symbols
-
-
-def merge_sequences(symbols: np.ndarray, offsets: np.ndarray, merges: Merges) -> np.ndarray:
-    """Merge the rows of a ragged array. A merged symbol stands where it began, and `GONE` in its other places."""
-    symbols, lengths = symbols.astype(np.int64), np.diff(offsets)
-    for row in np.flatnonzero(lengths > LONGEST_IN_STEP):
-        span = slice(offsets[row], offsets[row + 1])
-        symbols[span] = _merge_by_heap(symbols[span].tolist(), merges)
-
-    in_step = (lengths > 1) & (lengths <= LONGEST_IN_STEP)
-    places, lengths = np.flatnonzero(np.repeat(in_step, lengths)), lengths[in_step]
+def _merge_in_step(symbols: np.ndarray, lengths: np.ndarray, chosen: np.ndarray, merges: Merges) -> np.ndarray:
+    """The rows of these lengths, with the chosen ones merged."""
+    symbols, chosen = symbols.astype(np.int64), chosen & (lengths > 1)
+    places, lengths = np.flatnonzero(np.repeat(chosen, lengths)), lengths[chosen]
     pairs = merges.find(symbols[places], np.roll(symbols[places], -1))
     pairs[np.cumsum(lengths) - 1] = merges.none
     while len(lengths):
@@ -95,3 +70,45 @@ def merge_sequences(symbols: np.ndarray, offsets: np.ndarray, merges: Merges) ->
         staying[at + 1] = False
         places, pairs, lengths = places[staying], pairs[staying], lengths[going] - 1
     return symbols
+
+
+def _stitch(
+    symbols: np.ndarray, windows: Iterable[np.ndarray], merge_anew: Callable[[bytes], np.ndarray]
+) -> np.ndarray:
+    """A long row from its merged windows. One that shares no token with those before is begun at one of theirs."""
+    merged, done = np.empty_like(symbols), 0
+    for number, window in enumerate(windows):
+        start, back = number * _STRIDE, WINDOW - _STRIDE
+        end, seams = start + len(window), [0]
+        while start:
+            seams = np.flatnonzero((window[: done - start] == merged[start:done]) & (merged[start:done] != GONE))
+            if len(seams):
+                break
+            start, back, seams = max(done - back, 0), 2 * back, [0]
+            while merged[start] == GONE:
+                start -= 1
+            window = merge_anew(symbols[start:end].tobytes())
+        merged[start + seams[0] : end], done = window[seams[0] :], end
+    return merged
+
+
+def merge_sequences(symbols: np.ndarray, offsets: np.ndarray, merges: Merges) -> np.ndarray:
+    """Merge the rows of a ragged array. A merged symbol stands where it began, and `GONE` in its other places."""
+    lengths = np.diff(offsets)
+    symbols = _merge_in_step(symbols, lengths, lengths <= WINDOW, merges)
+    rows = [symbols[offsets[row] : offsets[row + 1]] for row in np.flatnonzero(lengths > WINDOW)]
+    cut = [[row[start : start + WINDOW] for start in range(0, len(row) - WINDOW + _STRIDE, _STRIDE)] for row in rows]
+
+    def merge_all(windows: list[np.ndarray]) -> list[np.ndarray]:
+        sizes = np.array([len(window) for window in windows])
+        return np.split(_merge_in_step(np.concatenate(windows), sizes, sizes > 0, merges), np.cumsum(sizes)[:-1])
+
+    # Windows fall out of step where a text repeats itself, and there the same ones are asked for again and again.
+    @lru_cache(maxsize=1024)
+    def merge_anew(window: bytes) -> np.ndarray:
+        return merge_all([np.frombuffer(window, np.int64)])[0]
+
+    merged = iter(merge_all(list(chain(*cut))) if rows else ())
+    for row, windows in zip(rows, cut, strict=True):
+        row[:] = _stitch(row, islice(merged, len(windows)), merge_anew)
+    return symbols

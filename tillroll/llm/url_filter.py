@@ -63,7 +63,7 @@ def judge_urls(rows: DataFrame, rules: DataFrame, default: str = "allow", prefix
 
     A null URL, or one without `://`, has an empty host and path and fits no rule. Rules without a host or
     a verdict are ignored, and a null rule path is empty. Every row is kept, repeated ones too, and the four
-    columns replace any of their names. An empty table gives an empty result.
+    columns replace any of their names. URLs of any length are judged whole. An empty table gives an empty result.
     """
     host, path = _lowered(F.col("host")), F.coalesce("path", F.lit(""))
     rule = F.concat(host, path)
