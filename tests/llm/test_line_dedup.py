@@ -25,8 +25,8 @@ def edited(draw, text, edits, letters):
     return text
 
 
-def is_copy(first, second, edits):
-    most = min(edits, (min(len(first), len(second)) - 1) // 2)
+def is_copy(first, second, edits, chars_per_edit=10):
+    most = min(edits, (min(len(first), len(second)) - 1) // chars_per_edit)
     return most >= 0 and within_edits(first, second, most)
 
 
@@ -57,13 +57,13 @@ def test_removed_lines_match_a_comparison_of_all_pairs(spark, monkeypatch, edits
 
 
 def removed_ids(spark, lines, edits=2):
-    cleaned = remove_repeated_lines(table(spark, list(enumerate(lines))), edits)
+    cleaned = remove_repeated_lines(table(spark, list(enumerate(lines))), edits, chars_per_edit=2)
     return sorted(row.doc_id for row in cleaned.where("text = ''").collect())
 
 
 def test_short_lines_go_when_repeated_and_blank_ones_stay(spark):
     rows = [(1, "Top\n\n}\nok\nShare this\n }"), (2, "Top\n \n{\nok\nno\n\nShare thus!\nTops\nTin")]
-    cleaned = remove_repeated_lines(table(spark, rows)).select("doc_id", "text")
+    cleaned = remove_repeated_lines(table(spark, rows), chars_per_edit=2).select("doc_id", "text")
     assert bag(cleaned) == bag([(1, "Top\n\n}\nok\nShare this"), (2, " \n{\nno\n\nTin")])
 
 
@@ -74,7 +74,7 @@ def test_short_lines_match_a_comparison_of_all_pairs_under_crowded_keys(spark, m
     lines = ["".join(draw.choices("abcdé🙂", k=draw.randint(1, 15))) for _ in range(400)]
     lines += [edited(draw, line, draw.randint(0, 3), "axy") or line for line in lines[:200]]
     draw.shuffle(lines)
-    expected = [n for n, line in enumerate(lines) if any(is_copy(other, line, 2) for other in lines[:n])]
+    expected = [n for n, line in enumerate(lines) if any(is_copy(other, line, 2, 2) for other in lines[:n])]
     assert 100 < len(expected) < 500 and removed_ids(spark, lines) == expected
 
 
@@ -104,6 +104,24 @@ def test_the_lines_of_a_template_are_not_all_compared(spark, monkeypatch):
     assert tiled[0] < len(lines)
 
 
+def test_short_lines_of_figures_or_code_are_no_copies_of_each_other(spark):
+    distinct = "Year 2019: 120\nYear 2020: 120\nYear 2021: 125\nx = 1;\ny = 2;\nAll rights reserved, 2019."
+    cleaned = remove_repeated_lines(table(spark, [(1, f"{distinct}\nx = 1;\nAll rights reserved, 2020.")]))
+    assert cleaned.first().text == distinct
+
+
+def test_numbered_lines_are_tiled_in_proportion_to_their_number(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "LINES_PER_BLOCK", 40)
+    monkeypatch.setattr(line_dedup, "FEW_BLOCKS", 1)
+    blocks, tiles = [], line_dedup._tiles
+    monkeypatch.setattr(line_dedup, "_tiles", lambda lines: blocks.append(bag(lines.select("blocks"))) or tiles(lines))
+    lines = [f"Your parcel has the number {n}" for n in random.Random(13).sample(range(10**5, 10**6), 1000)]
+    expected = [n for n, line in enumerate(lines) if any(within_edits(other[-6:], line[-6:], 2) for other in lines[:n])]
+    assert removed_ids(spark, lines) == expected
+    # No key has more than one block, so no line is copied into further tiles.
+    assert set(blocks[0]) == {(1,)}
+
+
 def test_a_repeated_row_is_no_copy_of_itself(spark):
     start = "Both lines begin with these same words, "
     rows = [(1, f"{start}and one goes on like this.")] * 2 + [(2, f"{start}but the other quite differs")]

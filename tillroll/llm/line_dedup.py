@@ -5,7 +5,8 @@ segments (`line_segments`), and only those that share a key have their text fetc
 inside tasks, in tiles of bounded size, and only the repeats come out, never pairs.
 
 A key with very many lines, such as the fixed words of a template, is first divided by what differs between them.
-Whatever stays crowded after a few such steps differs in only a few characters, and is tiled like the rest.
+Once they differ in only a few characters, they are keyed by what is left after each choice of deletions; only
+the alphabet, and not the corpus, bounds how many different lines such a key can have.
 """
 
 from collections.abc import Iterator
@@ -37,7 +38,6 @@ LINES_PER_BLOCK = 500
 
 # Tiles copy a line once per block of its key. Beyond this many, finer keys are cheaper.
 FEW_BLOCKS = 8
-MOST_DIVISIONS = 3
 
 _LINE = (*KEY, "line_no")
 _LINE_SCHEMA = f"{KEY_SCHEMA}, line_no int"
@@ -50,7 +50,7 @@ def _trimmed(line: Column) -> Column:
     return F.btrim(line, F.lit(_BLANKS))
 
 
-def _lines(documents: DataFrame, edits: int) -> DataFrame:
+def _lines(documents: DataFrame, edits: int, chars_per_edit: int) -> DataFrame:
     """The place, `digest` and `keys` of every line that is not blank. One too short for any edit needs no keys."""
     lines = (
         texts_of(documents)
@@ -59,7 +59,7 @@ def _lines(documents: DataFrame, edits: int) -> DataFrame:
         .where(F.col("line") != "")
     )
     digest = F.unhex(F.md5("line"))
-    keys = F.when(F.length("line") > 2, F.array_distinct("segments.key")).otherwise(F.array())
+    keys = F.when(F.length("line") > chars_per_edit, F.array_distinct("segments.key")).otherwise(F.array())
     return with_segments(lines, "line", edits).select(*_LINE, digest.alias("digest"), keys.alias("keys"))
 
 
@@ -88,19 +88,19 @@ def _with_text(documents: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def _candidates(documents: DataFrame, distinct: DataFrame, edits: int, step: Step) -> DataFrame:
-    """Lines with their text, under keys that bring any two within `edits` together and are not crowded if avoidable."""
+    """Lines with their text, under keys that bring any two within `edits` together and are not crowded."""
     few = F.col("blocks") <= FEW_BLOCKS
     entries = _sharing_keys(distinct.select(*_LINE, F.posexplode("keys").alias("rank", "key")), edits, step, 0)
     settled = _with_text(documents, entries.where(few))
     if entries.where(~few).isEmpty():
         return settled
     crowded = step(with_core(_with_text(documents, entries.where(~few)), edits).distinct(), "crowded")
-    for level in range(1, MOST_DIVISIONS + 1):
+    final, level = few | F.isnull("core"), 0
+    while not crowded.isEmpty():
+        level += 1
         entries = _sharing_keys(under_finer_keys(crowded.drop("blocks"), edits), edits, step, level)
-        settled, crowded = settled.unionByName(entries.where(few).drop("core")), entries.where(~few)
-        if crowded.isEmpty():
-            break
-    return settled.unionByName(crowded.drop("core"))
+        settled, crowded = settled.unionByName(entries.where(final).drop("core")), entries.where(~final)
+    return settled
 
 
 def _tiles(candidates: DataFrame) -> DataFrame:
@@ -114,9 +114,9 @@ def _tiles(candidates: DataFrame) -> DataFrame:
     )
 
 
-def later_near_copies(lines: list[str], edits: int) -> Iterator[int]:
-    """The indices of the lines that lie within `edits` of a line before them, and within under half of either."""
-    allowed = [min(edits, (len(line) - 1) // 2) for line in lines]
+def later_near_copies(lines: list[str], edits: int, chars_per_edit: int) -> Iterator[int]:
+    """The indices of the lines that lie within as many edits of a line before them as both their lengths allow."""
+    allowed = [min(edits, (len(line) - 1) // chars_per_edit) for line in lines]
     characters = (np.frombuffer(line.encode("utf-32-le"), np.uint32) % _CHARACTER_BINS for line in lines)
     counts = np.array([np.bincount(bins, minlength=_CHARACTER_BINS) for bins in characters], np.int32)
     for later in range(1, len(lines)):
@@ -126,50 +126,51 @@ def later_near_copies(lines: list[str], edits: int) -> Iterator[int]:
             yield later
 
 
-def _near_repeats(tiles: DataFrame, edits: int) -> DataFrame:
+def _near_repeats(tiles: DataFrame, edits: int, chars_per_edit: int) -> DataFrame:
     schema = arrow_schema(_LINE_SCHEMA)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
         for _, tile in groupby(rows, itemgetter(*_TILE)):
             # A repeated row brings its lines again, and no line may be taken for a copy of itself.
-            tile = list({row["line"]: row for row in tile}.values())
-            repeats = [tile[later] for later in later_near_copies([row["line"] for row in tile], edits)]
+            by_line = {row["line"]: row for row in tile}
+            lines = list(by_line)
+            repeats = [by_line[lines[later]] for later in later_near_copies(lines, edits, chars_per_edit)]
             if repeats:
                 yield pa.RecordBatch.from_pylist(repeats, schema)
 
     return tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, place("line_no")).mapInArrow(compare, _LINE_SCHEMA)
 
 
-def repeated_lines(documents: DataFrame, edits: int = 2) -> DataFrame:
+def repeated_lines(documents: DataFrame, edits: int = 2, chars_per_edit: int = 10) -> DataFrame:
     """For each document that has any, the sorted numbers from 0 of its `removed_lines`.
 
     Lines end at `\\n` and are compared without the white space around them. One is removed if any earlier line
-    of the corpus, removed or not, lies within `edits`. The edits must also be fewer than half the characters of
-    the shorter line, or `a` would be a copy of `b`. Exact repeats go at any length; blank lines stay.
+    of the corpus, removed or not, lies within `edits`. The shorter line must also have more than `chars_per_edit`
+    characters for each edit, or `y = 2;` would be a copy of `x = 1;`. Exact repeats go at any length; blank lines stay.
     """
-    if edits < 0:
-        raise ValueError("the number of edits must not be negative")
+    if edits < 0 or chars_per_edit < 2:
+        raise ValueError("the number of edits must not be negative, and each needs at least two characters")
     with working_space(documents.sparkSession, "line-dedup") as step:
-        lines = step(_lines(documents, edits), "lines")
+        lines = step(_lines(documents, edits, chars_per_edit), "lines")
         firsts = lines.groupBy("digest").agg(F.min(place("line_no", "keys")).alias("first"), F.count("*").alias("n"))
         distinct = step(firsts.select("digest", "n", "first.*"), "distinct-lines")
 
         copied = distinct.where("n > 1").select("digest", place("line_no").alias("first"))
         exact = look_up(lines, copied, "digest", "inner").where(place("line_no") != F.col("first")).select(*_LINE)
-        near = _near_repeats(_tiles(_candidates(documents, distinct, edits, step)), edits)
+        near = _near_repeats(_tiles(_candidates(documents, distinct, edits, step)), edits, chars_per_edit)
         numbers = F.array_sort(F.collect_set("line_no")).alias("removed_lines")
         return stored(exact.unionByName(near).groupBy(*KEY).agg(numbers), "removed-lines")
 
 
-def remove_repeated_lines(documents: DataFrame, edits: int = 2) -> DataFrame:
+def remove_repeated_lines(documents: DataFrame, edits: int = 2, chars_per_edit: int = 10) -> DataFrame:
     """Every row, with the `removed_lines` of `repeated_lines` taken out of its `text`, which may leave it empty.
 
     Null and empty texts are left as they are, and lines of any length are compared whole. A line stays in the
     earliest document; null ids come last. Rows with the same id and text are one document and are treated alike.
     Other columns pass through, except one named `removed_lines`. An empty table gives an empty result.
     """
-    found = with_findings(documents, repeated_lines(documents, edits))
+    found = with_findings(documents, repeated_lines(documents, edits, chars_per_edit))
     removed = F.col("removed_lines")
 
     def rebuilt(lines: Column) -> Column:

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.joins import look_up
 
+# Eight characters have 37 variants within two deletions.
+SHORT_CORE = 8
+
 
 def _segment_width(length: Column, edits: int) -> Column:
     """The widest segments that fit, rounded down to three leading bits, so that most close lengths share them."""
@@ -81,20 +84,43 @@ def _common_start(text: Column) -> Column:
     return F.array_position(F.array_append(alike, False), False).cast("int") - 1
 
 
+def _after_deletions(core: Column, edits: int) -> Column:
+    """What can be left of a text after up to `edits` deletions. Two texts within that many edits share one of these."""
+
+    def one_fewer(text: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.length(text) + 1), lambda at: F.overlay(text, F.lit(""), at, 1))
+
+    variants = F.array(core)
+    for _ in range(edits):
+        variants = F.array_distinct(F.flatten(F.transform(variants, one_fewer)))
+    return variants
+
+
 def under_finer_keys(entries: DataFrame, edits: int) -> DataFrame:
-    """Each entry once per segment of its `core`, with a finer `key`, the segment's `rank` and the core that is left."""
+    """Each entry once per segment of its `core`, with a finer `key`, the segment's `rank` and the core that is left.
+
+    Where a key's cores differ only in a short stretch, segments would tell little apart. There each entry comes
+    once per variant `_after_deletions`, without a core, since such a key cannot be made finer.
+    """
     core = F.col("core")
     common = entries.groupBy("key").agg(
         _common_start(core).alias("head"),
         _common_start(F.reverse(core)).alias("tail"),
         F.min(F.length(core)).alias("shortest"),
+        F.max(F.length(core)).alias("longest"),
     )
-    tail = F.least("tail", F.col("shortest") - F.col("head"))
-    differing = F.substring(core, F.col("head") + 1, F.length(core) - F.col("head") - tail)
+    shared = F.least(F.col("head") + F.col("tail"), "shortest")
+    differing = F.substring(core, F.col("head") + 1, F.length(core) - shared)
     trimmed = look_up(entries, common, "key", "inner").withColumn("core", differing)
-    return (
-        with_segments(trimmed, "core", edits)
+    is_short = F.col("longest") - shared <= max(SHORT_CORE, 2 * edits)
+    by_segment = (
+        with_segments(trimmed.where(~is_short), "core", edits)
         .select(*entries.columns, F.posexplode("segments").alias("rank", "segment"))
         .withColumns({"key": F.xxhash64("key", "segment.key"), "core": _without_segment("core")})
-        .drop("segment")
     )
+    by_deletion = (
+        trimmed.where(is_short)
+        .select(*entries.columns, F.lit(0).alias("rank"), F.explode(_after_deletions(core, edits)).alias("variant"))
+        .withColumns({"key": F.xxhash64("key", "variant"), "core": F.lit(None).cast("string")})
+    )
+    return by_segment.drop("segment").unionByName(by_deletion.drop("variant"))
