@@ -8,7 +8,7 @@ import pytest
 from tests.compare import bag
 from tests.llm.corpora import keeps_clashing, odd_documents, prose, table, words_of
 from tillroll.llm.jobs import quality_verdicts, read_corpus_table
-from tillroll.llm.quality_rules import drop_low_quality, fit_vote_model, score_quality
+from tillroll.llm.quality_rules import drop_low_quality, fit_vote_model, learn_insults, score_quality
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
@@ -82,5 +82,16 @@ def test_only_documents_labelled_toxic_are_abusive(spark, small_dir):
     assert {row.toxic for row in abusive} == {1}
 
 
+def test_insults_are_learned_from_a_bounded_sample_of_labels(spark):
+    draw = random.Random(8)
+    # The insults are made up for the test. Copies of one text count once, so its other words are not learned.
+    rows = [(n, f"Das ist Text {n}." + " Du Knilch, du Wicht!" * (n < 6) + " Du da." * (n % 2)) for n in range(30)]
+    rows += [(100 + n, "Kopie Knilch") for n in range(9)] + [(None, prose(draw, 1)), (200, None)]
+    labels = [(doc_id, int("Knilch" in (text or ""))) for doc_id, text in rows] + [(0, 0), (7, None)]
+    documents, labels = table(spark, rows, clashing=True), table(spark, labels, "doc_id long, toxic long")
+    assert learn_insults(documents, labels) == ["knilch", "wicht"]
+    assert learn_insults(documents, labels, most_labels=3) == []
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_low_quality(table(spark, [])).collect() == []

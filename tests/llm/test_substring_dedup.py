@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 
 from tests.llm.corpora import keeps_clashing, odd_documents, some_words, table, words_of
+from tillroll.llm.jobs import read_corpus_table
 from tillroll.llm.substring_dedup import _GEAR, chunk_texts, gear_hashes, remove_repeated_passages
 
 
@@ -73,3 +74,27 @@ def test_odd_rows_and_an_empty_table(spark):
     assert all((row.doc_id, row.text) in rows for row in cleaned if not row.removed_spans)
     assert changed.pop(40).count(passage) == 1 and changed == {7: "", None: ""}
     assert remove_repeated_passages(table(spark, [])).collect() == []
+
+
+def test_a_whole_table_loses_what_a_search_of_all_windows_finds_repeated(spark, small_dir):
+    documents = read_corpus_table(spark, small_dir, "documents").select("doc_id", "text")
+    texts = dict(documents.orderBy("doc_id").collect())
+
+    def repeated_words(width):
+        """For each document, how many of its words lie in a window that has occurred before."""
+        seen, counts = set(), {}
+        for doc_id, text in texts.items():
+            words, covered = words_of(text), set()
+            for start in range(len(words) - width + 1):
+                if (window := hash(tuple(words[start : start + width]))) in seen:
+                    covered.update(range(start, start + width))
+                seen.add(window)
+            counts[doc_id] = len(covered)
+        return counts
+
+    cleaned = remove_repeated_passages(documents).collect()
+    lost = {row.doc_id: len(words_of(texts[row.doc_id])) - len(words_of(row.text)) for row in cleaned}
+    wanted, allowed = repeated_words(51), repeated_words(5)
+    assert np.mean([lost[doc_id] > 0 for doc_id in texts if wanted[doc_id]]) >= 0.9
+    assert sum(min(lost[doc_id], wanted[doc_id]) for doc_id in texts) >= 0.9 * sum(wanted.values())
+    assert all(lost[doc_id] <= allowed[doc_id] for doc_id in texts)

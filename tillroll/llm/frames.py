@@ -125,7 +125,9 @@ def _slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, end - start)
 
 
-def map_slices(rows: DataFrame, work: Callable[[pa.RecordBatch], dict], columns: str, by: str = "text") -> DataFrame:
+def map_slices(
+    rows: DataFrame, work: Callable[[pa.RecordBatch], dict], columns: str | StructType, by: str = "text"
+) -> DataFrame:
     """Apply `work` to slices of whole rows that hold a few megabytes of the column `by`.
 
     It returns arrays by name. Result columns that it leaves out are taken from its input.

@@ -33,6 +33,7 @@ from tillroll.llm.frames import (
     stored,
     valid_text,
     with_findings,
+    without,
     working_space,
 )
 from tillroll.llm.shingle_sets import as_set_column, distinct_sets, outline_sets, shingle_sets
@@ -243,8 +244,10 @@ def near_duplicate_classes(documents: DataFrame, width: int = 5, percent: int =
 
 def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The earliest document of each class of `near_duplicate_classes`, unchanged, and once if its row repeats."""
-    firsts = near_duplicate_classes(documents, width, percent).where("is_first").groupBy(*KEY).count()
-    firsts = stored(firsts, "first-documents")
-    repeated = only(documents, firsts.where("count > 1")).select(F.struct("*").alias("row"))
-    once = repeated.groupBy("row.doc_id", "row.text").agg(F.first("row").alias("row")).select("row.*")
-    return only(documents, firsts.where("count = 1")).union(once)
+    rows = near_duplicate_classes(documents, width, percent).groupBy(*KEY, "is_first").count()
+    surplus = stored(rows.where("NOT is_first OR count > 1"), "surplus-documents")
+    kept, repeated = without(documents, surplus), surplus.where("is_first")
+    if repeated.isEmpty():
+        return kept
+    copies = only(documents, repeated).select(F.struct("*").alias("row"))
+    return kept.union(copies.groupBy("row.doc_id", "row.text").agg(F.first("row").alias("row")).select("row.*"))

@@ -15,8 +15,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.frames import only, stored
-from tillroll.llm.text_signals import INSULTS, text_signals
+from tillroll.llm.frames import WORD, stored, texts_of
+from tillroll.llm.text_signals import AROUND_WORDS, INSULTS, text_signals
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
 
@@ -128,22 +128,50 @@ def learn_rule_accuracies(signals: DataFrame, rules: Sequence[Rule] = RULES) ->
     return fit_vote_model(table[:, :-1], table[:, -1])
 
 
+def learn_insults(
+    documents: DataFrame,
+    labels: DataFrame,
+    most_labels: int = 50_000,
+    most_words: int = 20_000,
+    least_texts: int = 4,
+    least_precision: float = 0.75,
+) -> list[str]:
+    """The words that mark a text as toxic, fitted on a repeatable sample of at most `most_labels` labelled ids.
+
+    A word qualifies if it lies in `least_texts` different toxic texts, and these are `least_precision` of the
+    labelled texts with it. Of those, the `most_words` in most toxic texts are returned, ties by spelling. `labels`
+    has `doc_id` and `toxic`; a text is toxic if any of its labels is 1, and rows with a null are left out.
+    """
+    verdicts = labels.select(F.col("doc_id").cast("long"), (F.col("toxic") == 1).alias("toxic")).dropna()
+    verdicts = verdicts.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    sample = verdicts.orderBy(F.xxhash64("doc_id")).limit(most_labels)
+    texts = texts_of(documents).join(F.broadcast(sample), "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic"))
+    words = F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)
+    bare = F.array_distinct(F.transform(F.array_distinct(words), lambda word: F.btrim(word, F.lit(AROUND_WORDS))))
+    counts = texts.select("toxic", F.explode(bare).alias("word")).groupBy("word")
+    counts = counts.agg(F.count_if("toxic").alias("n_toxic"), F.count("*").alias("n_texts"))
+    telling = counts.where(f"word <> '' AND n_toxic >= {least_texts} AND n_toxic >= {least_precision} * n_texts")
+    return [row.word for row in telling.orderBy(F.desc("n_toxic"), "word").limit(most_words).collect()]
+
+
 def score_quality(
     documents: DataFrame,
     rules: Sequence[Rule] = RULES,
     least_probability: float = 0.5,
     insults: Sequence[str] = INSULTS,
+    carried: Sequence[Column] = (),
 ) -> DataFrame:
     """For each row its key, its `text_signals`, `base_failed`, `kept`, `quality` and the rules that `objected`.
 
     `quality` is the posterior probability of being good. A row is kept if that reaches `least_probability` and
     it passes `BASE_FAILED`. Whatever its quality, it is marked `abusive` if it is thick with `insults`, which
-    are single words in lower case; the default ones are English.
+    are single words in lower case; the default ones are English, and `learn_insults` finds those of any language.
+    The `carried` columns of the documents come along.
 
     Null and empty texts fail the base test and are not abusive. Texts of any length are read whole, repeated
     rows each vote and each get a row, and other columns are ignored. An empty table gives an empty result.
     """
-    signals = stored(text_signals(documents, insults), "signals")
+    signals = stored(text_signals(documents, insults, carried), "signals")
     quality = learn_rule_accuracies(signals, rules).probability([rule.vote() for rule in rules])
     objected = F.array_compact(F.array(*(F.when(F.expr(rule.bad), rule.name) for rule in rules)))
     return signals.select(
@@ -157,5 +185,6 @@ def score_quality(
 
 
 def drop_low_quality(documents: DataFrame, **options) -> DataFrame:
-    """The documents that `score_quality` keeps and does not find abusive, unchanged."""
-    return only(documents, score_quality(documents, **options).where("kept AND NOT abusive"))
+    """The documents that `score_quality` keeps and does not find abusive, unchanged. No text is shuffled."""
+    scored = score_quality(documents, carried=[F.struct("*").alias("row")], **options)
+    return scored.where("kept AND NOT abusive").select("row.*")

@@ -7,9 +7,10 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql.types import LongType, StructField, StructType
 
-from tillroll.llm.frames import KEY_SCHEMA, map_slices, texts_of
+from tillroll.llm.frames import map_slices, texts_of
 from tillroll.llm.text_arrays import (
     distinct_values,
     distinct_words,
@@ -42,7 +43,7 @@ _BYTE_CLASSES = {
     "n_capitals": list(range(ord("A"), ord("Z") + 1)),
 }
 _SENTENCE_ENDS = tuple(mark.encode() for mark in '.!?"…”。')
-_AROUND_WORDS = ".,;:!?\"'()"
+AROUND_WORDS = ".,;:!?\"'()"
 
 SIGNALS = (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_letters", "n_capitals",
@@ -78,7 +79,7 @@ def _measure(batch: pa.RecordBatch, insults: Sequence[str]) -> dict[str, np.ndar
     vocabulary, words = distinct_words(data, starts, ends)
     owners = np.repeat(np.arange(len(batch)), np.diff(first_words))
     spellings, first_bytes = text_bytes(vocabulary)
-    bare = pc.utf8_trim(pc.utf8_lower(vocabulary.cast(pa.large_string())), _AROUND_WORDS)
+    bare = pc.utf8_trim(pc.utf8_lower(vocabulary.cast(pa.large_string())), AROUND_WORDS)
 
     def listed(wanted: Sequence[str]) -> np.ndarray:
         return pc.is_in(bare, pa.array(wanted, bare.type)).to_numpy(zero_copy_only=False)[words]
@@ -99,12 +100,13 @@ def _measure(batch: pa.RecordBatch, insults: Sequence[str]) -> dict[str, np.ndar
     }
 
 
-def text_signals(documents: DataFrame, insults: Sequence[str] = INSULTS) -> DataFrame:
-    """For each row its key and the counts in `SIGNALS`, all 0 for a null or empty text.
+def text_signals(documents: DataFrame, insults: Sequence[str] = INSULTS, carried: Sequence[Column] = ()) -> DataFrame:
+    """For each row its key, any `carried` columns and the counts in `SIGNALS`, all 0 for a null or empty text.
 
     Words are runs of anything but ASCII white space, and `word_chars` counts their code points. Lines count
     if they hold a word; `n_dup_lines` equal an earlier line. `n_repeat_words` lie in a window of five words
     that the text has more than once, `n_stutters` equal the word before them, and `n_letterless` have no letter.
     """
-    columns = ", ".join([KEY_SCHEMA, *(f"{name} long" for name in SIGNALS)])
-    return map_slices(texts_of(documents), partial(_measure, insults=insults), columns)
+    texts = texts_of(documents, *carried)
+    columns = StructType([*texts.drop("text").schema, *(StructField(name, LongType()) for name in SIGNALS)])
+    return map_slices(texts, partial(_measure, insults=insults), columns)
