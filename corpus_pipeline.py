@@ -12,19 +12,32 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.decontamination import drop_contaminated
 from tillroll.llm.frames import stored
-from tillroll.llm.jaccard_join import drop_near_duplicates
+from tillroll.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes
 from tillroll.llm.jobs import piece_checksums, read_corpus_table
 from tillroll.llm.line_dedup import remove_repeated_lines
-from tillroll.llm.quality_rules import drop_low_quality
+from tillroll.llm.quality_rules import drop_low_quality, learn_insults
+from tillroll.llm.text_signals import INSULTS
+from tillroll.sources.folders import exists
+from tillroll.sources.tables import table_path
+
+# As in the base test of the quality rules, a shorter text is too little to keep.
+LEAST_WORDS = 10
+NEAR_COPY = {"width": 5, "percent": 80}
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject: poor, abusive, null and empty texts. Repeated rows stay."""
-    return drop_low_quality(docs)
+    """Drop what the quality rules reject: poor, abusive, null and empty texts. Repeated rows stay.
+
+    Where the folder has `labels`, the words that mark abuse in the corpus's own languages are learned from them.
+    """
+    insults = INSULTS
+    if exists(spark, table_path(sf_dir, "labels")):
+        insults = [*insults, *learn_insults(docs, read_corpus_table(spark, sf_dir, "labels"))]
+    return drop_low_quality(docs, insults=insults)
 
 
 def strip_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated lines, bring `n_chars` up to date, and drop the documents that this leaves without a word.
+    """Remove repeated lines, bring `n_chars` up to date, and drop the documents that this leaves under ten words.
 
     Documents that lose no line stay as they are, null and empty ones too, and repeated rows are treated alike.
     """
@@ -34,12 +47,26 @@ def strip_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         row = row.withField("n_chars", F.when(changed, length).otherwise(F.col("given.n_chars")))
-    return stripped.where(~changed | F.col("text").rlike(r"\S")).select(row.alias("row")).select("row.*")
+    long_enough = F.col("text").rlike(rf"\A(?:\s*+\S++){{{LEAST_WORDS}}}")
+    return stripped.where(~changed | long_enough).select(row.alias("row")).select("row.*")
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the earliest of each class of near duplicates, and one of repeated rows. Texts without words stay."""
-    return drop_near_duplicates(docs, width=5, percent=80)
+    """Keep the earliest of each class of near duplicates, and one of repeated rows. Texts without words stay.
+
+    Line dedup has taken from a near copy the very lines that showed it to be one. So the documents that are left
+    are compared once more, by the texts that the folder has under their ids. An id that is null, absent there
+    or on several rows tells no such text, and is judged by its present text alone.
+    """
+    distinct = drop_near_duplicates(docs, **NEAR_COPY)
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    delivered = read_corpus_table(spark, sf_dir, "documents").select(doc_id, "text")
+    unique_ids = delivered.groupBy("doc_id").count().where("count = 1").select("doc_id")
+    with_words = distinct.where(F.col("text").rlike(r"\S")).select(doc_id)
+    ids = stored(unique_ids.join(with_words, "doc_id", "left_semi"), "ids")
+    classes = near_duplicate_classes(delivered.join(ids, "doc_id", "left_semi"), **NEAR_COPY)
+    remnants = stored(classes.where("NOT is_first").select("doc_id"), "remnants")
+    return distinct.join(remnants, distinct["doc_id"].cast("long") == remnants["doc_id"], "left_anti")
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

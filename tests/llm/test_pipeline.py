@@ -19,14 +19,18 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
         (73, one_line),
         (74, one_line + " With a further ending."),
         (75, f"{prose(draw, 6)}\n{item}"),
+        (76, many_lines := prose(draw, 40)),
+        (77, many_lines.replace(" the ", " quite another ", 3)),
+        (78, f"{notice}\nAnd the rest of it."),
     ]
     docs = table(spark, [(*row, len(row[1] or ""), None, "mine") for row in rows], COLUMNS, clashing=True)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
     columns, lost = docs.dtypes, []
     for name, stage in corpus_pipeline.STAGES[:-1]:
         before, docs = docs.collect(), stored(stage(spark, docs, str(tmp_path)), name)
         assert docs.dtypes == columns
         lost.append(Counter(row.doc_id for row in before) - Counter(row.doc_id for row in docs.collect()))
-    assert lost == [Counter(ids) for ids in ([1, 2, 3, None, 8, 9, 70], [7, None], [4, 74], [75])]
+    assert lost == [Counter(ids) for ids in ([1, 2, 3, None, 8, 9, 70], [7, None, 78], [4, 74, 77], [75])]
     kept = docs.collect()
     assert keeps_clashing(kept) and all((row.n_chars, row.removed_lines) == (len(row.text), "mine") for row in kept)
     assert [row.doc_id for row in kept if notice in row.text] == [71]
