@@ -25,7 +25,7 @@ def awkward_texts() -> list[str]:
     parts += ["'ll", " the", "ing", "<s>", "<|endoftext|>", "\U0001fae0"]
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 40))) for _ in range(4000)]
     runs = [mark * length + "x" for mark in " a=\né" for length in (*range(1, 40), 127, 128, 129, 3000)]
-    unspaced = ["".join(draw.choices(letters, k=3000)) for letters in ("ab", "acgt", "的一是不了人我在有他这中大来上国")]
+    unspaced = ["".join(draw.choices(letters, k=3000)) for letters in ("ab", "acgt", "的一是不了人我在")]
     periodic = [start + period * 700 for start in ("", "x", "th") for period in ("ab", "the", "-", "00001", "  ")]
     return [*texts, *runs, *unspaced, *periodic, "".join(some_words(draw, 2000))]
 

@@ -10,7 +10,7 @@ corrected for the terms that they do have in common. No vector of a vocabulary's
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.frames import stored
@@ -35,49 +35,49 @@ def _divergence(p: Column, q: Column) -> Column:
     return F.call_function("div", (p - q) * (p - q), q)
 
 
-def _pairs(rows: DataFrame, keys: list[str], *columns: str) -> DataFrame:
-    """The rows of each key, of which it has `n_sources`, paired as `own` and `other` with each row but themselves."""
+def _pairs(rows: DataFrame, key: str, *columns: str) -> DataFrame:
+    """Each row of a key, which has `n_sources`, beside each other one. The other's columns begin with `other_`."""
     blocks = F.ceil(F.col("n_sources") / SOURCES_PER_BLOCK)
 
-    def side(name: str, opposite: str) -> DataFrame:
+    def side(own: str, opposite: str) -> DataFrame:
         return rows.select(
-            *keys,
-            F.pmod(F.xxhash64("source"), blocks).alias(f"{name}_block"),
-            F.explode(F.sequence(F.lit(0), blocks - 1)).alias(f"{opposite}_block"),
-            F.struct("source", *columns).alias(name),
+            key,
+            F.pmod(F.xxhash64("group"), blocks).alias(f"{own}block"),
+            F.explode(F.sequence(F.lit(0), blocks - 1)).alias(f"{opposite}block"),
+            *(F.col(name).alias(own + name) for name in ("group", *columns)),
         )
 
-    tiles = side("own", "other").join(side("other", "own").hint("merge"), [*keys, "own_block", "other_block"])
-    named = tiles.withColumns({"source": F.col("own.source"), "item": F.col("other.source")})
-    return named.where("source <> item")
+    tiles = side("", "other_").join(side("other_", "").hint("merge"), [key, "block", "other_block"])
+    return tiles.where("group <> other_group")
 
 
 def _pair_values(groups: DataFrame, shares: DataFrame) -> DataFrame:
-    own_floor, other_floor = F.col("own.floor"), F.col("other.floor")
+    """The `value` of each `group` against each `other_group` of its language."""
+    floor, other_floor = F.col("floor"), F.col("other_floor")
 
     def above_floors(p: Column, q: Column) -> Column:
-        return _divergence(p, q) - _divergence(own_floor, other_floor)
+        return _divergence(p, q) - _divergence(floor, other_floor)
 
-    def over_levels(side: str, value: Callable[[Column], Column]) -> Column:
-        levels = F.aggregate(f"{side}.levels", F.lit(0).cast("long"), lambda done, at: done + at["n"] * value(at["p"]))
-        return F.coalesce(levels, F.lit(0))
+    def summed(levels: str, value: Callable[[Column], Column]) -> Column:
+        total = F.aggregate(levels, F.lit(0).cast("long"), lambda done, level: done + level["n"] * value(level["p"]))
+        return F.coalesce(total, F.lit(0))
 
     # Shares add up to about `SCALE`, so a group has at most some 45,000 different ones.
-    levels = shares.groupBy(*_GROUP, "p").agg(F.count("*").alias("n"))
-    levels = levels.groupBy(*_GROUP).agg(F.collect_list(F.struct("p", "n")).alias("levels"))
+    levels = shares.groupBy("group", "p").agg(F.count("*").alias("n"))
+    levels = levels.groupBy("group").agg(F.collect_list(F.struct("p", "n")).alias("levels"))
     if_disjoint = (
-        F.col("own.n_terms") * _divergence(own_floor, other_floor)
-        + over_levels("own", lambda p: above_floors(p, other_floor))
-        + over_levels("other", lambda q: above_floors(own_floor, q))
+        F.col("n_terms") * _divergence(floor, other_floor)
+        + summed("levels", lambda p: above_floors(p, other_floor))
+        + summed("other_levels", lambda q: above_floors(floor, q))
     )
-    all_pairs = _pairs(groups.join(levels, _GROUP, "left"), ["lang"], "n_terms", "floor", "levels")
+    all_pairs = _pairs(groups.join(levels, "group", "left"), "lang", "n_terms", "floor", "levels")
 
-    p, q = F.col("own.p"), F.col("other.p")
-    correction = above_floors(p, q) - above_floors(p, other_floor) - above_floors(own_floor, q)
-    in_common = _pairs(shares, ["lang", "term"], "p", "floor")
-    parts = all_pairs.select(*_GROUP, "item", if_disjoint.alias("value"))
-    parts = parts.union(in_common.select(*_GROUP, "item", correction))
-    return parts.groupBy(*_GROUP, "item").agg(F.sum("value").alias("value"))
+    p, q = F.col("p"), F.col("other_p")
+    correction = above_floors(p, q) - above_floors(p, other_floor) - above_floors(floor, q)
+    in_common = _pairs(shares, "term_id", "p", "floor")
+    parts = all_pairs.select("group", "other_group", if_disjoint.alias("value"))
+    parts = parts.union(in_common.groupBy("group", "other_group").agg(F.sum(correction)))
+    return parts.groupBy("group", "other_group").agg(F.sum("value").alias("value"))
 
 
 def audit_sources(documents: DataFrame, least_documents: int = 3, most_terms: int = 200) -> DataFrame:
@@ -91,23 +91,30 @@ def audit_sources(documents: DataFrame, least_documents: int = 3, most_terms: in
     still paired, and a language without kept terms has values of 0. Ties go to the lesser item in UTF-8. Repeated
     rows all count, and other columns are ignored. An empty table gives an empty result.
     """
-    counts = term_counts(documents, least_documents)
-    terms = counts.groupBy("lang", "term").agg(F.sum("count").alias("in_lang"), F.count("*").alias("n_sources"))
-    totals = with_groups(documents).select(*_GROUP, F.lit(0).alias("count")).unionByName(counts.drop("term"))
+    counts, spellings = term_counts(documents, least_documents)
+    terms = counts.groupBy("term_id", "lang").agg(F.sum("count").alias("in_lang"), F.count("*").alias("n_sources"))
+    terms = stored(terms, "terms")
+    totals = with_groups(documents).select(*_GROUP, F.lit(0).alias("count")).unionByName(counts.drop("term_id"))
     totals = totals.groupBy(*_GROUP).agg(F.sum("count").alias("total"))
     langs = totals.groupBy("lang").agg(F.sum("total").alias("lang_total"), F.count("*").alias("n_sources"))
     langs = langs.join(terms.groupBy("lang").agg(F.count("*").alias("n_terms")), "lang", "left").fillna(0)
-    groups = stored(look_up(totals, langs, "lang", "inner").withColumn("floor", _share("0", "total")), "groups")
+    numbered = {"group": F.monotonically_increasing_id(), "floor": _share("0", "total")}
+    groups = stored(look_up(totals, langs, "lang", "inner").withColumns(numbered), "groups")
 
-    known = look_up(counts, terms, ["lang", "term"], "inner").join(groups.drop("n_sources"), _GROUP)
+    known = counts.join(terms.drop("lang").hint("merge"), "term_id").join(groups.drop("n_sources"), _GROUP)
     shares = known.withColumns({"p": _share("count", "total"), "q": _share("in_lang", "lang_total")})
-    shares = stored(shares.select(*_GROUP, "term", "n_sources", "p", "q", "floor"), "shares")
-    marked = shares.where("p > q").select(
-        *_GROUP, F.col("term").alias("item"), _divergence(F.col("p"), F.col("q")).alias("value")
-    )
+    shares = stored(shares.select("group", "term_id", "n_sources", "p", "q", "floor"), "shares")
+
+    # Only the terms that can be among the first, ties included, need their spelling.
+    marked = shares.where("p > q").select("group", "term_id", _divergence(F.col("p"), F.col("q")).alias("value"))
+    marked = marked.withColumn("rank", F.rank().over(Window.partitionBy("group").orderBy(F.desc("value"))))
+    marked = marked.where(F.col("rank") <= most_terms).join(spellings.toDF("term_id", "item").hint("merge"), "term_id")
+    others = groups.selectExpr("group AS other_group", "source AS item")
+    pairs = _pair_values(groups, shares).join(others, "other_group")
 
     def ranked(values: DataFrame, part: str, most: int) -> DataFrame:
-        best = top_k_within(values, _GROUP, [F.desc("value"), F.asc("item")], most)
-        return best.select(*_GROUP, F.lit(part).alias("part"), "item", "value", F.col("place").alias("rank"))
+        best = top_k_within(values, ["group"], [F.desc("value"), F.asc("item")], most)
+        named = best.join(groups.select("group", *_GROUP), "group")
+        return named.select(*_GROUP, F.lit(part).alias("part"), "item", "value", F.col("place").alias("rank"))
 
-    return ranked(_pair_values(groups, shares), "pair", 2**31 - 1).union(ranked(marked, "term", most_terms))
+    return ranked(pairs, "pair", 2**31 - 1).union(ranked(marked, "term", most_terms))

@@ -7,7 +7,7 @@ small. Whether a term is kept depends on that term alone, so together they give
 
 from collections.abc import Mapping
 from functools import partial
-from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,15 +33,21 @@ from tillroll.sources.folders import make_folder, remove_own_folder, scratch_fol
 # The distinct terms, kept or not, that one vectorizer is given. A long term counts once per `_TERM_BYTES`.
 TERMS_PER_VECTORIZER = 1_000_000
 _TERM_BYTES = 32
-_VECTORIZERS_AT_ONCE = 2
 
-_SHARES = "source string, terms string, vectorizer int"
-_COUNTS = "lang string, source string, term string, count long"
+_SHARES = "source string, terms string, vectorizer int, to_fit boolean"
+_COUNTS = "lang string, source string, term_id long, count long"
 
 # A term is a run of ASCII letters and other scripts' characters. A-Z go to lower case, and other ASCII to a space.
 _FOLDED = np.array([byte if byte > 0x7F else byte | 0x20 if chr(byte).isalpha() else 0x20 for byte in range(256)], "u1")
 
 
+class TermCounts(NamedTuple):
+    """The `count` of each `term_id` in each `lang` and `source` that has it, and the `term` of each id."""
+
+    counts: DataFrame
+    terms: DataFrame
+
+
 def with_groups(documents: DataFrame) -> DataFrame:
     """Each row's `lang`, `source` and `text`, with null as empty."""
     return documents.select(*(valid_text(name).alias(name) for name in ("lang", "source", "text")))
@@ -73,12 +79,23 @@ def _vectorizer_numbers(texts: DataFrame) -> dict[str, range]:
     return {lang: range(edges[at], edges[at + 1]) for at, (lang, _) in enumerate(sizes)}
 
 
-def _shared_out(batch: pa.RecordBatch, vectorizers: Mapping[str, range]) -> dict:
-    """One row for each text and each vectorizer that gets some of its `terms`, which are joined by spaces."""
+def _shared_out(batch: pa.RecordBatch, vectorizers: Mapping[str, range], least_documents: int) -> dict:
+    """One row for each text and each vectorizer that gets some of its `terms`, which are joined by spaces.
+
+    The rows `to_fit` come on top. They name a term only in the first few texts of the batch that have it, which
+    is enough to tell exactly whether it lies in `least_documents`, and spares the fit most of the corpus.
+    """
     terms, numbers, owners = _terms(batch["text"])
+    holders = np.sort(numbers.astype(np.int64) << 32 | owners)
+    holders = holders[np.diff(holders, prepend=-1) > 0]
+    witnesses = holders[holders >> 32 != np.append(np.full(least_documents, -1), holders >> 32)[: len(holders)]]
+    to_fit = np.repeat([0, 1], [len(numbers), len(witnesses)])
+    numbers, owners = np.append(numbers, witnesses >> 32), np.append(owners, witnesses & 0xFFFFFFFF)
+
     shares = [vectorizers.get(lang, range(0)) for lang in batch["lang"].to_pylist()]
     first, count = np.array([(share.start, len(share)) for share in shares], np.int64).T
-    keys = owners << 32 | first[owners] + (hashes_of(terms) >> 32).astype(np.int64)[numbers] % count[owners]
+    vectorizer = first[owners] + (hashes_of(terms) >> 32).astype(np.int64)[numbers] % count[owners]
+    keys = owners << 32 | to_fit << 31 | vectorizer
     order = np.argsort(keys, kind="stable")
     begins = np.flatnonzero(np.diff(keys[order], prepend=-1))
     rows = keys[order[begins]]
@@ -86,7 +103,8 @@ def _shared_out(batch: pa.RecordBatch, vectorizers: Mapping[str, range]) -> dict
     return {
         "source": batch["source"].take(rows >> 32),
         "terms": pc.binary_join(lists, " "),
-        "vectorizer": rows & 0xFFFFFFFF,
+        "vectorizer": rows & 0x7FFFFFFF,
+        "to_fit": (rows >> 31 & 1) == 1,
     }
 
 
@@ -100,18 +118,25 @@ def sparse_sums(vectors: DataFrame, *groups: str) -> DataFrame:
     return vectors.select(*groups, entries).groupBy(*groups, "index").agg(F.expr("sum(bigint(count)) AS count"))
 
 
-def _write_counts(texts: DataFrame, lang: str, least_documents: int, folder: str) -> None:
-    documents = texts.select("source", F.split("terms", " ").alias("terms"))
+def _write_counts(shares: DataFrame, lang: str, number: int, least_documents: int, folder: str) -> None:
+    texts = shares.where(f"vectorizer = {number}").select("source", "to_fit", F.split("terms", " ").alias("terms"))
     vectorizer = CountVectorizer(inputCol="terms", outputCol="features", minDF=least_documents, vocabSize=2**31 - 1)
-    model = vectorizer.fit(documents)
-    if terms := model.vocabulary:
-        names = texts.sparkSession.createDataFrame(pa.table({"index": np.arange(len(terms)), "term": terms}))
-        counts = sparse_sums(model.transform(documents), "source").join(names, "index")
-        counts.select(F.lit(lang).alias("lang"), "source", "term", "count").write.parquet(folder)
+    model = vectorizer.fit(texts.where("to_fit"))
+    if vocabulary := model.vocabulary:
+        term_id = (F.col("index").cast("long") + (number << 32)).alias("term_id")
+        terms = shares.sparkSession.createDataFrame(pa.table({"terms": [vocabulary]}))
+        terms = terms.select(F.posexplode("terms").alias("index", "term")).select(term_id, "term")
+        counts = sparse_sums(model.transform(texts.where("NOT to_fit")), "source")
+        counts = counts.select(F.lit(lang).alias("lang"), "source", term_id, "count")
+        side_by_side(
+            shares.sparkSession,
+            lambda: terms.write.parquet(f"{folder}/terms/{number}"),
+            lambda: counts.write.parquet(f"{folder}/counts/{number}"),
+        )
 
 
-def term_counts(documents: DataFrame, least_documents: int = 3) -> DataFrame:
-    """The `count` of each `term` in each `lang` and `source`, for the terms in `least_documents` rows of their lang.
+def term_counts(documents: DataFrame, least_documents: int = 3) -> TermCounts:
+    """The counts per language and source of the terms that lie in `least_documents` rows of their language.
 
     Null texts, languages and sources are empty, and texts of any length are read whole. Repeated rows all count,
     and other columns are ignored. An empty table gives an empty result. Each language costs a few Spark jobs.
@@ -120,19 +145,21 @@ def term_counts(documents: DataFrame, least_documents: int = 3) -> DataFrame:
         raise ValueError("a term must be asked to lie in at least one document")
     spark, texts = documents.sparkSession, with_groups(documents)
     vectorizers = _vectorizer_numbers(texts)
-    shared = map_slices(texts, partial(_shared_out, vectorizers=vectorizers), _SHARES)
+    shares = map_slices(texts, partial(_shared_out, vectorizers=vectorizers, least_documents=least_documents), _SHARES)
     working, result = scratch_folder(spark, "terms"), scratch_folder(spark, "term-counts")
-    make_folder(spark, result)
     try:
-        shared.write.partitionBy("vectorizer").parquet(working)
-        shared = spark.read.schema(shared.schema).parquet(working)
-        fits = (
-            partial(_write_counts, shared.where(f"vectorizer = {number}"), lang, least_documents, f"{result}/{number}")
-            for lang, numbers in vectorizers.items()
-            for number in numbers
-        )
-        for some in batched(fits, _VECTORIZERS_AT_ONCE):
-            side_by_side(spark, *some)
+        shares.write.partitionBy("vectorizer", "to_fit").parquet(working)
+        shares = spark.read.schema(_SHARES).parquet(working)
+        for lang, numbers in vectorizers.items():
+            for number in numbers:
+                _write_counts(shares, lang, number, least_documents, result)
+                # Spark frees a model's broadcast and the shuffles of its fit only once the JVM has collected them.
+                spark._jvm.System.gc()
     finally:
         remove_own_folder(spark, working)
-    return spark.read.schema(_COUNTS).option("recursiveFileLookup", True).parquet(result)
+
+    def read(name: str, columns: str) -> DataFrame:
+        make_folder(spark, f"{result}/{name}")
+        return spark.read.schema(columns).option("recursiveFileLookup", True).parquet(f"{result}/{name}")
+
+    return TermCounts(read("counts", _COUNTS), read("terms", "term_id long, term string"))
