@@ -85,9 +85,9 @@ def pack_documents(
     as little-endian 32-bit `ids`, and lies at `offset` in `sequence_id`. Sequences are numbered from 0 along
     the curve, and `curve_key` is the document's place on it.
 
-    A null or empty text is `end_id` alone, and a long one spans many sequences. Equal keys go by `doc_id`.
-    Every row is packed, repeated ones and null ids too, and other columns are ignored. An empty table gives an
-    empty result. The tokenizer, a few megabytes, is read where the application starts and broadcast.
+    A null or empty text is `end_id` alone, and a long one spans many sequences. Equal keys go by `doc_id`, nulls
+    last. Every row is packed, repeated ones and null ids too, and other columns are ignored. An empty table gives
+    an empty result. The tokenizer, a few megabytes, is read where the application starts and broadcast.
     """
     loaded = ByteTokenizer.load(tokenizer_path)
     id_type = np.min_scalar_type(max(loaded.library.get_vocab_size() - 1, end_id)).newbyteorder("<")
@@ -107,7 +107,7 @@ def pack_documents(
     tokenized = stored(tokenized.withColumn("row", F.monotonically_increasing_id()), "ids")
     order = ["curve_key", *KEY, "row"]
     placed = running_totals(
-        tokenized.select(*order, "doc_tokens"), [F.col(name) for name in order], {"end": F.col("doc_tokens")}
+        tokenized.select(*order, "doc_tokens"), list(map(F.asc_nulls_last, order)), {"end": F.col("doc_tokens")}
     )
     laid = tokenized.select("row", "ids").join(placed.drop("text_hash"), "row")
     return map_slices(laid, lambda batch: _cut(batch, id_type, length), _PIECES, by="ids")
