@@ -99,6 +99,7 @@ def test_named_weights_leave_other_sources_out_and_stop_at_the_cap(spark):
     rows = [(1, "a b c", "wanted"), (2, "d e f g", "other"), (3, "h", None)]
     mix = mix_sources(table(spark, rows, DOCUMENTS), {"wanted": 0.1}, share=4, most_passes=3)
     assert bag(mix.taken().select("doc_id", "target", "taken")) == bag([(1, 9, 9), (2, 0, 0), (3, 0, 0)])
+    assert "Broadcast" not in mix.blocks._jdf.queryExecution().executedPlan().toString()
 
 
 def test_a_whole_table_meets_its_targets(spark, small_dir):

@@ -214,7 +214,8 @@ def mix_sources(
 
     slots = _with_block_numbers(_slots(sources, block_words, shard_blocks, seed), block_words, seed)
     spans = F.filter(F.transform("spans", cut), lambda span: span["length"] > 0).alias("spans")
-    filled = slots.join(_blocks(layout, block_words), ["source_no", "block_no"])
+    # The slots grow out of a few rows, so Spark would take them for small enough to broadcast.
+    filled = slots.hint("merge").join(_blocks(layout, block_words), ["source_no", "block_no"])
     return Mix(layout, filled.select("shard", "slot", "source_no", "epoch", "block_no", spans))
 
 
