@@ -14,6 +14,10 @@ SETTINGS = {
     # Splitting a hot key is worth one more shuffle after the join.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.ui.enabled": "false",
+    # One load generates more classes than the default cache holds, and every batch of a stream needs them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # No job adds jars to its session, and with isolation the compiler asks the driver for each class it looks up.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column operation slows the building of plans severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
