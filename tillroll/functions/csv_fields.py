@@ -16,16 +16,23 @@ _OPEN_LINE = rf"\A(?:{_FIELD},)*+{_OPENED}\z"
 _LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 
-def _unquoted(field: Column) -> Column:
+def unquoted(field: Column) -> Column:
+    """A field as it was meant, without the quotes around it and with doubled ones single."""
     inside = F.substring(field, 2, F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def split_record(line: Column) -> Column:
-    """A line's fields without their quotes; null if a quote or line break is out of place."""
+def raw_fields(line: Column) -> Column:
+    """A line's fields as they are written; null if a quote or line break is out of place."""
     plain = ~(line.contains('"') | line.contains("\r") | line.contains("\n"))
     fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
-    return F.when(plain, F.split(line, ",")).when(line.rlike(_LINE), F.transform(fields, _unquoted))
+    return F.when(plain, F.split(line, ",")).when(is_record(line), fields)
+
+
+def split_record(line: Column) -> Column:
+    """A line's fields without their quotes; null if a quote or line break is out of place."""
+    fields = raw_fields(line)
+    return F.when(line.contains('"'), F.transform(fields, unquoted)).otherwise(fields)
 
 
 def split_header(header: Column) -> Column:

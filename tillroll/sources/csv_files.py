@@ -3,18 +3,21 @@
 Files from elsewhere are read by one grammar (`functions.csv_fields`) and in splits, whatever their size.
 """
 
+import dataclasses
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.errors import MissingColumns, MissingInput
-from tillroll.functions.csv_fields import split_header
-from tillroll.operators.csv_records import absent_columns, with_fields, with_refusal
+from tillroll.functions.csv_fields import raw_fields, split_header, unquoted
+from tillroll.operators.cleaning import nulls_for_missing
+from tillroll.operators.csv_records import absent_columns
 from tillroll.operators.date_formats import in_prevailing_format
 from tillroll.schemas import CSV_RECORDS, DATE_COLUMNS, FILE_COLUMNS
+from tillroll.session import cached_expressions
 from tillroll.sources import folders
-from tillroll.sources.record_files import ScannedFiles, scan_files
+from tillroll.sources.record_files import scan_files
 
 # Spark's defaults would escape with a backslash and trim what they write.
 _DIALECT = {
@@ -57,12 +60,19 @@ def read_written_csv(spark: SparkSession, folder: str) -> DataFrame:
     return reader.option("charToEscapeQuoteEscaping", '"').csv(folder)
 
 
-def _require_headers(scan: ScannedFiles, source: str, path: str) -> None:
-    if not scan.lines.totals["files"]:
-        raise MissingInput(f"there is no CSV file at {path}")
-    absent = absent_columns(split_header(F.col("header")), source).alias("absent")
-    if lacking := scan.headers.select("file_name", absent).where("size(absent) > 0").orderBy("file_name").first():
-        raise MissingColumns(f"{lacking.file_name} lacks {', '.join(lacking.absent)}")
+@cached_expressions
+def _binding(source: str) -> tuple[dict[str, Column], list[Column], dict[str, Column]]:
+    """What is worked out once per header, once per record, and once per field that is wanted."""
+    names, columns = split_header(F.col("header")), FILE_COLUMNS[source]
+    of_header = {
+        "absent": absent_columns(names, source),
+        "n_names": F.size(names),
+        **{f"{name}_at": (F.array_position(names, name) - 1).cast("int") for name in columns},
+    }
+    # A generator keeps the filters on the reason from splitting each record again.
+    reason = "CASE WHEN record = '' THEN 'blank' WHEN fields IS NULL OR size(fields) > n_names THEN 'malformed' END"
+    of_record = [F.explode(F.array(raw_fields(F.col("record")))).alias("fields"), F.expr(reason).alias("reason")]
+    return of_header, of_record, {name: unquoted(F.get("fields", F.col(f"{name}_at"))) for name in columns}
 
 
 def read_csv(spark: SparkSession, path: str, source: str, guess_dates: bool = False, strict: bool = False) -> CsvRows:
@@ -76,9 +86,16 @@ def read_csv(spark: SparkSession, path: str, source: str, guess_dates: bool = Fa
     scan = scan_files(spark, path)
     if strict:
         scan.require_sound()
-    _require_headers(scan, source, path)
-    judged = with_refusal(scan.records(), source)
-    rows = with_fields(judged.where("reason IS NULL"), FILE_COLUMNS[source]).select("file_name", *FILE_COLUMNS[source])
+    if not scan.lines.totals["files"]:
+        raise MissingInput(f"there is no CSV file at {path}")
+    of_header, (fields, reason), of_field = _binding(source)
+    headers = scan.headers.withColumns(of_header)
+    if lacking := headers.where("size(absent) > 0").select("file_name", "absent").orderBy("file_name").first():
+        raise MissingColumns(f"{lacking.file_name} lacks {', '.join(lacking.absent)}")
+
+    judged = dataclasses.replace(scan, headers=headers).records().select("*", fields).select("*", reason)
+    rows = judged.where("reason IS NULL").select("file_name", *(value.alias(name) for name, value in of_field.items()))
+    rows = nulls_for_missing(rows, of_field)
     if guess_dates:
         rows = in_prevailing_format(rows, DATE_COLUMNS[source])
     skipped = judged.where("reason IS NOT NULL").select(*CSV_RECORDS.names, "reason")

@@ -93,9 +93,12 @@ class ScannedFiles:
     n_records: int
 
     def records(self) -> DataFrame:
-        """The pieces after the headers, as `row_no` (their line), `file_name`, `header` and `record`."""
+        """The pieces after the headers, as `row_no` (their line), `file_name`, `header` and `record`.
+
+        Any further columns of the `headers` come along.
+        """
         later = self.pieces.where("line_no > 1").withColumnRenamed("line_no", "row_no")
-        return later.join(self.headers, "file_name").select(*CSV_RECORDS.names)
+        return later.join(self.headers, "file_name").select(*CSV_RECORDS.names, *self.headers.columns[2:])
 
     def require_sound(self) -> None:
         """Fail on the first damaged line, if there is one."""

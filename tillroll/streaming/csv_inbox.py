@@ -48,6 +48,7 @@ LEDGER = schema_of(
     first_order_date=DAY,
     last_order_date=DAY,
 )
+_NOT_BLANK = "record <> ''"
 _COUNTS = ("n_read", "n_accepted", "n_refused", "n_blank", "rows_loaded")
 
 
@@ -174,11 +175,11 @@ class IncrementalCsvLoad:
         """Append the files that are due if their counts add up, and return the entries for the ledger."""
         workspace = self.workspace
         records = scan.records().join(files.where("status <> 'unchanged'"), "file_name", "left_semi")
-        good, refused = load_records(records, "orders", self.guess_dates)
+        good, refused = load_records(records.where(_NOT_BLANK), "orders", self.guess_dates)
         accepted, _ = side_by_side(
             workspace.spark,
             lambda: folders.materialise(good.drop("row_no", "header", "record"), "accepted"),
-            lambda: workspace.set_aside("order_records", tag, refused.where("reason <> 'blank'")),
+            lambda: workspace.set_aside("order_records", tag, refused),
         )
         accounts = _file_accounts(records, accepted, workspace.rejects("order_records", tag), self.customers)
         entries = files.join(accounts, "file_name", "left").fillna(0, [*_COUNTS, "amount_loaded"])
@@ -215,11 +216,11 @@ def load_csv_inbox(spark: SparkSession, data_dir: str, output: str | None = None
     The files come as CSV in `arrivals` parts, and the load stops after each. Only the partners' dates are guessed.
     """
     workspace = Workspace(spark, output)
-    customers, refused = load_records(read_table(spark, data_dir, "customer_csv"), "customers")
+    customers, refused = load_records(read_table(spark, data_dir, "customer_csv").where(_NOT_BLANK), "customers")
     customers, _ = side_by_side(
         spark,
         lambda: workspace.write("clean/customers", customers),
-        lambda: workspace.set_aside("customer_records", new_run_tag(), refused.where("reason <> 'blank'")),
+        lambda: workspace.set_aside("customer_records", new_run_tag(), refused),
     )
 
     def accounts(source: str, table: str, guess_dates: bool) -> DataFrame:
