@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.decontamination import drop_contaminated
-from tillroll.llm.frames import stored
+from tillroll.llm.frames import stored, valid_text
 from tillroll.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes
 from tillroll.llm.jobs import piece_checksums, read_corpus_table
 from tillroll.llm.line_dedup import remove_repeated_lines
@@ -51,21 +51,28 @@ def strip_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return stripped.where(~changed | long_enough).select(row.alias("row")).select("row.*")
 
 
+def _as_delivered(docs: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The delivered `doc_id` and `text` of the documents: the one row of an id, if it has their first line."""
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    first_line = F.regexp_substr(valid_text(), F.lit(r"(?md)^[^\S\n]*+\S.*"))
+    marks = docs.select(doc_id, F.xxhash64(first_line).alias("first_line")).dropDuplicates(["doc_id"])
+    marks = stored(marks.join(delivered.groupBy(doc_id).count().where("count = 1"), "doc_id", "left_semi"), "marks")
+    lines = F.transform(F.split(valid_text(), "\n"), lambda line: F.xxhash64(line))
+    return delivered.select(doc_id, "text").join(marks, "doc_id").where(F.array_contains(lines, F.col("first_line")))
+
+
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the earliest of each class of near duplicates, and one of repeated rows. Texts without words stay.
 
     Line dedup has taken from a near copy the very lines that showed it to be one. So the documents that are left
-    are compared once more, by the texts that the folder has under their ids. An id that is null, absent there
-    or on several rows tells no such text, and is judged by its present text alone.
+    are compared once more, as the folder delivered them. One whose id is null, absent there or on several rows is
+    judged by its present text alone.
     """
     distinct = drop_near_duplicates(docs, **NEAR_COPY)
-    doc_id = F.col("doc_id").cast("long").alias("doc_id")
-    delivered = read_corpus_table(spark, sf_dir, "documents").select(doc_id, "text")
-    unique_ids = delivered.groupBy("doc_id").count().where("count = 1").select("doc_id")
-    with_words = distinct.where(F.col("text").rlike(r"\S")).select(doc_id)
-    ids = stored(unique_ids.join(with_words, "doc_id", "left_semi"), "ids")
-    classes = near_duplicate_classes(delivered.join(ids, "doc_id", "left_semi"), **NEAR_COPY)
-    remnants = stored(classes.where("NOT is_first").select("doc_id"), "remnants")
+    if not exists(spark, table_path(sf_dir, "documents")):
+        return distinct
+    originals = _as_delivered(distinct, read_corpus_table(spark, sf_dir, "documents"))
+    remnants = stored(near_duplicate_classes(originals, **NEAR_COPY).where("NOT is_first").select("doc_id"), "remnants")
     return distinct.join(remnants, distinct["doc_id"].cast("long") == remnants["doc_id"], "left_anti")
 
 
