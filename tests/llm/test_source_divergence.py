@@ -12,7 +12,7 @@ DOCUMENTS = "doc_id long, text string, lang string, source string"
 
 def test_terms_fold_only_ascii_and_need_three_documents(spark):
     rows = [(1, "Éa_B2b éA", "en", "x"), (1, "Éa_B2b éA", "en", "x"), (2, "ÉA b rare rare rare", "en", None)]
-    counts, terms = term_counts(table(spark, [*rows, (3, "b", "de", "x")], DOCUMENTS))
+    counts, terms = term_counts(table(spark, [(3, "b", "de", "x"), *rows], DOCUMENTS))
     counts = counts.join(terms, "term_id").select("lang", "source", "term", "count")
     assert bag(counts) == bag([("en", "x", "Éa", 2), ("en", "x", "b", 4), ("en", "", "Éa", 1), ("en", "", "b", 1)])
 

@@ -82,18 +82,21 @@ def _vectorizer_numbers(texts: DataFrame) -> dict[str, range]:
 def _shared_out(batch: pa.RecordBatch, vectorizers: Mapping[str, range], least_documents: int) -> dict:
     """One row for each text and each vectorizer that gets some of its `terms`, which are joined by spaces.
 
-    The rows `to_fit` come on top. They name a term only in the first few texts of the batch that have it, which
-    is enough to tell exactly whether it lies in `least_documents`, and spares the fit most of the corpus.
+    The rows `to_fit` come on top. They name a term only in the first few texts of each language in the batch that
+    have it. That is enough to tell exactly whether it lies in `least_documents`, and spares the fit the rest.
     """
+    batch = batch.sort_by("lang")
+    shares = [vectorizers.get(lang, range(0)) for lang in batch["lang"].to_pylist()]
+    first, count = np.array([(share.start, len(share)) for share in shares], np.int64).T
+
     terms, numbers, owners = _terms(batch["text"])
     holders = np.sort(numbers.astype(np.int64) << 32 | owners)
     holders = holders[np.diff(holders, prepend=-1) > 0]
-    witnesses = holders[holders >> 32 != np.append(np.full(least_documents, -1), holders >> 32)[: len(holders)]]
+    term_and_lang = holders >> 32 << 32 | first[holders & 0xFFFFFFFF]
+    witnesses = holders[term_and_lang != np.append(np.full(least_documents, -1), term_and_lang)[: len(holders)]]
     to_fit = np.repeat([0, 1], [len(numbers), len(witnesses)])
     numbers, owners = np.append(numbers, witnesses >> 32), np.append(owners, witnesses & 0xFFFFFFFF)
 
-    shares = [vectorizers.get(lang, range(0)) for lang in batch["lang"].to_pylist()]
-    first, count = np.array([(share.start, len(share)) for share in shares], np.int64).T
     vectorizer = first[owners] + (hashes_of(terms) >> 32).astype(np.int64)[numbers] % count[owners]
     keys = owners << 32 | to_fit << 31 | vectorizer
     order = np.argsort(keys, kind="stable")
