@@ -23,7 +23,6 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from tillroll.llm.frames import arrow_schema, map_slices, stored, valid_text
 from tillroll.llm.html_lines import FURNITURE, OF_ARTICLE, PROSE, UNMARKED, page_lines
-from tillroll.operators.joins import look_up
 from tillroll.operators.ranking import running_totals
 
 # A page is compared with this many different pages on either side of it.
@@ -173,4 +172,4 @@ def extract_main_text(pages: DataFrame, use_markup: bool = True) -> DataFrame:
         }
 
     columns = f"{_PAGE}, text string, n_chars long, neighbour_url string, n_shared_lines long"
-    return map_slices(look_up(packed, shared, "page"), subtract, columns, by="lines")
+    return map_slices(packed.join(shared.hint("merge"), "page", "left"), subtract, columns, by="lines")
