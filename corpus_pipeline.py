@@ -58,7 +58,9 @@ def _as_delivered(docs: DataFrame, delivered: DataFrame) -> DataFrame:
     marks = docs.select(doc_id, F.xxhash64(first_line).alias("first_line")).dropDuplicates(["doc_id"])
     marks = stored(marks.join(delivered.groupBy(doc_id).count().where("count = 1"), "doc_id", "left_semi"), "marks")
     lines = F.transform(F.split(valid_text(), "\n"), lambda line: F.xxhash64(line))
-    return delivered.select(doc_id, "text").join(marks, "doc_id").where(F.array_contains(lines, F.col("first_line")))
+    # The marks grow with the corpus, so they are never broadcast.
+    marked = delivered.select(doc_id, "text").join(marks.hint("merge"), "doc_id")
+    return marked.where(F.array_contains(lines, F.col("first_line")))
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
