@@ -16,14 +16,14 @@ from tillroll.llm.frames import KEY, stored, texts_of, with_findings, without
 from tillroll.llm.item_templates import ITEM, LONGEST_ANCHOR, NAME, anchor_hash, item_windows, with_forms
 from tillroll.operators.joins import look_up
 
-# The bitmap has at most 2**20 rows of 16 bytes, whatever the benchmark holds.
+# A bitmap has at most 2**20 rows of 16 bytes, whatever is listed in it.
 _BITMAP_WORD_BITS = 20
 
 
-def _maybe_listed(rows: DataFrame, listed: DataFrame) -> DataFrame:
-    """The rows whose `anchor` may be among the listed ones."""
-    word = F.shiftrightunsigned("anchor", 64 - _BITMAP_WORD_BITS)
-    bits = F.expr("shiftleft(1L, int(anchor & 63)) | shiftleft(1L, int(shiftright(anchor, 6) & 63))")
+def _maybe_listed(rows: DataFrame, listed: DataFrame, hashed: str) -> DataFrame:
+    """The rows whose 64-bit column `hashed` may be among the listed ones."""
+    word = F.shiftrightunsigned(hashed, 64 - _BITMAP_WORD_BITS)
+    bits = F.expr(f"shiftleft(1L, int({hashed} & 63)) | shiftleft(1L, int(shiftright({hashed}, 6) & 63))")
     bitmap = listed.groupBy(word.alias("bitmap_word")).agg(F.bit_or(bits).alias("bits"))
     all_set = bits.bitwiseAND(F.bitwise_not("bits")) == 0
     return rows.join(F.broadcast(bitmap), (word == F.col("bitmap_word")) & all_set).select(*rows.columns)
@@ -34,7 +34,7 @@ def _cuts(documents: DataFrame, items: DataFrame) -> DataFrame:
     places = with_forms(texts_of(documents)).select(*KEY, "forms", F.posexplode_outer("forms").alias("place", "form"))
     places = places.withColumn("length", F.explode(F.lit(list(range(1, LONGEST_ANCHOR + 1)))))
     anchor = anchor_hash(F.col("place"), F.col("length")).alias("anchor")
-    anchors = _maybe_listed(places.select(*KEY, "place", anchor), items)
+    anchors = _maybe_listed(places.select(*KEY, "place", anchor), items, "anchor")
     cut = F.struct((F.col("place") - F.col("shape.offset")).alias("position"), "shape.verbatim", "shape.names")
     found = look_up(anchors, items.select("anchor", "shape").distinct(), "anchor", "inner")
     return found.where("place >= shape.offset").groupBy(*KEY).agg(F.collect_set(cut).alias("cuts"))
@@ -49,9 +49,12 @@ def matching_windows(documents: DataFrame, items: DataFrame) -> DataFrame:
         hashed = F.xxhash64(F.when(cut["verbatim"], words).otherwise(template))
         return F.struct(hashed.alias("hash"), cut["position"].alias("position"), words.alias("words"))
 
-    suspects = with_findings(documents.select("doc_id", "text"), stored(_cuts(documents, items), "cuts"), "inner")
+    # A second bitmap keeps most texts without an anchor out of the shuffle. The cuts grow with the corpus.
+    cuts, key = stored(_cuts(documents, items), "cuts"), F.struct(*KEY).alias("key")
+    suspects = _maybe_listed(texts_of(documents), cuts, "text_hash").select("*", key)
+    suspects = suspects.join(cuts.select(key, "cuts").hint("merge"), "key")
     fitting = F.filter("cuts", lambda cut: cut["position"] + F.size(cut["names"]) <= F.size("forms"))
-    windows = with_forms(texts_of(suspects, F.col("cuts"))).select(*KEY, F.inline(F.transform(fitting, window)))
+    windows = with_forms(suspects).select(*KEY, F.inline(F.transform(fitting, window)))
     return windows.join(items, "hash")
 
 
