@@ -6,19 +6,18 @@ this bound. The steps, none of which can lose a link:
 
 1. Equal sets become one, and sets with too many tokens of their own are set aside (`shingle_sets`).
 2. The tokens of the rest are counted. Each set keeps its shared tokens, rarest first.
-3. Sets with a min-hash in common are compared with the most typical of them. Those that match form a family,
-   whose members need no further comparing; a cloud of near copies thus costs time in proportion to its size.
-   Families, and the other sets by min-hash, are cut into groups of bounded size.
-4. The matrix lists which groups hold which rare tokens. Joined with itself it names the groups that may hold
-   similar sets, and each such pair is opened in one task, which returns a spanning forest of its links.
+3. The most typical set of each min-hash is a lead. Sets with the same leads are cut into groups of bounded size,
+   and each group is opened for its leads and its own members. All that one lead reaches are connected and need no
+   further comparing; a cloud of near copies thus costs time in proportion to its size.
+4. The matrix lists which groups hold which rare tokens. Joined with itself it names the other groups that a set
+   must ask. The queries meet the unions of those, and members are fetched only where some query qualifies.
 
+Every link is thus found by opening a group (`token_groups`).
 Sets that are nearly, but not quite, similar to very many others still cost a comparison per pair of groups.
 """
 
-from collections.abc import Iterator
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +36,7 @@ from tillroll.llm.frames import (
     working_space,
 )
 from tillroll.llm.shingle_sets import as_set_column, distinct_sets, outline_sets, shingle_sets
-from tillroll.llm.text_arrays import offsets_of, row_sums
+from tillroll.llm.token_groups import Sets, open_group, qualifying, settled_parts
 from tillroll.operators.joins import look_up
 from tillroll.operators.linking import connected_components
 
@@ -46,11 +45,25 @@ GROUP_TOKENS = 100_000
 _LEAST_WEIGHT = 200
 
 _MIN_HASHES = 3
-_LINKS = "a long, b long"
+_SETS = ", ".join(f"{name} array<long>" for name in Sets._fields)
+_PARTS = f"{_SETS}, lead long, roots array<long>, union array<long>, probing array<long>, indexed array<long>"
 
 
-def _are_similar(overlap, size, other_size, percent: int):
-    return 100 * overlap >= percent * (size + other_size - overlap)
+def _map_groups(groups: DataFrame, work: Callable[[dict], Iterable[dict]], columns: str) -> DataFrame:
+    """The rows that `work` makes of each row, which it gets with its lists as numpy arrays."""
+    schema = arrow_schema(columns)
+
+    def each_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names, values = batch.schema.names, (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+            rows = (dict(zip(names, row, strict=True)) for row in zip(*values, strict=True))
+            yield pa.RecordBatch.from_pylist([made for row in rows for made in work(row)], schema)
+
+    return groups.mapInArrow(each_group, columns)
+
+
+def _sets_of(row: dict, prefix: str = "") -> Sets:
+    return Sets(*(row[prefix + name] for name in Sets._fields))
 
 
 def _whole_sets(documents: DataFrame, sets: DataFrame, width: int) -> DataFrame:
@@ -91,127 +104,99 @@ def _ranked_sets(whole: DataFrame, percent: int) -> DataFrame:
     return ranked.withColumn("min_hashes", F.array(*map(min_hash, range(_MIN_HASHES))))
 
 
-def _pivot_links(ranked: DataFrame, percent: int) -> DataFrame:
-    """Links from a `set_id` to each `pivot`, the most typical set of one of its min-hashes, that it is similar to."""
-    keyed = ranked.select("set_id", "typicality", F.explode("min_hashes").alias("min_hash"))
-    pivots = keyed.groupBy("min_hash").agg(F.max(F.struct("typicality", "set_id")).alias("pivot"))
-    tries = look_up(keyed, pivots, "min_hash", "inner").where("set_id <> pivot.set_id")
-    tries = tries.groupBy("set_id").agg(F.collect_set("pivot").alias("pivots"))
-    own = ranked.select("set_id", "size", "tokens")
-    theirs = own.toDF("pivot_id", "pivot_size", "pivot_tokens")
-    pairs = own.join(tries, "set_id").withColumn("pivot", F.explode("pivots"))
-    pairs = pairs.withColumn("pivot_id", F.col("pivot.set_id"))
-    overlap = F.size(F.array_intersect("tokens", "pivot_tokens"))
-    similar = _are_similar(overlap.cast("long"), F.col("size"), F.col("pivot_size"), percent)
-    return pairs.join(theirs, "pivot_id").where(similar).select("set_id", "pivot")
-
-
-def _groups(ranked: DataFrame, pivot_links: DataFrame) -> DataFrame:
-    """One row per `group`, with its members and their token `union`.
-
-    The groups of a family are `connected` and form one `unit`; any other group is a unit by itself.
-    """
+def _seats(ranked: DataFrame) -> DataFrame:
+    """Each `set_id` with the one `group` that it `is_member` of, and with any of which it `is_lead`."""
+    weight = F.greatest(F.size("tokens"), F.lit(_LEAST_WEIGHT)).alias("weight")
+    keyed = ranked.select("set_id", "typicality", weight, F.explode("min_hashes").alias("min_hash"))
+    leads = keyed.groupBy("min_hash").agg(F.max(F.struct("typicality", "set_id"))["set_id"].alias("lead"))
     families = (
-        pivot_links.unionByName(pivot_links.select("pivot.set_id", "pivot"))
-        .groupBy("set_id")
-        .agg(F.max("pivot")["set_id"].alias("pivot_id"))
+        look_up(keyed, leads, "min_hash", "inner")
+        .groupBy("set_id", "weight")
+        .agg(F.sort_array(F.collect_set("lead")).alias("leads"))
     )
-    members = ranked.join(families, "set_id", "left").withColumns(
-        {"connected": F.isnotnull("pivot_id"), "family": F.coalesce("pivot_id", F.col("min_hashes")[0])}
+    blocks = F.least(F.ceil(F.sum("weight") / GROUP_TOKENS), F.count("*")).alias("blocks")
+    placed = look_up(families, families.groupBy("leads").agg(blocks), "leads", "inner").select(
+        F.xxhash64("leads", F.pmod("set_id", "blocks")).alias("group"),
+        F.col("set_id").alias("member"),
+        "leads",
+        F.explode(F.array_union("leads", F.array("set_id"))).alias("set_id"),
+    )
+    return placed.groupBy("group", "set_id").agg(
+        F.expr("any(set_id = member) AS is_member"), F.expr("any(array_contains(leads, set_id)) AS is_lead")
     )
-    weight = F.sum(F.greatest(F.size("tokens"), F.lit(_LEAST_WEIGHT)))
-    blocks = members.groupBy("family").agg(F.least(F.ceil(weight / GROUP_TOKENS), F.count("*")).alias("blocks"))
-    group = F.xxhash64("family", F.pmod("set_id", "blocks"))
 
-    def union_of(tokens: Column) -> Column:
-        return F.array_distinct(F.flatten(F.collect_list(tokens)))
 
-    return (
-        look_up(members, blocks, "family", "inner")
-        .withColumns({"group": group, "unit": F.when(F.col("connected"), F.col("family")).otherwise(group)})
-        .groupBy("group", "unit", "connected")
-        .agg(
-            F.collect_list(F.struct("set_id", "size", "tokens")).alias("members"),
-            F.sort_array(union_of(F.col("tokens"))).alias("union"),
-            union_of(F.slice("tokens", 1, "probing")).alias("probing"),
-            union_of(F.slice("tokens", 1, F.greatest("indexed", F.lit(0)).cast("int"))).alias("indexed"),
-        )
+def _groups(ranked: DataFrame, percent: int) -> DataFrame:
+    """One row per `group`, as `settled_parts` gives them. No link within a `unit` is left to find.
+
+    The groups that one lead reaches form one unit, and any other group is a unit by itself.
+    """
+    facts = ("is_member", "is_lead", "typicality", "probing", "indexed")
+    seat = F.struct("set_id", "size", F.size("tokens").cast("long").alias("length"), "tokens", *facts)
+    gathered = _seats(ranked).join(ranked.hint("merge"), "set_id").groupBy("group")
+    gathered = gathered.agg(F.collect_list(seat).alias("seats")).selectExpr(
+        "seats.set_id AS ids",
+        "seats.size AS sizes",
+        "seats.length AS lengths",
+        "flatten(seats.tokens) AS tokens",
+        *(f"seats.{name} AS {name}" for name in facts),
+    )
+    parts = _map_groups(gathered, lambda row: settled_parts(_sets_of(row), row, percent), _PARTS)
+    group = F.array_min("ids")
+    return parts.withColumns(
+        {"group": group, "unit": F.coalesce("lead", F.xxhash64(group)), "least_size": F.array_min("sizes")}
     )
 
 
 def _group_pairs(groups: DataFrame) -> DataFrame:
-    """The pairs of groups that the matrix cannot rule out, as `queries` and `target`."""
+    """The pairs of groups that the matrix cannot rule out: the `asking` one, and the `group` that is asked."""
     probing, indexed = (
         groups.select(F.explode(column).alias("token"), F.col("unit").alias(name)).distinct().hint("rebalance")
         for column, name in (("probing", "a"), ("indexed", "b"))
     )
     units = probing.join(indexed, "token").where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
     parts = groups.select("unit", "group")
-    across = units.distinct().join(parts.toDF("a", "queries"), "a").join(parts.toDF("b", "target"), "b")
-    within = groups.where("NOT connected AND size(members) > 1").selectExpr("group AS queries", "group AS target")
-    return across.select("queries", "target").unionByName(within)
-
-
-class _Members(NamedTuple):
-    ids: np.ndarray
-    sizes: np.ndarray
-    tokens: np.ndarray
-    offsets: np.ndarray
-
-    @classmethod
-    def of(cls, members: pa.ListScalar) -> "_Members":
-        ids, sizes, sets = members.values.flatten()
-        offsets = offsets_of(sets.value_lengths().to_numpy())
-        return cls(ids.to_numpy(), sizes.to_numpy(), sets.flatten().to_numpy(), offsets)
-
-
-def _open_group(queries: _Members, target: _Members, union: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
-    """Enough of the links between queries and a group's members to connect all that any link connects."""
-    slots = np.minimum(np.searchsorted(union, queries.tokens), len(union) - 1)
-    found = union[slots] == queries.tokens
-    bounds = row_sums(found, queries.offsets)
-    qualifying = np.flatnonzero(_are_similar(bounds, queries.sizes, np.maximum(bounds, target.sizes.min()), percent))
-    if not len(qualifying):
-        return
-    member_slots, trees = np.searchsorted(union, target.tokens), np.arange(len(target.ids))
-    for query in qualifying:
-        span = slice(queries.offsets[query], queries.offsets[query + 1])
-        asked = np.zeros(len(union), np.int32)
-        asked[slots[span][found[span]]] = 1
-        overlaps = np.add.reduceat(asked[member_slots], target.offsets[:-1]).astype(np.int64)
-        reached = np.unique(trees[_are_similar(overlaps, queries.sizes[query], target.sizes, percent)])
-        yield from ((queries.ids[query], target.ids[tree]) for tree in reached)
-        if len(reached) > 1:
-            trees[np.isin(trees, reached)] = reached[0]
-
-
-def _group_links(groups: DataFrame, percent: int) -> DataFrame:
-    schema = arrow_schema(_LINKS)
-
-    def open_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            links = [
-                link
-                for queries, target, union in zip(*batch.columns, strict=True)
-                for link in _open_group(_Members.of(queries), _Members.of(target), union.values.to_numpy(), percent)
-            ]
-            yield pa.RecordBatch.from_arrays(list(np.array(links, np.int64).reshape(-1, 2).T), schema=schema)
-
-    return (
-        _group_pairs(groups)
-        .join(groups.selectExpr("group AS queries", "members AS asking"), "queries")
-        .join(groups.selectExpr("group AS target", "members", "union"), "target")
-        .select("asking", "members", "union")
-        .mapInArrow(open_all, _LINKS)
-    )
+    pairs = units.distinct().join(parts.toDF("a", "asking"), "a").join(parts.toDF("b", "group"), "b")
+    return pairs.select("asking", "group")
+
+
+def _fetched(groups: DataFrame, wanted: DataFrame, key: str, *columns: str) -> DataFrame:
+    """Some columns of only those groups that the `key` of a wanted row names. They are too wide for a broadcast."""
+    named = groups.select(F.col("group").alias(key), *columns)
+    return named.join(wanted.select(key), key, "left_semi").hint("merge")
+
+
+def _qualifying_queries(pairs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """For each pair that has any, the asking sets that pass the bound of the asked `group`, whose members stay put."""
+
+    def bound(row: dict) -> Iterator[dict]:
+        queries = qualifying(_sets_of(row), row["union"], row["least_size"], percent)
+        if len(queries.ids):
+            yield {"group": row["group"], **queries._asdict()}
+
+    queries = pairs.join(_fetched(groups, pairs, "asking", *Sets._fields), "asking")
+    unions = _fetched(groups, pairs, "group", "union", "least_size")
+    return _map_groups(queries.join(unions, "group"), bound, f"group long, {_SETS}")
+
+
+def _links(groups: DataFrame, percent: int, step: Step) -> DataFrame:
+    """Edges `a`-`b` that connect exactly the sets which links connect: within the groups, and between them."""
+
+    def opened(row: dict) -> Iterator[dict]:
+        return ({"a": a, "b": b} for a, b in open_group(_sets_of(row, "query_"), _sets_of(row), percent))
+
+    pairs = step(_group_pairs(groups), "group-pairs")
+    queries = step(_qualifying_queries(pairs, groups, percent), "qualifying-queries")
+    queries = queries.withColumnsRenamed({name: f"query_{name}" for name in Sets._fields})
+    members = _fetched(groups, queries, "group", *Sets._fields)
+    between = _map_groups(queries.join(members, "group"), opened, "a long, b long")
+    return groups.select(F.inline(F.arrays_zip("ids", "roots")).alias("a", "b")).union(between)
 
 
 def _first_of_class(documents: DataFrame, sets: DataFrame, width: int, percent: int, step: Step) -> DataFrame:
     """For each `set_id`, the place of the `first` document of its component."""
     ranked = step(_ranked_sets(step(_whole_sets(documents, sets, width), "whole-sets"), percent), "ranked-sets")
-    pivot_links = step(_pivot_links(ranked, percent), "pivot-links")
-    groups = step(_groups(ranked, pivot_links), "groups")
-    links = pivot_links.selectExpr("set_id AS a", "pivot.set_id AS b").unionByName(_group_links(groups, percent))
+    links = _links(step(_groups(ranked, percent), "groups"), percent, step)
 
     labelled = sets.join(connected_components(links).withColumnRenamed("node", "set_id"), "set_id", "left")
     labelled = step(labelled.select("set_id", *KEY, F.coalesce("component", "set_id").alias("component")), "labels")
