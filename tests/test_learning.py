@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from tests.compare import bag, duck
 from tests.shops import customer, day, loaded
-from tillroll.learning.outlook import RepeatModel
+from tillroll.learning.outlook import RepeatModel, SpendModel, standings
 from tillroll.learning.segments import Segmentation
+from tillroll.operators.control import materialise_counting
+from tillroll.operators.revenue import spend_by_customer_and_day
 from tillroll.plans.models.customers import (
     CUTOFF,
     QUALITY,
@@ -48,6 +50,14 @@ def auc(scores: pd.Series, outcomes: pd.Series) -> float:
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * (~outcomes).sum())
 
 
+def test_models_score_in_a_session_that_has_taken_control_totals(spark, tiny_dir):
+    orders, totals = materialise_counting(read_history(spark, tiny_dir), "history", n_rows=F.count("*"))
+    earlier, current = standings(spend_by_customer_and_day(orders), CUTOFF)
+    scored = SpendModel.fit(earlier).score(current).collect()
+    assert totals["n_rows"] > len(scored) == current.count()
+    assert any(row.predicted_spend > 0 for row in scored)
+
+
 def test_repeat_purchases_are_predicted_better_than_by_recency(spark, small_dir, output):
     scored = predict_repeat_purchase(spark, small_dir, output).toPandas().set_index("customer_id")
     orders = history(small_dir)
@@ -217,7 +227,7 @@ def test_planted_second_accounts_are_found(spark, shop, small_dir):
     names = people + [misspelled(name) for name in people[:200]] + ["guest"] * 500 + [None, "NA", "?!", "ab " * 500]
     found = match_similar_customers(spark, shop(customer_feed=[customer(n, name) for n, name in enumerate(names)]))
     pairs = {(max(pair), min(pair)) for pair in found.select("customer_id", "matched_customer_id").dropna().collect()}
-    assert len(pairs & planted) >= 0.85 * len(planted)
+    assert len(pairs & planted) >= 0.9 * len(planted)
     assert len(pairs & planted) >= 0.7 * len(pairs)
 
 

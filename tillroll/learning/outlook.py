@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import total_or_zero
 from tillroll.learning.training import training_rows
-from tillroll.sources.folders import materialise
+from tillroll.sources.folders import materialise, scratch_folder
 
 HORIZON_DAYS = 90
 MOST_USUAL_DAYS = 2.5
@@ -97,7 +97,10 @@ class RepeatModel:
         """Learn from standings whose outcome is known."""
         with training_rows(_with_prior(examples), examples.count()) as rows:
             labelled = rows.select(_activity().alias("features"), F.col("ordered_again").cast("double").alias("label"))
-            return cls(LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-5, family="binomial").fit(labelled))
+            fitted = cls(LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-5, family="binomial").fit(labelled))
+        # A fresh model's training summary holds the session, which cannot be sent to tasks once it has observed
+        # a query, as every load does. A model that is read back has no summary.
+        return fitted.stored_at(scratch_folder(examples.sparkSession, "repeat-model"))
 
     def stored_at(self, folder: str) -> "RepeatModel":
         """Save the model in a new folder, and return it as loaded from there."""
