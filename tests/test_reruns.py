@@ -21,12 +21,14 @@ from tillroll.plans.loading.appends import (
 from tillroll.plans.loading.cleaning import clean_orders, quarantine_bad_rows
 from tillroll.plans.loading.daily import daily_run
 from tillroll.plans.upkeep.customers import upsert_customers
+from tillroll.plans.upkeep.housekeeping import withdraw
 from tillroll.plans.upkeep.warehouse import (
     refresh_spend_totals,
     remove_repeated_loads,
     repair_unmatched_rows,
     upsert_orders,
 )
+from tillroll.sources.stored_table import RUN
 from tillroll.sources.tables import read_table
 from tillroll.sources.workspace import Workspace
 
@@ -105,6 +107,27 @@ def test_a_mended_delivery_loads_without_doubling_the_others(spark, shop, output
     assert_as_stated(load_deliveries_atomically(spark, mended, output), load_deliveries_atomically, mended)
 
 
+def test_a_delivered_row_is_no_wider_for_the_other_days_of_its_commit(spark, shop, tmp_path):
+    widths = []
+    for n_days in (1, 40):
+        data_dir, output = shop(order_feed=[order(n, on=n) for n in range(n_days)]), str(tmp_path / str(n_days))
+        assert_as_stated(load_deliveries_atomically(spark, data_dir, output), load_deliveries_atomically, data_dir)
+        target = Workspace(spark, output).warehouse()
+        assert len(target.load_folders()) == 1
+        widths.append({len(row[RUN]) for row in target.read_with_runs().collect()})
+    assert widths[0] == widths[1]
+
+
+def test_a_withdrawn_delivery_loads_again_without_doubling_the_others(spark, shop, output):
+    data_dir = shop(order_feed=[order(n, on=n) for n in range(3)])
+    load_deliveries_atomically(spark, data_dir, output)
+    target = Workspace(spark, output).warehouse()
+    withdraw(target, [tag for tag in target.runs() if tag.endswith(str(day(1)))])
+    assert bag(target.read().select("order_id")) == bag([(0,), (2,)])
+    load_deliveries_atomically(spark, data_dir, output)
+    assert bag(target.read().select("order_id")) == bag([(0,), (1,), (2,)])
+
+
 def test_an_append_leaves_other_months_alone_and_a_month_reads_on_its_own(spark, shop, output):
     history = [loaded(1, order_date=date(2024, 5, 2)), loaded(2), loaded(3, order_date=None)]
     data_dir = shop(customer_orders=history, order_feed=[order(4, order_date="2024-06-30")])

@@ -15,6 +15,7 @@ from tillroll.plans.feeds import clean_for_load, raw_feeds
 from tillroll.schemas import AMOUNT, DAY, ID, TEXT, schema_of
 from tillroll.sources.folders import materialise
 from tillroll.sources.stage import new_run_tag
+from tillroll.sources.stored_table import RUN
 from tillroll.sources.tables import read_history, read_table
 from tillroll.sources.workspace import HISTORY, Workspace
 
@@ -65,9 +66,9 @@ def load_new_orders_only(spark: SparkSession, data_dir: str, output: str | None
 def load_deliveries_atomically(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load each day's orders only if all of them are good; returns one line per day, failed ones included.
 
-    All days are checked in one pass, and those that pass are appended in one commit, each day's nine
-    columns in a folder of its own. Days that the target already holds are not loaded again, so a rerun
-    picks up the files that were mended. The lines are also stored, as `<output>/runs`.
+    All days are checked in one pass, and those that pass are appended in one commit, each as a run with its own
+    tag and with its nine columns in a folder of its own. Days that the target already holds are not loaded again,
+    so a rerun picks up the files that were mended. The lines are also stored, as `<output>/runs`.
     """
     workspace, run_tag = Workspace(spark, output), new_run_tag()
     raw_orders, raw_customers = raw_feeds(spark, data_dir)
@@ -85,8 +86,11 @@ def load_deliveries_atomically(spark: SparkSession, data_dir: str, output: str |
     # The calendar bounds the number of days.
     passed = (row.delivered_on for row in verdicts.where("n_bad = 0 AND delivered_on IS NOT NULL").collect())
     days = sorted(day for day in passed if day.isoformat() not in loaded)
-    tag = run_tag + _DAYS_IN_TAG + " ".join(day.isoformat() for day in days)
-    target.append(with_customers(orders.where(F.col("delivered_on").isin(days)), customers), tag)
+    batch = with_customers(orders.where(F.col("delivered_on").isin(days)), customers)
+    # A row is shuffled, sorted and stored with its tag, so one tag for all days would widen every row with each day.
+    prefix = run_tag + _DAYS_IN_TAG
+    batch = batch.withColumn(RUN, F.concat(F.lit(prefix), F.col("delivered_on").cast("string")))
+    target.append_runs(batch, [prefix + day.isoformat() for day in days])
 
     added = per_day(target.read(), "rows_loaded", total("order_amount").alias("amount_loaded"))
     rows_loaded = F.coalesce("rows_loaded", F.lit(0))
