@@ -68,6 +68,19 @@ def test_item_pairs_are_exact_with_baskets_cut_into_blocks(spark, min_baskets):
     assert bag(item_pairs(frame, min_baskets, block_size=8)) == bag(expected)
 
 
+@pytest.mark.parametrize("block_size", [1, 3, 256])
+def test_item_pairs_do_not_depend_on_which_baskets_are_large(spark, block_size):
+    day, schema = date(2024, 1, 1), "customer_id bigint, order_date date, item string"
+    # By code point the last name is the greatest; in UTF-16 it would come before its neighbour.
+    names = ["", "Nut", "nut", "nut ", "\uff21", "\U0001f529"]
+    baskets = [names, names[:2], names[:2] * 200, names[4:], names[3:], ["nut"] * 300, ["rare", ""], *[["x", "y"]] * 3]
+    rows = [(n, day, item) for n, basket in enumerate(baskets) for item in basket]
+    odd = [(None, day, "x"), (None, day, "y"), (1, None, "x"), (1, None, "y"), (1, day, None), (99, day, None)]
+    expected = [("", "Nut", 3, 4, 3, 2.5), ("x", "y", 3, 3, 3, 10 / 3), (*names[4:], 3, 3, 3, 10 / 3)]
+    assert bag(item_pairs(spark.createDataFrame(rows + odd, schema), block_size=block_size)) == bag(expected)
+    assert item_pairs(spark.createDataFrame(odd, schema), block_size=block_size).collect() == []
+
+
 def test_two_giant_baskets_are_never_expanded(spark):
     """Their pairs would number ten billion."""
     rows = spark.range(200_000).selectExpr("id % 2 AS customer_id", "string(id DIV 2) AS item")

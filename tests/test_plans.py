@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import bag, settings
-from tillroll.operators import audits, joins, prices, spend
+from tillroll.operators import audits, baskets, joins, prices, spend
 from tillroll.operators.cleaning import check_orders
 from tillroll.operators.stored_totals import StoredTotals
 from tillroll.plans.reports.customers import monthly_top_customers
@@ -31,6 +31,13 @@ def executed_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(rows) -> list[float]:
+    """The number of rows in each shuffle, to three digits."""
+    rows.collect()
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return [float(count) for count in re.findall(r"ShuffleQueryStage .*rowCount=([^)]+)", plan)]
+
+
 HOT_JOINS = {
     "every customer row": joins.with_customers,
     "the current customer row": joins.with_current_customer,
@@ -130,3 +137,19 @@ def test_a_batch_is_merged_into_the_totals_without_shuffling_them(spark, tiny_di
     assert plan.index("Bucketed: true") < plan.index("Exchange")
     assert bag(totals.read()) == bag(spend.spend_totals(history.union(batch)))
     assert len(totals.read().inputFiles()) == 3
+
+
+def test_the_lines_of_small_baskets_are_shuffled_once(spark, monkeypatch):
+    counts = []
+
+    def counted(rows, purpose):
+        counts.extend(shuffled_rows(rows))
+        return materialise(rows, purpose)
+
+    monkeypatch.setattr(baskets, "materialise", counted)
+    lines = spark.range(20_000, numPartitions=4).selectExpr(
+        "id DIV 5 AS customer_id", "date_from_unix_date(int(id DIV 1000)) AS order_date", "string(id % 11) AS item"
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        assert counted(baskets.item_pairs(lines), "pairs").count() == 44
+    assert max(counts) == 20_000 and sum(counts) < 25_000

items_bought_together: shuffle order lines once, as item numbers

Symptom: The query shuffled about ten times the 44 MB that it reads.
Evidence: Order lines crossed up to four shuffles with their item names (distinct, size join, regrouping, look-up), 212 MB in all, and pairs of names took another 130 MB.
Fix: Shuffle the lines of small baskets once, as item numbers, and pair them in place. Only large baskets go on through the prefix filter and its look-ups. Nothing is broadcast by hint.
Effect: at 1 GB of input CPU 1205 -> 601 s, shuffle 4.69 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.46 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 436 -> 168 MB; at 6 GB of input CPU 4952 -> 1643 s, shuffle 21.44 -> 3.47 GB, spill 2.72 -> 0.00 GB, read 4.91 -> 2.72 GB, longest task 54 -> 15 s, peak JVM execution memory of a task 906 -> 638 MB; with hot keys, at 1 GB of input CPU 1325 -> 703 s, shuffle 5.85 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.45 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 369 -> 168 MB.

@@ -1,9 +1,12 @@
 """Pairs of items that are ordered together. A basket is what one customer orders on one day.
 
+Items travel as numbers, which cost far less to shuffle than names. A small basket, of at most one block of lines,
+is gathered once and paired where it lies. Only large ones are kept as members, one row for each item.
+
 The count is exact, yet a huge basket is not expanded into its pairs. A pair that shares `m` baskets
 must also share one that is not among the `m - 1` largest of either item (the prefix filter of
-Chaudhuri, Ganti and Kaushik, ICDE 2006). So each item is paired only in its smaller baskets, and its
-largest ones are merely looked up for the pairs found there. Items that are too rare drop out that way too.
+Chaudhuri, Ganti and Kaushik, ICDE 2006). So of its large baskets each item is paired only in the smaller ones,
+and the largest are merely looked up for the pairs found elsewhere.
 """
 
 from pyspark.sql import DataFrame
@@ -16,56 +19,77 @@ from tillroll.sources.folders import materialise
 MIN_BASKETS = 3
 BLOCK_SIZE = 256
 
+_BASKET = ["customer_id", "order_date"]
+
+
+def _item_numbers(lines: DataFrame) -> DataFrame:
+    """Each `name` with its number, `item`. The numbers are in the order of the names."""
+    return lines.select("name").distinct().orderBy("name").withColumn("item", F.monotonically_increasing_id())
+
 
-def _memberships(warehouse: DataFrame) -> DataFrame:
+def _memberships(lines: DataFrame) -> DataFrame:
     """One row per `item` and `basket`. Baskets compare by their size first."""
-    key = ["customer_id", "order_date"]
-    members = warehouse.select(*key, "item").dropna().distinct()
-    sizes = members.groupBy(*key).agg(F.count("*").alias("size"))
-    return look_up(members, sizes, key, "inner").select("item", F.struct("size", *key).alias("basket"))
+    members = lines.distinct()
+    sizes = members.groupBy(*_BASKET).agg(F.count("*").alias("size"))
+    return look_up(members, sizes, _BASKET, "inner").select("item", F.struct("size", *_BASKET).alias("basket"))
 
 
-def _count_pairs(members: DataFrame, block_size: int) -> DataFrame:
-    """Count the pairs within baskets. A large basket is cut into blocks, whose pairings are spread over tasks."""
+def _whole_baskets(lines: DataFrame, tasks: int) -> DataFrame:
+    """Each basket's items as both `left` and `right`. The baskets must be small, since all their lines meet."""
+    baskets = lines.repartition(tasks, *_BASKET).groupBy(*_BASKET).agg(F.collect_set("item").alias("items"))
+    return baskets.selectExpr("items AS left", "items AS right")
+
+
+def _tiles(members: DataFrame, block_size: int, tasks: int) -> DataFrame:
+    """Large baskets cut into blocks, whose pairings as `left` and `right` are spread over tasks."""
     n_blocks = F.ceil(F.col("basket.size") / block_size)
     blocks = members.groupBy("basket", F.pmod(F.xxhash64("item"), n_blocks).alias("block")).agg(
         F.collect_list("item").alias("items")
     )
-    whole = blocks.where(n_blocks == 1).select(F.col("items").alias("left"), F.col("items").alias("right"))
-    cut = blocks.where(n_blocks > 1).select("*", F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("other"))
-    # A tile is small to shuffle but large to count, so a fixed number of tasks keeps Spark from merging them.
-    tile, tasks = ["basket", "block", "other"], int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tiles = cut.selectExpr(*tile, "items AS left").repartition(tasks, *tile).join(
+    cut = blocks.select("*", F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("other"))
+    tile = ["basket", "block", "other"]
+    return cut.selectExpr(*tile, "items AS left").repartition(tasks, *tile).join(
         cut.selectExpr("basket", "other AS block", "block AS other", "items AS right").repartition(tasks, *tile), tile
     )
+
+
+def _count_pairs(tiles: DataFrame, name: str) -> DataFrame:
+    """Count the pairs of a `left` and a `right` item as `name`. An item paired with itself counts its own baskets."""
     return (
-        whole.unionByName(tiles.select("left", "right"))
-        .select(F.explode("left").alias("item_a"), "right")
+        tiles.select(F.explode("left").alias("item_a"), "right")
         .select("item_a", F.explode("right").alias("item_b"))
-        .where("item_a < item_b")
+        .where("item_a <= item_b")
         .groupBy("item_a", "item_b")
-        .agg(F.count("*").alias("n_smaller"))
+        .agg(F.count("*").alias(name))
     )
 
 
-def _frequent_items(members: DataFrame, min_baskets: int) -> DataFrame:
-    """The items with enough baskets: their number `n`, and the `min_baskets - 1` `largest` in rising order."""
-    counts = members.groupBy("item").agg(F.count("*").alias("n")).where(F.col("n") >= min_baskets)
+def _frequent_items(small: DataFrame, members: DataFrame, min_baskets: int) -> DataFrame:
+    """The items with enough baskets: their number `n`, and up to `min_baskets - 1` `largest` in rising order.
+
+    `largest` is null for an item that is in no large basket.
+    """
+    held = small.where("item_a = item_b").selectExpr("item_a AS item", "n_small AS n")
+    held = held.unionByName(members.selectExpr("item", "1 AS n"))
+    counts = held.groupBy("item").agg(F.sum("n").alias("n")).where(F.col("n") >= min_baskets)
     largest = top_k_within(members, ["item"], [F.desc("basket")], min_baskets - 1)
-    return counts.join(largest.groupBy("item").agg(F.array_sort(F.collect_list("basket")).alias("largest")), "item")
+    return counts.join(
+        largest.groupBy("item").agg(F.array_sort(F.collect_list("basket")).alias("largest")), "item", "left"
+    )
 
 
 def _with_largest_baskets(pairs: DataFrame, items: DataFrame, members: DataFrame) -> DataFrame:
     """Add the shared baskets not counted yet. They are among the largest of the item whose largest begin first."""
     for side in "ab":
-        pairs = pairs.join(items.toDF(f"item_{side}", f"n_{side}", f"largest_{side}"), f"item_{side}")
+        pairs = pairs.join(items.selectExpr(f"item AS item_{side}", f"largest AS largest_{side}"), f"item_{side}")
     a_first = F.col("largest_a")[0] <= F.col("largest_b")[0]
     other_item = F.when(a_first, F.col("item_b")).otherwise(F.col("item_a"))
-    baskets = F.when(a_first, F.col("largest_a")).otherwise(F.col("largest_b"))
+    baskets = F.when(a_first, F.col("largest_a")).when(~a_first, F.col("largest_b"))
+    # The members grow with the warehouse, but are stored so compactly that Spark would take them for few.
     return (
-        pairs.select("*", other_item.alias("item"), F.explode(baskets).alias("basket"))
-        .join(members.withColumn("shared", F.lit(True)), ["item", "basket"], "left")
-        .groupBy("item_a", "item_b", "n_a", "n_b")
+        pairs.select("*", other_item.alias("item"), F.explode_outer(baskets).alias("basket"))
+        .join(members.withColumn("shared", F.lit(True)).hint("merge"), ["item", "basket"], "left")
+        .groupBy("item_a", "item_b")
         .agg((F.first("n_smaller") + F.count("shared")).alias("n_both"))
     )
 
@@ -74,13 +98,33 @@ def item_pairs(warehouse: DataFrame, min_baskets: int = MIN_BASKETS, block_size:
     """The pairs that share at least `min_baskets` baskets, with their basket counts and lift."""
     if min_baskets < 2:
         raise ValueError("a pair must be asked to share at least two baskets")
-    members = materialise(_memberships(warehouse), "baskets")
-    items = materialise(_frequent_items(members, min_baskets), "items")
+    # Lines and tiles are small to shuffle but large to count, so a fixed number of tasks keeps Spark from merging them.
+    tasks = int(warehouse.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lines = warehouse.select(*_BASKET, F.col("item").alias("name")).dropna()
+    numbers = materialise(_item_numbers(lines), "item-numbers")
+    baskets = materialise(lines.groupBy(*_BASKET).agg((F.count("*") > block_size).alias("is_large")), "baskets")
+    # Stored apart, so that Spark chooses the joins by their real size.
+    large = materialise(baskets.where("is_large"), "large-baskets")
+    numbered = lines.join(numbers, "name").drop("name")
+    whole = _whole_baskets(numbered.join(large, _BASKET, "left_anti"), tasks)
+    small = materialise(_count_pairs(whole, "n_small"), "small-pairs")
+
+    members = materialise(_memberships(numbered.join(large, _BASKET, "left_semi")), "members")
+    items = materialise(_frequent_items(small, members, min_baskets).join(numbers, "item"), "items")
     limits = items.select("item", F.col("largest")[0].alias("limit"))
     smaller = members.join(limits, "item").where("basket < limit AND basket.size > 1")
-    pairs = _with_largest_baskets(_count_pairs(smaller, block_size), items, members)
+    found = (
+        _count_pairs(_tiles(smaller, block_size, tasks), "n_large")
+        .join(small, ["item_a", "item_b"], "full")
+        .where("item_a < item_b")
+        .select("item_a", "item_b", (F.zeroifnull("n_small") + F.zeroifnull("n_large")).alias("n_smaller"))
+    )
+    pairs = _with_largest_baskets(found, items, members)
 
-    n_baskets = members.select("basket").distinct().count()
+    n_baskets = baskets.count()
     lift = F.col("n_both").cast("double") * n_baskets / (F.col("n_a").cast("double") * F.col("n_b"))
     frequent = pairs.where(F.col("n_both") >= min_baskets)
+    for side in "ab":
+        named = items.selectExpr(f"item AS item_{side}", f"name AS name_{side}", f"n AS n_{side}")
+        frequent = frequent.join(named, f"item_{side}").withColumn(f"item_{side}", F.col(f"name_{side}"))
     return frequent.select("item_a", "item_b", "n_both", "n_a", "n_b", lift.alias("lift"))
