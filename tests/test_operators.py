@@ -16,6 +16,7 @@ from tillroll.operators.date_formats import with_guessed_dates
 from tillroll.operators.gaps import id_gaps
 from tillroll.operators.linking import connected_components
 from tillroll.operators.ranking import running_totals
+from tillroll.operators.revenue import revenue_by_month_and_item
 from tillroll.plans.exchange.files import guess_date_formats
 from tillroll.plans.reports.estimates import approx_amount_quantiles, approx_frequent_customers, approx_rolling_buyers
 from tillroll.sources.workspace import Workspace
@@ -89,6 +90,28 @@ def test_two_giant_baskets_are_never_expanded(spark):
     assert pairs.collect() == [("1", "2", 3, 3, 3, 1.0)]
 
 
+@pytest.mark.parametrize("n_rows", [0, 3, 150])
+def test_the_rollup_counts_a_buyer_once_in_each_group_despite_nulls_and_repeats(spark, n_rows):
+    rng = random.Random(n_rows)
+    days = [None, date(2024, 1, 1), date(2024, 1, 31), date(2024, 2, 29), date(2025, 1, 5)]
+    amounts = [None, Decimal("-0.01"), Decimal("9999999999.99")]
+    values = [[None, *range(25)], days, [None, "", "nut", "Nut", "nut "], [None, -2, 2**31 - 1], amounts]
+    rows = [tuple(map(rng.choice, values)) for _ in range(n_rows)]
+    if rows:
+        rows += [*rows[:20], (None, date(2023, 5, 5), "no buyer", None, None)]
+    groups = defaultdict(list, {("all", None, None): rows})
+    for row in rows:
+        month, item = row[1] and row[1].replace(day=1), row[2]
+        for key in [("month_item", month, item), ("month", month, None), ("item", None, item)]:
+            groups[key].append(row)
+    expected = []
+    for key, own in groups.items():
+        buyers, units, money = ([row[n] for row in own if row[n] is not None] for n in (0, 3, 4))
+        expected.append((*key, len(own), sum(units) if units else None, sum(money) if money else None, len({*buyers})))
+    schema = "customer_id bigint, order_date date, item string, quantity int, order_amount decimal(12,2)"
+    assert bag(revenue_by_month_and_item(spark.createDataFrame(rows, schema))) == bag(expected)
+
+
 def test_components_span_long_chains_and_hubs(spark):
     chain, star, ring = range(-300, 300), range(1000, 1400), [2**63 - 1, 5000, -(2**63)]
     edges = [*pairwise(chain), *((star[7], leaf) for leaf in star), *pairwise([*ring, ring[0]]), (8000, 8001)]

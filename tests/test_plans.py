@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import bag, settings
-from tillroll.operators import audits, baskets, joins, prices, spend
+from tillroll.operators import audits, baskets, joins, prices, revenue, spend
 from tillroll.operators.cleaning import check_orders
 from tillroll.operators.stored_totals import StoredTotals
 from tillroll.plans.reports.customers import monthly_top_customers
@@ -153,3 +153,21 @@ def test_the_lines_of_small_baskets_are_shuffled_once(spark, monkeypatch):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
         assert counted(baskets.item_pairs(lines), "pairs").count() == 44
     assert max(counts) == 20_000 and sum(counts) < 25_000
+
+
+def test_the_rollup_holds_neither_sums_nor_subtotals_for_each_buyer(spark, tiny_dir):
+    plan = executed_plan(revenue.revenue_by_month_and_item(read_history(spark, tiny_dir)))
+    per_buyer = re.findall(r"HashAggregate\(keys=\[([^]]*customer_id[^]]*)\], functions=\[([^]]*)\]", plan)
+    assert per_buyer and not any(functions or "grouping_id" in keys for keys, functions in per_buyer)
+    assert plan.count("FileScan") == 2 and plan.count("Sort [") == 2
+
+
+def test_the_rollup_reduces_a_busy_buyer_before_any_shuffle(spark):
+    orders = spark.range(30_000, numPartitions=4).selectExpr(
+        "if(id % 2 = 0, 7, NULL) AS customer_id",
+        "date_from_unix_date(int(id % 59)) AS order_date",
+        "string(id % 3) AS item",
+        "1 AS quantity",
+        "1.50BD AS order_amount",
+    )
+    assert max(shuffled_rows(revenue.revenue_by_month_and_item(orders))) < 100

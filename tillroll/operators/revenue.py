revenue_rollup: stop holding sums for every buyer in four groupings

Symptom: Scan tasks outgrew their memory and spilled to disk on large input splits.
Evidence: Each row was expanded into four grouping sets keyed by buyer, each with three sums: 3.0 million rows became 5.8 million entries, 185 MB in one task.
Fix: Reduce the sums by month and item apart from the buyers, mark each buyer once per group so that the counts add up, and make the subtotals from those small totals.
Effect: at 1 GB of input CPU 794 -> 521 s, shuffle 1.65 -> 1.14 GB, spill 1.21 -> 0.00 GB, read 0.18 -> 0.23 GB, longest task 57 -> 16 s, peak JVM execution memory of a task 705 -> 235 MB; at 6 GB of input CPU 3707 -> 1775 s, shuffle 9.94 -> 6.38 GB, spill 7.18 -> 0.00 GB, read 1.13 -> 1.38 GB, longest task 93 -> 23 s, peak JVM execution memory of a task 1225 -> 403 MB; with hot keys, at 1 GB of input CPU 605 -> 449 s, shuffle 1.67 -> 0.99 GB, spill 0.63 -> 0.00 GB, read 0.18 -> 0.22 GB, longest task 42 -> 7 s, peak JVM execution memory of a task 705 -> 201 MB.

@@ -1,6 +1,6 @@
 """Revenue by day, month and item. Distinct buyers are exact; rows are reduced per buyer before any shuffle."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_start
@@ -8,6 +8,10 @@ from tillroll.functions.numbers import total, total_or_zero
 from tillroll.operators.calendars import without_gaps
 from tillroll.schemas import TOTAL
 
+_MONTH_AND_ITEM = ["order_month", "item"]
+# In the order of the grouping ids that a cube of those two columns has.
+_GRAINS = ["month_item", "month", "item", "all"]
+
 
 def revenue_by_day(warehouse: DataFrame) -> DataFrame:
     """Orders, buyers and revenue for each calendar day, with a seven-day and a running total."""
@@ -28,36 +32,52 @@ def revenue_by_day(warehouse: DataFrame) -> DataFrame:
     )
 
 
-def revenue_by_month_and_item(warehouse: DataFrame) -> DataFrame:
-    """Orders, units, revenue and buyers per month and item, per month, per item and in all; `grain` says which."""
-    month, item, buyer = F.col("order_month"), F.col("item"), F.col("customer_id")
-    per_buyer = (
-        warehouse.withColumn("order_month", month_start(F.col("order_date")))
-        .groupingSets([[month, item, buyer], [month, buyer], [item, buyer], [buyer]], month, item, buyer)
-        .agg(
-            (F.grouping(month) * 2 + F.grouping(item)).alias("level"),
-            F.count("*").alias("n_orders"),
-            F.sum("quantity").alias("units"),
-            total("order_amount").alias("revenue"),
-        )
+def _buyers_counted_once(orders: DataFrame) -> DataFrame:
+    """`<grain>_buyers` per month and item. A buyer counts in only one row of each group, so the counts add up."""
+
+    def once_per(*group: str) -> Column:
+        others = [name for name in _MONTH_AND_ITEM if name not in group]
+        return F.row_number().over(Window.partitionBy("customer_id", *group).orderBy(*others)) == 1
+
+    marks = {"month_buyers": once_per("order_month"), "item_buyers": once_per("item"), "all_buyers": once_per()}
+    # This leaves even the busiest buyer at most one row per month and item.
+    bought = orders.where("customer_id IS NOT NULL").select(*_MONTH_AND_ITEM, "customer_id").distinct()
+    # The rows are small to shuffle but large to sort, so a fixed number of tasks keeps Spark from merging them.
+    tasks = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        bought.repartition(tasks, "customer_id")
+        .withColumns(marks)
+        .groupBy(*_MONTH_AND_ITEM)
+        .agg(F.count("*").alias("month_item_buyers"), *(F.count_if(name).alias(name) for name in marks))
     )
-    grains = ("month_item", "month", "item", "all")
-    # Grouping sets give no row for an empty table, which still has a grand total.
-    empty_total = warehouse.sparkSession.range(1).select(
-        F.lit(grains.index("all")).alias("level"), F.lit(0).alias("n_orders")
+
+
+def revenue_by_month_and_item(warehouse: DataFrame) -> DataFrame:
+    """Orders, units, revenue and buyers per month and item, per month, per item and in all; `grain` says which.
+
+    Sums and buyers are reduced apart, so that no task holds sums for every buyer. Only then are subtotals made.
+    """
+    orders = warehouse.withColumn("order_month", month_start(F.col("order_date")))
+    sums = orders.groupBy(*_MONTH_AND_ITEM).agg(
+        F.count("*").alias("n_orders"), F.sum("quantity").alias("units"), total("order_amount").alias("revenue")
     )
+    # A cube gives no row for an empty table, which still has a grand total. This row's other groups are dropped.
+    no_orders = warehouse.sparkSession.range(1).select(F.lit(0).alias("n_orders"))
+    level = F.grouping_id().cast("int")
+    buyers = F.array(*(f"{grain}_buyers" for grain in _GRAINS))[level]
     return (
-        per_buyer.unionByName(empty_total, allowMissingColumns=True)
-        .groupBy("level", month, item)
+        sums.unionByName(_buyers_counted_once(orders), allowMissingColumns=True)
+        .unionByName(no_orders, allowMissingColumns=True)
+        .cube(*_MONTH_AND_ITEM)
         .agg(
+            F.lit(_GRAINS)[level].alias("grain"),
             F.sum("n_orders").alias("n_orders"),
             F.sum("units").alias("units"),
             total("revenue").alias("revenue"),
-            F.count(buyer).alias("n_buyers"),
-        )
-        .select(
-            F.lit(list(grains))[F.col("level")].alias("grain"), month, item, "n_orders", "units", "revenue", "n_buyers"
+            F.coalesce(F.sum(buyers), F.lit(0)).alias("n_buyers"),
         )
+        .where("n_orders > 0 OR grain = 'all'")
+        .select("grain", *_MONTH_AND_ITEM, "n_orders", "units", "revenue", "n_buyers")
     )
 
 
